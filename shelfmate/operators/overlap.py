@@ -1,0 +1,79 @@
+"""Counting what sets have in common, where a set is any number of (``set_id``, ``member``) rows."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfmate.sources.scratch import materialize, task_count
+
+CHUNK = 256
+
+
+def jaccard(shared: str, size: str, other_size: str) -> Column:
+    return F.col(shared) / (F.col(size) + F.col(other_size) - F.col(shared))
+
+
+def chunked(memberships: DataFrame, chunk: int = CHUNK) -> DataFrame:
+    """Per member, the ids of its ``sets``, dealt by hash into ``chunks`` arrays of about ``chunk``."""
+    counts = memberships.groupBy("member").count().where(F.col("count") > chunk)
+    crowded = materialize(counts.select("member", F.ceil(F.col("count") / chunk).alias("chunks")))
+    return (
+        memberships.join(crowded.as_lookup(), "member", "left")
+        .fillna({"chunks": 1})
+        .groupBy("member", "chunks", F.pmod(F.xxhash64("member", "set_id"), "chunks").alias("chunk"))
+        .agg(F.collect_list("set_id").alias("sets"))
+    )
+
+
+def shared_counts(memberships: DataFrame) -> DataFrame:
+    """For every ``set_id`` and greater ``other_id`` with a common member, how many are ``shared``.
+
+    A member of many sets is cut into chunks, and every two chunks meet as a row of their own, so
+    that no task is left with one member's whole share. Counts are summed before the shuffle.
+    """
+    size = F.size("sets").cast("double")
+    chunks = materialize(chunked(memberships), pairs=F.sum(size * size * F.col("chunks")))
+    whole = chunks.frame.where(size > 1).select("sets", F.col("sets").alias("others"))
+    cut = chunks.frame.where("chunks > 1")
+    other_chunks = F.array_remove(F.sequence(F.lit(0), F.col("chunks") - 1), F.col("chunk"))
+    across = cut.select("member", F.explode(other_chunks).alias("chunk"), "sets").join(
+        cut.select("member", "chunk", F.col("sets").alias("others")), ["member", "chunk"]
+    )
+    return (
+        whole.union(across.select("sets", "others"))
+        .repartition(task_count(memberships.sparkSession, chunks.figures["pairs"] or 0))
+        .select(F.explode("sets").alias("set_id"), "others")
+        .select("set_id", F.explode("others").alias("other_id"))
+        .where("set_id < other_id")
+        .groupBy("set_id", "other_id")
+        .agg(F.count("*").alias("shared"))
+    )
+
+
+def verify(candidates: DataFrame, memberships: DataFrame) -> DataFrame:
+    """The true Jaccard index (``similarity``) of pairs of ``set_id`` and ``other_id``.
+
+    Each pair that shares a member comes back once, with the smaller set first. That set's members
+    are looked up in the other one, so no set is gathered and a huge one is never copied.
+    """
+    candidates = materialize(candidates)
+    named = candidates.frame.select(F.explode(F.array("set_id", "other_id")).alias("set_id"))
+    named = materialize(named.distinct())
+    members = materialize(memberships.join(named.as_lookup(), "set_id", "left_semi").distinct())
+    sizes = materialize(members.frame.groupBy("set_id").agg(F.count("*").alias("size")))
+    one, other = F.struct("size", "set_id"), F.expr("named_struct('size', other_size, 'set_id', other_id)")
+    smaller, larger = F.least(one, other), F.greatest(one, other)
+    pairs = materialize(
+        candidates.frame.join(sizes.as_lookup(), "set_id")
+        .join(sizes.as_lookup().toDF("other_id", "other_size"), "other_id")
+        .select(smaller.set_id, smaller["size"], larger.set_id, larger["size"])
+        .toDF("set_id", "size", "other_id", "other_size")
+        .distinct()
+    )
+    return (
+        members.spread("set_id", "member", fan_out=pairs.rows / max(1, named.rows))
+        .join(pairs.as_lookup(), "set_id")
+        .join(members.as_lookup().toDF("other_id", "member"), ["other_id", "member"], "left_semi")
+        .groupBy(pairs.frame.columns)
+        .agg(F.count("*").alias("shared"))
+        .select("set_id", "other_id", jaccard("shared", "size", "other_size").alias("similarity"))
+    )
