@@ -89,7 +89,8 @@ def _bulk_candidates(books: Sized, depth: int) -> DataFrame:
     )
     best = top_per_key(met, ["bits", "common"], fewest_readers, depth + 1)
     best = materialize(best.select("bits", "neighbor_id"))
-    return touched.join(best.as_lookup(), "bits").select("book_id", "neighbor_id", F.lit(0))
+    pairs = touched.join(best.as_lookup(), "bits").where("book_id != neighbor_id")
+    return pairs.select("book_id", "neighbor_id", F.lit(0))
 
 
 def coreader_pairs(behavior: DataFrame, max_distance: float, seed: int) -> DataFrame:

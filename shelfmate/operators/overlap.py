@@ -12,7 +12,7 @@ def jaccard(shared: str, size: str, other_size: str) -> Column:
     return F.col(shared) / (F.col(size) + F.col(other_size) - F.col(shared))
 
 
-def chunked(memberships: DataFrame, chunk: int = CHUNK) -> DataFrame:
+def chunked(memberships: DataFrame, chunk: int) -> DataFrame:
     """Per member, the ids of its ``sets``, dealt by hash into ``chunks`` arrays of about ``chunk``."""
     counts = memberships.groupBy("member").count().where(F.col("count") > chunk)
     crowded = materialize(counts.select("member", F.ceil(F.col("count") / chunk).alias("chunks")))
@@ -31,7 +31,7 @@ def shared_counts(memberships: DataFrame) -> DataFrame:
     that no task is left with one member's whole share. Counts are summed before the shuffle.
     """
     size = F.size("sets").cast("double")
-    chunks = materialize(chunked(memberships), pairs=F.sum(size * size * F.col("chunks")))
+    chunks = materialize(chunked(memberships, CHUNK), pairs=F.sum(size * size * F.col("chunks")))
     whole = chunks.frame.where(size > 1).select("sets", F.col("sets").alias("others"))
     cut = chunks.frame.where("chunks > 1")
     other_chunks = F.array_remove(F.sequence(F.lit(0), F.col("chunks") - 1), F.col("chunk"))

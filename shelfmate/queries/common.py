@@ -1,14 +1,18 @@
-"""What the queries share: the tables of a data folder, and fresh places for their output."""
+"""What the queries share: a data folder's tables, fresh places for output, and first steps."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmate.operators.cleaning import clean
-from shelfmate.operators.features import book_profiles
+from shelfmate.operators.features import book_profiles, per_group
 from shelfmate.operators.groups import with_user_group
+from shelfmate.operators.neighbors import nearest, ranking_from_profiles
+from shelfmate.operators.picks import Picks, pick
+from shelfmate.operators.shelves import liked_shelf
 from shelfmate.operators.tiles import Profiles
-from shelfmate.settings import GROUPED
+from shelfmate.plans import incremental, stages
+from shelfmate.settings import GROUPED, Settings
 from shelfmate.sources import inputs
-from shelfmate.sources.live_tables import LiveTables
+from shelfmate.sources.live_tables import LiveTables, Table
 from shelfmate.sources.scratch import new_folder
 from shelfmate.sources.warehouse import Warehouse
 
@@ -59,3 +63,38 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 
 def new_live_tables(spark: SparkSession) -> LiveTables:
     return LiveTables(spark, new_folder(spark))
+
+
+def neighbor_links(rows: DataFrame, depth: int) -> DataFrame:
+    stored = profiles(rows)
+    return nearest(stored, stored, depth)
+
+
+def global_picks(rows: DataFrame, depth: int) -> Picks:
+    """Exact picks among all books, straight from profiles."""
+    ranking = ranking_from_profiles(profiles(rows))
+    return pick(liked_shelf(rows), ranking, depth)
+
+
+def grouped_picks(grouped_rows: DataFrame, depth: int, exclude_liked: bool = True) -> Picks:
+    """Exact picks among the books of each user's group, straight from profiles."""
+    of_groups = per_group(book_profiles(grouped_rows), grouped_rows)
+    ranking = ranking_from_profiles(Profiles.store(of_groups, "group_id"))
+    shelf = liked_shelf(grouped_rows, ["group_id"], exclude_liked)
+    return pick(shelf, ranking, depth, ["group_id"])
+
+
+def store_pairs(rows: DataFrame, settings: Settings) -> Warehouse:
+    """A fresh warehouse after stages one and two."""
+    warehouse = new_warehouse(rows.sparkSession)
+    stages.prepare_features(rows, warehouse, settings)
+    stages.find_similar_books(warehouse, settings, warehouse.path("models"))
+    return warehouse
+
+
+def load_behavior(spark: SparkSession, data_dir: str, *derive: Table) -> LiveTables:
+    """Fresh live tables that hold the behavior table and what is derived from it."""
+    tables = new_live_tables(spark)
+    with tables.batch():
+        incremental.load(tables, raw_behavior(spark, data_dir), derive)
+    return tables

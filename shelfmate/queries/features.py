@@ -133,8 +133,8 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROW_FEATURES_SQL = f"""
-    SELECT uid, book_id, [{sql.VECTOR}]::DOUBLE[] AS features, {sql.mask()} AS mask
-    FROM ({sql.CURRENT})"""
+    SELECT uid, book_id, [{sql.VECTOR}] AS features, {sql.mask()} AS mask
+    FROM (SELECT uid, book_id, {sql.VECTOR_AS_DOUBLES} FROM ({sql.CURRENT}))"""
 
 
 def book_mask_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,33 +1,30 @@
 """Looking at the inputs, cleaning them, and bringing their sources together."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmate.operators import cleaning, feeds, reports
 from shelfmate.plans import intake
 from shelfmate.queries import common, sql
 from shelfmate.sources import catalog
-from shelfmate.sources.scratch import new_folder
 
 BEHAVIOR_TABLES = ("user_behavior", "legacy_behavior")
 
 
 def inspect_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of both behavior tables with row and null counts, as a database lists them."""
-    database = f"shelfmate_{uuid.uuid4().hex}"
-    catalog.create_database(spark, database, new_folder(spark))
-    for name in BEHAVIOR_TABLES:
-        catalog.attach_table(spark, database, name, common.table_path(data_dir, name))
-    return catalog.inspect_database(spark, database)
+    with catalog.temporary_database(spark) as database:
+        for name in BEHAVIOR_TABLES:
+            catalog.attach_table(spark, database, name, common.table_path(data_dir, name))
+        return catalog.inspect_database(spark, database)
 
 
 COLUMN_COUNTS_SQL = " UNION ALL ".join(
     f"""
     SELECT table_name, column_name, ordinal_position::INT AS column_position,
-        (SELECT count(*) FROM {name}) AS row_count, row_count - filled AS null_count
-    FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM {name})
-          ON COLUMNS(*) INTO NAME column_name VALUE filled)
+        row_count, row_count - filled AS null_count
+    FROM (SELECT count(*) AS row_count FROM {name}),
+        (UNPIVOT (SELECT count(COLUMNS(*)) FROM {name})
+         ON COLUMNS(*) INTO NAME column_name VALUE filled)
     JOIN information_schema.columns USING (column_name) WHERE table_name = '{name}'"""
     for name in BEHAVIOR_TABLES
 )

@@ -20,14 +20,9 @@ CENTRALITY_STEPS = 20
 _NEIGHBOR_COLUMNS = "book_id, rank, neighbor_id, similarity"
 
 
-def neighbor_links(behavior: DataFrame, depth: int) -> DataFrame:
-    profiles = common.profiles(behavior)
-    return nearest(profiles, profiles, depth)
-
-
 def top_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's fifty most similar books, for a "more like this" shelf."""
-    return neighbor_links(common.behavior(spark, data_dir), 50)
+    return common.neighbor_links(common.behavior(spark, data_dir), 50)
 
 
 TOP_NEIGHBORS_SQL = f"{sql.with_pairs()} SELECT {_NEIGHBOR_COLUMNS} FROM ({sql.ranked(50)})"
@@ -103,7 +98,7 @@ def similar_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_book_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shelves of books that are chained together by being among each other's ten nearest."""
     behavior = common.behavior(spark, data_dir)
-    return graph.clusters(behavior.select("book_id").distinct(), neighbor_links(behavior, 10))
+    return graph.clusters(behavior.select("book_id").distinct(), common.neighbor_links(behavior, 10))
 
 
 BOOK_CLUSTERS_SQL = f"""{sql.with_pairs()},
@@ -120,4 +115,4 @@ def book_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's PageRank over the links to its ten nearest books."""
     behavior = common.behavior(spark, data_dir)
     books = behavior.select("book_id").distinct()
-    return graph.centrality(books, neighbor_links(behavior, 10), CENTRALITY_STEPS)
+    return graph.centrality(books, common.neighbor_links(behavior, 10), CENTRALITY_STEPS)

@@ -9,34 +9,25 @@ from shelfmate.operators.tiles import Profiles
 from shelfmate.plans import stages
 from shelfmate.queries import common, sql
 from shelfmate.session import run_together
-from shelfmate.settings import GROUPED, GROUPED_EXACT, UNGROUPED, Settings
+from shelfmate.settings import GROUPED, GROUPED_EXACT, UNGROUPED
 from shelfmate.sources.scratch import new_folder
-from shelfmate.sources.warehouse import Warehouse
 
 COMPARED_TABLE_COUNTS = (2, 3, 16)
 
 
-def store_pairs(behavior: DataFrame, settings: Settings) -> Warehouse:
-    """A fresh warehouse after stages one and two."""
-    warehouse = common.new_warehouse(behavior.sparkSession)
-    stages.prepare_features(behavior, warehouse, settings)
-    stages.find_similar_books(warehouse, settings, warehouse.path("models"))
-    return warehouse
-
-
 def group_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pairs of every user group, as found with that group's saved hash model."""
-    return stages.decoded_pairs(store_pairs(common.raw_behavior(spark, data_dir), GROUPED), GROUPED)
+    return stages.decoded_pairs(common.store_pairs(common.raw_behavior(spark, data_dir), GROUPED), GROUPED)
 
 
 def global_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pairs among all legacy books, by number, as found with one saved hash model."""
-    return stages.stored_pairs(store_pairs(common.raw_legacy(spark, data_dir), UNGROUPED), UNGROUPED)
+    return stages.stored_pairs(common.store_pairs(common.raw_legacy(spark, data_dir), UNGROUPED), UNGROUPED)
 
 
 def similarity_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored exact pairs of every user group."""
-    warehouse = store_pairs(common.raw_behavior(spark, data_dir), GROUPED_EXACT)
+    warehouse = common.store_pairs(common.raw_behavior(spark, data_dir), GROUPED_EXACT)
     return stages.decoded_pairs(warehouse, GROUPED_EXACT).drop("vector_pairs")
 
 

@@ -6,34 +6,21 @@ from shelfmate.operators import features, graph, lists, reports, shelves
 from shelfmate.operators.coreaders import coreader_ranking
 from shelfmate.operators.farthest import farthest_match_lists
 from shelfmate.operators.neighbors import ranking_from_profiles
-from shelfmate.operators.picks import Picks, pick
-from shelfmate.operators.tiles import Profiles
+from shelfmate.operators.picks import pick
 from shelfmate.plans import evaluation
 from shelfmate.plans.recovery_drill import rehearse_restart
 from shelfmate.plans.runs import run_stages
 from shelfmate.queries import common, sql
-from shelfmate.queries.neighbors import WITH_COREADERS, neighbor_links
+from shelfmate.queries.neighbors import WITH_COREADERS
 from shelfmate.session import run_together
 from shelfmate.settings import GROUPED, GROUPED_EXACT, UNGROUPED, UNGROUPED_EXACT
+from shelfmate.sources import catalog
 from shelfmate.sources.inputs import read_legacy_behavior
-from shelfmate.sources.scratch import materialize, measure, new_folder
+from shelfmate.sources.scratch import measure, new_folder
 
 _GROUPED_PICKS = sql.picks(10, sql.NOT_LIKED_IN_GROUP)
 
 
-def global_picks(behavior: DataFrame, depth: int) -> Picks:
-    """Exact picks among all books, straight from profiles."""
-    ranking = ranking_from_profiles(common.profiles(behavior))
-    return pick(shelves.liked_shelf(behavior), ranking, depth)
-
-
-def grouped_picks(grouped_behavior: DataFrame, depth: int) -> Picks:
-    """Exact picks among the books of each user's group, straight from profiles."""
-    profiles = features.per_group(features.book_profiles(grouped_behavior), grouped_behavior)
-    ranking = ranking_from_profiles(Profiles.store(profiles, "group_id"))
-    return pick(shelves.liked_shelf(grouped_behavior, ["group_id"]), ranking, depth, ["group_id"])
-
-
 def recommend_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lists of a run with user groups and exact pairs: ten books per liked book."""
     source = common.table_path(data_dir, "user_behavior")
@@ -46,6 +33,14 @@ def restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     return rehearse_restart(spark, source, new_folder(spark), GROUPED_EXACT)
 
 
+def recommend_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lists, from a run that reads a table of the catalog and publishes another."""
+    with catalog.temporary_database(spark) as database:
+        catalog.attach_table(spark, database, "behavior", common.table_path(data_dir, "user_behavior"))
+        stored = run_stages(spark, f"{database}.behavior", new_folder(spark), settings=GROUPED_EXACT)
+        return catalog.publish_table(stored, f"{database}.recommendations", new_folder(spark))
+
+
 GROUPED_LISTS_SQL = sql.with_pairs() + sql.lists(_GROUPED_PICKS)
 
 
@@ -81,12 +76,20 @@ LIKES_SQL = f"SELECT DISTINCT uid, book_id FROM ({sql.CURRENT}) WHERE is_favorit
 
 def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which liked book led to each grouped pick, for "because you liked" shelves."""
-    return grouped_picks(common.grouped_behavior(spark, data_dir), 10).reasons()
+    return common.grouped_picks(common.grouped_behavior(spark, data_dir), 10).reasons()
 
 
 REASONS_SQL = sql.with_pairs() + _GROUPED_PICKS
 
 
+def recommend_including_liked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grouped lists in which one liked book may be offered for another, for reading again."""
+    return common.grouped_picks(common.grouped_behavior(spark, data_dir), 10, exclude_liked=False).lists()
+
+
+LISTS_INCLUDING_LIKED_SQL = sql.with_pairs() + sql.lists(sql.picks(10, sql.IN_GROUP))
+
+
 def recommend_farthest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists of each liked book's ten farthest matches in the group, repeats and likes included."""
     behavior = common.grouped_behavior(spark, data_dir)
@@ -95,12 +98,14 @@ def recommend_farthest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FARTHEST_MATCH_LISTS_SQL = f"""{sql.with_pairs()},
+    farthest AS (
+        SELECT l.group_id, l.book_id, p.book2_id, p.weight, row_number() OVER (
+            PARTITION BY l.group_id, l.book_id ORDER BY p.jaccard, p.book2_id) AS place
+        FROM members l JOIN matches p ON p.book1_id = l.book_id
+        WHERE {sql.IN_GROUP} QUALIFY place <= 10),
     entries AS (
-        SELECT l.group_id, l.book_id, p.book2_id
-        FROM members l JOIN matches p ON p.book1_id = l.book_id, range(least(p.weight, 10))
-        WHERE {sql.IN_GROUP}
-        QUALIFY row_number() OVER (
-            PARTITION BY l.group_id, l.book_id ORDER BY p.jaccard, p.book2_id) <= 10)
+        FROM (SELECT *, unnest(range(least(weight, 10))) FROM farthest)
+        QUALIFY row_number() OVER (PARTITION BY group_id, book_id ORDER BY place) <= 10)
     SELECT uid, coalesce(books, []) AS recommended_books
     FROM users LEFT JOIN (
         SELECT uid, list(book2_id ORDER BY book2_id) AS books
@@ -110,7 +115,7 @@ FARTHEST_MATCH_LISTS_SQL = f"""{sql.with_pairs()},
 def recommend_top_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten books best supported by all their liked books together."""
     behavior = common.behavior(spark, data_dir)
-    return lists.top_scored(shelves.liked_books(behavior), neighbor_links(behavior, 50), 10)
+    return lists.top_scored(shelves.liked_books(behavior), common.neighbor_links(behavior, 50), 10)
 
 
 TOP_SCORED_SQL = f"""{sql.with_pairs()},
@@ -126,7 +131,7 @@ TOP_SCORED_SQL = f"""{sql.with_pairs()},
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's list, with the most liked books where similarity gives nothing."""
     behavior = common.behavior(spark, data_dir)
-    similar = global_picks(behavior, 10).lists()
+    similar = common.global_picks(behavior, 10).lists()
     return lists.with_popular_fallback(similar, shelves.liked_books(behavior), 10)
 
 
@@ -176,7 +181,7 @@ COREADER_LISTS_SQL = WITH_COREADERS + sql.lists(sql.picks(10, pairs="coreaders")
 def recommend_multi_hop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books within three neighbor links of what each user likes."""
     behavior = common.behavior(spark, data_dir)
-    paths = graph.shortest_paths(neighbor_links(behavior, 10), max_hops=3)
+    paths = graph.shortest_paths(common.neighbor_links(behavior, 10), max_hops=3)
     return lists.within_reach(shelves.liked_books(behavior), paths)
 
 
@@ -191,7 +196,7 @@ WITHIN_THREE_HOPS_SQL = f"""{sql.with_pairs()},
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each book is recommended within groups, against how often it is liked."""
     behavior = common.grouped_behavior(spark, data_dir)
-    return reports.exposure(behavior, grouped_picks(behavior, 10))
+    return reports.exposure(behavior, common.grouped_picks(behavior, 10))
 
 
 EXPOSURE_SQL = f"""{sql.with_pairs()},
@@ -206,7 +211,7 @@ def grouped_vs_global_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user group, how far its users' picks differ from those they would get without groups."""
     behavior = common.grouped_behavior(spark, data_dir)
     among_all, within_group = run_together(
-        spark, lambda: global_picks(behavior, 10), lambda: grouped_picks(behavior, 10)
+        spark, lambda: common.global_picks(behavior, 10), lambda: common.grouped_picks(behavior, 10)
     )
     return reports.list_overlap(among_all.lists(), within_group.lists(), GROUPED.groups)
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shelfmate.operators.similarity import similar_pairs
 from shelfmate.plans import incremental, stages
 from shelfmate.queries import common, sql
-from shelfmate.queries.updates import load_behavior
 from shelfmate.sources import inputs
 from shelfmate.streaming import jobs
 from shelfmate.streaming.feeds import read_feed
@@ -32,7 +31,7 @@ EVENT_TOTALS_SQL = sql.EVENT_TOTALS
 
 def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored behavior table as kept from the change feed."""
-    tables = load_behavior(spark, data_dir)
+    tables = common.load_behavior(spark, data_dir)
     jobs.follow_changes(_change_stream(spark, data_dir), tables).awaitTermination()
     return incremental.current_behavior(tables)
 
@@ -54,7 +53,7 @@ NEW_VECTORS_SQL = f"{sql.vectors(sql.UPSERTS)} EXCEPT {sql.vectors(sql.CURRENT)}
 
 def stream_refresh_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's ten nearest books as kept from the change feed."""
-    tables = load_behavior(spark, data_dir, incremental.NEIGHBORS)
+    tables = common.load_behavior(spark, data_dir, incremental.NEIGHBORS)
     jobs.follow_changes(_change_stream(spark, data_dir), tables).awaitTermination()
     return tables.read(incremental.NEIGHBORS)
 

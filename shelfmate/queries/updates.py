@@ -7,23 +7,15 @@ from shelfmate.operators.feeds import with_changes
 from shelfmate.operators.neighbors import neighbor_summary
 from shelfmate.plans import incremental, intake, stages
 from shelfmate.queries import common, sql
-from shelfmate.queries.pairs import GROUP_PAIRS, GROUP_PAIRS_SQL, store_pairs
-from shelfmate.queries.recommendations import LEGACY_LISTS_SQL, global_picks
+from shelfmate.queries.pairs import GROUP_PAIRS, GROUP_PAIRS_SQL
+from shelfmate.queries.recommendations import LEGACY_LISTS_SQL
 from shelfmate.session import run_together
 from shelfmate.settings import GROUPED, GROUPED_EXACT, UNGROUPED
 from shelfmate.sources.live_tables import LiveTables, Table
 
 
-def load_behavior(spark: SparkSession, data_dir: str, *derive: Table) -> LiveTables:
-    """Fresh live tables that hold the behavior table and what is derived from it."""
-    tables = common.new_live_tables(spark)
-    with tables.batch():
-        incremental.load(tables, common.raw_behavior(spark, data_dir), derive)
-    return tables
-
-
 def _after_changes(spark: SparkSession, data_dir: str, *derive: Table) -> LiveTables:
-    tables = load_behavior(spark, data_dir, *derive)
+    tables = common.load_behavior(spark, data_dir, *derive)
     with tables.batch():
         incremental.apply_changes(tables, common.changes(spark, data_dir))
     return tables
@@ -70,7 +62,7 @@ EXTENDED_MAPPINGS_SQL = " UNION ALL ".join(
 
 def incremental_book_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors that the changes added to the stored feature table or removed from it."""
-    tables = load_behavior(spark, data_dir, incremental.VECTORS)
+    tables = common.load_behavior(spark, data_dir, incremental.VECTORS)
     with tables.batch():
         return incremental.apply_changes(tables, common.changes(spark, data_dir))
 
@@ -103,7 +95,7 @@ def rebuild_one_group(spark: SparkSession, data_dir: str, group: int = 3) -> Dat
     behavior = common.behavior(spark, data_dir)
     warehouse, fresh = run_together(
         spark,
-        lambda: store_pairs(behavior, GROUPED_EXACT),
+        lambda: common.store_pairs(behavior, GROUPED_EXACT),
         lambda: with_changes(behavior, common.changes(spark, data_dir)),
     )
     stages.rebuild_group(fresh, warehouse, GROUPED_EXACT, group)
@@ -121,8 +113,8 @@ def merge_result_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored legacy lists after the current lists were merged over them."""
     legacy, current = run_together(
         spark,
-        lambda: global_picks(common.legacy(spark, data_dir), UNGROUPED.depth),
-        lambda: global_picks(common.behavior(spark, data_dir), GROUPED.depth),
+        lambda: common.global_picks(common.legacy(spark, data_dir), UNGROUPED.depth),
+        lambda: common.global_picks(common.behavior(spark, data_dir), GROUPED.depth),
     )
     tables = common.new_live_tables(spark)
     for source, picks in (("legacy", legacy), ("current", current)):

@@ -1,10 +1,15 @@
 """Databases of the session's catalog, such as a Hive metastore."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmate.sources.scratch import new_folder
+
 PREVIEW_ROWS = 20
 COLUMN_REPORT = (
     "table_name string, column_name string, column_position int, "
@@ -16,9 +21,16 @@ def quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def create_database(spark: SparkSession, database: str, location: str) -> None:
-    escaped = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION '{escaped}'")
+@contextmanager
+def temporary_database(spark: SparkSession) -> Iterator[str]:
+    """A new, empty database that is dropped when the block ends. Attached files are left alone."""
+    database = f"shelfmate_{uuid.uuid4().hex}"
+    location = new_folder(spark).replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
+    try:
+        yield database
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
 
 
 def attach_table(spark: SparkSession, database: str, name: str, path: str) -> None:
@@ -26,9 +38,9 @@ def attach_table(spark: SparkSession, database: str, name: str, path: str) -> No
     spark.catalog.createTable(quoted(database, name), path=path, source="parquet")
 
 
-def publish_table(rows: DataFrame, table: str) -> DataFrame:
-    """Overwrite a managed table, for consumers that read results with SQL."""
-    rows.write.mode("overwrite").saveAsTable(table)
+def publish_table(rows: DataFrame, table: str, path: str | None = None) -> DataFrame:
+    """Overwrite a table for consumers that use SQL: a managed one, or an external one at ``path``."""
+    rows.write.saveAsTable(table, mode="overwrite", **({"path": path} if path else {}))
     return rows.sparkSession.table(table)
 
 
