@@ -5,7 +5,6 @@ would cost a call into the JVM for every entry.
 """
 
 import json
-from collections.abc import Mapping
 
 import numpy as np
 from pyspark.sql import Column
@@ -16,23 +15,17 @@ def constant(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def int_map(entries: Mapping[int, int]) -> Column:
-    return F.map_from_arrays(
-        constant(list(entries), "array<int>"), constant(list(entries.values()), "array<int>")
-    )
-
-
 def mask_table(mask: Column, wanted: np.ndarray, **values: np.ndarray) -> Column:
     """The row for ``mask`` of matrices over pairs of masks, as an array of structs.
 
     There is one struct per ``wanted`` cell, with its ``other_mask`` and the named integer values.
     """
+
+    def cell(at: int, other: int) -> dict[str, int]:
+        return {"other_mask": other + 1} | {name: int(of[at, other]) for name, of in values.items()}
+
     rows = [
-        [
-            {"other_mask": int(other) + 1, **{name: int(of[at, other]) for name, of in values.items()}}
-            for other in np.flatnonzero(wanted[at])
-        ]
-        for at in range(len(wanted))
+        [cell(at, other) for other in np.flatnonzero(row).tolist()] for at, row in enumerate(wanted)
     ]
     fields = ", ".join(f"{name}: int" for name in ("other_mask", *values))
     return F.element_at(constant(rows, f"array<array<struct<{fields}>>>"), mask)

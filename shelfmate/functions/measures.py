@@ -1,6 +1,5 @@
 """Expressions over the behavior measures of a (user, book) row."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -16,17 +15,17 @@ HIGHEST_RATING = 5.0
 
 
 def is_finite(name: str) -> Column:
-    """False for null, NaN and the infinities. Spark orders NaN above infinity."""
-    return F.coalesce(F.abs(F.col(name).cast("double")) < math.inf, F.lit(False))
+    """False for null, NaN and the infinities."""
+    return F.expr(f"coalesce({_finite_sql(name)}, false)")
 
 
 def finite_or_zero(name: str) -> Column:
-    return F.when(is_finite(name), F.col(name)).otherwise(0)
+    return F.expr(f"if({_finite_sql(name)}, `{name}`, 0)")
 
 
 def positive_or_null(name: str) -> Column:
     """The value where it is finite and above zero."""
-    return F.when(is_finite(name) & (F.col(name) > 0), F.col(name))
+    return F.expr(f"if({_finite_sql(name)} AND `{name}` > 0, `{name}`, NULL)")
 
 
 def is_valid_rating(name: str = "rating") -> Column:
@@ -35,21 +34,26 @@ def is_valid_rating(name: str = "rating") -> Column:
 
 def is_like() -> Column:
     """Only a flag of exactly 1 is a like; null, 2 and -1 are not."""
-    return F.col("is_favorited").eqNullSafe(1)
+    return F.expr("is_favorited <=> 1")
 
 
 def vector_columns(measures: Sequence[str] = MEASURES) -> list[Column]:
     """The measures as doubles. Adding zero turns negative zero into zero."""
-    return [(F.col(name).cast("double") + 0.0).alias(name) for name in measures]
+    return [F.expr(f"double(`{name}`) + 0 AS `{name}`") for name in measures]
 
 
 def presence_mask(measures: Sequence[str] = MEASURES) -> Column:
     """The set of non-zero measures as bits: all that a Jaccard comparison sees of a vector."""
-    return sum(
-        F.when(F.col(name) != 0, 1 << bit).otherwise(0) for bit, name in enumerate(measures)
-    )
+    bits = (f"if(`{name}` != 0, {1 << bit}, 0)" for bit, name in enumerate(measures))
+    return F.expr(" + ".join(bits))
 
 
 def mask_bits(mask: str, width: int) -> Column:
     """A mask as an array of ``width`` zeros and ones."""
-    return F.array(*[F.getbit(mask, F.lit(bit)).cast("double") for bit in range(width)])
+    bits = (f"double(getbit(`{mask}`, {bit}))" for bit in range(width))
+    return F.expr(f"array({', '.join(bits)})")
+
+
+def _finite_sql(name: str) -> str:
+    # Spark orders NaN above infinity.
+    return f"abs(double(`{name}`)) < double('inf')"

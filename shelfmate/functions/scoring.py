@@ -26,7 +26,7 @@ _EXACT_IN_DOUBLES = 2**53
 
 
 class Block(NamedTuple):
-    """Books in bytewise order of their ids, and their profiles as the rows of a matrix."""
+    """The labels of books in bytewise order of their ids, and their profiles as matrix rows."""
 
     ids: pa.Array
     profiles: np.ndarray
@@ -35,7 +35,7 @@ class Block(NamedTuple):
     def of(cls, rows: pa.Table) -> "Block":
         rows = rows.sort_by("book_id")
         values = rows["profile"].combine_chunks().flatten().to_numpy().astype(np.float64)
-        return cls(rows["book_id"].combine_chunks(), values.reshape(len(rows), -1))
+        return cls(rows["label"].combine_chunks(), values.reshape(len(rows), -1))
 
     def strips(self, width: int) -> Iterator["Block"]:
         """Pieces small enough for their comparison with ``width`` others to stay in the cache."""
@@ -131,12 +131,7 @@ def matching_pairs(match: MaskMatch, left: Block, right: Block, extremes: bool =
     matches, similarity = match.compare(left.profiles, right.profiles)
     matches[_same_book(left, right)] = 0
     cells = np.nonzero(matches)
-    pairs = {
-        "book1_id": left.ids.take(cells[0]),
-        "book2_id": right.ids.take(cells[1]),
-        "vector_pairs": matches[cells],
-        "similarity": similarity[cells],
-    }
+    pairs = _pairs_at(cells, left, right, matches, similarity)
     if extremes:
         indexes = np.unique(match.index[match.admitted])
         distances = (match.unit - indexes) / match.unit
@@ -146,6 +141,17 @@ def matching_pairs(match: MaskMatch, left: Block, right: Block, extremes: bool =
     return pairs
 
 
+def pairs_by_rank(match: MaskMatch, left: Block, right: Block) -> dict:
+    """The matching pairs with a ``block_rank``: every left book's best, then its second, ..."""
+    matches, similarity = match.compare(left.profiles, right.profiles)
+    similarity[_same_book(left, right)] = 0
+    order = np.argsort(-similarity, axis=1, kind="stable")
+    partners = np.count_nonzero(similarity, axis=1)
+    places, rows = np.nonzero(np.arange(len(right.ids))[:, None] < partners)
+    pairs = _pairs_at((rows, order[rows, places]), left, right, matches, similarity)
+    return pairs | {"block_rank": places.astype(np.int32) + 1}
+
+
 def best_neighbors(metric: Metric, depth: int, left: Block, right: Block) -> dict:
     """For each left book, the ``depth`` most similar other right books; ties go to smaller ids."""
     similarity = metric.similarity(left.profiles, right.profiles)
@@ -207,6 +213,17 @@ def tile_task(kernel: Callable[[Block, Block, int], dict], part_column: str | No
     return task
 
 
+def _pairs_at(
+    cells: tuple, left: Block, right: Block, matches: np.ndarray, similarity: np.ndarray
+) -> dict:
+    return {
+        "book1_id": left.ids.take(cells[0]),
+        "book2_id": right.ids.take(cells[1]),
+        "vector_pairs": matches[cells],
+        "similarity": similarity[cells],
+    }
+
+
 def _related(masks: np.ndarray, left: Block, right: Block) -> np.ndarray:
     """For every two books, whether some pair of their vectors has masks in the given relation."""
     partners = (left.profiles @ masks > 0).astype(np.float32)

@@ -12,7 +12,7 @@ KEY = ("uid", "book_id")
 
 def keyed(rows: DataFrame) -> DataFrame:
     """The rows that name both a user and a book. Ids are never trimmed or folded."""
-    return rows.where(F.col("uid").isNotNull() & F.col("book_id").isNotNull())
+    return rows.where("uid IS NOT NULL AND book_id IS NOT NULL")
 
 
 def clean(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:

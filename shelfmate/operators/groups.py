@@ -8,8 +8,7 @@ from shelfmate.operators.ordering import number_rows
 
 def user_group(groups: int) -> Column:
     """A group that depends on the uid alone: no shuffle, and stable from run to run."""
-    digest = F.conv(F.substring(F.md5("uid"), 1, 8), 16, 10).cast("bigint")
-    return (digest % groups + 1).cast("int")
+    return F.expr(f"int(bigint(conv(substring(md5(uid), 1, 8), 16, 10)) % {groups} + 1)")
 
 
 def with_user_group(rows: DataFrame, groups: int) -> DataFrame:
@@ -35,4 +34,4 @@ def deal_rows(rows: DataFrame, groups: int, seed: int) -> DataFrame:
 
 def _deal(rows: DataFrame, draw: Column, tie_break: list[str], groups: int) -> DataFrame:
     shuffled = number_rows(rows.withColumn("_draw", draw), ["_draw", *tie_break], "_turn", start=1)
-    return shuffled.select(*rows.columns, (F.col("_turn") % groups + 1).cast("int").alias("group_id"))
+    return shuffled.frame.select(*rows.columns, F.expr(f"int(_turn % {groups} + 1) AS group_id"))

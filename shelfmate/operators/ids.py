@@ -7,17 +7,22 @@ from shelfmate.operators.ordering import number_rows
 from shelfmate.sources.scratch import Sized
 
 
-def index_ids(rows: DataFrame, column: str, number: str) -> DataFrame:
-    """One row per id with its ``number`` from 0 and ``row_count``: most rows first, then by id."""
+def index_ids(rows: DataFrame, column: str, number: str) -> Sized:
+    """Per id, its ``number`` from 0 and its ``row_count``: most rows first, then by id."""
     return _number_by_count(_row_counts(rows, column), column, number, start=0)
 
 
+def id_mapping(rows: DataFrame, column: str, number: str) -> Sized:
+    """The ids and their numbers alone."""
+    return index_ids(rows, column, number).narrow(lambda ids: ids.drop("row_count"))
+
+
 def index_new_ids(rows: DataFrame, mapping: DataFrame, column: str, number: str) -> DataFrame:
     """Number the ids that ``mapping`` lacks in the same way, going on from its last number."""
     last = mapping.agg(F.max(number)).first()[0]
     unseen = _row_counts(rows, column).join(mapping, column, "left_anti")
     numbered = _number_by_count(unseen, column, number, start=0 if last is None else last + 1)
-    return numbered.drop("row_count")
+    return numbered.frame.drop("row_count")
 
 
 def encode(rows: DataFrame, mapping: Sized, column: str, number: str) -> DataFrame:
@@ -61,6 +66,6 @@ def _row_counts(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy(column).agg(F.count("*").alias("row_count"))
 
 
-def _number_by_count(counts: DataFrame, column: str, number: str, start: int) -> DataFrame:
+def _number_by_count(counts: DataFrame, column: str, number: str, start: int) -> Sized:
     numbered = number_rows(counts, [F.desc("row_count"), column], number, start)
-    return numbered.select(column, number, "row_count")
+    return numbered.narrow(lambda ids: ids.select(column, number, "row_count"))

@@ -1,11 +1,19 @@
-"""Kinds of lists beyond plain picks: scored, widened, and filled up from popular books."""
+"""Users' lists: plain picks, scored, widened, and filled up from popular books."""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.operators.ordering import rank_neighbors, rounded_key, top_per_key
-from shelfmate.operators.picks import pick
-from shelfmate.operators.shelves import Shelves, shelf_of
+from shelfmate.operators.picks import Ranking, pick
+from shelfmate.operators.shelves import (
+    UserRows,
+    liked_books,
+    liked_shelf,
+    shelf_of,
+    users_without_likes,
+)
 from shelfmate.session import run_together
 from shelfmate.sources.scratch import Sized, materialize
 
@@ -16,11 +24,28 @@ def no_books() -> Column:
     return F.array().cast("array<string>")
 
 
+def lists_for_all(
+    behavior: DataFrame,
+    ranking: Ranking,
+    depth: int,
+    scope: Sequence[str] = (),
+    exclude_liked: bool = True,
+) -> DataFrame:
+    """One row per user, whose ``recommended_books`` unite ``depth`` picks per liked book."""
+    picks = pick(liked_shelf(behavior, scope, exclude_liked), ranking, depth, scope)
+    return picks.lists().union(empty_lists(behavior))
+
+
+def empty_lists(behavior: DataFrame) -> DataFrame:
+    """The lists of the users who like nothing."""
+    return users_without_likes(behavior).withColumn("recommended_books", no_books())
+
+
 def top_scored(books: DataFrame, links: DataFrame, size: int) -> DataFrame:
     """Per user, the ``size`` other books with the highest ``score``, ranked from 1.
 
-    ``books`` holds distinct (uid, book_id). A book's score is the sum of ``similarity`` over the
-    ``links`` that lead to it from the user's books.
+    ``books`` holds (uid, book_id). A book's score is the sum of ``similarity`` over the ``links``
+    that lead to it from the user's distinct books.
     """
     order = [rounded_key("score", SCORE_DECIMALS).desc(), "book_id"]
     ranked = _follow(
@@ -56,43 +81,48 @@ def popular_lists(users: DataFrame, excluded: DataFrame, counts: DataFrame, size
     return pick(shelf_of(users.select("uid", nameless), excluded), ranking, size).lists()
 
 
-def with_popular_fallback(lists: DataFrame, likes: DataFrame, size: int) -> DataFrame:
+def with_popular_fallback(lists: DataFrame, behavior: DataFrame, size: int) -> DataFrame:
     """Replace empty lists by the most liked books; ``source`` says which kind a user got."""
-    lists = materialize(lists).frame
-    is_cold = F.size("recommended_books") == 0
-    cold = lists.where(is_cold).select("uid")
-    popular = popular_lists(
-        cold, likes.join(cold, "uid", "left_semi"), likes.groupBy("book_id").count(), size
+    likes = liked_books(behavior)
+    stored, counts = run_together(
+        lists.sparkSession,
+        lambda: materialize(lists.withColumn("is_cold", F.size("recommended_books") == 0)).frame,
+        lambda: materialize(likes.groupBy("book_id").count()).frame,
     )
-    served = lists.where(~is_cold).withColumn("source", F.lit("similar"))
-    return served.union(popular.withColumn("source", F.lit("popular")))
-
-
-def _follow(books: DataFrame, links: DataFrame, combined: Column, finish=lambda rows: rows):
+    cold = stored.where("is_cold").select("uid")
+    excluded = materialize(likes.join(cold, "uid", "left_semi")).frame
+    popular = popular_lists(cold, excluded, counts, size).withColumn("source", F.lit("popular"))
+    served = stored.where("NOT is_cold").selectExpr(*lists.columns, "'similar' AS source")
+    return served.union(popular)
+
+
+def _follow(
+    books: DataFrame,
+    links: DataFrame,
+    combined: Column,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Combine the ``value`` of links per user and target, leaving out the user's own books.
 
     Each book also links to itself without a value. That marks the user's own books within the same
     aggregation, which saves joining them back.
     """
-    target = F.struct(F.col("neighbor_id").alias("book_id"), "value")
-    shelves, targets = run_together(
+    packed = F.expr("collect_list(struct(neighbor_id AS book_id, value)) AS targets")
+    users, targets = run_together(
         books.sparkSession,
-        lambda: Shelves.store(books),
-        lambda: materialize(
-            links.groupBy("book_id").agg(F.collect_list(target).alias("targets")),
-            fan_out=F.avg(F.size("targets")),
-        ),
+        lambda: UserRows.split(books),
+        lambda: materialize(links.groupBy("book_id").agg(packed), fan_out=F.avg(F.size("targets"))),
     )
-    itself = F.array(F.struct("book_id", F.lit(None).alias("value")))
+    itself = "array(struct(book_id, NULL AS value))"
 
     def step(rows: DataFrame) -> DataFrame:
         return finish(
             rows.join(targets.as_lookup(), "book_id", "left")
-            .select("uid", F.inline(F.coalesce(F.concat("targets", itself), itself)))
+            .selectExpr("uid", f"inline(coalesce(concat(targets, {itself}), {itself}))")
             .groupBy("uid", "book_id")
-            .agg(combined, F.bool_or(F.col("value").isNull()).alias("is_own"))
+            .agg(combined, F.expr("bool_or(value IS NULL) AS is_own"))
             .where("NOT is_own")
             .drop("is_own")
         )
 
-    return shelves.per_user(step, fan_out=targets.figures["fan_out"] or 1)
+    return users.per_user(step, fan_out=targets.figures["fan_out"] or 1)

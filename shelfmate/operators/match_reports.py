@@ -17,17 +17,17 @@ from shelfmate.operators.tiles import Profiles, map_tiles
 from shelfmate.sources.scratch import materialize
 
 
-def distance_histogram(profiles: DataFrame) -> DataFrame:
+def distance_histogram(profiles: Profiles) -> DataFrame:
     """Per Jaccard distance, the ordered vector pairs and book pairs that lie at it."""
-    profiles = materialize(profiles).frame
     distances = EXACT_MATCH.unit - EXACT_MATCH.index
+    labels = {"distance_60ths": distances, "admitted": EXACT_MATCH.admitted}
     vector_pairs = (
-        _vector_pairs_by_masks(profiles, distance_60ths=distances, admitted=EXACT_MATCH.admitted)
+        _vector_pairs_by_masks(profiles.frame, **labels)
         .groupBy("distance_60ths", F.col("admitted").cast("boolean"))
         .agg(F.sum("pairs").cast("bigint").alias("vector_pairs"))
     )
     relations = {int(distance): distances == distance for distance in np.unique(distances)}
-    book_pairs = count_book_pairs(profiles, relations).withColumnRenamed("relation", "distance_60ths")
+    book_pairs = count_book_pairs(profiles, relations).toDF("distance_60ths", "book_pairs")
     return (
         vector_pairs.where("vector_pairs > 0")
         .join(book_pairs, "distance_60ths")
@@ -35,42 +35,36 @@ def distance_histogram(profiles: DataFrame) -> DataFrame:
     )
 
 
-def recall_report(profiles: DataFrame, signatures: np.ndarray, sizes: Sequence[int]) -> DataFrame:
+def recall_report(profiles: Profiles, signatures: np.ndarray, sizes: Sequence[int]) -> DataFrame:
     """How many true matches a hashed search finds with the first few tables of a model."""
-    found = {
-        f"found_{tables}": EXACT_MATCH.found_by(signatures[:, :tables]).admitted for tables in sizes
+    kinds = {
+        "true_matches": EXACT_MATCH.admitted,
+        "sure_matches": EXACT_MATCH.index == EXACT_MATCH.unit,
+        **{f"found_{size}": EXACT_MATCH.found_by(signatures[:, :size]).admitted for size in sizes},
     }
-    flags = {"exact": EXACT_MATCH.admitted, "sure": EXACT_MATCH.index == EXACT_MATCH.unit, **found}
-    totals = _vector_pairs_by_masks(materialize(profiles).frame, **flags).agg(
-        *[F.zeroifnull(F.sum(F.col("pairs") * F.col(flag))).cast("bigint").alias(flag) for flag in flags]
+    sums = [F.expr(f"bigint(zeroifnull(sum(pairs * {kind}))) AS {kind}") for kind in kinds]
+    by_size = ", ".join(f"{size}, found_{size}" for size in sizes)
+    return (
+        _vector_pairs_by_masks(profiles.frame, **kinds)
+        .agg(*sums)
+        .selectExpr("*", f"stack({len(sizes)}, {by_size}) AS (hash_tables, found_matches)")
+        .select("hash_tables", "true_matches", "sure_matches", "found_matches")
+        .withColumn("recall", F.try_divide("found_matches", "true_matches"))
     )
-    rows = [
-        F.struct(
-            F.lit(tables).alias("hash_tables"),
-            F.col("exact").alias("true_matches"),
-            F.col("sure").alias("sure_matches"),
-            F.col(name).alias("found_matches"),
-            F.try_divide(name, "exact").alias("recall"),
-        )
-        for tables, name in zip(sizes, found)
-    ]
-    return totals.select(F.inline(F.array(*rows)))
 
 
-def count_book_pairs(
-    profiles: DataFrame, relations: dict[int, np.ndarray], within: str | None = None
-) -> DataFrame:
+def count_book_pairs(profiles: Profiles, relations: dict[int, np.ndarray]) -> DataFrame:
     """Per ``relation`` between masks, the ordered ``book_pairs`` with two vectors so related.
 
     Only which masks a book has matters here, so books with the same masks are counted as one.
     """
-    scope = [within] if within else []
-    has_mask = F.transform("profile", lambda weight: weight > 0).alias("has_mask")
-    alike = profiles.groupBy(*scope, has_mask).agg(
-        F.min("book_id").alias("book_id"), F.count("*").alias("books")
+    scope = profiles.scope
+    alike = materialize(
+        profiles.frame.groupBy(*scope, F.expr("transform(profile, weight -> weight > 0) AS masks"))
+        .agg(F.min("book_id").alias("book_id"), F.count("*").alias("books"))
+        .selectExpr(*scope, "book_id", "transform(masks, has -> if(has, books, 0)) AS profile")
     )
-    weighted = F.transform("has_mask", lambda has: F.when(has, F.col("books")).otherwise(0))
-    classes = Profiles.store(alike.select(*scope, "book_id", weighted.alias("profile")), within)
+    classes = profiles.reduced_to(alike.frame, alike.rows)
     counts = map_tiles(
         classes,
         classes,

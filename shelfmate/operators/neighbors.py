@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.functions.scoring import Metric, best_neighbors
-from shelfmate.operators import region_search
+from shelfmate.operators import region_search, tiles
 from shelfmate.operators.ordering import NEIGHBOR_SCHEMA, rank_neighbors
 from shelfmate.operators.picks import Ranking
 from shelfmate.operators.similarity import EXACT_MATCH
@@ -18,7 +18,7 @@ from shelfmate.operators.tiles import Profiles, map_tiles
 from shelfmate.sources.scratch import Sized, materialize
 
 # Up to this many candidates make one block, which a task scans faster than it could prune it.
-SINGLE_BLOCK = 16_384
+SINGLE_BLOCK = tiles.MAX_BLOCK
 
 
 def nearest(
@@ -28,11 +28,7 @@ def nearest(
     if max(candidates.sizes.values(), default=0) > SINGLE_BLOCK:
         return region_search.nearest(books, candidates, depth, metric)
     return map_tiles(
-        books,
-        candidates,
-        lambda a, b, _: best_neighbors(metric, depth, a, b),
-        NEIGHBOR_SCHEMA,
-        right_block=SINGLE_BLOCK,
+        books, candidates, lambda a, b, _: best_neighbors(metric, depth, a, b), NEIGHBOR_SCHEMA
     )
 
 
@@ -48,11 +44,13 @@ def ranking_from_profiles(
 
 
 def ranking_from_pairs(pairs: DataFrame, scope: Sequence[str] = ()) -> Ranking:
-    """Neighbors read from a pair table that holds book ids."""
+    """Neighbors read from a pair table that holds book ids, using its ``block_rank`` if any."""
     neighbors = pairs.withColumnsRenamed({"book1_id": "book_id", "book2_id": "neighbor_id"})
 
     def ranking(depth: int, wanted: Sized | None) -> DataFrame:
         rows = neighbors
+        if "block_rank" in pairs.columns:
+            rows = rows.where(f"block_rank <= {depth}")
         if wanted:
             rows = rows.join(wanted.as_lookup(), wanted.frame.columns, "left_semi")
         return rank_neighbors(rows, depth, scope)
@@ -60,18 +58,23 @@ def ranking_from_pairs(pairs: DataFrame, scope: Sequence[str] = ()) -> Ranking:
     return ranking
 
 
-def refresh_neighbors(stored: DataFrame, profiles: Profiles, touched: Sized, depth: int) -> DataFrame:
+def refresh_neighbors(
+    stored: DataFrame, profiles: Profiles, touched: Sized, depth: int
+) -> DataFrame:
     """Bring stored neighbors up to date after the ``touched`` books' profiles changed.
 
     A book is searched anew if it is touched or lists a touched book. For any other, the stored
     neighbors are still its best among untouched books, and only touched ones can displace them.
+    With so many touched books that most lists hold one, sorting out the rest would not pay.
     """
+    if touched.rows * depth >= profiles.count:
+        return nearest(profiles, profiles, depth)
     listing = stored.join(touched.as_lookup().toDF("neighbor_id"), "neighbor_id", "left_semi")
     stale = materialize(listing.select("book_id").union(touched.frame).distinct())
-    sound = Profiles.store(profiles.frame.join(stale.as_lookup(), "book_id", "left_anti"))
     kept = stored.join(stale.as_lookup(), "book_id", "left_anti")
-    challenged = kept.unionByName(nearest(sound, profiles.among(touched), depth))
-    return rank_neighbors(challenged, depth).union(nearest(profiles.among(stale), profiles, depth))
+    challengers = nearest(profiles.without(stale), profiles.among(touched), depth)
+    defended = rank_neighbors(kept.unionByName(challengers), depth)
+    return defended.union(nearest(profiles.among(stale), profiles, depth))
 
 
 def neighbor_summary(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

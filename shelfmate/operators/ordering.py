@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmate.functions.literals import constant
-from shelfmate.sources.scratch import materialize
+from shelfmate.sources.scratch import Sized, materialize
 
 NEIGHBOR_SCHEMA = "book_id string, rank int, neighbor_id string, similarity double"
 
@@ -23,7 +23,7 @@ def top_per_key(
     Spark applies the limit before the shuffle as well, so a hot key sends few rows.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
+    return rows.withColumn("rank", rank).where(f"rank <= {limit}")
 
 
 def rank_neighbors(
@@ -44,22 +44,22 @@ def rounded_key(name: str, decimals: int) -> Column:
     return F.floor(F.col(name) * 10**decimals + 0.5)
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
-) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> Sized:
     """Add column ``name``, which counts the rows from ``start`` without gaps in the given order.
 
     Rows are sorted into ranges and counted within each. The ranges are stored before their sizes
     are added up, so that a retried task cannot move a row after its offset is known.
     """
+    range_id = F.expr(f"int(shiftright(_place, {_ROW_BITS}))")
     ranges = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn("_place", F.monotonically_increasing_id())
-    ).frame
-    range_id = F.shiftright("_place", _ROW_BITS).cast("int")
-    sizes = dict(ranges.groupBy(range_id).count().collect())
-    offsets = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=start)
-    offset = F.get(constant(list(offsets), "array<bigint>"), range_id)
-    within_range = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
-    return ranges.withColumn(name, offset + within_range).drop("_place")
+        .withColumn("_place", F.monotonically_increasing_id()),
+        last=F.max(range_id),
+    )
+    last = ranges.figures["last"] or 0
+    sizes = dict(ranges.frame.groupBy(range_id).count().collect()) if last else {}
+    offsets = list(accumulate((sizes.get(at, 0) for at in range(last)), initial=start))
+    within_range = F.expr(f"_place & {(1 << _ROW_BITS) - 1}")
+    number = F.get(constant(offsets, "array<bigint>"), range_id) + within_range
+    return ranges.narrow(lambda stored: stored.withColumn(name, number).drop("_place"))

@@ -9,13 +9,13 @@ ranking only where its head did not yield enough picks.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmate.operators.ordering import top_per_key
-from shelfmate.operators.shelves import SHORT_SHELF, Shelves
+from shelfmate.operators.shelves import SHORT_SHELF, UserRows
 from shelfmate.session import run_together
 from shelfmate.sources.scratch import Sized, materialize
 
@@ -28,10 +28,10 @@ Ranking = Callable[[int, Sized | None], DataFrame]
 
 @dataclass(frozen=True)
 class Picks:
-    """Per user and seed (``liked_book_id``), an array of ``picks``, best first.
+    """Per user and seed (``liked_book_id``), an array of ``picks``, best first, or null.
 
-    Every user occurs in one of the two frames, if only with null picks. A pick holds the negated
-    similarity and the book id, so that ascending order is the order of preference.
+    Every user with a seed occurs in one of the two frames. A pick holds the negated similarity and
+    the book id, so that ascending order is the order of preference.
     """
 
     ordinary: DataFrame
@@ -39,8 +39,8 @@ class Picks:
 
     def per_seed(self) -> DataFrame:
         """``uid``, ``liked_book_id`` and that seed's ``recommended_books``."""
-        books = F.col("picks.book_id").alias("recommended_books")
-        return self.ordinary.union(self.heavy).select("uid", "liked_book_id", books)
+        books = "picks.book_id AS recommended_books"
+        return self.ordinary.union(self.heavy).selectExpr("uid", "liked_book_id", books)
 
     def reasons(self) -> DataFrame:
         """One row per user, seed and picked ``book_id``, with its ``rank`` under that seed."""
@@ -51,14 +51,6 @@ class Picks:
         """One row per user and picked book, with the highest ``similarity`` it was picked at."""
         return _best_per_book(self.ordinary).union(_best_per_book(self.heavy))
 
-    def first_ranks(self) -> DataFrame:
-        """One row per user and picked book, with its best ``rank`` under any seed."""
-        ordinary, heavy = (
-            _unpack(picks, ["uid"]).groupBy("uid", "neighbor_id").agg(F.min("rank"))
-            for picks in (self.ordinary, self.heavy)
-        )
-        return ordinary.union(heavy).toDF("uid", "book_id", "rank")
-
     def ranked(self) -> DataFrame:
         """The distinct picks with their ``rank`` in the user's list."""
         order = Window.partitionBy("uid").orderBy(F.desc("similarity"), "book_id")
@@ -69,15 +61,39 @@ class Picks:
         return ordinary.union(heavy)
 
     def lists(self) -> DataFrame:
-        """One row per user: ``recommended_books`` holds each pick once, best first, or is empty.
+        """Per user with a seed, ``recommended_books`` holds each pick once, best first.
 
         A heavy user's repeated picks are dropped before the rest is gathered.
         """
-        ordinary = self.ordinary.groupBy("uid").agg(F.flatten(F.collect_list("picks")))
-        heavy = _best_per_book(self.heavy, keep_users=True).groupBy("uid")
-        heavy = heavy.agg(_collect_picks("book_id", F.col("book_id").isNotNull()))
-        books = F.array_distinct(F.sort_array("picks")["book_id"]).alias("recommended_books")
-        return ordinary.union(heavy).toDF("uid", "picks").select("uid", books)
+        ordinary = self.ordinary.groupBy("uid").agg(F.expr("flatten(collect_list(picks))"))
+        heavy = (
+            _best_per_book(self.heavy, keep_users=True)
+            .groupBy("uid")
+            .agg(_collect_picks("book_id", keep="book_id IS NOT NULL"))
+        )
+        books = "array_distinct(sort_array(picks).book_id) AS recommended_books"
+        return ordinary.union(heavy).toDF("uid", "picks").selectExpr("uid", books)
+
+    def books_by_depth(self, depths: Sequence[int]) -> DataFrame:
+        """Per user and depth ``k``, the distinct ``books`` that they would pick at that depth.
+
+        A seed's picks at a smaller depth are the first of those at a greater one.
+        """
+
+        def gathered(rows: DataFrame, books_at: Callable[[int], str]) -> DataFrame:
+            sets = ", ".join(f"struct({k} AS k, {books_at(k)} AS books)" for k in depths)
+            per_user = rows.groupBy("uid").agg(F.expr(f"array({sets}) AS sets"))
+            return per_user.selectExpr("uid", "inline(sets)")
+
+        first_ranks = (
+            _unpack(self.heavy, ["uid"]).groupBy("uid", "neighbor_id").agg(F.expr("min(rank) AS at"))
+        )
+        ordinary = gathered(
+            self.ordinary,
+            lambda k: f"array_distinct(flatten(collect_list(slice(picks.book_id, 1, {k}))))",
+        )
+        heavy = gathered(first_ranks, lambda k: f"collect_list(if(at <= {k}, neighbor_id, NULL))")
+        return ordinary.union(heavy)
 
 
 def head_depth(depth: int) -> int:
@@ -89,45 +105,48 @@ def with_stored_head(ranking: Ranking, head: DataFrame, stored_depth: int) -> Ra
     """Answer from stored rows of a ranking as far as they go."""
 
     def cached(depth: int, wanted: Sized | None) -> DataFrame:
-        return ranking(depth, wanted) if depth > stored_depth else head.where(F.col("rank") <= depth)
+        return ranking(depth, wanted) if depth > stored_depth else head.where(f"rank <= {depth}")
 
     return cached
 
 
+def deferred(prepare: Callable[[], Ranking]) -> Ranking:
+    """Prepare a ranking on its first use, which ``pick`` makes while it sorts out the users."""
+    prepared = cache(prepare)
+    return lambda depth, wanted: prepared()(depth, wanted)
+
+
 def pick(shelf: DataFrame, ranking: Ranking, depth: int, scope: Sequence[str] = ()) -> Picks:
     """Pick ``depth`` books per seed, for all users of a shelf (see ``operators.shelves``) at once.
 
     ``scope`` names columns of a user, such as their group, by which the ranking differs.
     """
     keys = [*scope, "book_id"]
-    shelves, heads = run_together(
+    users, heads = run_together(
         shelf.sparkSession,
-        lambda: Shelves.store(shelf),
-        lambda: materialize(_pack(ranking(head_depth(depth), None), keys, F.lit(True))),
+        lambda: UserRows.split(shelf),
+        lambda: materialize(_pack(ranking(head_depth(depth), None), keys)),
     )
-    ordinary = _pick_from_arrays(shelves.ordinary, heads, depth, scope)
-    if not shelves.heavy.rows:
+    ordinary = _pick_from_arrays(users.by_user(fan_out=depth), heads, depth, scope)
+    if not users.heavy.rows:
         return Picks(ordinary, ordinary.limit(0))
-    heavy = _pick_from_rows(shelves.heavy, heads, ranking, depth, keys)
-    return Picks(ordinary, heavy.unionByName(shelves.heavy_users, allowMissingColumns=True))
+    return Picks(ordinary, _pick_from_rows(users.heavy, heads, ranking, depth, keys))
 
 
-def _pick_from_arrays(shelf: Sized, heads: Sized, depth: int, scope: Sequence[str]) -> DataFrame:
-    book = F.col("book_id")
-    per_user = (
-        shelf.spread("uid", fan_out=depth)
-        .groupBy("uid", *scope)
+def _pick_from_arrays(
+    shelf: DataFrame, heads: Sized, depth: int, scope: Sequence[str]
+) -> DataFrame:
+    enough = f"slice(picks, 1, {depth} + size(excluded))"
+    allowed = f"filter({enough}, pick -> NOT array_contains(excluded, pick.book_id))"
+    return (
+        shelf.groupBy("uid", *scope)
         .agg(
-            F.collect_list(F.when(F.col("is_seed"), book)).alias("seeds"),
-            F.collect_list(F.when(F.col("is_excluded"), book)).alias("excluded"),
+            F.expr("collect_set(if(is_seed, book_id, NULL)) AS seeds"),
+            F.expr("collect_list(if(is_excluded, book_id, NULL)) AS excluded"),
         )
-    )
-    enough = F.slice("picks", 1, depth + F.size("excluded"))
-    allowed = F.filter(enough, lambda pick: ~F.array_contains("excluded", pick.book_id))
-    return (
-        per_user.withColumn("book_id", F.explode_outer("seeds"))
+        .selectExpr("uid", *scope, "excluded", "explode(seeds) AS book_id")
         .join(heads.as_lookup(), [*scope, "book_id"], "left")
-        .select("uid", book.alias("liked_book_id"), F.slice(allowed, 1, depth).alias("picks"))
+        .selectExpr("uid", "book_id AS liked_book_id", f"slice({allowed}, 1, {depth}) AS picks")
     )
 
 
@@ -136,14 +155,11 @@ def _pick_from_rows(
 ) -> DataFrame:
     """Walk down the rankings in growing steps until every seed has its picks or runs out."""
     seed, reach = ["uid", *keys], head_depth(depth)
-    excluded = shelf.narrow(
-        lambda rows: rows.where("is_excluded").select(
-            "uid", F.col("book_id").alias("neighbor_id"), "is_excluded"
-        )
-    )
+    as_neighbor = "uid", "book_id AS neighbor_id", "is_excluded"
+    excluded = shelf.narrow(lambda rows: rows.where("is_excluded").selectExpr(*as_neighbor))
     seeds = shelf.narrow(lambda rows: rows.where("is_seed").select(seed))
-    candidates = _unpack(seeds.spread(*seed, fan_out=reach).join(heads.as_lookup(), keys), seed)
-    settled = []
+    with_heads = seeds.spread(*seed, fan_out=reach).distinct().join(heads.as_lookup(), keys, "left")
+    candidates, settled = _unpack(with_heads, seed, keep_empty=True), []
     while True:
         attempt = materialize(
             _first_allowed(candidates, excluded, depth, reach, seed), open=F.count_if("is_open")
@@ -161,35 +177,37 @@ def _pick_from_rows(
 def _first_allowed(
     candidates: DataFrame, excluded: Sized, depth: int, reach: int, seed: list[str]
 ) -> DataFrame:
-    """Per seed, its picks so far; it ``is_open`` if it lacks some and its ranking may go on."""
-    allowed, is_last = F.col("is_excluded").isNull(), F.col("place") == reach
+    """Per seed, its picks so far; it ``is_open`` if it lacks some and its ranking may go on.
+
+    Excluded candidates queue behind the allowed ones, last place first. So a seed that lacks picks
+    keeps one of them, which tells how far its ranking went.
+    """
     marked = candidates.withColumnRenamed("rank", "place").join(
         excluded.as_lookup(), ["uid", "neighbor_id"], "left"
     )
-    first = top_per_key(marked.where(allowed | is_last), seed, ["place"], depth)
-    is_open = F.bool_or(is_last) & (F.count_if(allowed) < depth)
-    return _pack(first, seed, allowed, is_open.alias("is_open"))
+    allowed = "is_excluded IS NULL AND neighbor_id IS NOT NULL"
+    queue = F.expr(f"if({allowed}, place, 2L * {reach} + 1 - place)")
+    is_open = F.expr(f"max(place) <=> {reach} AND count_if({allowed}) < {depth} AS is_open")
+    return _pack(top_per_key(marked, seed, [queue], depth), seed, is_open, keep=allowed)
 
 
 def _best_per_book(picks: DataFrame, keep_users: bool = False) -> DataFrame:
-    rows = picks.select("uid", F.inline_outer("picks") if keep_users else F.inline("picks"))
-    return rows.groupBy("uid", "book_id").agg((-F.min("negated")).alias("similarity"))
+    rows = picks.selectExpr("uid", "inline_outer(picks)" if keep_users else "inline(picks)")
+    return rows.groupBy("uid", "book_id").agg(F.expr("-min(negated) AS similarity"))
 
 
-def _pack(neighbors: DataFrame, keys: list[str], keep: Column, *others: Column) -> DataFrame:
+def _pack(neighbors: DataFrame, keys: list[str], *others: Column, keep: str = "true") -> DataFrame:
     picks = F.sort_array(_collect_picks("neighbor_id", keep)).alias("picks")
     return neighbors.groupBy(keys).agg(picks, *others)
 
 
-def _unpack(packed: DataFrame, keys: list[str]) -> DataFrame:
-    return packed.select(*keys, F.posexplode("picks").alias("at", "pick")).select(
-        *keys,
-        (F.col("at") + 1).alias("rank"),
-        F.col("pick.book_id").alias("neighbor_id"),
-        (-F.col("pick.negated")).alias("similarity"),
+def _unpack(packed: DataFrame, keys: list[str], keep_empty: bool = False) -> DataFrame:
+    explode = "posexplode_outer" if keep_empty else "posexplode"
+    return packed.selectExpr(*keys, f"{explode}(picks) AS (at, pick)").selectExpr(
+        *keys, "at + 1 AS rank", "pick.book_id AS neighbor_id", "-pick.negated AS similarity"
     )
 
 
-def _collect_picks(book: str, keep: Column) -> Column:
-    entry = F.struct((-F.col("similarity")).alias("negated"), F.col(book).alias("book_id"))
-    return F.collect_list(F.when(keep, entry))
+def _collect_picks(book: str, keep: str) -> Column:
+    entry = f"struct(-similarity AS negated, {book} AS book_id)"
+    return F.expr(f"collect_list(if({keep}, {entry}, NULL))")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.scoring import Block, Metric, best_cells
 from shelfmate.operators.ordering import NEIGHBOR_SCHEMA, number_rows, rank_neighbors, top_per_key
-from shelfmate.operators.tiles import MAX_BLOCK, Profiles, map_tiles
+from shelfmate.operators.tiles import Profiles, map_tiles
 from shelfmate.sources.scratch import Sized, materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -61,13 +61,9 @@ def nearest(books: Profiles, candidates: Profiles, depth: int, metric: Metric) -
     )
 
     def search(asking: Sized, choose: Callable[[np.ndarray, np.ndarray, Regions], np.ndarray]):
-        routed = Profiles.store(_route(asking, books.within, regions, choose), "region")
+        routed = _store_by_region(_route(asking, books.within, regions, choose))
         found = map_tiles(
-            routed,
-            placed,
-            lambda a, b, _: _best_above_floor(metric, reach, a, b),
-            NEIGHBOR_SCHEMA,
-            right_block=MAX_BLOCK,
+            routed, placed, lambda a, b, _: _best_above_floor(metric, reach, a, b), NEIGHBOR_SCHEMA
         )
         if books.within:
             parts = materialize(placed.frame.select("region", books.within).distinct())
@@ -94,6 +90,11 @@ def nearest(books: Profiles, candidates: Profiles, depth: int, metric: Metric) -
     return rank_neighbors(listed.where("book_id != neighbor_id"), depth, scope, metric.rank_decimals)
 
 
+def _store_by_region(rows: DataFrame) -> Profiles:
+    stored = materialize(rows).frame
+    return Profiles(stored, dict(stored.groupBy("region").count().collect()), "region")
+
+
 def _with_shape(profiles: DataFrame) -> DataFrame:
     values = F.col("profile").cast("array<double>")
     length = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
@@ -119,7 +120,7 @@ def _sort_into_regions(candidates: Profiles, reach: int) -> tuple[Profiles, Regi
     part = F.col(candidates.within) if candidates.within else F.lit(0)
     # Both terms rise along the order, so their sum also starts a new region with every new part.
     region = (F.floor(F.col("place") / size) + part).cast("int")
-    placed = Profiles.store(ordered.withColumn("region", region).drop("locality"), "region")
+    placed = _store_by_region(ordered.frame.withColumn("region", region).drop("locality"))
 
     shares = [F.col("shape")[at] for at in range(contenders.figures["width"])]
     bounds = [F.array(*map(summary, shares)) for summary in (F.avg, F.min, F.max)]
@@ -152,6 +153,7 @@ def _route(asking: Sized, within: str | None, regions: Regions, choose: Callable
         .select(
             (F.col(within) if within else F.lit(0)).alias("part"),
             "book_id",
+            F.col("book_id").alias("label"),
             F.array_append(F.col("profile").cast("array<double>"), F.col("floor")).alias("profile"),
         )
         .mapInArrow(task, "region int, book_id string, profile array<double>")

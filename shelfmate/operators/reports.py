@@ -73,21 +73,24 @@ def exposure(behavior: DataFrame, picks: Picks) -> DataFrame:
 
 
 def list_overlap(global_lists: DataFrame, grouped_lists: DataFrame, groups: int) -> DataFrame:
-    """Per user group, the entries of its users' global lists, grouped lists and both."""
-    both = global_lists.toDF("uid", "global").join(grouped_lists.toDF("uid", "grouped"), "uid")
-    return (
-        with_user_group(both, groups)
-        .groupBy("group_id")
-        .agg(
-            F.sum(F.size("global")).alias("global_picks"),
-            F.sum(F.size("grouped")).alias("grouped_picks"),
-            F.sum(F.size(F.array_intersect("global", "grouped"))).alias("shared_picks"),
-        )
+    """Per user group, the entries of its users' global lists, grouped lists and both.
+
+    Users that ``grouped_lists`` lacks count as having an empty one.
+    """
+    both = global_lists.toDF("uid", "among_all").join(
+        grouped_lists.toDF("uid", "in_group"), "uid", "left"
     )
+    counted = {
+        "global_picks": "among_all",
+        "grouped_picks": "in_group",
+        "shared_picks": "array_intersect(among_all, in_group)",
+    }
+    sums = [F.expr(f"sum(zeroifnull(array_size({of}))) AS {name}") for name, of in counted.items()]
+    return with_user_group(both, groups).groupBy("group_id").agg(*sums)
 
 
 def later_likes(behavior: DataFrame, changes: DataFrame) -> tuple[Sized, Sized]:
-    """The targets of an evaluation, (uid, book_id) that known users went on to like, and their users."""
+    """The (uid, book_id) that known users went on to like, and the users who have any."""
     targets = materialize(
         liked_books(upserts(changes))
         .join(liked_books(behavior), list(KEY), "left_anti")
@@ -97,27 +100,27 @@ def later_likes(behavior: DataFrame, changes: DataFrame) -> tuple[Sized, Sized]:
 
 
 def score_picks(
-    first_ranks: DataFrame, targets: Sized, depths: Sequence[int], by: Sequence[str] = ()
+    picked: DataFrame, targets: Sized, depths: Sequence[int], by: Sequence[str] = ()
 ) -> DataFrame:
     """Per depth ``k``, the distinct picks, those that are targets, and their precision and recall.
 
-    A seed's picks at a smaller depth are the first of those at a greater one, so the
-    ``Picks.first_ranks`` of the greatest depth serve all. ``by`` names columns to report by.
+    ``picked`` comes from ``Picks.books_by_depth``, and ``by`` names further columns to report by.
     """
-    marked = first_ranks.join(targets.as_lookup().withColumn("hit", F.lit(True)), list(KEY), "left")
-    rows = [
-        F.struct(
-            F.lit(depth).alias("k"),
-            F.lit(targets.rows).cast("bigint").alias("targets"),
-            F.count_if(F.col("rank") <= depth).alias("picks"),
-            F.count_if((F.col("rank") <= depth) & F.col("hit")).alias("hits"),
+    marked = picked.selectExpr(*by, "uid", "k", "explode(books) AS book_id").join(
+        targets.as_lookup().withColumn("is_hit", F.lit(True)), list(KEY), "left"
+    )
+    rows = ", ".join(
+        f"struct({k} AS k, {targets.rows}L AS targets, "
+        f"count_if(k = {k}) AS picks, count_if(k = {k} AND is_hit) AS hits)"
+        for k in depths
+    )
+    return (
+        marked.groupBy(*by)
+        .agg(F.expr(f"array({rows}) AS by_depth"))
+        .selectExpr(*by, "inline(by_depth)")
+        .selectExpr(
+            "*",
+            "try_divide(hits, picks) AS pick_precision",
+            "try_divide(hits, targets) AS target_recall",
         )
-        for depth in depths
-    ]
-    counts = marked.groupBy(*by).agg(F.array(*rows).alias("rows")).select(*by, F.inline("rows"))
-    return counts.withColumns(
-        {
-            "pick_precision": F.try_divide("hits", "picks"),
-            "target_recall": F.try_divide("hits", "targets"),
-        }
     )

@@ -1,75 +1,89 @@
-"""What recommendations start from: per user, the seed books and the books to keep out."""
+"""What recommendations start from: per user, the seed books and the books to keep out.
+
+A shelf holds rows of ``uid``, ``book_id``, ``is_seed`` and ``is_excluded``. Rows may repeat; a book
+is a seed, or excluded, if any of its rows says so.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfmate.functions.measures import is_like
-from shelfmate.sources.scratch import Sized, materialize
+from shelfmate.sources.scratch import Sized, materialize, task_count
 
 # Users with more rows than this are heavy: their rows are never gathered in one place.
 SHORT_SHELF = 32
 
 
 @dataclass(frozen=True)
-class Shelves:
-    """Stored rows of ``uid``, ``book_id``, ``is_seed`` and ``is_excluded``, split by user size."""
+class UserRows:
+    """Rows with a ``uid`` and a ``book_id``, split by how many their user has."""
 
-    ordinary: Sized
+    ordinary: DataFrame
+    ordinary_rows: int
     heavy: Sized
-    heavy_users: DataFrame
 
     @classmethod
-    def store(cls, shelf: DataFrame) -> "Shelves":
-        books = materialize(shelf)
-        counts = books.frame.groupBy("uid").count().where(F.col("count") > SHORT_SHELF)
-        users = materialize(counts, books=F.sum("count"))
-        heavy_rows = users.figures["books"] or 0
-        return cls(
-            Sized(books.frame.join(users.as_lookup(), "uid", "left_anti"), books.rows, books.bytes),
-            Sized(books.frame.join(users.as_lookup(), "uid", "left_semi"), heavy_rows, books.bytes),
-            users.frame.select("uid"),
-        )
+    def split(cls, rows: DataFrame) -> "UserRows":
+        """Count the users' rows, and store those of heavy users without repeats."""
+        total = Observation()
+        counts = rows.groupBy("uid").count().observe(total, F.sum("count").alias("rows"))
+        users = materialize(counts.where(f"count > {SHORT_SHELF}").select("uid"))
+        row_count = total.get["rows"] or 0
+        if not users.rows:
+            return cls(rows, row_count, Sized(rows.limit(0), 0, 0))
+        heavy = materialize(rows.join(users.as_lookup(), "uid", "left_semi").distinct())
+        return cls(rows.join(users.as_lookup(), "uid", "left_anti"), row_count, heavy)
+
+    def by_user(self, fan_out: float) -> DataFrame:
+        """The ordinary rows partitioned by uid, for a step that makes ``fan_out`` rows of each."""
+        tasks = task_count(self.ordinary.sparkSession, self.ordinary_rows * fan_out)
+        return self.ordinary.repartition(tasks, "uid")
 
     def per_user(self, step: Callable[[DataFrame], DataFrame], fan_out: float) -> DataFrame:
-        """Apply a step that multiplies rows by about ``fan_out`` and then reduces them per user.
+        """Apply a step that multiplies distinct rows by ``fan_out`` and reduces them per user.
 
         Ordinary users are partitioned by uid beforehand, which spares the step from shuffling the
         multiplied rows. Heavy users go through the same step with their rows spread out.
         """
-        result = step(self.ordinary.spread("uid", fan_out=fan_out))
+        result = step(self.by_user(fan_out).distinct())
         if self.heavy.rows:
             result = result.union(step(self.heavy.spread("uid", "book_id", fan_out=fan_out)))
         return result
 
 
+def like_rows(behavior: DataFrame) -> DataFrame:
+    """The (uid, book_id) of every row that is a like, repeats included."""
+    return behavior.where(is_like()).select("uid", "book_id")
+
+
 def liked_books(behavior: DataFrame) -> DataFrame:
     """The distinct (uid, book_id) that are a like in at least one row."""
-    return behavior.where(is_like()).select("uid", "book_id").distinct()
+    return like_rows(behavior).distinct()
+
+
+def users_without_likes(behavior: DataFrame) -> DataFrame:
+    users = behavior.groupBy("uid").agg(F.bool_or(is_like()).alias("has_likes"))
+    return users.where("NOT has_likes").select("uid")
 
 
 def liked_shelf(
     behavior: DataFrame, scope: Sequence[str] = (), exclude_liked: bool = True
 ) -> DataFrame:
-    """Liked books as the seeds. A row without a book keeps users who like nothing on the shelf."""
-    liked = F.col("book_id").isNotNull()
-    books = behavior.select("uid", *scope, F.when(is_like(), F.col("book_id")).alias("book_id"))
-    return books.distinct().withColumns({"is_seed": liked, "is_excluded": liked & exclude_liked})
+    """Liked books as the seeds."""
+    flags = "true AS is_seed", f"{exclude_liked} AS is_excluded"
+    return behavior.where(is_like()).selectExpr("uid", *scope, "book_id", *flags)
 
 
 def touched_shelf(behavior: DataFrame) -> DataFrame:
     """Liked books as the seeds, with every book that the user has a row for excluded."""
-    books = behavior.groupBy("uid", "book_id").agg(F.bool_or(is_like()).alias("is_seed"))
-    return books.withColumn("is_excluded", F.lit(True))
+    flags = is_like().alias("is_seed"), F.lit(True).alias("is_excluded")
+    return behavior.select("uid", "book_id", *flags)
 
 
 def shelf_of(seeds: DataFrame, excluded: DataFrame) -> DataFrame:
-    """A shelf from two separate tables of distinct (uid, book_id)."""
-
-    def flagged(rows: DataFrame, is_seed: bool) -> DataFrame:
-        flags = F.lit(is_seed).alias("is_seed"), F.lit(not is_seed).alias("is_excluded")
-        return rows.select("uid", "book_id", *flags)
-
-    return flagged(seeds, True).union(flagged(excluded, False))
+    """A shelf from two separate tables of (uid, book_id)."""
+    seeds = seeds.selectExpr("uid", "book_id", "true AS is_seed", "false AS is_excluded")
+    return seeds.union(excluded.selectExpr("uid", "book_id", "false", "true"))

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.functions.scoring import MaskMatch, matching_pairs
+from shelfmate.functions.scoring import MaskMatch, matching_pairs, pairs_by_rank
 from shelfmate.operators.tiles import Profiles, map_tiles
 from shelfmate.sources.scratch import Sized
 
@@ -35,36 +35,34 @@ def similar_pairs_with_extremes(profiles: Profiles, match: MaskMatch = EXACT_MAT
     )
 
 
-def similar_pairs_by_group(profiles: Profiles, matches: Mapping[int, MaskMatch]) -> DataFrame:
-    """The similar pairs within every part of the profiles, each under its own match rule."""
+def ranked_pairs(profiles: Profiles, matches: Mapping[int, MaskMatch]) -> DataFrame:
+    """The similar pairs within every part of the profiles, each under its own match rule.
+
+    ``block_rank`` is a pair's rank for its first book among one block of the others, so never more
+    than its rank among all. Rows come in runs of equal rank. Once they are stored, a reader who
+    wants each book's best few pairs can skip nearly all Parquet pages, and sorts only the rest.
+    """
     return map_tiles(
         profiles,
         profiles,
-        lambda a, b, group: matching_pairs(matches[group], a, b),
-        _pair_schema(profiles),
+        lambda a, b, part: pairs_by_rank(matches[part], a, b),
+        f"{_pair_schema(profiles)}, block_rank int",
     )
 
 
-def refresh_pairs(pairs: DataFrame, profiles: Profiles, touched: Sized) -> DataFrame:
-    """Bring exact pairs up to date after the ``touched`` books' profiles changed, came or went."""
-
-    def without_touched(rows: DataFrame, column: str) -> DataFrame:
-        return rows.join(touched.as_lookup().toDF(column), column, "left_anti")
-
-    changed = profiles.among(touched)
-    unchanged = Profiles.store(without_touched(profiles.frame, "book_id"))
-    kept = without_touched(without_touched(pairs, "book1_id"), "book2_id")
-    fresh = similar_pairs(changed, profiles).union(similar_pairs(unchanged, changed))
-    return fresh.unionByName(kept)
+def pairs_touching(profiles: Profiles, books: Sized) -> DataFrame:
+    """The exact pairs that have one of ``books`` at either end."""
+    touched = profiles.among(books)
+    return similar_pairs(touched, profiles).union(similar_pairs(profiles.without(books), touched))
 
 
 def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
     """Each row, and its copy with the two named columns swapped, from one pass."""
     others = [name for name in pairs.columns if name not in (first, second)]
-    swapped = F.struct(F.col(second).alias(first), F.col(first).alias(second))
-    return pairs.select(F.inline(F.array(F.struct(first, second), swapped)), *others)
+    stacked = f"stack(2, {first}, {second}, {second}, {first}) AS ({first}, {second})"
+    return pairs.select(F.expr(stacked), *others)
 
 
 def _pair_schema(profiles: Profiles) -> str:
-    kind = profiles.frame.schema["book_id"].dataType.simpleString()
+    kind = profiles.frame.schema[profiles.label].dataType.simpleString()
     return f"book1_id {kind}, book2_id {kind}, vector_pairs bigint, similarity double"

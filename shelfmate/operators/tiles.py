@@ -1,106 +1,135 @@
 """Spreading a comparison of two sets of profiles over the cluster in tiles of bounded size.
 
 Joining on masks or hash buckets would give a few dozen keys, each with a share of all pairs.
-Instead both sides are cut into blocks by a hash of the book id, and a task gets one block of each.
+Instead both sides are cut into blocks by a hash of the book id, and a tile is one block of each.
 Tiles are equally large however skewed the behavior is, and profiles are shuffled, never pairs.
 """
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
-from itertools import accumulate
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.functions.literals import int_map
+from shelfmate.functions.literals import constant
 from shelfmate.functions.scoring import Block, tile_task
 from shelfmate.sources.scratch import MAX_TASKS, Sized, materialize
 
-MIN_BLOCK = 256
-MAX_BLOCK = 4096
+# Books on either side of a tile, and comparisons in it.
+MAX_BLOCK = 16_384
+MIN_TILE_CELLS = 1 << 17
+MAX_TILE_CELLS = 1 << 24
+# Several tiles per core even out the differences between them.
+TILES_PER_CORE = 3
 
 
 @dataclass(frozen=True)
 class Profiles:
-    """Stored rows of ``book_id`` and ``profile``, and how many there are.
+    """Stored rows of ``book_id`` and ``profile``, and how many there are at most.
 
     ``within`` may name an integer column with few values, such as the user group. It divides the
     rows into parts, and profiles are only compared within the same part. Otherwise all are part 0.
+    Results name a book by the column ``label``; ties are always broken by ``book_id``.
     """
 
     frame: DataFrame
     sizes: dict[int, int]
     within: str | None = None
+    label: str = "book_id"
 
     @classmethod
-    def store(cls, frame: DataFrame, within: str | None = None) -> "Profiles":
-        return cls.of(materialize(frame), within)
+    def of(cls, stored: Sized) -> "Profiles":
+        return cls(stored.frame, {0: stored.rows})
 
     @classmethod
-    def of(cls, stored: Sized, within: str | None = None) -> "Profiles":
-        if within:
-            return cls(stored.frame, dict(stored.frame.groupBy(within).count().collect()), within)
-        return cls(stored.frame, {0: stored.rows} if stored.rows else {})
+    def store(cls, frame: DataFrame) -> "Profiles":
+        return cls.of(materialize(frame))
+
+    @classmethod
+    def store_by_group(cls, frame: DataFrame, group_ids: Sequence[int]) -> "Profiles":
+        """Store profiles whose ``group_id`` divides them. Only the given groups take part."""
+        counts = ", ".join(f"count_if(group_id = {group})" for group in group_ids)
+        stored = materialize(frame, sizes=F.expr(f"array({counts})"))
+        return cls(stored.frame, dict(zip(group_ids, stored.figures["sizes"])), "group_id")
 
     @property
     def scope(self) -> list[str]:
         return [self.within] if self.within else []
 
+    @property
+    def count(self) -> int:
+        return sum(self.sizes.values())
+
+    def reduced_to(self, frame: DataFrame, most: int) -> "Profiles":
+        """Fewer profiles, read from a stored table, of which no part has more than ``most``."""
+        sizes = {part: min(size, most) for part, size in self.sizes.items()}
+        return replace(self, frame=frame, sizes=sizes)
+
     def among(self, books: Sized) -> "Profiles":
         """The profiles of the given books."""
         kept = self.frame.join(books.as_lookup(), books.frame.columns, "left_semi")
-        return Profiles.store(kept, self.within)
+        return self.reduced_to(kept, books.rows)
+
+    def without(self, books: Sized) -> "Profiles":
+        """The profiles of all other books."""
+        others = self.frame.join(books.as_lookup(), books.frame.columns, "left_anti")
+        return replace(self, frame=others)
+
+    def in_parts(self, parts: Sequence[int]) -> "Profiles":
+        return replace(self, sizes={part: self.sizes[part] for part in parts})
 
 
 def map_tiles(
-    left: Profiles,
-    right: Profiles,
-    kernel: Callable[[Block, Block, int], dict],
-    schema: str,
-    right_block: int | None = None,
+    left: Profiles, right: Profiles, kernel: Callable[[Block, Block, int], dict], schema: str
 ) -> DataFrame:
     """Apply ``kernel`` so that every left profile meets every right one of its part exactly once.
 
     The kernel takes two blocks and their part, and returns the columns of ``schema``; the part's
-    column is put before them. Tiles are square unless ``right_block`` sets their width.
+    column is put before them. Right blocks are as wide as possible, so a part of up to
+    ``MAX_BLOCK`` right profiles reaches the kernel in one piece.
     """
-    parts = sorted(left.sizes.keys() & right.sizes.keys())
     cores = left.frame.sparkSession.sparkContext.defaultParallelism
-    if right_block:
-        side = sum(left.sizes.values()) / cores
-    else:
-        side = math.sqrt(sum(left.sizes[part] * right.sizes[part] for part in parts) / cores)
-    side = min(MAX_BLOCK, max(MIN_BLOCK, math.ceil(side)))
-    heights = {part: math.ceil(left.sizes[part] / side) for part in parts}
-    widths = {part: math.ceil(right.sizes[part] / (right_block or side)) for part in parts}
-    *starts, tile_count = accumulate((heights[part] * widths[part] for part in parts), initial=0)
-
-    # Each part has its own grid of tiles, numbered row by row from the part's start.
-    part = F.col(left.within) if left.within else F.lit(0)
-    height, width, start = (
-        F.try_element_at(int_map(by_part), part)
-        for by_part in (heights, widths, dict(zip(parts, starts)))
-    )
-    row = start + F.pmod(F.hash("book_id"), height) * width
-    column = start + F.pmod(F.hash("book_id"), width)
-
-    def sent(profiles: Profiles, is_left: bool, tiles: Column) -> DataFrame:
-        return profiles.frame.select(
-            F.explode(tiles).alias("tile"),
-            part.alias("part"),
-            F.lit(is_left).alias("is_left"),
+    grids, tasks = _lay_out(left.sizes, right.sizes, cores)
+    grid_type = "array<struct<start: int, height: int, width: int>>"
+    part = left.within or "0"
+    grid = F.get(constant(grids, grid_type), F.expr(part))
+
+    def sent(profiles: Profiles, is_left: bool, first: str, step: str, count: str) -> DataFrame:
+        first = f"grid.start + {first}"
+        return profiles.frame.withColumn("grid", grid).selectExpr(
+            f"explode(sequence({first}, {first} + ({count} - 1) * {step}, {step})) AS tile",
+            f"{part} AS part",
+            f"{is_left} AS is_left",
+            f"{profiles.label} AS label",
             "book_id",
             "profile",
         )
 
+    # A left block goes to one row of its part's grid, and a right block to one column.
+    row, column = "pmod(hash(book_id), grid.height)", "pmod(hash(book_id), grid.width)"
     return (
-        sent(left, True, F.sequence(row, row + width - 1))
-        .union(sent(right, False, F.sequence(column, column + (height - 1) * width, width)))
-        .repartitionById(min(MAX_TASKS, max(1, tile_count)), "tile")
+        sent(left, True, first=f"{row} * grid.width", step="1", count="grid.width")
+        .union(sent(right, False, first=column, step="grid.width", count="grid.height"))
+        .repartitionById(tasks, "tile")
         .groupBy("tile")
         .applyInArrow(
             tile_task(kernel, left.within),
             ", ".join([*(f"{name} int" for name in left.scope), schema]),
         )
     )
+
+
+def _lay_out(left: dict[int, int], right: dict[int, int], cores: int) -> tuple[list, int]:
+    """Each part's grid of tiles, numbered row by row from its start, and the number of tasks."""
+    parts = sorted(part for part, size in left.items() if size and right.get(part))
+    cells = sum(left[part] * right[part] for part in parts)
+    tile_cells = min(MAX_TILE_CELLS, max(MIN_TILE_CELLS, cells / (TILES_PER_CORE * cores)))
+    grids, tiles = [None] * (max(parts, default=0) + 1), 0
+    for part in parts:
+        width = math.ceil(right[part] / MAX_BLOCK)
+        height = math.ceil(left[part] / min(MAX_BLOCK, tile_cells * width / right[part]))
+        grids[part] = {"start": tiles, "height": height, "width": width}
+        tiles += height * width
+    busy = max(cores, math.ceil(cells / MAX_TILE_CELLS))
+    return grids, max(1, min(tiles, busy, MAX_TASKS))

@@ -36,7 +36,7 @@ def evaluate(behavior: DataFrame, changes: DataFrame, depths: Sequence[int] = (1
     )
     shelf = liked_shelf(behavior.join(users.as_lookup(), "uid", "left_semi"))
     picks = pick(shelf, ranking_from_profiles(profiles), max(depths))
-    scores = score_picks(picks.first_ranks(), targets, depths)
+    scores = score_picks(picks.books_by_depth(depths), targets, depths)
     user_count = F.lit(users.rows).cast("bigint").alias("users")
     return scores.select("k", user_count, *scores.columns[1:])
 
@@ -66,7 +66,9 @@ def tune(
     (targets, users), profiles = run_together(
         spark,
         lambda: later_likes(behavior, changes),
-        lambda: Profiles.store(per_group(book_profiles(behavior), members), "group_id"),
+        lambda: Profiles.store_by_group(
+            per_group(book_profiles(behavior), members), range(1, sum(groups) + 1)
+        ),
     )
 
     searches = list(product(hash_tables, max_distances))
@@ -88,19 +90,19 @@ def tune(
     # Each user takes part once per trial, under an id that includes the trial.
     shelf = (
         liked_shelf(behavior.join(users.as_lookup(), "uid", "left_semi"))
-        .where("is_seed")
         .withColumn("group_id", group_id)
         .withColumn("search", F.explode(F.sequence(F.lit(0), F.lit(len(searches) - 1))))
         .withColumn("uid", F.struct(split, "search", "uid"))
     )
-    picks = pick(shelf, ranking, max(depths), ["search", "group_id"]).first_ranks()
-    scores = score_picks(picks.select("uid.*", "book_id", "rank"), targets, depths, ["groups", "search"])
+    picked = pick(shelf, ranking, max(depths), ["search", "group_id"]).books_by_depth(depths)
+    picked = picked.select("uid.*", "k", "books")
+    scores = score_picks(picked, targets, depths, ["groups", "search"])
 
     admitted = {at: match.admitted for at, match in enumerate(matches)}
     named = [{"hash_tables": tables, "max_distance": bound} for tables, bound in searches]
     named = constant(named, "array<struct<hash_tables: int, max_distance: double>>")
     trials = (
-        count_book_pairs(profiles.frame, admitted, "group_id")
+        count_book_pairs(profiles, admitted)
         .groupBy(split, F.col("relation").cast("int").alias("search"))
         .agg(F.sum("book_pairs").alias("stored_pairs"))
         .withColumn("k", F.explode(constant(list(depths), "array<int>")))

@@ -4,28 +4,30 @@
 down the chain, and every step works only on what the step before it changed:
 
     behavior → vectors → profiles → neighbors
-                                  → pairs → heads → lists
+                                  → pairs
+                                  → heads → lists
 
 Call the functions that write inside ``LiveTables.batch``, so that all tables change together.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.functions.measures import MEASURES, is_like, presence_mask, vector_columns
+from shelfmate.functions.measures import MEASURES, presence_mask, vector_columns
 from shelfmate.operators import features, neighbors
 from shelfmate.operators.cleaning import KEY, clean
 from shelfmate.operators.feeds import latest_changes
-from shelfmate.operators.picks import head_depth, pick, with_stored_head
-from shelfmate.operators.shelves import SHORT_SHELF, liked_shelf
-from shelfmate.operators.similarity import refresh_pairs, similar_pairs
+from shelfmate.operators.lists import lists_for_all
+from shelfmate.operators.picks import head_depth, with_stored_head
+from shelfmate.operators.shelves import SHORT_SHELF, like_rows
+from shelfmate.operators.similarity import pairs_touching, similar_pairs
 from shelfmate.operators.tiles import Profiles
 from shelfmate.session import run_together
 from shelfmate.sources import inputs
 from shelfmate.sources.live_tables import LiveTables, Table
-from shelfmate.sources.scratch import Sized, materialize, measure
+from shelfmate.sources.scratch import Sized, materialize, total_bytes
 
 DEPTH = 10
 
@@ -35,28 +37,26 @@ BEHAVIOR = Table("behavior", KEY)
 VECTORS = Table("book_features", ("book_id", *MEASURES))
 PROFILES = Table("book_profiles", ("book_id",))
 NEIGHBORS = Table("book_neighbors", ("book_id",))
-PAIRS = Table("book_similarity", ("book1_id", "book2_id"))
+# A pair is replaced along with either of its books.
+PAIRS = Table("book_similarity", ("book_id",), found_in=(("book1_id",), ("book2_id",)))
 # Every book's ranking, as deep as an ordinary user's list can depend on it.
 HEADS = Table("ranking_heads", ("book_id",))
 LISTS = Table("recommendations", ("uid",))
 
-_MADE_FROM = {VECTORS: BEHAVIOR, PROFILES: VECTORS, NEIGHBORS: PROFILES, PAIRS: PROFILES, LISTS: PAIRS}
+DERIVED = (VECTORS, NEIGHBORS, PAIRS, LISTS)
 
 
 def load(tables: LiveTables, behavior: DataFrame, derive: Collection[Table] = ()) -> None:
-    """Store behavior in an empty root, with the tables in ``derive`` and those they are made from."""
+    """Store behavior in an empty root, with the tables in ``derive`` and those they rest on."""
     if tables.has(BEHAVIOR):
         raise ValueError(f"{tables.root} holds live tables already")
-    wanted = set()
-    for table in derive:
-        while table != BEHAVIOR:
-            wanted.add(table)
-            table = _MADE_FROM[table]
+    if not set(derive) <= set(DERIVED):
+        raise ValueError(f"only these can be derived: {', '.join(of.name for of in DERIVED)}")
     rows = clean(behavior)
     run_together(
         tables.spark,
         lambda: tables.overwrite(BEHAVIOR, _without_change(rows)),
-        lambda: _build(tables, rows, wanted),
+        lambda: _build(tables, rows, set(derive)),
     )
 
 
@@ -70,12 +70,16 @@ def apply_changes(tables: LiveTables, changes: DataFrame) -> DataFrame | None:
 
     If vectors are kept, returns those that came or went, with ``status`` added or removed.
     """
-    latest = materialize(latest_changes(changes))
-    stamp = F.struct("changed_at", "change_id")
+    return apply_latest_changes(tables, materialize(latest_changes(changes)))
+
+
+def apply_latest_changes(tables: LiveTables, latest: Sized) -> DataFrame | None:
+    """Like ``apply_changes``, for a batch that is reduced to one change per key already."""
+    stamp = "struct(changed_at, change_id)"
     applied = _rows_of(tables.read(BEHAVIOR).where("change_id IS NOT NULL"), latest, BEHAVIOR)
     newer = (
-        latest.frame.join(applied.select(*KEY, stamp.alias("applied")), list(KEY), "left")
-        .where(F.col("applied").isNull() | (stamp > F.col("applied")))
+        latest.frame.join(applied.selectExpr(*KEY, f"{stamp} AS applied"), list(KEY), "left")
+        .where(f"applied IS NULL OR {stamp} > applied")
         .drop("applied")
     )
     return _replace_rows(tables, materialize(newer))
@@ -88,115 +92,161 @@ def apply_totals(tables: LiveTables, totals: Sized) -> None:
 
 def merge_lists(tables: LiveTables, lists: DataFrame) -> None:
     """Upsert a batch of lists by uid, keeping the users that only earlier batches covered."""
-    if tables.has(LISTS):
-        batch = materialize(lists)
-        tables.upsert(LISTS, batch.frame, measure(batch.frame.select("uid")))
-    else:
+    if not tables.has(LISTS):
         tables.overwrite(LISTS, lists)
+        return
+    batch = materialize(lists, key_bytes=total_bytes([lists.schema["uid"]]))
+    users = Sized(batch.frame.select("uid"), batch.rows, batch.figures["key_bytes"])
+    tables.upsert(LISTS, batch.frame, users)
 
 
 def _build(tables: LiveTables, behavior: DataFrame, wanted: set[Table]) -> None:
-    if VECTORS in wanted:
+    if wanted:
         tables.overwrite(VECTORS, features.vector_counts(behavior))
-    if PROFILES not in wanted:
+    if wanted <= {VECTORS}:
         return
-    profiles = Profiles.of(tables.overwrite(PROFILES, features.mask_profiles(tables.read(VECTORS))))
-    if NEIGHBORS in wanted:
-        tables.overwrite(NEIGHBORS, neighbors.nearest(profiles, profiles, DEPTH))
-    if PAIRS in wanted:
-        tables.overwrite(PAIRS, similar_pairs(profiles, profiles))
-    if LISTS in wanted:
-        _store_heads(tables)
-        tables.overwrite(LISTS, _lists(tables, behavior))
+    profiles = _store_profiles(tables, features.mask_counts(tables.read(VECTORS)))
+
+    def store_nearest(table: Table, depth: int) -> None:
+        tables.overwrite(table, neighbors.nearest(profiles, profiles, depth))
+
+    def store_lists() -> None:
+        store_nearest(HEADS, head_depth(DEPTH))
+        tables.overwrite(LISTS, _lists(tables, profiles, behavior))
+
+    steps = {
+        NEIGHBORS: lambda: store_nearest(NEIGHBORS, DEPTH),
+        PAIRS: lambda: tables.overwrite(PAIRS, similar_pairs(profiles, profiles)),
+        LISTS: store_lists,
+    }
+    run_together(tables.spark, *[step for table, step in steps.items() if table in wanted])
 
 
 def _replace_rows(tables: LiveTables, new_rows: Sized) -> DataFrame | None:
     """Make each of ``new_rows`` the only row of its key, and update the derived tables."""
     old_rows = _rows_of(tables.read(BEHAVIOR), new_rows, BEHAVIOR)
-    _, moved = run_together(
-        tables.spark,
-        lambda: tables.upsert(BEHAVIOR, new_rows.frame, new_rows),
-        lambda: _update_vectors(tables, old_rows, new_rows.frame) if tables.has(VECTORS) else None,
+    done = _for_kept_tables(
+        tables,
+        {
+            BEHAVIOR: lambda: tables.upsert(BEHAVIOR, new_rows.frame, new_rows),
+            VECTORS: lambda: _recount_vectors(tables.read(VECTORS), old_rows, new_rows.frame),
+        },
     )
-    if not tables.has(PROFILES) or not new_rows.rows:
+    if VECTORS not in done:
+        return None
+    recounted = done[VECTORS]
+    left_over = recounted.frame.where("behavior_rows > 0").drop("status")
+    moved = recounted.frame.where("status IS NOT NULL").drop("behavior_rows")
+    if not new_rows.rows:
         return moved
-    touched = _update_profiles(tables, moved)
-    if touched.rows:
-        profiles = Profiles.store(tables.read(PROFILES))
-        if tables.has(NEIGHBORS):
-            fresh = neighbors.refresh_neighbors(tables.read(NEIGHBORS), profiles, touched, DEPTH)
-            tables.overwrite(NEIGHBORS, fresh)
-        if tables.has(PAIRS):
-            tables.overwrite(PAIRS, refresh_pairs(tables.read(PAIRS), profiles, touched))
-    if tables.has(HEADS):
-        _update_lists(tables, new_rows.frame.select("uid"), pairs_changed=touched.rows > 0)
+    done = _for_kept_tables(
+        tables,
+        {
+            VECTORS: lambda: tables.upsert(VECTORS, left_over, recounted),
+            PROFILES: lambda: _update_profiles(tables, moved),
+        },
+    )
+    if PROFILES in done:
+        profiles, touched = done[PROFILES]
+        _for_kept_tables(
+            tables,
+            {
+                NEIGHBORS: lambda: _refresh_nearest(tables, NEIGHBORS, profiles, touched, DEPTH),
+                PAIRS: lambda: tables.upsert(PAIRS, pairs_touching(profiles, touched), touched),
+                LISTS: lambda: _update_lists(tables, profiles, touched, new_rows.frame),
+            },
+        )
     return moved
 
 
-def _update_vectors(tables: LiveTables, old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+def _for_kept_tables(tables: LiveTables, steps: dict[Table, Callable]) -> dict:
+    """Run the steps of those tables that are kept side by side, and return their results."""
+    kept = [table for table in steps if tables.has(table)]
+    return dict(zip(kept, run_together(tables.spark, *[steps[table] for table in kept])))
+
+
+def _recount_vectors(stored: DataFrame, old_rows: DataFrame, new_rows: DataFrame) -> Sized:
+    """The vectors whose ``behavior_rows`` changed, with a ``status`` if they came or went."""
+
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.where("NOT is_deleted").select("book_id", *vector_columns(), F.lit(sign).alias("gain"))
+        gain = F.lit(sign).alias("gain")
+        return rows.where("NOT is_deleted").select("book_id", *vector_columns(), gain)
 
     gains = signed(old_rows, -1).union(signed(new_rows, 1)).groupBy(*VECTORS.key)
-    gains = materialize(gains.agg(F.sum("gain").alias("gain")).where("gain != 0"))
-    counted = materialize(
-        gains.frame.join(_rows_of(tables.read(VECTORS), gains, VECTORS), list(VECTORS.key), "left")
-        .withColumn("behavior_rows", F.zeroifnull("behavior_rows") + F.col("gain"))
+    gains = materialize(gains.agg(F.expr("sum(gain) AS gain")).where("gain != 0"))
+    return materialize(
+        gains.frame.join(_rows_of(stored, gains, VECTORS), list(VECTORS.key), "left").selectExpr(
+            *VECTORS.key,
+            "zeroifnull(behavior_rows) + gain AS behavior_rows",
+            "CASE zeroifnull(behavior_rows) WHEN 0 THEN 'added' WHEN -gain THEN 'removed' END"
+            " AS status",
+        )
+    )
+
+
+def _update_profiles(tables: LiveTables, moved: DataFrame) -> tuple[Profiles, Sized]:
+    """Add and take away the moved vectors. Returns all profiles, and the books whose changed."""
+    gains = (
+        moved.groupBy("book_id", presence_mask().alias("mask"))
+        .agg(F.expr("sum(if(status = 'added', 1, -1)) AS weight"))
+        .where("mask > 0 AND weight != 0")
     )
-    tables.upsert(VECTORS, counted.frame.where("behavior_rows > 0").drop("gain"), counted)
-    rows = F.col("behavior_rows")
-    status = F.when(rows == 0, "removed").when(rows == F.col("gain"), "added")
-    return counted.frame.select(*VECTORS.key, status.alias("status")).where("status IS NOT NULL")
-
-
-def _update_profiles(tables: LiveTables, moved: DataFrame) -> Sized:
-    """Add and take away the moved vectors, and return the books whose profile that changed."""
-    sign = F.when(F.col("status") == "added", 1).otherwise(-1)
-    gains = moved.groupBy("book_id", presence_mask().alias("mask")).agg(F.sum(sign).alias("weight"))
-    gains = materialize(gains.where("mask > 0 AND weight != 0")).frame
-    touched = materialize(gains.select("book_id").distinct())
     counts = (
-        features.unpack_profiles(_rows_of(tables.read(PROFILES), touched, PROFILES))
+        features.unpack_profiles(tables.read(PROFILES))
         .union(gains)
         .groupBy("book_id", "mask")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.expr("sum(weight) AS weight"))
     )
-    tables.upsert(PROFILES, features.pack_profiles(counts.where("weight > 0")), touched)
-    return touched
+    profiles, touched = run_together(
+        tables.spark,
+        lambda: _store_profiles(tables, counts.where("weight > 0")),
+        lambda: materialize(gains.select("book_id").distinct()),
+    )
+    return profiles, touched
+
+
+def _store_profiles(tables: LiveTables, mask_counts: DataFrame) -> Profiles:
+    books = tables.overwrite(PROFILES, features.pack_profiles(mask_counts))
+    return Profiles(tables.read(PROFILES), {0: books})
 
 
-def _update_lists(tables: LiveTables, changed_users: DataFrame, pairs_changed: bool) -> None:
+def _refresh_nearest(
+    tables: LiveTables, table: Table, profiles: Profiles, touched: Sized, depth: int
+) -> None:
+    if touched.rows:
+        fresh = neighbors.refresh_neighbors(tables.read(table), profiles, touched, depth)
+        tables.overwrite(table, fresh)
+
+
+def _update_lists(
+    tables: LiveTables, profiles: Profiles, touched: Sized, new_rows: DataFrame
+) -> None:
     """Recompute the lists of users whose rows changed or who like a book whose ranking did.
 
-    Heavy users may depend on more of a ranking than its head, so any new pair affects them.
+    Heavy users may depend on more of a ranking than its head, so any touched book affects them.
     """
-    behavior, affected = current_behavior(tables), changed_users
-    if pairs_changed:
+    behavior, affected = current_behavior(tables), new_rows.select("uid")
+    if touched.rows:
         old_heads = tables.read(HEADS)
-        both = old_heads.union(_store_heads(tables))
-        reranked = both.groupBy(both.columns).count().where(F.col("count") == 1)
-        reranked = materialize(reranked.select("book_id", F.lit(True).alias("reranked")).distinct())
+        _refresh_nearest(tables, HEADS, profiles, touched, head_depth(DEPTH))
+        entries = old_heads.union(tables.read(HEADS)).groupBy(old_heads.columns).count()
+        reranked = entries.where("count = 1").selectExpr("book_id", "true AS is_reranked")
         affected = affected.union(
-            behavior.where(is_like())
-            .join(reranked.as_lookup(), "book_id", "left")
+            like_rows(behavior)
+            .join(materialize(reranked.distinct()).as_lookup(), "book_id", "left")
             .groupBy("uid")
-            .agg((F.bool_or("reranked") | (F.count("*") > SHORT_SHELF)).alias("is_affected"))
+            .agg(F.expr(f"bool_or(is_reranked) OR count(*) > {SHORT_SHELF} AS is_affected"))
             .where("is_affected")
             .select("uid")
         )
     users = materialize(affected.distinct())
-    tables.upsert(LISTS, _lists(tables, _rows_of(behavior, users, LISTS)), users)
+    tables.upsert(LISTS, _lists(tables, profiles, _rows_of(behavior, users, LISTS)), users)
 
 
-def _store_heads(tables: LiveTables) -> DataFrame:
-    ranking = neighbors.ranking_from_pairs(tables.read(PAIRS))
-    return tables.overwrite(HEADS, ranking(head_depth(DEPTH), None)).frame
-
-
-def _lists(tables: LiveTables, behavior: DataFrame) -> DataFrame:
-    ranking = neighbors.ranking_from_pairs(tables.read(PAIRS))
+def _lists(tables: LiveTables, profiles: Profiles, behavior: DataFrame) -> DataFrame:
+    ranking = neighbors.ranking_from_profiles(profiles)
     ranking = with_stored_head(ranking, tables.read(HEADS), head_depth(DEPTH))
-    return pick(liked_shelf(behavior), ranking, DEPTH).lists()
+    return lists_for_all(behavior, ranking, DEPTH)
 
 
 def _rows_of(rows: DataFrame, keys: Sized, table: Table) -> DataFrame:
@@ -204,9 +254,5 @@ def _rows_of(rows: DataFrame, keys: Sized, table: Table) -> DataFrame:
 
 
 def _without_change(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        *inputs.BEHAVIOR.names,
-        F.lit(None).cast("bigint").alias("change_id"),
-        F.lit(None).cast("timestamp").alias("changed_at"),
-        F.lit(False).alias("is_deleted"),
-    )
+    no_change = "bigint(NULL) AS change_id", "timestamp(NULL) AS changed_at", "false AS is_deleted"
+    return rows.selectExpr(*inputs.BEHAVIOR.names, *no_change)

@@ -8,6 +8,7 @@ from shelfmate.operators import ids
 from shelfmate.operators.cleaning import diagnose
 from shelfmate.operators.feeds import upserts
 from shelfmate.session import run_together
+from shelfmate.sources.scratch import Sized
 from shelfmate.sources.warehouse import Warehouse
 
 BEHAVIOR = "user_behavior"
@@ -40,9 +41,13 @@ def quarantine_faulty_rows(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     return quarantined
 
 
+def number_ids(behavior: DataFrame, mapping: IdMapping) -> Sized:
+    """The rows of a mapping, numbered afresh."""
+    return ids.id_mapping(behavior, mapping.column, mapping.stored_number)
+
+
 def store_id_mapping(behavior: DataFrame, warehouse: Warehouse, mapping: IdMapping) -> DataFrame:
-    numbered = ids.index_ids(behavior, mapping.column, mapping.stored_number)
-    return warehouse.overwrite_sized(mapping.table, numbered.drop("row_count")).frame
+    return warehouse.overwrite_sized(mapping.table, number_ids(behavior, mapping).frame).frame
 
 
 def store_id_mappings(behavior: DataFrame, warehouse: Warehouse) -> None:

@@ -19,21 +19,15 @@ from shelfmate.operators import ids, minhash
 from shelfmate.operators.cleaning import clean
 from shelfmate.operators.features import book_vectors, mask_profiles, per_group
 from shelfmate.operators.groups import with_user_group
+from shelfmate.operators.lists import lists_for_all
 from shelfmate.operators.neighbors import ranking_from_pairs
-from shelfmate.operators.picks import pick
-from shelfmate.operators.shelves import liked_shelf
-from shelfmate.operators.similarity import similar_pairs, similar_pairs_by_group
+from shelfmate.operators.similarity import ranked_pairs
 from shelfmate.operators.tiles import Profiles
-from shelfmate.plans.intake import (
-    BOOK_IDS,
-    USER_IDS,
-    encode_ids,
-    extend_id_mapping,
-    store_id_mappings,
-)
+from shelfmate.plans.intake import BOOK_IDS, USER_IDS, extend_id_mapping, number_ids
 from shelfmate.plans.progress import Progress
 from shelfmate.session import run_together
 from shelfmate.settings import Settings
+from shelfmate.sources.scratch import Sized
 from shelfmate.sources.warehouse import Warehouse
 
 GROUPED_BEHAVIOR = "user_data_counts"
@@ -44,7 +38,8 @@ PAIRS = "book_similarity"
 LISTS = "recommendations"
 
 _GROUP_PAIR_SCHEMA = (
-    "group_id int, book1_id bigint, book2_id bigint, vector_pairs bigint, similarity double"
+    "group_id int, book1_id bigint, book2_id bigint, vector_pairs bigint, similarity double, "
+    "block_rank int"
 )
 LISTS_STEP = "lists"
 
@@ -67,14 +62,19 @@ def prepare_features(
     progress = Progress(warehouse)
     progress.start(run)
     rows = clean(behavior)
-    store_id_mappings(rows, warehouse)
-    indexed = encode_ids(rows, warehouse, USER_IDS, BOOK_IDS)
+    users, books = run_together(
+        warehouse.spark, lambda: number_ids(rows, USER_IDS), lambda: number_ids(rows, BOOK_IDS)
+    )
+    indexed = ids.encode(rows, users, USER_IDS.column, USER_IDS.number)
+    indexed = ids.encode(indexed, books, BOOK_IDS.column, BOOK_IDS.number)
     if settings.groups:
         indexed = with_user_group(indexed, settings.groups)
     run_together(
         warehouse.spark,
+        lambda: warehouse.overwrite(FEATURES, _features(rows, books)),
         lambda: warehouse.overwrite(_behavior_table(settings), indexed),
-        lambda: warehouse.overwrite(FEATURES, _features(rows, warehouse)),
+        lambda: warehouse.overwrite_sized(USER_IDS.table, users.frame),
+        lambda: warehouse.overwrite_sized(BOOK_IDS.table, books.frame),
     )
     progress.finish([features_step(settings)])
 
@@ -94,24 +94,21 @@ def find_similar_books(
     progress = Progress(warehouse)
     progress.require([features_step(settings)])
     progress.reopen([LISTS_STEP] if resume else [LISTS_STEP, *pair_steps(settings.group_ids)])
-    features = warehouse.read(FEATURES)
+    missing = [group for group in settings.group_ids if pair_steps([group])[0] not in progress.done]
+    profiles, matches = _search_inputs(
+        warehouse.read(FEATURES),
+        warehouse.read(_behavior_table(settings)),
+        warehouse.read_sized(BOOK_IDS.table),
+        settings,
+        models,
+        missing,
+    )
     if not settings.groups:
-        profiles, match = run_together(
-            warehouse.spark,
-            lambda: Profiles.store(mask_profiles(_by_number(features))),
-            lambda: match_rule(warehouse.spark, settings, models),
-        )
-        warehouse.overwrite(PAIRS, similar_pairs(profiles, profiles, match))
+        warehouse.overwrite(PAIRS, ranked_pairs(profiles, matches))
         progress.finish(pair_steps([]))
         return
-
-    missing = [group for group in settings.group_ids if pair_steps([group])[0] not in progress.done]
-    profiles, matches = _group_inputs(
-        features, warehouse.read(GROUPED_BEHAVIOR), settings, models, missing
-    )
     for step, groups in enumerate(batched(missing, groups_per_write or settings.groups)):
-        sizes = {group: size for group, size in profiles.sizes.items() if group in groups}
-        pairs = similar_pairs_by_group(replace(profiles, sizes=sizes), matches)
+        pairs = ranked_pairs(profiles.in_parts(groups), matches)
         if step == 0 and missing == settings.group_ids:
             warehouse.overwrite(GROUP_PAIRS, pairs, partition_by="group_id")
         else:
@@ -120,7 +117,11 @@ def find_similar_books(
 
 
 def rebuild_group(
-    behavior: DataFrame, warehouse: Warehouse, settings: Settings, group: int, models: str | None = None
+    behavior: DataFrame,
+    warehouse: Warehouse,
+    settings: Settings,
+    group: int,
+    models: str | None = None,
 ) -> None:
     """Replace one group's stored pairs from fresh behavior, leaving the other groups' files alone.
 
@@ -133,11 +134,12 @@ def rebuild_group(
     progress.require([features_step(settings), *sorted(others)])
     rows = clean(behavior)
     extend_id_mapping(rows, warehouse, BOOK_IDS)
-    members = encode_ids(with_user_group(rows, settings.groups), warehouse, BOOK_IDS)
-    profiles, matches = _group_inputs(_features(rows, warehouse), members, settings, models, [group])
+    books, members = warehouse.read_sized(BOOK_IDS.table), with_user_group(rows, settings.groups)
+    profiles, matches = _search_inputs(
+        _features(rows, books), members, books, settings, models, [group]
+    )
     progress.reopen([LISTS_STEP, *pair_steps([group])])
-    pairs = similar_pairs_by_group(profiles, matches)
-    warehouse.replace_partitions(GROUP_PAIRS, pairs, "group_id", [group])
+    warehouse.replace_partitions(GROUP_PAIRS, ranked_pairs(profiles, matches), "group_id", [group])
     progress.finish(pair_steps([group]))
 
 
@@ -147,8 +149,9 @@ def recommend(warehouse: Warehouse, settings: Settings) -> DataFrame:
     ranking = ranking_from_pairs(decoded_pairs(warehouse, settings), scope)
     progress = Progress(warehouse)
     progress.reopen([LISTS_STEP])
-    shelf = liked_shelf(warehouse.read(_behavior_table(settings)), scope, settings.exclude_liked)
-    lists = warehouse.overwrite(LISTS, pick(shelf, ranking, settings.depth, scope).lists())
+    behavior = warehouse.read(_behavior_table(settings))
+    lists = lists_for_all(behavior, ranking, settings.depth, scope, settings.exclude_liked)
+    lists = warehouse.overwrite(LISTS, lists)
     progress.finish([LISTS_STEP])
     return lists
 
@@ -186,26 +189,33 @@ def _behavior_table(settings: Settings) -> str:
     return GROUPED_BEHAVIOR if settings.groups else UNGROUPED_BEHAVIOR
 
 
-def _features(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return encode_ids(book_vectors(rows), warehouse, BOOK_IDS).select(BOOK_IDS.number, *MEASURES)
-
+def _features(rows: DataFrame, books: Sized) -> DataFrame:
+    numbered = ids.encode(book_vectors(rows), books, BOOK_IDS.column, BOOK_IDS.number)
+    return numbered.select(BOOK_IDS.number, *MEASURES)
 
-def _by_number(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("book_id", F.col(BOOK_IDS.number))
 
-
-def _group_inputs(
-    features: DataFrame, members: DataFrame, settings: Settings, models: str | None, groups: list[int]
+def _search_inputs(
+    features: DataFrame,
+    members: DataFrame,
+    books: Sized,
+    settings: Settings,
+    models: str | None,
+    groups: list[int],
 ) -> tuple[Profiles, dict[int, MaskMatch]]:
-    """The profiles of the groups' books, and the groups' match rules.
+    """The profiles of the given groups' books, or of all books, and the rule to match them by.
 
     A group limits the books, not the evidence: a book's profile is the same in all its groups.
     """
-    spark = features.sparkSession
-    members = _by_number(members).where(F.col("group_id").isin(groups))
-    profiles, *matches = run_together(
-        spark,
-        lambda: Profiles.store(per_group(mask_profiles(_by_number(features)), members), "group_id"),
-        *[partial(match_rule, spark, settings, models, group) for group in groups],
-    )
-    return profiles, dict(zip(groups, matches))
+    by_number = mask_profiles(features.withColumnRenamed(BOOK_IDS.number, "book_id"))
+    named = ids.decode(by_number.selectExpr("*", f"book_id AS {BOOK_IDS.number}"), books, "book_id")
+
+    def store_profiles() -> Profiles:
+        if not settings.groups:
+            return Profiles.store(named)
+        of_groups = per_group(named, members.where(F.col("group_id").isin(groups)))
+        return Profiles.store_by_group(of_groups, groups)
+
+    spark, parts = features.sparkSession, groups if settings.groups else [0]
+    rules = [partial(match_rule, spark, settings, models, part) for part in parts]
+    profiles, *matches = run_together(spark, store_profiles, *rules)
+    return replace(profiles, label=BOOK_IDS.number), dict(zip(parts, matches))

@@ -1,9 +1,10 @@
 """User groups, numeric ids and feature vectors."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfmate.functions.measures import is_like
 from shelfmate.operators import features, groups, ids, minhash, reports
-from shelfmate.operators.shelves import liked_shelf
 from shelfmate.plans import intake, stages
 from shelfmate.plans.intake import BOOK_IDS, USER_IDS
 from shelfmate.queries import common, sql
@@ -79,7 +80,7 @@ GROUP_LOAD_SQL = f"""{sql.with_pairs()}
 
 def index_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's dense number and row count, most active first."""
-    return ids.index_ids(common.behavior(spark, data_dir), USER_IDS.column, USER_IDS.number)
+    return ids.index_ids(common.behavior(spark, data_dir), USER_IDS.column, USER_IDS.number).frame
 
 
 USER_INDEX_SQL = f"SELECT uid, number AS numeric_uid, row_count FROM ({_USER_NUMBERS})"
@@ -111,9 +112,10 @@ ENCODED_CHANGES_SQL = f"""
 def decode_book_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's liked books by number, and by id as far as the catalog knows them."""
     behavior = common.behavior(spark, data_dir)
-    mapping = materialize(ids.index_ids(behavior, "book_id", BOOK_IDS.number).drop("row_count"))
+    mapping = ids.id_mapping(behavior, "book_id", BOOK_IDS.number)
     listed = materialize(mapping.frame.join(common.books(spark, data_dir), "book_id", "left_semi"))
-    entries = ids.encode(liked_shelf(behavior), mapping, "book_id", BOOK_IDS.number)
+    liked = behavior.select("uid", F.when(is_like(), F.col("book_id")).alias("book_id")).distinct()
+    entries = ids.encode(liked, mapping, "book_id", BOOK_IDS.number)
     return ids.decode_lists(entries.select("uid", BOOK_IDS.number), listed)
 
 

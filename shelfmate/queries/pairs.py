@@ -17,18 +17,20 @@ COMPARED_TABLE_COUNTS = (2, 3, 16)
 
 def group_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pairs of every user group, as found with that group's saved hash model."""
-    return stages.decoded_pairs(common.store_pairs(common.raw_behavior(spark, data_dir), GROUPED), GROUPED)
+    warehouse = common.store_pairs(common.raw_behavior(spark, data_dir), GROUPED)
+    return stages.decoded_pairs(warehouse, GROUPED).drop("block_rank")
 
 
 def global_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pairs among all legacy books, by number, as found with one saved hash model."""
-    return stages.stored_pairs(common.store_pairs(common.raw_legacy(spark, data_dir), UNGROUPED), UNGROUPED)
+    warehouse = common.store_pairs(common.raw_legacy(spark, data_dir), UNGROUPED)
+    return stages.stored_pairs(warehouse, UNGROUPED).drop("block_rank")
 
 
 def similarity_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored exact pairs of every user group."""
     warehouse = common.store_pairs(common.raw_behavior(spark, data_dir), GROUPED_EXACT)
-    return stages.decoded_pairs(warehouse, GROUPED_EXACT).drop("vector_pairs")
+    return stages.decoded_pairs(warehouse, GROUPED_EXACT).drop("vector_pairs", "block_rank")
 
 
 GROUP_PAIRS = """
@@ -77,7 +79,7 @@ def match_new_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many vector pairs and book pairs lie at each Jaccard distance."""
-    return match_reports.distance_histogram(book_profiles(common.behavior(spark, data_dir)))
+    return match_reports.distance_histogram(common.profiles(common.behavior(spark, data_dir)))
 
 
 DISTANCE_HISTOGRAM_SQL = f"""{sql.with_pairs()}
@@ -88,12 +90,13 @@ DISTANCE_HISTOGRAM_SQL = f"""{sql.with_pairs()}
 
 def minhash_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of true matches that a hashed search finds with few and with many tables."""
-    model = minhash.make_model(spark, max(COMPARED_TABLE_COUNTS), GROUPED.seed)
-    return match_reports.recall_report(
-        book_profiles(common.behavior(spark, data_dir)),
-        minhash.mask_signatures(spark, model),
-        COMPARED_TABLE_COUNTS,
+    tables = max(COMPARED_TABLE_COUNTS)
+    profiles, signatures = run_together(
+        spark,
+        lambda: common.profiles(common.behavior(spark, data_dir)),
+        lambda: minhash.mask_signatures(spark, minhash.make_model(spark, tables, GROUPED.seed)),
     )
+    return match_reports.recall_report(profiles, signatures, COMPARED_TABLE_COUNTS)
 
 
 def coreader_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from shelfmate.operators import features, graph, lists, reports, shelves
 from shelfmate.operators.coreaders import coreader_ranking
 from shelfmate.operators.farthest import farthest_match_lists
 from shelfmate.operators.neighbors import ranking_from_profiles
-from shelfmate.operators.picks import pick
+from shelfmate.operators.picks import Ranking, deferred, pick
 from shelfmate.plans import evaluation
 from shelfmate.plans.recovery_drill import rehearse_restart
 from shelfmate.plans.runs import run_stages
@@ -76,7 +76,7 @@ LIKES_SQL = f"SELECT DISTINCT uid, book_id FROM ({sql.CURRENT}) WHERE is_favorit
 
 def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which liked book led to each grouped pick, for "because you liked" shelves."""
-    return common.grouped_picks(common.grouped_behavior(spark, data_dir), 10).reasons()
+    return common.grouped_picks(common.grouped_behavior(spark, data_dir)).reasons()
 
 
 REASONS_SQL = sql.with_pairs() + _GROUPED_PICKS
@@ -84,7 +84,9 @@ REASONS_SQL = sql.with_pairs() + _GROUPED_PICKS
 
 def recommend_including_liked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grouped lists in which one liked book may be offered for another, for reading again."""
-    return common.grouped_picks(common.grouped_behavior(spark, data_dir), 10, exclude_liked=False).lists()
+    behavior = common.grouped_behavior(spark, data_dir)
+    ranking = common.group_ranking(behavior)
+    return lists.lists_for_all(behavior, ranking, 10, common.BY_GROUP, exclude_liked=False)
 
 
 LISTS_INCLUDING_LIKED_SQL = sql.with_pairs() + sql.lists(sql.picks(10, sql.IN_GROUP))
@@ -93,8 +95,10 @@ LISTS_INCLUDING_LIKED_SQL = sql.with_pairs() + sql.lists(sql.picks(10, sql.IN_GR
 def recommend_farthest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists of each liked book's ten farthest matches in the group, repeats and likes included."""
     behavior = common.grouped_behavior(spark, data_dir)
-    counts = features.unpack_profiles(features.per_group(features.book_profiles(behavior), behavior))
-    return farthest_match_lists(shelves.liked_shelf(behavior, ["group_id"]), counts, 10, ["group_id"])
+    profiles = features.per_group(features.book_profiles(behavior), behavior)
+    seeds = shelves.liked_shelf(behavior, common.BY_GROUP).distinct()
+    found = farthest_match_lists(seeds, features.unpack_profiles(profiles), 10, common.BY_GROUP)
+    return found.union(lists.empty_lists(behavior))
 
 
 FARTHEST_MATCH_LISTS_SQL = f"""{sql.with_pairs()},
@@ -115,7 +119,7 @@ FARTHEST_MATCH_LISTS_SQL = f"""{sql.with_pairs()},
 def recommend_top_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten books best supported by all their liked books together."""
     behavior = common.behavior(spark, data_dir)
-    return lists.top_scored(shelves.liked_books(behavior), common.neighbor_links(behavior, 50), 10)
+    return lists.top_scored(shelves.like_rows(behavior), common.neighbor_links(behavior, 50), 10)
 
 
 TOP_SCORED_SQL = f"""{sql.with_pairs()},
@@ -131,8 +135,7 @@ TOP_SCORED_SQL = f"""{sql.with_pairs()},
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's list, with the most liked books where similarity gives nothing."""
     behavior = common.behavior(spark, data_dir)
-    similar = common.global_picks(behavior, 10).lists()
-    return lists.with_popular_fallback(similar, shelves.liked_books(behavior), 10)
+    return lists.with_popular_fallback(common.global_lists(behavior, 10), behavior, 10)
 
 
 LISTS_WITH_FALLBACK_SQL = f"""{sql.with_pairs()},
@@ -150,10 +153,15 @@ LISTS_WITH_FALLBACK_SQL = f"""{sql.with_pairs()},
 def recommend_available_unread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists ready to show: books on offer that the user has not touched, with their titles."""
     behavior = common.behavior(spark, data_dir)
-    on_offer = measure(common.books(spark, data_dir).where("is_available").select("book_id", "title"))
-    profiles = common.profiles(behavior)
-    candidates = profiles.among(on_offer.narrow(lambda books: books.drop("title")))
-    picks = pick(shelves.touched_shelf(behavior), ranking_from_profiles(profiles, candidates), 10)
+    available = common.books(spark, data_dir).where("is_available")
+    on_offer = measure(available.select("book_id", "title"))
+
+    def among_books_on_offer() -> Ranking:
+        profiles = common.profiles(behavior)
+        candidates = profiles.among(on_offer.narrow(lambda books: books.drop("title")))
+        return ranking_from_profiles(profiles, candidates)
+
+    picks = pick(shelves.touched_shelf(behavior), deferred(among_books_on_offer), 10)
     titled = picks.ranked().join(on_offer.as_lookup(), "book_id")
     return titled.select("uid", "book_id", "rank", "similarity", "title")
 
@@ -172,7 +180,7 @@ AVAILABLE_UNREAD_SQL = f"""{sql.with_pairs()}
 def recommend_from_coreaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's list by shared readership instead of shared kinds of behavior."""
     behavior = common.behavior(spark, data_dir)
-    return pick(shelves.liked_shelf(behavior), coreader_ranking(behavior), 10).lists()
+    return lists.lists_for_all(behavior, deferred(lambda: coreader_ranking(behavior)), 10)
 
 
 COREADER_LISTS_SQL = WITH_COREADERS + sql.lists(sql.picks(10, pairs="coreaders"))
@@ -182,7 +190,7 @@ def recommend_multi_hop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books within three neighbor links of what each user likes."""
     behavior = common.behavior(spark, data_dir)
     paths = graph.shortest_paths(common.neighbor_links(behavior, 10), max_hops=3)
-    return lists.within_reach(shelves.liked_books(behavior), paths)
+    return lists.within_reach(shelves.like_rows(behavior), paths)
 
 
 WITHIN_THREE_HOPS_SQL = f"""{sql.with_pairs()},
@@ -196,7 +204,7 @@ WITHIN_THREE_HOPS_SQL = f"""{sql.with_pairs()},
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each book is recommended within groups, against how often it is liked."""
     behavior = common.grouped_behavior(spark, data_dir)
-    return reports.exposure(behavior, common.grouped_picks(behavior, 10))
+    return reports.exposure(behavior, common.grouped_picks(behavior))
 
 
 EXPOSURE_SQL = f"""{sql.with_pairs()},
@@ -211,9 +219,9 @@ def grouped_vs_global_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user group, how far its users' picks differ from those they would get without groups."""
     behavior = common.grouped_behavior(spark, data_dir)
     among_all, within_group = run_together(
-        spark, lambda: common.global_picks(behavior, 10), lambda: common.grouped_picks(behavior, 10)
+        spark, lambda: common.global_lists(behavior, 10), lambda: common.grouped_picks(behavior)
     )
-    return reports.list_overlap(among_all.lists(), within_group.lists(), GROUPED.groups)
+    return reports.list_overlap(among_all, within_group.lists(), GROUPED.groups)
 
 
 PICK_OVERLAP_SQL = f"""{sql.with_pairs()},

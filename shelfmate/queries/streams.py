@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmate.operators.similarity import similar_pairs
+from shelfmate.operators.similarity import EXACT_MATCH, ranked_pairs
 from shelfmate.plans import incremental, stages
 from shelfmate.queries import common, sql
 from shelfmate.sources import inputs
@@ -66,7 +66,7 @@ def stream_recommend_on_favorite(spark: SparkSession, data_dir: str) -> DataFram
     """The answer to each favorite on the event stream: ten similar books from the stored pairs."""
     warehouse, behavior = common.new_warehouse(spark), common.behavior(spark, data_dir)
     profiles = common.profiles(behavior)
-    pairs = warehouse.overwrite(stages.PAIRS, similar_pairs(profiles, profiles))
+    pairs = warehouse.overwrite(stages.PAIRS, ranked_pairs(profiles, {0: EXACT_MATCH}))
     events = _event_stream(spark, data_dir)
     jobs.answer_favorites(events, behavior, pairs, warehouse).awaitTermination()
     return jobs.favorite_answers(warehouse)

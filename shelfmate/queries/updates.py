@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmate.operators import ids
 from shelfmate.operators.feeds import with_changes
 from shelfmate.operators.neighbors import neighbor_summary
 from shelfmate.plans import incremental, intake, stages
@@ -99,7 +100,8 @@ def rebuild_one_group(spark: SparkSession, data_dir: str, group: int = 3) -> Dat
         lambda: with_changes(behavior, common.changes(spark, data_dir)),
     )
     stages.rebuild_group(fresh, warehouse, GROUPED_EXACT, group)
-    return neighbor_summary(stages.decoded_pairs(warehouse, GROUPED_EXACT), ["group_id"])
+    summary = neighbor_summary(stages.stored_pairs(warehouse, GROUPED_EXACT), common.BY_GROUP)
+    return ids.decode(summary, warehouse.read_sized(intake.BOOK_IDS.table), "book_id")
 
 
 REBUILT_GROUP_SQL = f"""
@@ -113,13 +115,13 @@ def merge_result_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored legacy lists after the current lists were merged over them."""
     legacy, current = run_together(
         spark,
-        lambda: common.global_picks(common.legacy(spark, data_dir), UNGROUPED.depth),
-        lambda: common.global_picks(common.behavior(spark, data_dir), GROUPED.depth),
+        lambda: common.global_lists(common.legacy(spark, data_dir), UNGROUPED.depth),
+        lambda: common.global_lists(common.behavior(spark, data_dir), GROUPED.depth),
     )
     tables = common.new_live_tables(spark)
-    for source, picks in (("legacy", legacy), ("current", current)):
+    for source, lists in (("legacy", legacy), ("current", current)):
         with tables.batch():
-            incremental.merge_lists(tables, picks.lists().withColumn("source", F.lit(source)))
+            incremental.merge_lists(tables, lists.withColumn("source", F.lit(source)))
     return tables.read(incremental.LISTS)
 
 

@@ -1,8 +1,9 @@
 """Starting a Spark session, and keeping it busy with independent jobs."""
 
 import contextvars
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -10,6 +11,18 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 16
 
+# Tasks that write to few partitions of a table need not sort their rows first.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
+# Stream state lies on the executors' disks instead of their heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # What the jobs rely on at scale. Master, memory and cores are left to spark-submit.
 RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -17,10 +30,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **UNSORTED_WRITES,
+    **STATE_ON_DISK,
 }
 
 
@@ -30,6 +41,19 @@ def build_session(conf: dict[str, str] | None = None, hive: bool = False) -> Spa
     return (builder.enableHiveSupport() if hive else builder).getOrCreate()
 
 
+@contextmanager
+def preferring(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those settings that the session has left open."""
+    left_open = [name for name in conf if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, conf[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run steps that do not depend on each other side by side, and return their results in order.
 

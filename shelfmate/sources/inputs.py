@@ -1,7 +1,6 @@
 """The input tables: their layouts, and readers that check them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -72,13 +71,13 @@ def conform(table: DataFrame, layout: T.StructType) -> DataFrame:
         raise LayoutError(f"missing columns: {', '.join(missing)}")
     columns = []
     for wanted in layout:
-        column, kind = F.col(wanted.name), found[wanted.name]
+        name, kind = wanted.name, found[wanted.name]
         if not isinstance(wanted.dataType, T.NumericType) or isinstance(kind, T.BooleanType):
-            column = column.cast(wanted.dataType)
+            kind = wanted.dataType
         elif not isinstance(kind, T.NumericType):
-            raise LayoutError(f"{wanted.name} must be numeric, not {kind.simpleString()}")
-        columns.append(column.alias(wanted.name))
-    return table.select(columns)
+            raise LayoutError(f"{name} must be numeric, not {kind.simpleString()}")
+        columns.append(f"CAST({name} AS {kind.simpleString()}) AS {name}")
+    return table.selectExpr(*columns)
 
 
 def read_behavior(spark: SparkSession, location: str) -> DataFrame:

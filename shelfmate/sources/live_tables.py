@@ -1,9 +1,9 @@
 """Tables that are updated batch by batch, on plain Parquet.
 
 Spark cannot overwrite a folder that it is reading, and rewriting a large table for a small batch
-would be wasteful. So every write goes to a new folder, and an upsert writes only a patch: the
-current rows of the keys changed so far. A batch ends by adding one small file that names the current
-folders of all tables. Until then nothing is visible, so a failed batch leaves every table as it was.
+would be wasteful. So every write goes to a new folder, and an upsert writes only a patch: the keys
+changed so far and their current rows. A batch ends by adding one small file that names the current
+folders of all tables. Until then nothing is visible, so a failed batch leaves all as they were.
 """
 
 import json
@@ -12,19 +12,31 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shelfmate.session import run_together
 from shelfmate.sources import filesystem
-from shelfmate.sources.scratch import Sized, total_bytes, write_sized
+from shelfmate.sources.scratch import Sized, write_counted, write_sized
 from shelfmate.sources.warehouse import IncompleteTableError
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, and the columns by which upserts replace its rows."""
+    """A table's name, and the key by which upserts replace its rows.
+
+    A row holds its key in the columns of the same names, unless ``found_in`` lists other places.
+    """
 
     name: str
     key: tuple[str, ...]
+    found_in: tuple[tuple[str, ...], ...] = ()
+
+    def without(self, rows: DataFrame, keys: Sized) -> DataFrame:
+        """The rows that have none of the keys."""
+        columns, lookup = rows.columns, keys.as_lookup().select(*self.key)
+        for place in self.found_in or [self.key]:
+            rows = rows.join(lookup.toDF(*place), list(place), "left_anti")
+        return rows.select(columns)
 
 
 @dataclass(frozen=True)
@@ -33,7 +45,8 @@ class _Folders:
     base: str
     base_rows: int
     patch: str | None = None
-    patch_rows: int = 0
+    key_schema: str | None = None
+    patch_keys: int = 0
     patch_key_bytes: int = 0
     rows_written_to_patches: int = 0
 
@@ -59,13 +72,11 @@ class LiveTables:
         if not self.has(table):
             raise IncompleteTableError(f"table {table.name} is not stored in {self.root}")
         folders = self._tables[table.name]
-        base = self.spark.read.schema(folders.schema).parquet(f"{self.root}/{folders.base}")
+        base = self._open(folders.base, folders.schema)
         if not folders.patch:
             return base
-        patch = self._patch(folders)
-        keys = Sized(patch.select(*table.key), folders.patch_rows, folders.patch_key_bytes)
-        kept = base.join(keys.as_lookup(), list(table.key), "left_anti").select(base.columns)
-        return kept.union(patch.where("NOT _is_marker").select(base.columns))
+        patched = self._open(f"{folders.patch}/rows", folders.schema)
+        return table.without(base, self._patched_keys(folders)).union(patched)
 
     @contextmanager
     def batch(self, stream: str | None = None, batch_id: int = 0) -> Iterator[None]:
@@ -81,11 +92,12 @@ class LiveTables:
         for name in self._made.keys() - earlier - self._folders_in_use():
             self._made.pop(name).remove()
 
-    def overwrite(self, table: Table, rows: DataFrame) -> Sized:
+    def overwrite(self, table: Table, rows: DataFrame) -> int:
+        """Replace the whole table, and return its number of rows."""
         name, path = self._new_folder(table)
-        written = write_sized(rows, path)
-        self._tables[table.name] = _Folders(written.frame.schema.toDDL(), name, written.rows)
-        return written
+        count = write_counted(rows, path)
+        self._tables[table.name] = _Folders(rows.schema.toNullable().toDDL(), name, count)
+        return count
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sized) -> None:
         """Replace all rows of ``keys`` by ``rows``; a key without new rows is deleted.
@@ -97,35 +109,36 @@ class LiveTables:
             return
         if not keys.rows:
             return
-        folders, key = self._tables[table.name], list(table.key)
-        replaced = keys.as_lookup().select(key)
+        folders = self._tables[table.name]
         if folders.rows_written_to_patches >= folders.base_rows:
-            current = self.read(table)
-            merged = current.join(replaced, key, "left_anti").unionByName(rows)
-            self.overwrite(table, merged.select(current.columns))
+            self.overwrite(table, table.without(self.read(table), keys).unionByName(rows))
             return
-        earlier = self._patch(folders)
-        markers = keys.frame.select(*key, F.lit(True).alias("_is_marker"))
-        patch = (
-            earlier.join(replaced, key, "left_anti")
-            .unionByName(rows.withColumn("_is_marker", F.lit(False)))
-            .unionByName(markers, allowMissingColumns=True)
-            .to(earlier.schema)
-        )
+        rows, all_keys = rows.to(StructType.fromDDL(folders.schema)), keys.frame.select(*table.key)
+        if folders.patch:
+            earlier = self._open(f"{folders.patch}/rows", folders.schema)
+            rows = table.without(earlier, keys).union(rows)
+            all_keys = self._patched_keys(folders).frame.union(all_keys).distinct()
         name, path = self._new_folder(table)
-        written = write_sized(patch, path, key_bytes=total_bytes(patch.select(key).schema))
+        new_rows, new_keys = run_together(
+            self.spark,
+            lambda: write_counted(rows, f"{path}/rows"),
+            lambda: write_sized(all_keys, f"{path}/keys"),
+        )
         self._tables[table.name] = replace(
             folders,
             patch=name,
-            patch_rows=written.rows,
-            patch_key_bytes=written.figures["key_bytes"],
-            rows_written_to_patches=folders.rows_written_to_patches + written.rows,
+            key_schema=new_keys.frame.schema.toDDL(),
+            patch_keys=new_keys.rows,
+            patch_key_bytes=new_keys.bytes,
+            rows_written_to_patches=folders.rows_written_to_patches + new_rows + new_keys.rows,
         )
 
-    def _patch(self, folders: _Folders) -> DataFrame:
-        """The changed keys' rows, and a marker row for each key, which hides its rows in the base."""
-        paths = [f"{self.root}/{folders.patch}"] if folders.patch else []
-        return self.spark.read.schema(f"{folders.schema}, _is_marker boolean").parquet(*paths)
+    def _open(self, folder: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
+
+    def _patched_keys(self, folders: _Folders) -> Sized:
+        keys = self._open(f"{folders.patch}/keys", folders.key_schema)
+        return Sized(keys, folders.patch_keys, folders.patch_key_bytes)
 
     def _new_folder(self, table: Table) -> tuple[str, str]:
         folder = filesystem.OwnFolder(self.spark, f"{self.root}/{table.name}")

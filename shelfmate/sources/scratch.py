@@ -14,7 +14,7 @@ from dataclasses import dataclass, field, replace
 from functools import cache
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,7 +60,8 @@ class Sized:
 
         Spark sizes tasks by their input, and would leave such a step to too few of them.
         """
-        return self.frame.repartition(task_count(self.frame.sparkSession, self.rows * fan_out), *keys)
+        tasks = task_count(self.frame.sparkSession, self.rows * fan_out)
+        return self.frame.repartition(tasks, *keys)
 
 
 def task_count(spark: SparkSession, rows: float) -> int:
@@ -77,10 +78,23 @@ def materialize(frame: DataFrame, **figures: Column) -> Sized:
 def write_sized(frame: DataFrame, path: str, **figures: Column) -> Sized:
     """Overwrite a Parquet folder, measure the rows as they pass, and return them as read back."""
     observation = Observation()
-    frame.observe(observation, *_measures(frame, figures)).write.mode("overwrite").parquet(path)
+    parquet_writer(frame.observe(observation, *_measures(frame, figures))).save(path)
     return _sized(frame.sparkSession.read.schema(frame.schema).parquet(path), observation.get)
 
 
+def write_counted(frame: DataFrame, path: str) -> int:
+    """Overwrite a Parquet folder and return the number of rows written."""
+    observation = Observation()
+    parquet_writer(frame.observe(observation, F.expr("count(*) AS rows"))).save(path)
+    return observation.get["rows"]
+
+
+def parquet_writer(frame: DataFrame) -> DataFrameWriter:
+    """A writer that overwrites, and spends no time on dictionaries for computed scores."""
+    plain = {f"parquet.enable.dictionary#{name}": False for name in ("similarity", "vector_pairs")}
+    return frame.write.format("parquet").mode("overwrite").options(**plain)
+
+
 def measure(table: DataFrame, **figures: Column) -> Sized:
     """Measure a table that is stored already."""
     return _sized(table, table.agg(*_measures(table, figures)).first().asDict())

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmate.session import UNSORTED_WRITES, preferring
 from shelfmate.sources import filesystem
-from shelfmate.sources.scratch import Sized, measure, write_sized
+from shelfmate.sources.scratch import Sized, measure, parquet_writer, write_sized
 
 
 class IncompleteTableError(RuntimeError):
@@ -41,13 +42,17 @@ class Warehouse:
         return reader.parquet(self.path(name))
 
     def read_sized(self, name: str) -> Sized:
-        return self._measured.get(name) or measure(self.read(name))
+        if name not in self._measured:
+            self._measured[name] = measure(self.read(name))
+        return self._measured[name]
 
     def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table and return it as read back."""
         self._forget(name)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), partitionBy=partition_by)
+        if partition_by:
+            self._write_partitions(name, rows, partition_by, overwrite_mode="static")
+        else:
+            parquet_writer(rows).save(self.path(name))
         self._written[name] = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return self._written[name]
 
@@ -69,12 +74,18 @@ class Warehouse:
         self._forget(name)
         folders = [f"{self.path(name)}/{column}={value}" for value in values]
         before = [filesystem.list_names(self.spark, folder) for folder in folders]
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name), partitionBy=column)
+        self._write_partitions(name, rows, column, overwrite_mode="dynamic")
         # A dynamic overwrite skips partitions that get no rows, which would keep their old ones.
         for folder, files in zip(folders, before):
             if files and files == filesystem.list_names(self.spark, folder):
-                rows.drop(column).limit(0).write.mode("overwrite").parquet(folder)
+                parquet_writer(rows.drop(column).limit(0)).save(folder)
+
+    def _write_partitions(
+        self, name: str, rows: DataFrame, column: str, overwrite_mode: str
+    ) -> None:
+        writer = parquet_writer(rows).option("partitionOverwriteMode", overwrite_mode)
+        with preferring(self.spark, UNSORTED_WRITES):
+            writer.partitionBy(column).save(self.path(name))
 
     def _forget(self, name: str) -> None:
         self._written.pop(name, None)

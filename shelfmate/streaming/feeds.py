@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shelfmate.session import STATE_ON_DISK, preferring
 from shelfmate.sources import filesystem
 from shelfmate.sources.live_tables import LiveTables
 from shelfmate.sources.scratch import Sized, new_folder, scratch_scope, write_sized
@@ -48,13 +49,9 @@ def consume(
             handle(stored.narrow(lambda _: spark.read.schema(rows.schema).parquet(path)), batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+    with preferring(spark, STATE_ON_DISK):
+        return writer.start(checkpointLocation=checkpoint)
 
 
 def consume_into(
