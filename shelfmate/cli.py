@@ -11,7 +11,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmate import queries
-from shelfmate.plans import incremental, stages
+from shelfmate.plans import direct, incremental, stages
+from shelfmate.plans.progress import Progress
 from shelfmate.plans.runs import StageError, run_stages
 from shelfmate.session import build_session
 from shelfmate.settings import GROUPED, UNGROUPED, Settings
@@ -44,12 +45,14 @@ OPTIONS = {
     "--run-id": {"help": "go on after the finished steps of a run with this id"},
     "--groups-per-write": {"type": int, "help": "store pairs in steps of this many groups"},
     "--publish": {"metavar": "TABLE", "help": "also overwrite this catalog table with the result"},
+    "--views": {"action": "store_true", "help": "show the stored tables to SQL, as views"},
     "--group": {"type": int, "required": True, "help": "the group to rebuild"},
     "--derive": {"nargs": "*", "default": [], "choices": DERIVED_TABLES, "help": "tables to keep"},
-    "--interval": {"help": "time between batches, such as '1 minute'; without it, catch up and end"},
+    "--interval": {"help": "time between batches, such as '1 minute'; else catch up and end"},
     "--table": {"help": "show the first rows of this table instead"},
 }
 SETTINGS = ("--groups", "--hash-tables", "--max-distance", "--depth", "--seed", "--keep-liked")
+PUBLISHING = ("--publish", "--views")
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -64,7 +67,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         args.run_id,
         args.groups_per_write,
     )
-    _publish(lists, args)
+    _publish(spark, lists, args)
 
 
 def features(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,7 +83,15 @@ def similarity(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage three: store a list for every user."""
-    _publish(stages.recommend(Warehouse(spark, args.output), _settings(args)), args)
+    _publish(spark, stages.recommend(Warehouse(spark, args.output), _settings(args)), args)
+
+
+def run_direct(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the lists of an exact run without storing its pairs, for large catalogs."""
+    lists = direct.recommend(_reader(args)(spark, args.source), _settings(args))
+    warehouse = Warehouse(spark, args.output)
+    Progress(warehouse).reopen([stages.LISTS_STEP])
+    _publish(spark, warehouse.overwrite(stages.LISTS, lists), args)
 
 
 def rebuild_group(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -163,19 +174,20 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(option, **OPTIONS[option])
         return command
 
-    places = ("--source", "--output")
-    add(run, *places, "--models", "--legacy", *SETTINGS, "--run-id", "--groups-per-write", "--publish")
+    places, restarts = ("--source", "--output"), ("--run-id", "--groups-per-write")
+    add(run, *places, "--models", "--legacy", *SETTINGS, *restarts, *PUBLISHING)
     add(features, *places, "--legacy", *SETTINGS)
     add(similarity, "--output", "--models", *SETTINGS)
-    add(recommend, "--output", *SETTINGS, "--publish")
+    add(recommend, "--output", *SETTINGS, *PUBLISHING)
+    add(run_direct, *places, "--legacy", *SETTINGS, *PUBLISHING).set_defaults(hash_tables=0)
     add(rebuild_group, *places, "--group", "--models", "--legacy", *SETTINGS)
     add(load, *places, "--legacy", "--derive")
     add(apply_changes, *places)
     add(follow_changes, *places, "--interval")
     add(follow_events, *places, "--derive", "--interval")
     add(inspect_database, "--table")
-    named = add(query)
-    named.add_argument("name", choices=sorted(available_queries()), metavar="NAME", help="%(choices)s")
+    named, names = add(query), sorted(available_queries())
+    named.add_argument("name", choices=names, metavar="NAME", help="%(choices)s")
     named.add_argument("data_dir", help="folder that holds <table>.parquet")
     named.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
     return parser
@@ -213,6 +225,8 @@ def _derived(args: argparse.Namespace) -> tuple:
     return tuple(DERIVED_TABLES[name] for name in args.derive)
 
 
-def _publish(lists: DataFrame, args: argparse.Namespace) -> None:
+def _publish(spark: SparkSession, lists: DataFrame, args: argparse.Namespace) -> None:
     if args.publish:
         catalog.publish_table(lists, args.publish)
+    if args.views:
+        catalog.create_views(Warehouse(spark, args.output), spark.catalog.currentDatabase())

@@ -98,7 +98,7 @@ class MaskMatch:
     def may_reach(
         self, left: np.ndarray, floors: np.ndarray, lows: np.ndarray, highs: np.ndarray
     ) -> np.ndarray:
-        """For every profile and box, whether anything in the box can be more similar than the floor.
+        """For every profile and box, whether the box can hold one more similar than the floor.
 
         A mean index exceeds the floor exactly if the matches' excesses over it sum to more than
         zero. That sum is linear in the other profile, so it is greatest at a corner of the box.
@@ -152,6 +152,21 @@ def pairs_by_rank(match: MaskMatch, left: Block, right: Block) -> dict:
     return pairs | {"block_rank": places.astype(np.int32) + 1}
 
 
+def matches_by_distance(match: MaskMatch, left: Block, right: Block) -> dict:
+    """For every two different books and every distance, how many of their matches lie at it."""
+    indexes = np.unique(match.index[match.admitted])
+    a, b = left.profiles.astype(np.int64), right.profiles.astype(np.int64)
+    counts = np.stack([a @ (match.admitted & (match.index == index)) @ b.T for index in indexes])
+    counts[:, *_same_book(left, right)] = 0
+    levels, rows, columns = np.nonzero(counts)
+    return {
+        "book1_id": left.ids.take(rows),
+        "book2_id": right.ids.take(columns),
+        "distance": (match.unit - indexes[levels]) / match.unit,
+        "vector_pairs": counts[levels, rows, columns],
+    }
+
+
 def best_neighbors(metric: Metric, depth: int, left: Block, right: Block) -> dict:
     """For each left book, the ``depth`` most similar other right books; ties go to smaller ids."""
     similarity = metric.similarity(left.profiles, right.profiles)

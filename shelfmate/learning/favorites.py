@@ -1,11 +1,12 @@
 """The chance that a user likes a book, from their other behavior with it.
 
 A logistic regression sees how often the book is liked, how often the user likes, and the four other
-measures. In training a key's own rows are left out of both shares, as they will be for new keys.
+measures. It is trained on one example per user and book. That key's own rows are left out of both
+shares, as they will be for new keys.
 """
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,43 +20,54 @@ OVERALL = "overall"
 REGRESSION = "regression"
 COUNTS = {"book_id": "book_likes", "uid": "user_likes"}
 OTHER_MEASURES = [name for name in MEASURES if name != "is_favorited"]
-# A share is taken as if this many further rows had the overall share of likes.
+# A share is taken as if this many further keys had the overall share of likes.
 SMOOTHING = 8
-# Training rows are pooled on a grid this fine, so that the fit's cost stops growing with the data.
+# Examples are pooled on a grid this fine, so that the fit's cost stops growing with the data.
 GRID_STEP = 0.25
 REGULARIZATION = 1e-4
-TOLERANCE = 1e-4
+TOLERANCE = 1e-2
 
 
 def train(behavior: DataFrame, path: str) -> None:
     model = Warehouse(behavior.sparkSession, path)
+    means = [F.avg(name).alias(name) for name in OTHER_MEASURES]
     per_key = materialize(
-        behavior.groupBy(*KEY).agg(F.count_if(is_like()).alias("own_likes"), F.count("*").alias("own_rows")),
-        share=(F.zeroifnull(F.sum("own_likes")) + 1) / (F.zeroifnull(F.sum("own_rows")) + 2),
+        behavior.groupBy(*KEY).agg(F.avg(is_like().cast("int")).alias("liked"), *means),
+        share=F.expr("(zeroifnull(sum(liked)) + 1) / (count(*) + 2)"),
     )
     share = per_key.figures["share"]
-    counts = F.struct(F.sum("own_likes").alias("likes"), F.sum("own_rows").alias("rows"))
 
     def store_counts(column: str) -> None:
-        table = COUNTS[column]
-        model.overwrite_sized(table, per_key.frame.groupBy(column).agg(counts.alias(table)))
+        counts = F.expr(f"struct(sum(liked) AS likes, count(*) AS keys) AS {COUNTS[column]}")
+        model.overwrite_sized(COUNTS[column], per_key.frame.groupBy(column).agg(counts))
 
+    one_row = model.spark.range(1, numPartitions=1)
     run_together(
         model.spark,
         lambda: store_counts("book_id"),
         lambda: store_counts("uid"),
-        lambda: model.overwrite(OVERALL, model.spark.range(1).select(F.lit(share).alias("share"))),
+        lambda: model.overwrite(OVERALL, one_row.select(F.lit(share).alias("share"))),
     )
 
-    rows = _with_counts(behavior.join(per_key.as_lookup(), list(KEY)), model)
-    features = _features(share, F.col("own_likes"), F.col("own_rows"))
-    cells = [(F.rint(value / GRID_STEP) * GRID_STEP).alias(f"x{at}") for at, value in enumerate(features)]
-    pooled = rows.groupBy(is_like().cast("bigint").alias("label"), *cells).count()
-    # One blank row of each class keeps the fit defined when the data lacks a class.
-    blanks = model.spark.range(2, numPartitions=1).select("id", *[F.lit(0.0)] * len(cells), F.lit(1))
-    vector = array_to_vector(F.array(*pooled.columns[1:-1])).alias("features")
-    examples = materialize(pooled.union(blanks)).frame.select("label", "count", vector)
-    regression = LogisticRegression(weightCol="count", regParam=REGULARIZATION, tol=TOLERANCE)
+    features = _features(share, own_likes="liked", own_keys=1)
+    cells = {f"x{at}": F.expr(f"rint({of} / {GRID_STEP}D)") for at, of in enumerate(features)}
+    pooled = (
+        _with_counts(per_key.frame, model)
+        .withColumns(cells)
+        .groupBy(*cells)
+        .agg(F.avg("liked").alias("label"), F.count("*").alias("keys"))
+    )
+    # One undecided example keeps the fit defined when the data lacks likes, or has nothing else.
+    undecided = one_row.selectExpr(*["0D"] * len(cells), "0.5D", "1L")
+    vector = _vector([f"{cell} * {GRID_STEP}D" for cell in cells])
+    examples = materialize(pooled.union(undecided)).frame.select("label", "keys", vector)
+    regression = GeneralizedLinearRegression(
+        family="binomial",
+        weightCol="keys",
+        predictionCol="probability",
+        regParam=REGULARIZATION,
+        tol=TOLERANCE,
+    )
     regression.fit(examples).write().overwrite().save(model.path(REGRESSION))
 
 
@@ -64,13 +76,12 @@ def predict(rows: DataFrame, path: str) -> DataFrame:
     model = Warehouse(rows.sparkSession, path)
     share, counted, regression = run_together(
         model.spark,
-        lambda: model.read(OVERALL).first()["share"],
+        lambda: model.read(OVERALL, "share double").first()["share"],
         lambda: _with_counts(rows, model),
-        lambda: LogisticRegressionModel.load(model.path(REGRESSION)),
+        lambda: GeneralizedLinearRegressionModel.load(model.path(REGRESSION)),
     )
-    vector = array_to_vector(F.array(*_features(share, F.lit(0), F.lit(0))))
-    scored = regression.transform(counted.withColumn("features", vector))
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    scored = regression.transform(counted.select(*rows.columns, _vector(_features(share))))
+    return scored.drop("features")
 
 
 def _with_counts(rows: DataFrame, model: Warehouse) -> DataFrame:
@@ -79,12 +90,17 @@ def _with_counts(rows: DataFrame, model: Warehouse) -> DataFrame:
     return rows
 
 
-def _features(overall: float, own_likes: Column, own_rows: Column) -> list[Column]:
+def _features(overall: float, own_likes: str = "0", own_keys: int = 0) -> list[str]:
+    """SQL for the log odds of a like by book and by user, and each measure's presence and size."""
     features = []
     for table in COUNTS.values():
-        likes = F.zeroifnull(f"{table}.likes") - own_likes + SMOOTHING * overall
-        rows = F.zeroifnull(f"{table}.rows") - own_rows + SMOOTHING
-        features.append(F.log(likes / (rows - likes)))
+        likes = f"(zeroifnull({table}.likes) - {own_likes} + {SMOOTHING * overall}D)"
+        keys = f"(zeroifnull({table}.keys) - {own_keys} + {SMOOTHING})"
+        features.append(f"ln({likes} / ({keys} - {likes}))")
     for name in OTHER_MEASURES:
-        features += [(F.col(name) != 0).cast("double"), F.log1p(F.greatest(name, F.lit(0)))]
+        features += [f"double({name} != 0)", f"log1p(greatest({name}, 0))"]
     return features
+
+
+def _vector(features: list[str]) -> Column:
+    return array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features")

@@ -28,7 +28,8 @@ def train(behavior: DataFrame, path: str) -> None:
     def fit(column: str, given: Sized | None) -> DataFrame:
         rows, error = ratings.frame, F.col("rating") - mean
         if given:
-            rows, error = rows.join(given.as_lookup(), given.frame.columns[0]), error - F.col("bias")
+            rows = rows.join(given.as_lookup(), given.frame.columns[0])
+            error -= F.col("bias")
         return rows.groupBy(column).agg((F.sum(error) / (F.count("*") + SHRINKAGE)).alias("bias"))
 
     biases = None

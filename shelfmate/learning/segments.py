@@ -10,6 +10,7 @@ from shelfmate.sources.scratch import materialize
 from shelfmate.sources.warehouse import Warehouse
 
 USER_GROUPS = "learned_user_groups"
+CENTERS = "group_centers"
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-3
 
@@ -24,16 +25,18 @@ def train(profiles: DataFrame, path: str, groups: int, seed: int) -> None:
     """Fit on the distinct profiles, weighted by their users; they are far fewer than the users."""
     distinct = materialize(profiles.groupBy("profile").count()).frame
     means = KMeans(k=groups, seed=seed, weightCol="count", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    means.fit(_with_vector(distinct)).write().overwrite().save(path)
+    means.fit(_with_vector(distinct)).write().overwrite().save(f"{path}/{CENTERS}")
 
 
 def assign(profiles: DataFrame, path: str) -> DataFrame:
     """Add the ``group_id``, from 1, whose saved center is nearest."""
-    assigned = KMeansModel.load(path).transform(_with_vector(profiles))
+    assigned = KMeansModel.load(f"{path}/{CENTERS}").transform(_with_vector(profiles))
     return assigned.select(*profiles.columns, (F.col("prediction") + 1).alias("group_id"))
 
 
-def learn_groups(behavior: DataFrame, warehouse: Warehouse, path: str, groups: int, seed: int) -> DataFrame:
+def learn_groups(
+    behavior: DataFrame, warehouse: Warehouse, path: str, groups: int, seed: int
+) -> DataFrame:
     """Train and save a model, and store every user's profile and group. No users, no model."""
     profiles = materialize(user_profiles(behavior))
     if not profiles.rows:

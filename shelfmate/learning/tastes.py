@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfmate.operators import lists, overlap
 from shelfmate.operators.cleaning import KEY
+from shelfmate.operators.feeds import with_new_key
 from shelfmate.operators.ordering import rank_neighbors
 from shelfmate.session import run_together
-from shelfmate.sources.scratch import materialize
+from shelfmate.sources.scratch import Sized, materialize
 from shelfmate.sources.warehouse import Warehouse
 
 STEPS = "step_chances"
@@ -21,64 +22,74 @@ STEPS_PER_BOOK = 30
 BASKET_BOOKS = 32
 
 
-def train(behavior: DataFrame, path: str) -> None:
-    model = Warehouse(behavior.sparkSession, path)
-    reads = behavior.select(F.col("book_id").alias("set_id"), F.col("uid").alias("member"))
-    size = F.size("sets")
-    baskets = materialize(
-        overlap.chunked(materialize(reads.distinct()).frame, BASKET_BOOKS).select("sets"),
-        pairs=F.avg(size * size),
-    )
-    # Each book of a large basket says less about the others.
-    entry = F.explode("sets").alias("book_id"), (1 / F.sqrt(size)).alias("weight"), "sets"
-    per_book = baskets.frame.select(*entry).groupBy("book_id").agg(
-        F.count("*").alias("count"), F.sum(F.col("weight") * (size - 1)).alias("outflow")
-    )
-    flows = (
-        baskets.spread(fan_out=baskets.figures["pairs"] or 1)
-        .select(*entry)
-        .select("book_id", "weight", F.explode("sets").alias("neighbor_id"))
-        .where("book_id != neighbor_id")
-        .groupBy("book_id", "neighbor_id")
-        .agg(F.sum("weight").alias("similarity"))
-    )
-    chances = rank_neighbors(flows, STEPS_PER_BOOK, decimals=6).join(per_book, "book_id")
-    chance = (F.col("similarity") / F.col("outflow")).alias("similarity")
+def touched_books(behavior: DataFrame) -> DataFrame:
+    """The stored distinct (uid, book_id), which is all that the other functions need to know."""
+    return materialize(behavior.select(*KEY).distinct()).frame
+
+
+def train(touched: DataFrame, path: str) -> None:
+    model, reads = Warehouse(touched.sparkSession, path), touched.toDF("member", "set_id")
+
+    def store_steps() -> None:
+        crowded = overlap.crowded_members(reads, BASKET_BOOKS)
+        baskets = materialize(
+            overlap.chunked(reads, crowded, BASKET_BOOKS).select("sets").where("size(sets) > 1"),
+            pairs=F.expr("avg(pow(size(sets), 2))"),
+        )
+        # Each book of a large basket says less about the others. A book's step to itself stands
+        # for all that flows out of it, which the other steps are then shares of.
+        flow = "if(book_id = neighbor_id, size(sets) - 1, 1) / sqrt(size(sets))"
+        flows = (
+            baskets.spread(fan_out=baskets.figures["pairs"] or 1)
+            .selectExpr("sets", "explode(sets) AS book_id")
+            .selectExpr("*", "explode(sets) AS neighbor_id")
+            .groupBy("book_id", "neighbor_id")
+            .agg(F.expr(f"sum({flow}) AS similarity"))
+        )
+        chance = "similarity / max(similarity) OVER (PARTITION BY book_id) AS similarity"
+        strongest = rank_neighbors(flows, STEPS_PER_BOOK + 1, decimals=6)
+        steps = strongest.selectExpr("book_id", "neighbor_id", chance)
+        model.overwrite(STEPS, steps.where("book_id != neighbor_id"))
+
     run_together(
         model.spark,
-        lambda: model.overwrite(STEPS, chances.select("book_id", "neighbor_id", chance)),
-        lambda: model.overwrite(READERS, per_book.drop("outflow")),
+        store_steps,
+        lambda: model.overwrite(READERS, touched.groupBy("book_id").count()),
     )
 
 
-def recommend(behavior: DataFrame, path: str, size: int = 10) -> DataFrame:
+def recommend(touched: DataFrame, path: str, size: int = 10) -> DataFrame:
     """Per user, ``size`` untouched books, best first; widely read ones fill up short lists."""
-    model = Warehouse(behavior.sparkSession, path)
-    reads = materialize(behavior.select(*KEY).distinct()).frame
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "book_id")))["book_id"]
-    scored = lists.top_scored(reads, model.read(STEPS), size).groupBy("uid").agg(in_order.alias("books"))
-    everyone = reads.select("uid").distinct().join(scored, "uid", "left")
-    everyone = materialize(everyone.withColumn("books", F.coalesce("books", lists.no_books()))).frame
-
-    short = everyone.where(F.size("books") < size)
-    popular = lists.popular_lists(short, reads.join(short, "uid", "left_semi"), model.read(READERS), size)
-    filled = F.slice(F.array_union("books", "recommended_books"), 1, size)
-    full = everyone.where(F.size("books") == size)
-    return full.union(short.join(popular, "uid").select("uid", filled)).toDF("uid", "recommended_books")
-
-
-def with_hits(recommended: DataFrame, behavior: DataFrame, later: DataFrame) -> DataFrame:
-    """Add the number of known books that a user first touched ``later`` and of those on the list."""
-    recommended = materialize(recommended).frame
-    known = materialize(behavior.select("book_id").distinct())
-    targets = (
-        later.select(*KEY)
-        .distinct()
-        .join(behavior.select(*KEY).distinct(), list(KEY), "left_anti")
-        .join(known.as_lookup(), "book_id", "left_semi")
+    model = Warehouse(touched.sparkSession, path)
+    scored = materialize(
+        lists.top_scored(touched, model.read(STEPS), size).selectExpr("uid", "best.book_id books"),
+        short=F.count_if(F.size("books") < size),
     )
-    listed = recommended.select("uid", F.posexplode("recommended_books").alias("place", "book_id"))
-    counts = targets.join(listed, list(KEY), "left").groupBy("uid").agg(
-        F.count("*").alias("targets"), F.count("place").alias("hits")
+    full = scored.frame.where(F.size("books") == size).toDF("uid", "recommended_books")
+    if not scored.figures["short"]:
+        return full
+    short = materialize(scored.frame.where(F.size("books") < size))
+    excluded = materialize(touched.join(short.as_lookup(), "uid", "left_semi")).frame
+    popular = lists.popular_lists(short.frame, excluded, model.read(READERS), size)
+    filled = F.slice(F.array_union("books", "recommended_books"), 1, size)
+    return full.union(popular.join(short.as_lookup(), "uid").select("uid", filled))
+
+
+def later_books(touched: DataFrame, later: DataFrame) -> Sized:
+    """The distinct (uid, book_id) in ``later`` where the user is new to a book that is known."""
+    known = materialize(touched.select("book_id").distinct())
+    new_keys = with_new_key(later.select(*KEY).distinct(), touched)
+    return materialize(new_keys.join(known.as_lookup(), "book_id", "left_semi"))
+
+
+def with_hits(recommended: DataFrame, targets: Sized) -> DataFrame:
+    """Add each user's number of ``targets``, and the ``hits``: those that are on their list."""
+    listed = recommended.selectExpr("uid", "explode(recommended_books) AS book_id")
+    hits = listed.join(targets.as_lookup(), list(KEY), "left_semi").selectExpr("uid", "true")
+    counts = (
+        targets.frame.selectExpr("uid", "false AS is_hit")
+        .union(hits)
+        .groupBy("uid")
+        .agg(F.expr("count_if(NOT is_hit) AS targets"), F.expr("count_if(is_hit) AS hits"))
     )
     return recommended.join(counts, "uid", "left").fillna(0, ["targets", "hits"])

@@ -22,6 +22,11 @@ SIGNATURE_LENGTH = 64
 MISS_CHANCE = 0.005
 
 
+def reader_sets(behavior: DataFrame) -> Sized:
+    """Every book (``set_id``) with each of its readers (``member``) once."""
+    return materialize(behavior.selectExpr("book_id AS set_id", "uid AS member").distinct())
+
+
 def coreader_ranking(behavior: DataFrame) -> Ranking:
     """Exact neighbors by shared readers, counting every user however many books they have.
 
@@ -29,34 +34,37 @@ def coreader_ranking(behavior: DataFrame) -> Ranking:
     paired at all: each book notes in a bit set which of them read it. They add the common bits to
     pairs that ordinary users make, and ``_bulk_candidates`` finds the few other pairs that matter.
     """
-    reads = behavior.select(F.col("book_id").alias("set_id"), F.col("uid").alias("member"))
-    reads = materialize(reads.distinct()).frame
-    busiest = reads.groupBy("member").count().where(F.col("count") > BULK_BOOKS)
-    bulk = [row.member for row in busiest.orderBy(F.desc("count"), "member").take(BULK_READERS)]
+    reads = reader_sets(behavior).frame
+    busy = overlap.crowded_members(reads, min(BULK_BOOKS, overlap.CHUNK))
+    bulk = [row.member for row in busy.frame.orderBy(F.desc("count"), "member").take(BULK_READERS)]
     is_bulk = F.col("member").isin(bulk)
-    place = F.array_position(constant(bulk, "array<string>"), F.col("member")).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1)
-    per_book = reads.groupBy(F.col("set_id").alias("book_id")).agg(
-        F.count("*").alias("readers"), F.bit_or(F.when(is_bulk, bit).otherwise(0)).alias("bits")
+    place = F.when(is_bulk, F.array_position(constant(bulk, "array<string>"), F.col("member")))
+    per_book = (
+        reads.select(F.col("set_id").alias("book_id"), place.cast("int").alias("place"))
+        .groupBy("book_id")
+        .agg(
+            F.count("*").alias("readers"),
+            F.expr("zeroifnull(bit_or(shiftleft(1L, place - 1))) AS bits"),
+        )
     )
     books, counted = run_together(
         behavior.sparkSession,
         lambda: materialize(per_book),
-        lambda: materialize(overlap.shared_counts(reads.where(~is_bulk))),
+        lambda: materialize(overlap.shared_counts(reads.where(~is_bulk), busy)),
     )
-    pairs = both_ways(counted.frame.toDF("book_id", "neighbor_id", "shared"), "book_id", "neighbor_id")
+    pairs = both_ways(counted.frame, "set_id", "other_id").toDF("book_id", "neighbor_id", "shared")
+    as_neighbor = books.as_lookup().toDF("neighbor_id", "other_readers", "other_bits")
 
     def ranking(depth: int, wanted: Sized | None) -> DataFrame:
         candidates = pairs.union(_bulk_candidates(books, depth)) if bulk else pairs
         if wanted:
             candidates = candidates.join(wanted.as_lookup(), "book_id", "left_semi")
-        shared = F.col("shared") + F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits")))
         scored = (
             candidates.groupBy("book_id", "neighbor_id")
             .agg(F.max("shared").alias("shared"))
             .join(books.as_lookup(), "book_id")
-            .join(books.as_lookup().toDF("neighbor_id", "other_readers", "other_bits"), "neighbor_id")
-            .withColumn("shared_readers", shared)
+            .join(as_neighbor, "neighbor_id")
+            .withColumn("shared_readers", F.expr("shared + bit_count(bits & other_bits)"))
             .withColumn("similarity", overlap.jaccard("shared_readers", "readers", "other_readers"))
         )
         return rank_neighbors(scored, depth, keep=["shared_readers"])
@@ -64,6 +72,56 @@ def coreader_ranking(behavior: DataFrame) -> Ranking:
     return ranking
 
 
+def coreader_pairs(behavior: DataFrame, max_distance: float, seed: int) -> DataFrame:
+    """Pairs of books whose reader sets have a ``distance`` below the bound, found by MinHash.
+
+    Signatures take one pass that is combined before the shuffle. Pairs whose signatures agree in
+    enough places are then checked against their true reader sets: distances are exact, and a pair
+    right at the bound is missed with a chance of at most ``MISS_CHANCE``. Books with the very same
+    readers, such as those that only a crawler has touched, go through the search as one.
+    """
+    min_index = float(1 - Fraction(str(max_distance)))
+    reads = reader_sets(behavior)
+    minima = ", ".join(f"min(xxhash64(reader, {at}))" for at in range(SIGNATURE_LENGTH))
+    books = materialize(
+        reads.frame.withColumn("reader", F.xxhash64(F.lit(seed), "member"))
+        .groupBy("set_id")
+        .agg(
+            F.count("*").alias("size"),
+            overlap.fingerprint("member"),
+            F.expr(f"array({minima}) AS signature"),
+        )
+    ).frame
+    sets = materialize(top_per_key(books, ["fingerprint"], ["set_id"], 1))
+    buckets = sets.frame.selectExpr("set_id", "explode(signature) AS member")
+    sizes = sets.as_lookup().select("set_id", "size")
+    candidates = (
+        overlap.shared_counts(buckets)
+        .where(F.col("shared") >= _agreements_needed(min_index))
+        .join(sizes, "set_id")
+        .join(sizes.toDF("other_id", "other_size"), "other_id")
+    )
+    close, copies = run_together(
+        behavior.sparkSession,
+        lambda: overlap.verify(candidates, reads, min_index),
+        lambda: materialize(
+            books.selectExpr("fingerprint", "set_id AS book_id")
+            .join(sets.as_lookup(), "fingerprint")
+            .select("set_id", "book_id")
+        ),
+    )
+    itself = sets.frame.selectExpr("set_id", "set_id", "1D")
+    close = materialize(both_ways(close, "set_id", "other_id").union(itself))
+    return (
+        copies.spread("book_id", fan_out=close.rows * copies.rows / max(1, sets.rows) ** 2)
+        .withColumnRenamed("book_id", "book1_id")
+        .join(close.as_lookup(), "set_id")
+        .join(copies.as_lookup().toDF("other_id", "book2_id"), "other_id")
+        .where("book1_id != book2_id")
+        .selectExpr("book1_id", "book2_id", "1 - similarity AS distance")
+    )
+
+
 def _bulk_candidates(books: Sized, depth: int) -> DataFrame:
     """The pairs that can make a book's first ``depth`` through bulk readers alone.
 
@@ -71,49 +129,27 @@ def _bulk_candidates(books: Sized, depth: int) -> DataFrame:
     the smallest ids, are the most similar. That order is the same for all books of one bit set.
     """
     fewest_readers = ["readers", "neighbor_id"]
-    bit = F.explode(F.sequence(F.lit(0), F.lit(BULK_READERS - 1))).alias("bit")
     touched = books.frame.where("bits != 0")
+    as_neighbor = touched.toDF("neighbor_id", "readers", "other_bits")
     offers = materialize(
-        top_per_key(touched.withColumnRenamed("book_id", "neighbor_id"), ["bits"], fewest_readers, depth + 1)
-        .select("neighbor_id", "readers", F.col("bits").alias("other_bits"), bit)
-        .where(F.getbit("other_bits", "bit") == 1)
+        top_per_key(as_neighbor, ["other_bits"], fewest_readers, depth + 1)
+        .withColumn("bit", F.expr(f"explode(sequence(0, {BULK_READERS - 1}))"))
+        .where("getbit(other_bits, bit) = 1")
+    )
+    bit_sets = offers.narrow(
+        lambda rows: rows.where("rank = 1").selectExpr("other_bits AS bits", "bit")
     )
-    common = F.col("bits").bitwiseAND(F.col("other_bits"))
-    bit_sets = offers.narrow(lambda rows: rows.select(F.col("other_bits").alias("bits"), "bit"))
     met = (
         bit_sets.spread("bits", fan_out=offers.rows / (depth + 1))
-        .distinct()
         .join(offers.as_lookup(), "bit")
-        .where(F.call_function("shiftright", common, F.col("bit")) == 1)
-        .withColumn("common", F.bit_count(common))
+        # Two bit sets meet once, at the highest bit that they have in common.
+        .where("shiftright(bits & other_bits, bit) = 1")
+        .withColumn("common", F.expr("bit_count(bits & other_bits)"))
     )
     best = top_per_key(met, ["bits", "common"], fewest_readers, depth + 1)
     best = materialize(best.select("bits", "neighbor_id"))
     pairs = touched.join(best.as_lookup(), "bits").where("book_id != neighbor_id")
-    return pairs.select("book_id", "neighbor_id", F.lit(0))
-
-
-def coreader_pairs(behavior: DataFrame, max_distance: float, seed: int) -> DataFrame:
-    """Pairs of books whose reader sets have a ``distance`` below the bound, found by MinHash.
-
-    Signatures take one pass that is combined before the shuffle. Pairs whose signatures agree in
-    enough places are then checked against their true reader sets: distances are exact, and a pair
-    right at the bound is missed with a chance of at most ``MISS_CHANCE``.
-    """
-    min_index = float(1 - Fraction(str(max_distance)))
-    reads = behavior.select(F.col("book_id").alias("set_id"), F.col("uid").alias("member"))
-    minima = [F.expr(f"min(xxhash64(reader, {at}))") for at in range(SIGNATURE_LENGTH)]
-    buckets = (
-        reads.withColumn("reader", F.xxhash64(F.lit(seed), "member"))
-        .groupBy("set_id")
-        .agg(F.array(*minima).alias("signature"))
-        .select("set_id", F.explode("signature").alias("member"))
-    )
-    agreements = overlap.shared_counts(materialize(buckets).frame)
-    candidates = agreements.where(F.col("shared") >= _agreements_needed(min_index)).drop("shared")
-    close = overlap.verify(candidates, reads).where(F.col("similarity") > min_index)
-    pairs = close.select("set_id", "other_id", 1 - F.col("similarity"))
-    return both_ways(pairs.toDF("book1_id", "book2_id", "distance"), "book1_id", "book2_id")
+    return pairs.selectExpr("book_id", "neighbor_id", "0 AS shared")
 
 
 def _agreements_needed(index: float) -> int:

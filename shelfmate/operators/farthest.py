@@ -47,23 +47,25 @@ def farthest_match_lists(
     """
     keys, by_mask = [*scope, "book_id"], [*scope, "mask"]
     counts = materialize(counts)
-    offers = _offers(counts.frame, depth, scope).groupBy(*by_mask, *_FARTHEST_FIRST)
+    offers = (
+        _offers(counts.frame, depth, scope)
+        .groupBy(*by_mask, *_FARTHEST_FIRST)
+        .agg(F.sum("offered").alias("offered"))
+    )
     # A book may find itself among the offers once at every index.
     spare = len(np.unique(EXACT_MATCH.index[EXACT_MATCH.admitted]))
-    offers = materialize(
-        top_per_key(offers.agg(F.sum("offered").alias("offered")), by_mask, _FARTHEST_FIRST, depth + spare)
-    )
+    offers = materialize(top_per_key(offers, by_mask, _FARTHEST_FIRST, depth + spare))
     matches = (
         counts.spread(*keys, fan_out=depth + spare)
         .join(offers.as_lookup(), by_mask)
         .where("book_id != neighbor_id")
     )
-    repeats = F.least(F.col("weight").cast("double") * F.col("offered"), F.lit(depth)).cast("int")
-    entries = F.struct("rank", F.array_repeat("neighbor_id", repeats).alias("books"))
+    repeated = f"array_repeat(neighbor_id, int(least(double(weight) * offered, {depth})))"
+    in_order = f"flatten(sort_array(collect_list(struct(rank, {repeated} AS books))).books)"
     per_book = (
         top_per_key(matches, keys, _FARTHEST_FIRST, depth)
         .groupBy(keys)
-        .agg(F.slice(F.flatten(F.sort_array(F.collect_list(entries))["books"]), 1, depth).alias("books"))
+        .agg(F.expr(f"slice({in_order}, 1, {depth}) AS books"))
     )
     return (
         shelf.join(materialize(per_book).as_lookup(), keys, "left")

@@ -34,12 +34,13 @@ def with_new_key(rows: DataFrame, behavior: DataFrame) -> DataFrame:
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Per key, the change of greatest (changed_at, change_id), as a clean row or ``is_deleted``."""
     change = F.struct("changed_at", "change_id", is_delete().alias("is_deleted"), *MEASURES)
-    latest = clean(changes).groupBy(*KEY).agg(F.max(change).alias("change")).select(*KEY, "change.*")
-    return latest.select(*BEHAVIOR.names, "change_id", "changed_at", "is_deleted")
+    latest = clean(changes).groupBy(*KEY).agg(F.max(change).alias("change"))
+    columns = *BEHAVIOR.names, "change_id", "changed_at", "is_deleted"
+    return latest.select(*KEY, "change.*").select(*columns)
 
 
 def with_changes(behavior: DataFrame, changes: DataFrame) -> DataFrame:
-    """Clean behavior after the changes: a changed key keeps its latest change or, deleted, nothing."""
+    """Clean behavior after the changes: a changed key has its latest change, unless deleted."""
     latest = materialize(latest_changes(changes))
     untouched = behavior.join(latest.as_lookup(), list(KEY), "left_anti")
     return untouched.unionByName(latest.frame.where("NOT is_deleted").select(BEHAVIOR.names))

@@ -15,9 +15,9 @@ STEPS_PER_TABLE = 5
 
 
 def clusters(books: DataFrame, links: DataFrame) -> DataFrame:
-    """Per book, the smallest id (``cluster_id``) and size of the set that mutual links tie it to."""
-    ends = F.greatest("book_id", "neighbor_id").alias("high"), F.least("book_id", "neighbor_id").alias("low")
-    mutual = links.groupBy(*ends).count().where(F.col("count") == 2).drop("count")
+    """Per book, the least id (``cluster_id``) and the size of the set tied by mutual links."""
+    ends = F.greatest("book_id", "neighbor_id"), F.least("book_id", "neighbor_id")
+    mutual = links.groupBy(*ends).count().where("count = 2").drop("count").toDF("high", "low")
     roots = connected_components(mutual).as_lookup().toDF("book_id", "root")
     members = books.join(roots, "book_id", "left").select(
         "book_id", F.coalesce("root", "book_id").alias("cluster_id")

@@ -1,10 +1,11 @@
 """Users' lists: plain picks, scored, widened, and filled up from popular books."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate.functions.tallies import best_totals
 from shelfmate.operators.ordering import rank_neighbors, rounded_key, top_per_key
 from shelfmate.operators.picks import Ranking, pick
 from shelfmate.operators.shelves import (
@@ -42,24 +43,76 @@ def empty_lists(behavior: DataFrame) -> DataFrame:
 
 
 def top_scored(books: DataFrame, links: DataFrame, size: int) -> DataFrame:
-    """Per user, the ``size`` other books with the highest ``score``, ranked from 1.
+    """Per user, the ``best`` ``size`` other books as an array of ``book_id`` and ``score``.
 
     ``books`` holds (uid, book_id). A book's score is the sum of ``similarity`` over the ``links``
     that lead to it from the user's distinct books.
     """
-    order = [rounded_key("score", SCORE_DECIMALS).desc(), "book_id"]
-    ranked = _follow(
-        books,
-        links.select("book_id", "neighbor_id", F.col("similarity").alias("value")),
-        F.sum("value").alias("score"),
-        lambda scores: top_per_key(scores, ["uid"], order, size),
+    packed = "collect_list(neighbor_id) AS targets", "collect_list(similarity) AS scores"
+    users, targets = _users_and_targets(books, links, *packed)
+    fan_out = targets.figures["fan_out"] or 1
+    gathered = [F.flatten(F.collect_list(name)) for name in ("targets", "scores")]
+    ranked = (
+        _with_targets(users.by_user(fan_out).distinct(), targets)
+        .groupBy("uid")
+        .agg(best_totals(*gathered, size, SCORE_DECIMALS).alias("best"))
+    )
+    if not users.heavy.rows:
+        return ranked
+    heavy = (
+        _with_targets(users.heavy.spread("uid", "book_id", fan_out=fan_out), targets)
+        .selectExpr("uid", "inline(arrays_zip(targets, scores)) AS (book_id, score)")
+        .groupBy("uid", "book_id")
+        .agg(F.expr("nanvl(sum(score), NULL) AS score"))
     )
-    return ranked.select("uid", "rank", "book_id", "score")
+    order = [rounded_key("score", SCORE_DECIMALS).desc(), "book_id"]
+    scored = "score IS NOT NULL"
+    in_order = f"sort_array(collect_list(struct(rank, book_id, score)) FILTER (WHERE {scored}))"
+    best = F.expr(f"transform({in_order}, entry -> struct(entry.book_id, entry.score))")
+    return ranked.union(top_per_key(heavy, ["uid"], order, size).groupBy("uid").agg(best))
+
+
+def scored_rows(scored: DataFrame) -> DataFrame:
+    """The result of ``top_scored`` as one row per user and ``rank``."""
+    entries = scored.selectExpr("uid", "posexplode_outer(best) AS (at, entry)")
+    return entries.where("at IS NOT NULL").selectExpr("uid", "at + 1 AS rank", "entry.*")
 
 
-def within_reach(books: DataFrame, paths: DataFrame) -> DataFrame:
+def within_reach(books: DataFrame, paths: DataFrame, max_hops: int) -> DataFrame:
     """Per user, every other book that ``paths`` lead to from their books, and its fewest hops."""
-    return _follow(books, paths.withColumnRenamed("hops", "value"), F.min("value").alias("hops"))
+    rings = [f"ring_{hops}" for hops in range(max_hops + 1)]
+    by_hops = ", ".join(
+        f"collect_list(if(hops = {hops}, neighbor_id, NULL))" for hops in range(1, max_hops + 1)
+    )
+    users, targets = _users_and_targets(books, paths, f"array({by_hops}) AS rings")
+    fan_out = targets.figures["fan_out"] or 1
+
+    def with_rings(rows: DataFrame) -> DataFrame:
+        around = "array_prepend(coalesce(rings, array()), array(book_id)) AS rings"
+        return rows.join(targets.as_lookup(), "book_id", "left").selectExpr("uid", around)
+
+    united = [f"flatten(collect_list(get(rings, {at}))) AS {ring}" for at, ring in enumerate(rings)]
+    new_in_ring = ", ".join(
+        f"{at}, array_except({rings[at]}, concat({', '.join(rings[:at])}))"
+        for at in range(1, max_hops + 1)
+    )
+    reached = (
+        with_rings(users.by_user(fan_out))
+        .groupBy("uid")
+        .agg(*map(F.expr, united))
+        .selectExpr("uid", f"stack({max_hops}, {new_in_ring}) AS (hops, books)")
+        .selectExpr("uid", "explode(books) AS book_id", "hops")
+    )
+    if not users.heavy.rows:
+        return reached
+    return reached.union(
+        with_rings(users.heavy.spread("uid", "book_id", fan_out=fan_out))
+        .selectExpr("uid", "posexplode(rings) AS (hops, books)")
+        .selectExpr("uid", "explode(books) AS book_id", "hops")
+        .groupBy("uid", "book_id")
+        .agg(F.min("hops").alias("hops"))
+        .where("hops > 0")
+    )
 
 
 def popular_lists(users: DataFrame, excluded: DataFrame, counts: DataFrame, size: int) -> DataFrame:
@@ -96,33 +149,21 @@ def with_popular_fallback(lists: DataFrame, behavior: DataFrame, size: int) -> D
     return served.union(popular)
 
 
-def _follow(
-    books: DataFrame,
-    links: DataFrame,
-    combined: Column,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame:
-    """Combine the ``value`` of links per user and target, leaving out the user's own books.
-
-    Each book also links to itself without a value. That marks the user's own books within the same
-    aggregation, which saves joining them back.
-    """
-    packed = F.expr("collect_list(struct(neighbor_id AS book_id, value)) AS targets")
+def _users_and_targets(books: DataFrame, links: DataFrame, *packed: str) -> tuple[UserRows, Sized]:
+    """The users' books split by size, and the links as one row of ``packed`` arrays per book."""
+    per_book = links.groupBy("book_id").agg(F.count("*").alias("links"), *map(F.expr, packed))
     users, targets = run_together(
         books.sparkSession,
         lambda: UserRows.split(books),
-        lambda: materialize(links.groupBy("book_id").agg(packed), fan_out=F.avg(F.size("targets"))),
+        lambda: materialize(per_book, fan_out=F.avg("links")),
     )
-    itself = "array(struct(book_id, NULL AS value))"
-
-    def step(rows: DataFrame) -> DataFrame:
-        return finish(
-            rows.join(targets.as_lookup(), "book_id", "left")
-            .selectExpr("uid", f"inline(coalesce(concat(targets, {itself}), {itself}))")
-            .groupBy("uid", "book_id")
-            .agg(combined, F.expr("bool_or(value IS NULL) AS is_own"))
-            .where("NOT is_own")
-            .drop("is_own")
-        )
+    return users, targets
 
-    return users.per_user(step, fan_out=targets.figures["fan_out"] or 1)
+
+def _with_targets(books: DataFrame, targets: Sized) -> DataFrame:
+    """Add each book's link targets and scores. Its own NaN spoils the sum for the book itself."""
+    return books.join(targets.as_lookup(), "book_id", "left").selectExpr(
+        "uid",
+        "array_append(coalesce(targets, array()), book_id) AS targets",
+        "array_append(coalesce(scores, array()), double('nan')) AS scores",
+    )

@@ -1,8 +1,8 @@
 """Saved MinHash models, and the matches that a hashed search with them finds.
 
-A vector's signature depends only on its mask. Hashing the 31 masks once therefore tells which vector
-pairs would share a bucket, and the search can run on profiles with the same result as a bucket join
-over all vectors.
+A vector's signature depends only on its mask. Hashing the 31 masks once therefore tells which
+vector pairs would share a bucket, and the search can run on profiles with the same result as a
+bucket join over all vectors.
 """
 
 import numpy as np
@@ -24,6 +24,8 @@ def make_model(spark: SparkSession, tables: int, seed: int) -> MinHashLSHModel:
 def saved_model(spark: SparkSession, path: str, tables: int, seed: int) -> MinHashLSHModel:
     """Load the model at ``path``, first making and saving one if none is completely there."""
     if not filesystem.is_complete(spark, f"{path}/data"):
+        if set(filesystem.list_names(spark, path)) - {"data", "metadata"}:
+            raise ValueError(f"{path} holds something other than a model")
         make_model(spark, tables, seed).write().overwrite().save(path)
     model = MinHashLSHModel.load(path)
     if model.getNumHashTables() != tables:
@@ -34,14 +36,14 @@ def saved_model(spark: SparkSession, path: str, tables: int, seed: int) -> MinHa
 def with_signatures(rows: DataFrame, model: MinHashLSHModel) -> DataFrame:
     """Add ``hashes``, one number per hash table, to rows with a non-empty ``mask``."""
     hashed = model.transform(_with_vector(rows, model.getInputCol()))
-    tables = F.col(model.getOutputCol())
-    hashes = [vector_to_array(tables[at])[0].cast("bigint") for at in range(model.getNumHashTables())]
-    return hashed.select(*rows.columns, F.array(*hashes).alias("hashes"))
+    hashes = F.transform(model.getOutputCol(), lambda table: vector_to_array(table)[0].cast("long"))
+    return hashed.select(*rows.columns, hashes.alias("hashes"))
 
 
 def mask_signatures(spark: SparkSession, model: MinHashLSHModel) -> np.ndarray:
     """The model's signature of every possible mask: row m - 1 for mask m, a column per table."""
-    return np.array([row.hashes for row in sorted(with_signatures(_all_masks(spark), model).collect())])
+    by_mask = sorted(with_signatures(_all_masks(spark), model).collect())
+    return np.array([row.hashes for row in by_mask])
 
 
 def _all_masks(spark: SparkSession) -> DataFrame:

@@ -3,77 +3,91 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.sources.scratch import materialize, task_count
+from shelfmate.sources.scratch import Sized, materialize, task_count
 
 CHUNK = 256
 
 
 def jaccard(shared: str, size: str, other_size: str) -> Column:
-    return F.col(shared) / (F.col(size) + F.col(other_size) - F.col(shared))
+    return F.expr(f"({shared}) / ({size} + {other_size} - ({shared}))")
 
 
-def chunked(memberships: DataFrame, chunk: int) -> DataFrame:
-    """Per member, the ids of its ``sets``, dealt by hash into ``chunks`` arrays of about ``chunk``."""
-    counts = memberships.groupBy("member").count().where(F.col("count") > chunk)
-    crowded = materialize(counts.select("member", F.ceil(F.col("count") / chunk).alias("chunks")))
+def fingerprint(member: str) -> Column:
+    """An aggregate over distinct members: 128 bits that tell their set from any other."""
+    halves = (f"bit_xor(xxhash64('{half}', {member})) AS {half}" for half in ("high", "low"))
+    return F.expr(f"struct({', '.join(halves)}) AS fingerprint")
+
+
+def crowded_members(memberships: DataFrame, most: int) -> Sized:
+    """The members of more than ``most`` sets, with the ``count`` of their sets."""
+    return materialize(memberships.groupBy("member").count().where(f"count > {most}"))
+
+
+def chunked(memberships: DataFrame, crowded: Sized, chunk: int) -> DataFrame:
+    """Per member, the ids of its ``sets``, dealt by hash into ``chunks`` arrays of about ``chunk``.
+
+    ``crowded`` must hold at least the members of more than ``chunk`` sets.
+    """
     return (
         memberships.join(crowded.as_lookup(), "member", "left")
-        .fillna({"chunks": 1})
-        .groupBy("member", "chunks", F.pmod(F.xxhash64("member", "set_id"), "chunks").alias("chunk"))
+        .selectExpr("member", "set_id", f"coalesce(ceil(count / {chunk}), 1) AS chunks")
+        .groupBy("member", "chunks", F.expr("pmod(xxhash64(member, set_id), chunks) AS chunk"))
         .agg(F.collect_list("set_id").alias("sets"))
     )
 
 
-def shared_counts(memberships: DataFrame) -> DataFrame:
+def shared_counts(memberships: DataFrame, crowded: Sized | None = None) -> DataFrame:
     """For every ``set_id`` and greater ``other_id`` with a common member, how many are ``shared``.
 
     A member of many sets is cut into chunks, and every two chunks meet as a row of their own, so
     that no task is left with one member's whole share. Counts are summed before the shuffle.
     """
-    size = F.size("sets").cast("double")
-    chunks = materialize(chunked(memberships, CHUNK), pairs=F.sum(size * size * F.col("chunks")))
-    whole = chunks.frame.where(size > 1).select("sets", F.col("sets").alias("others"))
-    cut = chunks.frame.where("chunks > 1")
-    other_chunks = F.array_remove(F.sequence(F.lit(0), F.col("chunks") - 1), F.col("chunk"))
-    across = cut.select("member", F.explode(other_chunks).alias("chunk"), "sets").join(
-        cut.select("member", "chunk", F.col("sets").alias("others")), ["member", "chunk"]
-    )
+    crowded = crowded or crowded_members(memberships, CHUNK)
+    pairs = F.expr("sum(pow(size(sets), 2) * chunks)")
+    chunks = materialize(chunked(memberships, crowded, CHUNK), pairs=pairs)
+    meetings = chunks.frame.where("size(sets) > 1").selectExpr("sets", "sets AS others")
+    if crowded.rows:
+        cut = chunks.frame.where("chunks > 1")
+        other_chunks = "explode(array_remove(sequence(0, chunks - 1), chunk)) AS chunk"
+        across = cut.selectExpr("member", other_chunks, "sets").join(
+            cut.selectExpr("member", "chunk", "sets AS others"), ["member", "chunk"]
+        )
+        meetings = meetings.union(across.select("sets", "others"))
     return (
-        whole.union(across.select("sets", "others"))
-        .repartition(task_count(memberships.sparkSession, chunks.figures["pairs"] or 0))
-        .select(F.explode("sets").alias("set_id"), "others")
-        .select("set_id", F.explode("others").alias("other_id"))
+        meetings.repartition(task_count(memberships.sparkSession, chunks.figures["pairs"] or 0))
+        .selectExpr("explode(sets) AS set_id", "others")
+        .selectExpr("set_id", "explode(others) AS other_id")
         .where("set_id < other_id")
         .groupBy("set_id", "other_id")
         .agg(F.count("*").alias("shared"))
     )
 
 
-def verify(candidates: DataFrame, memberships: DataFrame) -> DataFrame:
-    """The true Jaccard index (``similarity``) of pairs of ``set_id`` and ``other_id``.
+def verify(candidates: DataFrame, memberships: Sized, min_index: float) -> DataFrame:
+    """The candidate pairs whose true Jaccard index (``similarity``) is above the bound, each once.
 
-    Each pair that shares a member comes back once, with the smaller set first. That set's members
-    are looked up in the other one, so no set is gathered and a huge one is never copied.
+    Candidates have ``set_id``, ``size``, ``other_id`` and ``other_size``. The smaller set's members
+    are looked up in the larger one, so no set is gathered and a huge one is never copied.
     """
-    candidates = materialize(candidates)
-    named = candidates.frame.select(F.explode(F.array("set_id", "other_id")).alias("set_id"))
-    named = materialize(named.distinct())
-    members = materialize(memberships.join(named.as_lookup(), "set_id", "left_semi").distinct())
-    sizes = materialize(members.frame.groupBy("set_id").agg(F.count("*").alias("size")))
-    one, other = F.struct("size", "set_id"), F.expr("named_struct('size', other_size, 'set_id', other_id)")
-    smaller, larger = F.least(one, other), F.greatest(one, other)
+    one, other = "struct(size, set_id AS id)", "struct(other_size AS size, other_id AS id)"
     pairs = materialize(
-        candidates.frame.join(sizes.as_lookup(), "set_id")
-        .join(sizes.as_lookup().toDF("other_id", "other_size"), "other_id")
-        .select(smaller.set_id, smaller["size"], larger.set_id, larger["size"])
-        .toDF("set_id", "size", "other_id", "other_size")
-        .distinct()
+        candidates.selectExpr(f"least({one}, {other}) AS a", f"greatest({one}, {other}) AS b")
+        .selectExpr("a.id AS set_id", "a.size", "b.id AS other_id", "b.size AS other_size")
+        .where(F.col("size") / F.col("other_size") > min_index)
+        .distinct(),
+        lookups=F.sum("size"),
     )
+    fan_out = (pairs.figures["lookups"] or 0) / max(1, memberships.rows)
+    members = memberships.frame
+    if fan_out > 1:
+        members = memberships.spread("set_id", "member", fan_out=fan_out)
+    of_others = memberships.as_lookup().selectExpr("set_id AS other_id", "member")
     return (
-        members.spread("set_id", "member", fan_out=pairs.rows / max(1, named.rows))
+        members.select("set_id", "member")
         .join(pairs.as_lookup(), "set_id")
-        .join(members.as_lookup().toDF("other_id", "member"), ["other_id", "member"], "left_semi")
+        .join(of_others, ["other_id", "member"], "left_semi")
         .groupBy(pairs.frame.columns)
-        .agg(F.count("*").alias("shared"))
-        .select("set_id", "other_id", jaccard("shared", "size", "other_size").alias("similarity"))
+        .agg(jaccard("count(*)", "size", "other_size").alias("similarity"))
+        .where(F.col("similarity") > min_index)
+        .select("set_id", "other_id", "similarity")
     )

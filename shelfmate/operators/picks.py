@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.operators.ordering import top_per_key
@@ -47,32 +47,22 @@ class Picks:
         rows = _unpack(self.ordinary.union(self.heavy), ["uid", "liked_book_id"])
         return rows.withColumnRenamed("neighbor_id", "book_id")
 
-    def distinct(self) -> DataFrame:
-        """One row per user and picked book, with the highest ``similarity`` it was picked at."""
-        return _best_per_book(self.ordinary).union(_best_per_book(self.heavy))
-
-    def ranked(self) -> DataFrame:
-        """The distinct picks with their ``rank`` in the user's list."""
-        order = Window.partitionBy("uid").orderBy(F.desc("similarity"), "book_id")
-        ordinary, heavy = (
-            _best_per_book(picks).withColumn("rank", F.row_number().over(order))
-            for picks in (self.ordinary, self.heavy)
-        )
-        return ordinary.union(heavy)
-
     def lists(self) -> DataFrame:
-        """Per user with a seed, ``recommended_books`` holds each pick once, best first.
+        """Per user with a seed, ``recommended_books`` holds each pick once, best first."""
+        books = "array_distinct(picks.book_id) AS recommended_books"
+        return self._of_ordinary_users().union(self._of_heavy_users()).selectExpr("uid", books)
 
-        A heavy user's repeated picks are dropped before the rest is gathered.
-        """
-        ordinary = self.ordinary.groupBy("uid").agg(F.expr("flatten(collect_list(picks))"))
-        heavy = (
-            _best_per_book(self.heavy, keep_users=True)
-            .groupBy("uid")
-            .agg(_collect_picks("book_id", keep="book_id IS NOT NULL"))
+    def ranked(self) -> DataFrame:
+        """The lists' entries as rows, with their ``rank`` and their highest ``similarity``."""
+        entries = "posexplode(array_distinct(books)) AS (at, book_id)"
+        ordinary = (
+            self._of_ordinary_users()
+            .selectExpr("uid", "picks.negated", "picks.book_id AS books")
+            .selectExpr("*", entries)
+            .selectExpr("uid", "at + 1", "book_id", "-negated[array_position(books, book_id) - 1]")
         )
-        books = "array_distinct(sort_array(picks).book_id) AS recommended_books"
-        return ordinary.union(heavy).toDF("uid", "picks").selectExpr("uid", books)
+        heavy = _unpack(self._of_heavy_users(), ["uid"])
+        return ordinary.union(heavy).toDF("uid", "rank", "book_id", "similarity")
 
     def books_by_depth(self, depths: Sequence[int]) -> DataFrame:
         """Per user and depth ``k``, the distinct ``books`` that they would pick at that depth.
@@ -85,9 +75,8 @@ class Picks:
             per_user = rows.groupBy("uid").agg(F.expr(f"array({sets}) AS sets"))
             return per_user.selectExpr("uid", "inline(sets)")
 
-        first_ranks = (
-            _unpack(self.heavy, ["uid"]).groupBy("uid", "neighbor_id").agg(F.expr("min(rank) AS at"))
-        )
+        per_book = _unpack(self.heavy, ["uid"]).groupBy("uid", "neighbor_id")
+        first_ranks = per_book.agg(F.min("rank").alias("at"))
         ordinary = gathered(
             self.ordinary,
             lambda k: f"array_distinct(flatten(collect_list(slice(picks.book_id, 1, {k}))))",
@@ -95,6 +84,20 @@ class Picks:
         heavy = gathered(first_ranks, lambda k: f"collect_list(if(at <= {k}, neighbor_id, NULL))")
         return ordinary.union(heavy)
 
+    def _of_ordinary_users(self) -> DataFrame:
+        in_order = F.expr("sort_array(flatten(collect_list(picks))) AS picks")
+        return self.ordinary.groupBy("uid").agg(in_order)
+
+    def _of_heavy_users(self) -> DataFrame:
+        """Repeats are dropped first, so no more is gathered than the user's list will hold."""
+        return _pack(
+            self.heavy.selectExpr("uid", "inline_outer(picks) AS (negated, neighbor_id)")
+            .groupBy("uid", "neighbor_id")
+            .agg(F.expr("-min(negated) AS similarity")),
+            ["uid"],
+            keep="neighbor_id IS NOT NULL",
+        )
+
 
 def head_depth(depth: int) -> int:
     """How far down a ranking an ordinary user can have to go for ``depth`` picks."""
@@ -110,6 +113,11 @@ def with_stored_head(ranking: Ranking, head: DataFrame, stored_depth: int) -> Ra
     return cached
 
 
+def limited_to(ranking: Ranking, books: Sized) -> Ranking:
+    """Rank for no other books than these, which must include all seeds."""
+    return lambda depth, wanted: ranking(depth, wanted or books)
+
+
 def deferred(prepare: Callable[[], Ranking]) -> Ranking:
     """Prepare a ranking on its first use, which ``pick`` makes while it sorts out the users."""
     prepared = cache(prepare)
@@ -191,13 +199,9 @@ def _first_allowed(
     return _pack(top_per_key(marked, seed, [queue], depth), seed, is_open, keep=allowed)
 
 
-def _best_per_book(picks: DataFrame, keep_users: bool = False) -> DataFrame:
-    rows = picks.selectExpr("uid", "inline_outer(picks)" if keep_users else "inline(picks)")
-    return rows.groupBy("uid", "book_id").agg(F.expr("-min(negated) AS similarity"))
-
-
 def _pack(neighbors: DataFrame, keys: list[str], *others: Column, keep: str = "true") -> DataFrame:
-    picks = F.sort_array(_collect_picks("neighbor_id", keep)).alias("picks")
+    entry = "struct(-similarity AS negated, neighbor_id AS book_id)"
+    picks = F.expr(f"sort_array(collect_list(if({keep}, {entry}, NULL))) AS picks")
     return neighbors.groupBy(keys).agg(picks, *others)
 
 
@@ -206,8 +210,3 @@ def _unpack(packed: DataFrame, keys: list[str], keep_empty: bool = False) -> Dat
     return packed.selectExpr(*keys, f"{explode}(picks) AS (at, pick)").selectExpr(
         *keys, "at + 1 AS rank", "pick.book_id AS neighbor_id", "-pick.negated AS similarity"
     )
-
-
-def _collect_picks(book: str, keep: str) -> Column:
-    entry = f"struct(-similarity AS negated, {book} AS book_id)"
-    return F.expr(f"collect_list(if({keep}, {entry}, NULL))")

@@ -1,10 +1,10 @@
 """Exact nearest neighbors in catalogs too large to compare every book with every other.
 
 Similarity depends only on a profile's direction, its shape. Books of one shape are searched for
-once, and only their smallest ids can be anyone's neighbors. The remaining candidates are sorted into
-regions of like shapes, each summarized by its bounding box. A first pass through a few promising
-regions gives every book a floor that its last neighbor must reach. The second pass sends the book
-only to regions whose box could reach that floor.
+once, and only their smallest ids can be anyone's neighbors. The remaining candidates are sorted
+into regions of like shapes, each summarized by its bounding box. A first pass through a few
+promising regions gives every book a floor that its last neighbor must reach. The second pass sends
+the book only to regions whose box could reach that floor.
 """
 
 import math
@@ -86,8 +86,12 @@ def nearest(books: Profiles, candidates: Profiles, depth: int, metric: Metric) -
         .join(shapes.frame, keys)
         .select(*scope, "shape", "neighbors")
     )
-    listed = shaped.join(by_shape.as_lookup(), [*scope, "shape"]).select(*keys, F.inline("neighbors"))
-    return rank_neighbors(listed.where("book_id != neighbor_id"), depth, scope, metric.rank_decimals)
+    listed = (
+        shaped.join(by_shape.as_lookup(), [*scope, "shape"])
+        .select(*keys, F.inline("neighbors"))
+        .where("book_id != neighbor_id")
+    )
+    return rank_neighbors(listed, depth, scope, metric.rank_decimals)
 
 
 def _store_by_region(rows: DataFrame) -> Profiles:
@@ -108,11 +112,10 @@ def _sort_into_regions(candidates: Profiles, reach: int) -> tuple[Profiles, Regi
         top_per_key(_with_shape(candidates.frame), [*scope, "shape"], ["book_id"], reach),
         width=F.max(F.size("shape")),
     )
-    components = F.transform("shape", lambda share, at: F.struct(share.alias("share"), at.alias("at")))
-    locality = F.transform(
-        F.slice(F.sort_array(components, asc=False), 1, LEADING_COMPONENTS),
-        lambda leading: leading.at * (COMPONENT_STEPS + 1) + F.floor(leading.share * COMPONENT_STEPS),
-    )
+    components = "sort_array(transform(shape, (share, at) -> struct(share, at)), false)"
+    leading = f"slice({components}, 1, {LEADING_COMPONENTS})"
+    step = f"of.at * {COMPONENT_STEPS + 1} + floor(of.share * {COMPONENT_STEPS})"
+    locality = F.expr(f"transform({leading}, of -> {step})")
     ordered = number_rows(
         contenders.frame.withColumn("locality", locality), [*scope, "locality", "book_id"], "place"
     )

@@ -10,7 +10,6 @@ from shelfmate.operators.cleaning import KEY
 from shelfmate.operators.features import book_vectors
 from shelfmate.operators.feeds import upserts
 from shelfmate.operators.groups import with_user_group
-from shelfmate.operators.picks import Picks
 from shelfmate.operators.shelves import liked_books
 from shelfmate.sources.scratch import Sized, materialize
 
@@ -59,16 +58,16 @@ def group_load(grouped_behavior: DataFrame) -> DataFrame:
     )
 
 
-def exposure(behavior: DataFrame, picks: Picks) -> DataFrame:
+def exposure(behavior: DataFrame, lists: DataFrame) -> DataFrame:
     """Per book, how many users like it and to how many it is recommended."""
-    users = behavior.select("uid").distinct().count()
+    users = behavior.agg(F.count_distinct("uid")).scalar()
     likers = F.count_distinct(F.when(is_like(), F.col("uid")))
     liked = behavior.groupBy("book_id").agg(likers.alias("liked_by"))
-    recommended_to = F.zeroifnull("count")
-    return liked.join(picks.distinct().groupBy("book_id").count(), "book_id", "left").select(
-        *liked.columns,
-        recommended_to.alias("recommended_to"),
-        F.try_divide(recommended_to, F.lit(users)).alias("user_share"),
+    listed = lists.selectExpr("explode(recommended_books) AS book_id").groupBy("book_id").count()
+    return (
+        liked.join(listed, "book_id", "left")
+        .selectExpr("book_id", "liked_by", "zeroifnull(count) AS recommended_to")
+        .withColumn("user_share", F.try_divide("recommended_to", users))
     )
 
 
@@ -89,14 +88,13 @@ def list_overlap(global_lists: DataFrame, grouped_lists: DataFrame, groups: int)
     return with_user_group(both, groups).groupBy("group_id").agg(*sums)
 
 
-def later_likes(behavior: DataFrame, changes: DataFrame) -> tuple[Sized, Sized]:
-    """The (uid, book_id) that known users went on to like, and the users who have any."""
-    targets = materialize(
+def later_likes(behavior: DataFrame, changes: DataFrame) -> Sized:
+    """The distinct (uid, book_id) that known users went on to like."""
+    return materialize(
         liked_books(upserts(changes))
         .join(liked_books(behavior), list(KEY), "left_anti")
         .join(behavior.select("uid").distinct(), "uid", "left_semi")
     )
-    return targets, materialize(targets.frame.select("uid").distinct())
 
 
 def score_picks(

@@ -1,21 +1,19 @@
 """Users with nearly the same liked books, without pairing the fans of a popular book.
 
-Users with equal sets are handled once. Sets then meet in buckets named by their subsets. Of all sets
-that share exactly a given subset with yours, the smallest are the most similar, so a bucket need
-offer only its first few however many it holds. Small sets name all their subsets, which makes the
-result among them exact. A large set names the subsets of a few MinHash sketches of it, and the
+Users with equal sets are handled once. Sets then meet in buckets named by their subsets. Of all
+sets that share exactly a given subset with yours, the smallest are the most similar, so a bucket
+need offer only its first few however many it holds. Small sets name all their subsets, which makes
+the result among them exact. A large set names the subsets of a few MinHash sketches of it, and the
 pairs found that way are checked against the true sets.
 """
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmate.operators import overlap
 from shelfmate.operators.ordering import top_per_key
 from shelfmate.operators.similarity import both_ways
-from shelfmate.sources.scratch import materialize
+from shelfmate.sources.scratch import Sized, materialize
 
 SKETCH_BOOKS = 6
 SKETCHES = 4
@@ -24,84 +22,91 @@ SKETCHES = 4
 def similar_users(likes: DataFrame, count: int, min_index: float, seed: int) -> DataFrame:
     """Per user, up to ``count`` others whose liked books have a Jaccard index above the bound."""
     likes = materialize(likes).frame
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "book_id")).alias(half) for half in ("a", "b")]
     users = materialize(
-        likes.groupBy("uid").agg(F.struct(*halves).alias("fingerprint"), F.count("*").alias("size"))
+        likes.groupBy("uid").agg(overlap.fingerprint("book_id"), F.count("*").alias("size"))
     )
     # A set is named after its first user, and offers enough users to fill anyone's list.
+    enough = count + 1
     sets = materialize(
-        top_per_key(users.frame, ["fingerprint"], ["uid"], count + 1)
+        top_per_key(users.frame, ["fingerprint"], ["uid"], enough)
         .groupBy("fingerprint", "size")
         .agg(F.min("uid").alias("set_id"), F.collect_list("uid").alias("uids"))
     )
-    memberships = likes.toDF("set_id", "member").join(sets.as_lookup().select("set_id", "size"), "set_id")
-    alike = _alike_sets(materialize(memberships).frame, count, min_index, seed)
+    sizes = sets.as_lookup().select("set_id", "size")
+    memberships = materialize(likes.toDF("set_id", "member").join(sizes, "set_id"))
+    alike = _alike_sets(memberships, enough, min_index, seed)
+    alike = alike.union(sets.frame.selectExpr("set_id", "set_id", "1D"))
 
-    best_first = [F.desc("similarity"), "other_uid"]
-    offered = (
-        alike.union(sets.frame.select("set_id", "set_id", F.lit(1.0)))
-        .join(sets.as_lookup().select(F.col("set_id").alias("other_id"), "uids"), "other_id")
-        .select("set_id", F.explode("uids").alias("other_uid"), "similarity")
-    )
+    offer = "transform(uids, other_uid -> struct(-similarity AS negated, other_uid))"
     offers = materialize(
-        top_per_key(offered, ["set_id"], best_first, count + 1)
+        top_per_key(alike, ["set_id"], [F.desc("similarity"), "other_id"], enough)
+        .join(sets.as_lookup().selectExpr("set_id AS other_id", "uids"), "other_id")
         .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "other_uid", "similarity"))).alias("offers"))
+        .agg(F.expr(f"slice(sort_array(flatten(collect_list({offer}))), 1, {enough}) AS offers"))
         .join(sets.as_lookup().select("set_id", "fingerprint"), "set_id")
     )
-    others = F.slice(F.filter("offers", lambda offer: offer.other_uid != F.col("uid")), 1, count)
+    others = f"slice(filter(offers, offer -> offer.other_uid != uid), 1, {count})"
     return (
         users.spread("uid", fan_out=count)
         .join(offers.as_lookup(), "fingerprint")
-        .select("uid", F.posexplode(others).alias("at", "offer"))
-        .select("uid", (F.col("at") + 1).alias("rank"), "offer.other_uid", "offer.similarity")
+        .selectExpr("uid", f"posexplode({others}) AS (at, offer)")
+        .selectExpr("uid", "at + 1 AS rank", "offer.other_uid", "-offer.negated AS similarity")
     )
 
 
-def _alike_sets(memberships: DataFrame, count: int, min_index: float, seed: int) -> DataFrame:
-    """Pairs of ``set_id`` and ``other_id`` with their true ``similarity``."""
+def _alike_sets(memberships: Sized, enough: int, min_index: float, seed: int) -> DataFrame:
+    """Pairs of ``set_id`` and ``other_id`` with their true ``similarity``.
+
+    A full bucket proves that ``enough`` sets are at least as similar as its last offer. The best
+    such proof is a set's floor, and small sets below it are not even paired.
+    """
     buckets = materialize(_buckets(memberships, seed))
-    offers = top_per_key(buckets.frame, ["bucket", "is_large"], ["size", "set_id"], count + 1)
+    offer = F.expr("sort_array(collect_list(struct(size AS other_size, set_id AS other_id)))")
     offers = materialize(
-        offers.select("bucket", F.col("set_id").alias("other_id"), F.col("size").alias("other_size"))
+        top_per_key(buckets.frame, ["bucket", "is_large"], ["size", "set_id"], enough)
+        .groupBy("bucket")
+        .agg(offer.alias("offers"))
+        .where("size(offers) > 1")
     )
-    larger = F.greatest("size", "other_size")
+    proven = overlap.jaccard("shared", "size", f"get(offers, {enough - 1}).other_size")
     met = (
-        buckets.spread("set_id", fan_out=count)
+        buckets.spread("set_id", fan_out=enough)
         .join(offers.as_lookup(), "bucket")
-        .where((F.col("set_id") != F.col("other_id")) & (F.least("size", "other_size") / larger > min_index))
+        .withColumn("floor", F.zeroifnull(F.max(proven).over(Window.partitionBy("set_id"))))
+        .selectExpr("set_id", "size", "shared", "floor", "inline(offers)")
+        .where("set_id != other_id")
     )
+    both_small = F.greatest("size", "other_size") <= SKETCH_BOOKS
     index = overlap.jaccard("shared", "size", "other_size")
     small = (
-        met.where((larger <= SKETCH_BOOKS) & (index > min_index))
+        met.where(both_small & (index > min_index) & (index >= F.col("floor")))
         .groupBy("set_id", "other_id")
         .agg(F.max(index).alias("similarity"))
     )
-    promising = met.where((larger > SKETCH_BOOKS) & (F.col("shared") / SKETCH_BOOKS > min_index))
-    large = overlap.verify(promising.select("set_id", "other_id").distinct(), memberships.drop("size"))
-    return small.union(both_ways(large.where(F.col("similarity") > min_index), "set_id", "other_id"))
+    promising = met.where(~both_small & (F.col("shared") / SKETCH_BOOKS > min_index))
+    large = overlap.verify(promising, memberships, min_index)
+    return small.union(both_ways(large, "set_id", "other_id"))
 
 
-def _buckets(memberships: DataFrame, seed: int) -> DataFrame:
+def _buckets(memberships: Sized, seed: int) -> DataFrame:
     """One row per set and subset of its sketches; ``shared`` is the size of the subset."""
-    is_large = F.col("size") > SKETCH_BOOKS
-    sketch = F.explode(F.sequence(F.lit(1), F.when(is_large, SKETCHES).otherwise(1)))
+    is_large = f"size > {SKETCH_BOOKS}"
+    sketched = memberships.frame.selectExpr(
+        "*", f"explode(sequence(1, if({is_large}, {SKETCHES}, 1))) AS sketch"
+    )
     order = [F.xxhash64(F.lit(seed), "sketch", "member"), "member"]
-    chosen = [
-        F.when(F.getbit("subset", F.lit(at)) == 1, F.get("books", at)).otherwise(0)
-        for at in range(SKETCH_BOOKS)
-    ]
+    chosen = (f"if(getbit(subset, {at}) = 1, books[{at}], 0)" for at in range(SKETCH_BOOKS))
     return (
-        top_per_key(memberships.withColumn("sketch", sketch), ["set_id", "sketch"], order, SKETCH_BOOKS)
+        top_per_key(sketched, ["set_id", "sketch"], order, SKETCH_BOOKS)
         .groupBy("set_id", "sketch", "size")
         .agg(F.collect_list(F.xxhash64("member")).alias("books"))
         .withColumn("subset", F.expr("explode(sequence(1, shiftleft(1, size(books)) - 1))"))
-        .select(
+        .selectExpr(
             "set_id",
             "size",
-            is_large.alias("is_large"),
-            reduce(lambda a, b: a.bitwiseXOR(b), chosen).alias("bucket"),
-            F.bit_count("subset").alias("shared"),
+            f"{is_large} AS is_large",
+            f"{' ^ '.join(chosen)} AS bucket",
+            "bit_count(subset) AS shared",
         )
         .distinct()
     )

@@ -10,7 +10,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.functions.scoring import MaskMatch, matching_pairs, pairs_by_rank
+from shelfmate.functions.scoring import (
+    MaskMatch,
+    matches_by_distance,
+    matching_pairs,
+    pairs_by_rank,
+)
 from shelfmate.operators.tiles import Profiles, map_tiles
 from shelfmate.sources.scratch import Sized
 
@@ -35,6 +40,12 @@ def similar_pairs_with_extremes(profiles: Profiles, match: MaskMatch = EXACT_MAT
     )
 
 
+def pairs_by_distance(profiles: Profiles, match: MaskMatch = EXACT_MATCH) -> DataFrame:
+    """What a similarity join of single vectors returns, with equal rows counted, not repeated."""
+    schema = "book1_id string, book2_id string, distance double, vector_pairs bigint"
+    return map_tiles(profiles, profiles, lambda a, b, _: matches_by_distance(match, a, b), schema)
+
+
 def ranked_pairs(profiles: Profiles, matches: Mapping[int, MaskMatch]) -> DataFrame:
     """The similar pairs within every part of the profiles, each under its own match rule.
 

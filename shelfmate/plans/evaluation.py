@@ -1,133 +1,166 @@
 """Scoring lists against the books that users went on to like, and tuning the settings by that."""
 
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from functools import reduce
 from itertools import accumulate, product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.functions.literals import constant
-from shelfmate.functions.measures import MEASURES
 from shelfmate.functions.scoring import MaskMatch
 from shelfmate.operators import minhash
 from shelfmate.operators.features import book_profiles, per_group
 from shelfmate.operators.groups import user_group
 from shelfmate.operators.match_reports import count_book_pairs
 from shelfmate.operators.neighbors import ranking_from_profiles
-from shelfmate.operators.picks import pick
+from shelfmate.operators.picks import limited_to, pick
 from shelfmate.operators.reports import later_likes, score_picks
 from shelfmate.operators.shelves import liked_shelf
 from shelfmate.operators.tiles import Profiles
 from shelfmate.session import run_together
 from shelfmate.settings import Settings
-from shelfmate.sources.scratch import Sized
+from shelfmate.sources.scratch import Sized, materialize
 
 # A trial is good enough if its quality is at least this share of the best one's.
 QUALITY_TOLERANCE = 0.95
 
 
-def evaluate(behavior: DataFrame, changes: DataFrame, depths: Sequence[int] = (10, 50)) -> DataFrame:
+@dataclass(frozen=True)
+class Trials:
+    """The settings to try, in all combinations. No ``hash_tables`` means the exact search."""
+
+    groups: Sequence[int] = (1, 10)
+    hash_tables: Sequence[int | None] = (2, 3, None)
+    max_distances: Sequence[float] = (0.5, 0.8)
+    depths: Sequence[int] = (10, 50)
+    seed: int = Settings.seed
+
+    @property
+    def searches(self) -> list[Settings]:
+        combinations = product(self.hash_tables, self.max_distances)
+        return [Settings(hash_tables=tables, max_distance=bound) for tables, bound in combinations]
+
+    def match_rules(self, spark: SparkSession) -> list[MaskMatch]:
+        """One rule per search. Searches with more hash tables include those with fewer."""
+        most = max(tables or 1 for tables in self.hash_tables)
+        signatures = minhash.mask_signatures(spark, minhash.make_model(spark, most, self.seed))
+        return [
+            search.exact_match.found_by(signatures[:, : search.hash_tables])
+            if search.hash_tables
+            else search.exact_match
+            for search in self.searches
+        ]
+
+    def with_all_groups(self, rows: DataFrame) -> DataFrame:
+        """Repeat rows for every way to split the users, whose groups are numbered through."""
+        firsts = accumulate(self.groups, initial=0)
+        group_ids = [first + user_group(count) for count, first in zip(self.groups, firsts)]
+        return rows.withColumn("group_id", F.explode(F.array(*group_ids)))
+
+    def group_count(self) -> Column:
+        """The number of ``groups`` in the split that a row's ``group_id`` belongs to."""
+        counts = constant([count for count in self.groups for _ in range(count)], "array<int>")
+        return F.element_at(counts, F.col("group_id")).alias("groups")
+
+
+@dataclass(frozen=True)
+class _HeldOut:
+    """Later likes, the number of users who have any, and what those users liked before."""
+
+    targets: Sized
+    users: int
+    shelf: DataFrame
+
+    @classmethod
+    def of(cls, behavior: DataFrame, changes: DataFrame) -> "_HeldOut":
+        targets = later_likes(behavior, changes)
+        users = materialize(targets.frame.select("uid").distinct())
+        shelf = liked_shelf(behavior.join(users.as_lookup(), "uid", "left_semi"))
+        return cls(targets, users.rows, shelf)
+
+
+def evaluate(behavior: DataFrame, changes: DataFrame, depths: Sequence[int]) -> DataFrame:
     """Per depth ``k``, how many later likes the exact, ungrouped picks foresaw."""
-    (targets, users), profiles = run_together(
+    held_out, profiles = run_together(
         behavior.sparkSession,
-        lambda: later_likes(behavior, changes),
+        lambda: _HeldOut.of(behavior, changes),
         lambda: Profiles.store(book_profiles(behavior)),
     )
-    shelf = liked_shelf(behavior.join(users.as_lookup(), "uid", "left_semi"))
-    picks = pick(shelf, ranking_from_profiles(profiles), max(depths))
-    scores = score_picks(picks.books_by_depth(depths), targets, depths)
-    user_count = F.lit(users.rows).cast("bigint").alias("users")
-    return scores.select("k", user_count, *scores.columns[1:])
-
-
-def tune(
-    behavior: DataFrame,
-    changes: DataFrame,
-    groups: Sequence[int] = (1, 10),
-    hash_tables: Sequence[int | None] = (2, 3, None),
-    max_distances: Sequence[float] = (0.5, 0.8),
-    depths: Sequence[int] = (10, 50),
-    seed: int = Settings.seed,
-) -> DataFrame:
-    """One row per combination of the given settings; no ``hash_tables`` means the exact search.
+    picks = pick(held_out.shelf, ranking_from_profiles(profiles), max(depths))
+    scores = score_picks(picks.books_by_depth(depths), held_out.targets, depths)
+    return scores.selectExpr("k", f"{held_out.users}L AS users", "* EXCEPT (k)")
 
-    ``quality`` is the harmonic mean of precision and recall on later likes, and ``stored_pairs`` the
-    size of the pair table that a run would write. The trial that ``is_chosen`` has the fewest pairs
-    among those of nearly the best quality. All trials share one pass over the behavior.
+
+def tune(behavior: DataFrame, changes: DataFrame, trials: Trials) -> DataFrame:
+    """One row per trial. All of them run together, on profiles that are computed once.
+
+    ``quality`` is the harmonic mean of precision and recall on later likes, and ``stored_pairs``
+    the size of the pair table that a run would write. The trial that ``is_chosen`` has the fewest
+    pairs among those of nearly the best quality.
     """
-    spark = behavior.sparkSession
-    # The groups of all ways to split the users are numbered through, so one table holds them all.
-    firsts = accumulate(groups, initial=0)
-    group_id = F.explode(F.array(*[first + user_group(n) for n, first in zip(groups, firsts)]))
-    split_of = constant([count for count in groups for _ in range(count)], "array<int>")
-    split = F.element_at(split_of, F.col("group_id")).alias("groups")
-    members = behavior.withColumn("group_id", group_id)
-    (targets, users), profiles = run_together(
-        spark,
-        lambda: later_likes(behavior, changes),
-        lambda: Profiles.store_by_group(
-            per_group(book_profiles(behavior), members), range(1, sum(groups) + 1)
-        ),
+    of_groups = per_group(book_profiles(behavior), trials.with_all_groups(behavior))
+    held_out, profiles, matches = run_together(
+        behavior.sparkSession,
+        lambda: _HeldOut.of(behavior, changes),
+        lambda: Profiles.store_by_group(of_groups, range(1, sum(trials.groups) + 1)),
+        lambda: trials.match_rules(behavior.sparkSession),
     )
+    scores, volumes = run_together(
+        behavior.sparkSession,
+        lambda: _scores(trials, held_out, profiles, matches),
+        lambda: _volumes(trials, profiles, matches),
+    )
+    rated = volumes.join(scores, ["groups", "search", "k"], "left").selectExpr(
+        "groups",
+        "settings.*",
+        "k AS depth",
+        "stored_pairs",
+        "zeroifnull(picks) AS picks",
+        "zeroifnull(hits) AS hits",
+        "pick_precision",
+        "target_recall",
+        "zeroifnull(try_divide(2 * hits, picks + targets)) AS quality",
+    )
+    return _mark_choice(materialize(rated, best=F.max("quality")))
 
-    searches = list(product(hash_tables, max_distances))
-    model = minhash.make_model(spark, max(tables or 1 for tables in hash_tables), seed)
-    signatures = minhash.mask_signatures(spark, model)
-    matches = []
-    for tables, max_distance in searches:
-        exact = MaskMatch.exact(len(MEASURES), max_distance)
-        matches.append(exact.found_by(signatures[:, :tables]) if tables else exact)
-
-    def ranking(depth: int, wanted: Sized | None) -> DataFrame:
-        wanted = wanted and wanted.narrow(lambda books: books.drop("search"))
-        ranked = [
-            ranking_from_profiles(profiles, metric=match)(depth, wanted).withColumn("search", F.lit(at))
-            for at, match in enumerate(matches)
-        ]
-        return reduce(DataFrame.union, ranked)
 
+def _scores(
+    trials: Trials, held_out: _HeldOut, profiles: Profiles, matches: list[MaskMatch]
+) -> DataFrame:
+    def ranking(depth: int, wanted: Sized) -> DataFrame:
+        books = wanted.narrow(lambda rows: rows.select("group_id", "book_id"))
+        ranked = (ranking_from_profiles(profiles, metric=match)(depth, books) for match in matches)
+        numbered = (rows.withColumn("search", F.lit(at)) for at, rows in enumerate(ranked))
+        return reduce(DataFrame.union, numbered)
+
+    grouped = materialize(trials.with_all_groups(held_out.shelf.distinct())).frame
+    seeds = materialize(grouped.select("group_id", "book_id").distinct())
     # Each user takes part once per trial, under an id that includes the trial.
-    shelf = (
-        liked_shelf(behavior.join(users.as_lookup(), "uid", "left_semi"))
-        .withColumn("group_id", group_id)
-        .withColumn("search", F.explode(F.sequence(F.lit(0), F.lit(len(searches) - 1))))
-        .withColumn("uid", F.struct(split, "search", "uid"))
+    shelf = grouped.withColumn("search", F.expr(f"explode(sequence(0, {len(matches) - 1}))"))
+    shelf = shelf.withColumn("uid", F.struct(trials.group_count(), "search", "uid"))
+    picks = pick(shelf, limited_to(ranking, seeds), max(trials.depths), ["search", "group_id"])
+    picked = picks.books_by_depth(trials.depths).select("uid.*", "k", "books")
+    return score_picks(picked, held_out.targets, trials.depths, ["groups", "search"])
+
+
+def _volumes(trials: Trials, profiles: Profiles, matches: list[MaskMatch]) -> DataFrame:
+    """Every trial with its ``settings`` and ``stored_pairs``, which are counted, not listed."""
+    settings = constant(
+        [asdict(search) for search in trials.searches],
+        "array<struct<hash_tables: int, max_distance: double>>",
     )
-    picked = pick(shelf, ranking, max(depths), ["search", "group_id"]).books_by_depth(depths)
-    picked = picked.select("uid.*", "k", "books")
-    scores = score_picks(picked, targets, depths, ["groups", "search"])
-
-    admitted = {at: match.admitted for at, match in enumerate(matches)}
-    named = [{"hash_tables": tables, "max_distance": bound} for tables, bound in searches]
-    named = constant(named, "array<struct<hash_tables: int, max_distance: double>>")
-    trials = (
-        count_book_pairs(profiles, admitted)
-        .groupBy(split, F.col("relation").cast("int").alias("search"))
+    return (
+        count_book_pairs(profiles, {at: match.admitted for at, match in enumerate(matches)})
+        .groupBy(trials.group_count(), F.expr("int(relation) AS search"))
         .agg(F.sum("book_pairs").alias("stored_pairs"))
-        .withColumn("k", F.explode(constant(list(depths), "array<int>")))
-        .join(scores, ["groups", "search", "k"], "left")
-        .withColumn("search", F.get(named, "search"))
+        .withColumn("settings", F.get(settings, "search"))
+        .withColumn("k", F.explode(constant(list(trials.depths), "array<int>")))
     )
-    return _choose(trials)
 
 
-def _choose(trials: DataFrame) -> DataFrame:
-    quality = F.zeroifnull(F.try_divide(2 * F.col("hits"), F.col("picks") + F.col("targets")))
-    settings = ["groups", "hash_tables", "max_distance", "depth"]
-    rated = trials.select(
-        "groups",
-        "search.*",
-        F.col("k").alias("depth"),
-        "stored_pairs",
-        F.zeroifnull("picks").alias("picks"),
-        F.zeroifnull("hits").alias("hits"),
-        "pick_precision",
-        "target_recall",
-        quality.alias("quality"),
-    )
-    # These windows see one row per trial.
-    is_good = F.col("quality") >= QUALITY_TOLERANCE * F.max("quality").over(Window.partitionBy())
-    preference = Window.orderBy(F.desc("is_good"), "stored_pairs", F.desc("quality"), *settings)
-    chosen = F.row_number().over(preference) == 1
-    return rated.withColumn("is_good", is_good).withColumn("is_chosen", chosen).drop("is_good")
+def _mark_choice(rated: Sized) -> DataFrame:
+    preference = F.expr("struct(stored_pairs, -quality, groups, hash_tables, max_distance, depth)")
+    good = rated.frame.where(F.col("quality") >= QUALITY_TOLERANCE * (rated.figures["best"] or 0))
+    return rated.frame.withColumn("is_chosen", preference == good.agg(F.min(preference)).scalar())

@@ -17,7 +17,7 @@ QUARANTINE = "quarantined_behavior"
 
 
 class IdMapping(NamedTuple):
-    """A stored mapping: its table and two columns, and what the number is called in other tables."""
+    """A stored mapping: its table and two columns, and the number's name in other tables."""
 
     table: str
     column: str

@@ -37,7 +37,7 @@ class Progress:
     def require(self, steps: Iterable[str]) -> None:
         missing = [step for step in steps if step not in self.done]
         if missing:
-            raise IncompleteTableError(f"unfinished according to {self._path}: {'; '.join(missing)}")
+            raise IncompleteTableError(f"unfinished steps in {self._path}: {'; '.join(missing)}")
 
     def _save(self, done: set[str]) -> None:
         self.done = done

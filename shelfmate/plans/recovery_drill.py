@@ -20,11 +20,13 @@ class FailingWarehouse(Warehouse):
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, values: Sequence[int]
     ) -> None:
-        super().replace_partitions(name, rows.sample(0.5, seed=0), column, values)
+        super().replace_partitions(name, rows.where("book1_id < book2_id"), column, values)
         raise PlannedOutage(f"stopped while storing {name} for {column} in {list(values)}")
 
 
-def rehearse_restart(spark: SparkSession, source: str, output: str, settings: Settings) -> DataFrame:
+def rehearse_restart(
+    spark: SparkSession, source: str, output: str, settings: Settings
+) -> DataFrame:
     """Interrupt a run after half the groups' pairs are stored, start it again, return its lists."""
     if (settings.groups or 0) < 2:
         raise ValueError("the drill needs at least two groups")

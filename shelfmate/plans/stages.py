@@ -145,12 +145,11 @@ def rebuild_group(
 
 def recommend(warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Store every user's ``recommended_books`` and return the table as read back."""
-    scope = ["group_id"] if settings.groups else []
-    ranking = ranking_from_pairs(decoded_pairs(warehouse, settings), scope)
+    ranking = ranking_from_pairs(decoded_pairs(warehouse, settings), settings.scope)
     progress = Progress(warehouse)
     progress.reopen([LISTS_STEP])
     behavior = warehouse.read(_behavior_table(settings))
-    lists = lists_for_all(behavior, ranking, settings.depth, scope, settings.exclude_liked)
+    lists = lists_for_all(behavior, ranking, settings.depth, settings.scope, settings.exclude_liked)
     lists = warehouse.overwrite(LISTS, lists)
     progress.finish([LISTS_STEP])
     return lists
@@ -175,14 +174,13 @@ def match_rule(
     spark: SparkSession, settings: Settings, models: str | None, group: int = 0
 ) -> MaskMatch:
     """The matches that a search finds: all of them, or those of the (group's) saved hash model."""
-    exact = MaskMatch.exact(len(MEASURES), settings.max_distance)
     if not settings.hash_tables:
-        return exact
+        return settings.exact_match
     if not models:
         raise ValueError("a hashed search needs a location for its models")
-    path = f"{models}/group_{group}" if group else f"{models}/all_books"
+    path = f"{models}/minhash_model_group_{group}" if group else f"{models}/minhash_model"
     model = minhash.saved_model(spark, path, settings.hash_tables, settings.seed + group)
-    return exact.found_by(minhash.mask_signatures(spark, model))
+    return settings.exact_match.found_by(minhash.mask_signatures(spark, model))
 
 
 def _behavior_table(settings: Settings) -> str:

@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmate.operators.cleaning import clean
-from shelfmate.operators.features import book_profiles, per_group
+from shelfmate.operators.features import book_profiles
 from shelfmate.operators.groups import with_user_group
-from shelfmate.operators.lists import lists_for_all
-from shelfmate.operators.neighbors import nearest, ranking_from_profiles
-from shelfmate.operators.picks import Picks, Ranking, deferred, pick
-from shelfmate.operators.shelves import liked_shelf
+from shelfmate.operators.neighbors import nearest
 from shelfmate.operators.tiles import Profiles
 from shelfmate.plans import incremental, stages
 from shelfmate.settings import GROUPED, Settings
@@ -17,7 +14,8 @@ from shelfmate.sources.live_tables import LiveTables, Table
 from shelfmate.sources.scratch import new_folder
 from shelfmate.sources.warehouse import Warehouse
 
-BY_GROUP = ("group_id",)
+# Ten exact picks per liked book, among all books.
+AMONG_ALL_BOOKS = Settings(groups=None, hash_tables=None)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -73,28 +71,6 @@ def neighbor_links(rows: DataFrame, depth: int) -> DataFrame:
     return nearest(stored, stored, depth)
 
 
-def global_ranking(rows: DataFrame) -> Ranking:
-    """Exact neighbors among all books, straight from profiles."""
-    return deferred(lambda: ranking_from_profiles(profiles(rows)))
-
-
-def group_ranking(grouped_rows: DataFrame) -> Ranking:
-    """Exact neighbors among the books of each user group, straight from profiles."""
-    of_groups = per_group(book_profiles(grouped_rows), grouped_rows)
-    return deferred(
-        lambda: ranking_from_profiles(Profiles.store_by_group(of_groups, GROUPED.group_ids))
-    )
-
-
-def grouped_picks(grouped_rows: DataFrame) -> Picks:
-    shelf = liked_shelf(grouped_rows, BY_GROUP)
-    return pick(shelf, group_ranking(grouped_rows), GROUPED.depth, BY_GROUP)
-
-
-def global_lists(rows: DataFrame, depth: int) -> DataFrame:
-    return lists_for_all(rows, global_ranking(rows), depth)
-
-
 def store_pairs(rows: DataFrame, settings: Settings) -> Warehouse:
     """A fresh warehouse after stages one and two."""
     warehouse = new_warehouse(rows.sparkSession)

@@ -98,7 +98,8 @@ def similar_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_book_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shelves of books that are chained together by being among each other's ten nearest."""
     behavior = common.behavior(spark, data_dir)
-    return graph.clusters(behavior.select("book_id").distinct(), common.neighbor_links(behavior, 10))
+    books = behavior.select("book_id").distinct()
+    return graph.clusters(books, common.neighbor_links(behavior, 10))
 
 
 BOOK_CLUSTERS_SQL = f"""{sql.with_pairs()},
@@ -108,7 +109,8 @@ BOOK_CLUSTERS_SQL = f"""{sql.with_pairs()},
     chains(book_id, other_id) AS (
         SELECT book_id, book_id FROM members
         UNION SELECT c.book_id, j.neighbor_id FROM chains c JOIN joined j ON j.book_id = c.other_id)
-    SELECT book_id, min(other_id) AS cluster_id, count(*) AS cluster_size FROM chains GROUP BY ALL"""
+    SELECT book_id, min(other_id) AS cluster_id, count(*) AS cluster_size
+    FROM chains GROUP BY ALL"""
 
 
 def book_centrality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,17 @@ def book_pairs_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 EXACT_PAIRS_SQL = f"{sql.with_pairs()} SELECT * FROM pairs"
 
 
+def book_pairs_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evidence behind each similarity: a book pair's matches at every distance."""
+    return similarity.pairs_by_distance(common.profiles(common.behavior(spark, data_dir)))
+
+
+MATCHES_BY_DISTANCE_SQL = f"""{sql.with_pairs()}
+    SELECT book1_id, book2_id, (420 - jaccard) / 420 AS distance,
+        sum(weight)::BIGINT AS vector_pairs
+    FROM matches GROUP BY ALL"""
+
+
 def book_similarity_by_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book pairs with every behavior row as evidence, so that common behavior weighs more."""
     profiles = Profiles.store(mask_profiles(common.behavior(spark, data_dir)))

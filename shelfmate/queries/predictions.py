@@ -13,10 +13,13 @@ from shelfmate.sources.scratch import new_folder
 
 def recommend_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen books per user from a taste model, and how many of their later books are there."""
-    behavior, model = common.behavior(spark, data_dir), new_folder(spark)
-    tastes.train(behavior, model)
-    later = upserts(common.changes(spark, data_dir))
-    return tastes.with_hits(tastes.recommend(behavior, model), behavior, later)
+    touched, model = tastes.touched_books(common.behavior(spark, data_dir)), new_folder(spark)
+    _, targets = run_together(
+        spark,
+        lambda: tastes.train(touched, model),
+        lambda: tastes.later_books(touched, upserts(common.changes(spark, data_dir))),
+    )
+    return tastes.with_hits(tastes.recommend(touched, model), targets)
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,4 +48,5 @@ def predict_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's stored profile and group, with the groups formed from how users behave."""
     behavior, warehouse = common.behavior(spark, data_dir), common.new_warehouse(spark)
-    return segments.learn_groups(behavior, warehouse, new_folder(spark), GROUPED.groups, GROUPED.seed)
+    model = new_folder(spark)
+    return segments.learn_groups(behavior, warehouse, model, GROUPED.groups, GROUPED.seed)

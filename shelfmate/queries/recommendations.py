@@ -1,13 +1,16 @@
 """Recommendation lists of every kind, and measurements of them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmate.operators import features, graph, lists, reports, shelves
+from shelfmate.operators.cleaning import clean
 from shelfmate.operators.coreaders import coreader_ranking
 from shelfmate.operators.farthest import farthest_match_lists
 from shelfmate.operators.neighbors import ranking_from_profiles
 from shelfmate.operators.picks import Ranking, deferred, pick
-from shelfmate.plans import evaluation
+from shelfmate.plans import direct, evaluation
 from shelfmate.plans.recovery_drill import rehearse_restart
 from shelfmate.plans.runs import run_stages
 from shelfmate.queries import common, sql
@@ -35,12 +38,18 @@ def restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same lists, from a run that reads a table of the catalog and publishes another."""
+    files, output = common.table_path(data_dir, "user_behavior"), new_folder(spark)
     with catalog.temporary_database(spark) as database:
-        catalog.attach_table(spark, database, "behavior", common.table_path(data_dir, "user_behavior"))
-        stored = run_stages(spark, f"{database}.behavior", new_folder(spark), settings=GROUPED_EXACT)
+        catalog.attach_table(spark, database, "behavior", files)
+        stored = run_stages(spark, f"{database}.behavior", output, settings=GROUPED_EXACT)
         return catalog.publish_table(stored, f"{database}.recommendations", new_folder(spark))
 
 
+def recommend_without_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lists straight from the books' profiles, as a large catalog would need them."""
+    return direct.recommend(common.raw_behavior(spark, data_dir), GROUPED_EXACT)
+
+
 GROUPED_LISTS_SQL = sql.with_pairs() + sql.lists(_GROUPED_PICKS)
 
 
@@ -76,7 +85,7 @@ LIKES_SQL = f"SELECT DISTINCT uid, book_id FROM ({sql.CURRENT}) WHERE is_favorit
 
 def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which liked book led to each grouped pick, for "because you liked" shelves."""
-    return common.grouped_picks(common.grouped_behavior(spark, data_dir)).reasons()
+    return direct.picks(common.raw_behavior(spark, data_dir), GROUPED_EXACT).reasons()
 
 
 REASONS_SQL = sql.with_pairs() + _GROUPED_PICKS
@@ -84,9 +93,8 @@ REASONS_SQL = sql.with_pairs() + _GROUPED_PICKS
 
 def recommend_including_liked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grouped lists in which one liked book may be offered for another, for reading again."""
-    behavior = common.grouped_behavior(spark, data_dir)
-    ranking = common.group_ranking(behavior)
-    return lists.lists_for_all(behavior, ranking, 10, common.BY_GROUP, exclude_liked=False)
+    settings = replace(GROUPED_EXACT, exclude_liked=False)
+    return direct.recommend(common.raw_behavior(spark, data_dir), settings)
 
 
 LISTS_INCLUDING_LIKED_SQL = sql.with_pairs() + sql.lists(sql.picks(10, sql.IN_GROUP))
@@ -96,8 +104,8 @@ def recommend_farthest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists of each liked book's ten farthest matches in the group, repeats and likes included."""
     behavior = common.grouped_behavior(spark, data_dir)
     profiles = features.per_group(features.book_profiles(behavior), behavior)
-    seeds = shelves.liked_shelf(behavior, common.BY_GROUP).distinct()
-    found = farthest_match_lists(seeds, features.unpack_profiles(profiles), 10, common.BY_GROUP)
+    seeds = shelves.liked_shelf(behavior, GROUPED.scope).distinct()
+    found = farthest_match_lists(seeds, features.unpack_profiles(profiles), 10, GROUPED.scope)
     return found.union(lists.empty_lists(behavior))
 
 
@@ -119,7 +127,8 @@ FARTHEST_MATCH_LISTS_SQL = f"""{sql.with_pairs()},
 def recommend_top_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten books best supported by all their liked books together."""
     behavior = common.behavior(spark, data_dir)
-    return lists.top_scored(shelves.like_rows(behavior), common.neighbor_links(behavior, 50), 10)
+    links = common.neighbor_links(behavior, 50)
+    return lists.scored_rows(lists.top_scored(shelves.like_rows(behavior), links, 10))
 
 
 TOP_SCORED_SQL = f"""{sql.with_pairs()},
@@ -134,8 +143,9 @@ TOP_SCORED_SQL = f"""{sql.with_pairs()},
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's list, with the most liked books where similarity gives nothing."""
-    behavior = common.behavior(spark, data_dir)
-    return lists.with_popular_fallback(common.global_lists(behavior, 10), behavior, 10)
+    raw = common.raw_behavior(spark, data_dir)
+    similar = direct.recommend(raw, common.AMONG_ALL_BOOKS)
+    return lists.with_popular_fallback(similar, clean(raw), 10)
 
 
 LISTS_WITH_FALLBACK_SQL = f"""{sql.with_pairs()},
@@ -190,21 +200,22 @@ def recommend_multi_hop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books within three neighbor links of what each user likes."""
     behavior = common.behavior(spark, data_dir)
     paths = graph.shortest_paths(common.neighbor_links(behavior, 10), max_hops=3)
-    return lists.within_reach(shelves.like_rows(behavior), paths)
+    return lists.within_reach(shelves.like_rows(behavior), paths, max_hops=3)
 
 
 WITHIN_THREE_HOPS_SQL = f"""{sql.with_pairs()},
     links AS MATERIALIZED ({sql.ranked(10)}),
     walks(uid, book_id, hops) AS (
         SELECT uid, book_id, 0 FROM likes
-        UNION SELECT uid, neighbor_id, hops + 1 FROM walks JOIN links USING (book_id) WHERE hops < 3)
+        UNION
+        SELECT uid, neighbor_id, hops + 1 FROM walks JOIN links USING (book_id) WHERE hops < 3)
     SELECT uid, book_id, min(hops) AS hops FROM walks GROUP BY ALL HAVING min(hops) > 0"""
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each book is recommended within groups, against how often it is liked."""
-    behavior = common.grouped_behavior(spark, data_dir)
-    return reports.exposure(behavior, common.grouped_picks(behavior))
+    raw = common.raw_behavior(spark, data_dir)
+    return reports.exposure(clean(raw), direct.picks(raw, GROUPED_EXACT).lists())
 
 
 EXPOSURE_SQL = f"""{sql.with_pairs()},
@@ -217,9 +228,11 @@ EXPOSURE_SQL = f"""{sql.with_pairs()},
 
 def grouped_vs_global_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user group, how far its users' picks differ from those they would get without groups."""
-    behavior = common.grouped_behavior(spark, data_dir)
+    raw = common.raw_behavior(spark, data_dir)
     among_all, within_group = run_together(
-        spark, lambda: common.global_lists(behavior, 10), lambda: common.grouped_picks(behavior)
+        spark,
+        lambda: direct.recommend(raw, common.AMONG_ALL_BOOKS),
+        lambda: direct.picks(raw, GROUPED_EXACT),
     )
     return reports.list_overlap(among_all, within_group.lists(), GROUPED.groups)
 
@@ -236,7 +249,8 @@ PICK_OVERLAP_SQL = f"""{sql.with_pairs()},
 
 def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of lists of depth 10 and 50 against what users went on to like."""
-    return evaluation.evaluate(common.behavior(spark, data_dir), common.changes(spark, data_dir))
+    behavior, changes = common.behavior(spark, data_dir), common.changes(spark, data_dir)
+    return evaluation.evaluate(behavior, changes, depths=(10, 50))
 
 
 _SCORES_BY_DEPTH = " UNION ALL ".join(
@@ -258,4 +272,5 @@ LIST_QUALITY_SQL = f"""{sql.with_pairs()},
 
 def tune_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """List quality and pair volume under each combination of settings, with the chosen one."""
-    return evaluation.tune(common.behavior(spark, data_dir), common.changes(spark, data_dir))
+    behavior, changes = common.behavior(spark, data_dir), common.changes(spark, data_dir)
+    return evaluation.tune(behavior, changes, evaluation.Trials())

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from shelfmate.operators import ids
 from shelfmate.operators.feeds import with_changes
 from shelfmate.operators.neighbors import neighbor_summary
-from shelfmate.plans import incremental, intake, stages
+from shelfmate.plans import direct, incremental, intake, stages
 from shelfmate.queries import common, sql
 from shelfmate.queries.pairs import GROUP_PAIRS, GROUP_PAIRS_SQL
 from shelfmate.queries.recommendations import LEGACY_LISTS_SQL
 from shelfmate.session import run_together
-from shelfmate.settings import GROUPED, GROUPED_EXACT, UNGROUPED
+from shelfmate.settings import GROUPED_EXACT, UNGROUPED_EXACT
 from shelfmate.sources.live_tables import LiveTables, Table
 
 
@@ -52,7 +52,8 @@ def extend_id_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
 EXTENDED_MAPPINGS_SQL = " UNION ALL ".join(
     f"""(
     WITH known AS ({sql.numbered(sql.CURRENT, column)}),
-    unseen AS (SELECT DISTINCT change_id, {column} FROM ({sql.UPSERTS}) ANTI JOIN known USING ({column}))
+    unseen AS (
+        SELECT DISTINCT change_id, {column} FROM ({sql.UPSERTS}) ANTI JOIN known USING ({column}))
     SELECT '{kind}' AS kind, {column} AS original_id, number AS numeric_id, false AS is_new
     FROM known
     UNION ALL SELECT '{kind}', {column}, number + (SELECT count(*) FROM known), true
@@ -92,7 +93,7 @@ CHANGED_LISTS_SQL = sql.with_pairs(sql.CHANGED) + sql.lists(sql.picks(10))
 
 
 def rebuild_one_group(spark: SparkSession, data_dir: str, group: int = 3) -> DataFrame:
-    """Per group and book, figures of the stored pairs after one group was rebuilt with the changes."""
+    """Per group and book, figures of the stored pairs after one group took in the changes."""
     behavior = common.behavior(spark, data_dir)
     warehouse, fresh = run_together(
         spark,
@@ -100,7 +101,7 @@ def rebuild_one_group(spark: SparkSession, data_dir: str, group: int = 3) -> Dat
         lambda: with_changes(behavior, common.changes(spark, data_dir)),
     )
     stages.rebuild_group(fresh, warehouse, GROUPED_EXACT, group)
-    summary = neighbor_summary(stages.stored_pairs(warehouse, GROUPED_EXACT), common.BY_GROUP)
+    summary = neighbor_summary(stages.stored_pairs(warehouse, GROUPED_EXACT), ["group_id"])
     return ids.decode(summary, warehouse.read_sized(intake.BOOK_IDS.table), "book_id")
 
 
@@ -115,8 +116,8 @@ def merge_result_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored legacy lists after the current lists were merged over them."""
     legacy, current = run_together(
         spark,
-        lambda: common.global_lists(common.legacy(spark, data_dir), UNGROUPED.depth),
-        lambda: common.global_lists(common.behavior(spark, data_dir), GROUPED.depth),
+        lambda: direct.recommend(common.raw_legacy(spark, data_dir), UNGROUPED_EXACT),
+        lambda: direct.recommend(common.raw_behavior(spark, data_dir), common.AMONG_ALL_BOOKS),
     )
     tables = common.new_live_tables(spark)
     for source, lists in (("legacy", legacy), ("current", current)):

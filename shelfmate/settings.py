@@ -2,6 +2,9 @@
 
 from dataclasses import dataclass
 
+from shelfmate.functions.measures import MEASURES
+from shelfmate.functions.scoring import MaskMatch
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -35,6 +38,15 @@ class Settings:
     def group_ids(self) -> list[int]:
         return list(range(1, (self.groups or 0) + 1))
 
+    @property
+    def scope(self) -> list[str]:
+        """The columns of a user by which their choice of books differs."""
+        return ["group_id"] if self.groups else []
+
+    @property
+    def exact_match(self) -> MaskMatch:
+        return MaskMatch.exact(len(MEASURES), self.max_distance)
+
 
 GROUPED = Settings()
 GROUPED_EXACT = Settings(hash_tables=None)

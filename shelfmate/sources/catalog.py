@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmate.sources import filesystem
 from shelfmate.sources.scratch import new_folder
+from shelfmate.sources.warehouse import Warehouse
 
 PREVIEW_ROWS = 20
 COLUMN_REPORT = (
@@ -35,15 +37,24 @@ def temporary_database(spark: SparkSession) -> Iterator[str]:
 
 def attach_table(spark: SparkSession, database: str, name: str, path: str) -> None:
     """Make Parquet files available as an external table, without copying or owning them."""
-    spark.catalog.createTable(quoted(database, name), path=path, source="parquet")
+    files = filesystem.qualified(spark, path)
+    spark.catalog.createTable(quoted(database, name), path=files, source="parquet")
 
 
 def publish_table(rows: DataFrame, table: str, path: str | None = None) -> DataFrame:
-    """Overwrite a table for consumers that use SQL: a managed one, or an external one at ``path``."""
+    """Overwrite a table for users of SQL: a managed one, or an external one at ``path``."""
     rows.write.saveAsTable(table, mode="overwrite", **({"path": path} if path else {}))
     return rows.sparkSession.table(table)
 
 
+def create_views(warehouse: Warehouse, database: str) -> None:
+    """Show a warehouse's tables to SQL. Views own no files, and always see the latest run's."""
+    for name in warehouse.table_names():
+        folder = quoted(filesystem.qualified(warehouse.spark, warehouse.path(name)))
+        view = quoted(database, name)
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{folder}")
+
+
 def list_tables(spark: SparkSession, database: str) -> list[str]:
     """The database's own tables, without the session's temporary views."""
     listed = spark.sql(f"SHOW TABLES IN {quoted(database)}").collect()

@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, as a catalog needs it."""
+    fs, location = _locate(spark, path)
+    return fs.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, location = _locate(spark, path)
     return fs.exists(location)

@@ -27,6 +27,9 @@ MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 5_000_000
 MAX_TASKS = 200_000
 
+# Columns with too many different values for dictionary encoding to pay.
+RARELY_REPEATED = ("uid", "numeric_uid", "member", "similarity", "vector_pairs")
+
 _WORD = 8
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -90,8 +93,8 @@ def write_counted(frame: DataFrame, path: str) -> int:
 
 
 def parquet_writer(frame: DataFrame) -> DataFrameWriter:
-    """A writer that overwrites, and spends no time on dictionaries for computed scores."""
-    plain = {f"parquet.enable.dictionary#{name}": False for name in ("similarity", "vector_pairs")}
+    """A writer that overwrites, and builds no dictionaries that it would have to give up."""
+    plain = {f"parquet.enable.dictionary#{name}": False for name in RARELY_REPEATED}
     return frame.write.format("parquet").mode("overwrite").options(**plain)
 
 

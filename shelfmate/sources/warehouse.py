@@ -32,6 +32,14 @@ class Warehouse:
     def has(self, name: str) -> bool:
         return filesystem.is_complete(self.spark, self.path(name))
 
+    def table_names(self) -> list[str]:
+        """The completely written tables that have data files."""
+        return [
+            name
+            for name in filesystem.list_names(self.spark, self.root)
+            if self.has(name) and filesystem.list_names(self.spark, self.path(name)) != ["_SUCCESS"]
+        ]
+
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """A completely written table. Partitioned ones need ``schema``: they may have no files."""
         if name in self._written:

@@ -2,6 +2,7 @@
 
 import posixpath
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +15,12 @@ from shelfmate.sources.scratch import Sized, new_folder, scratch_scope, write_si
 
 FILES_PER_BATCH = 10_000
 
+Reduction = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def read_feed(
     spark: SparkSession, location: str, layout: StructType, files_per_batch: int = FILES_PER_BATCH
@@ -32,8 +39,9 @@ def consume(
     checkpoint: str,
     handle: Callable[[Sized, int], None],
     interval: str | None = None,
+    reduce: Reduction = _unchanged,
 ) -> StreamingQuery:
-    """Start calling ``handle`` with each batch's new or updated rows and its id.
+    """Start calling ``handle`` with each batch's new or updated rows, reduced, and its id.
 
     With an ``interval`` such as "1 minute" the query runs until stopped; without, it ends once it
     has caught up. After a stop the last batch may be handed over again, under the same id.
@@ -44,9 +52,9 @@ def consume(
         with scratch_scope(spark):
             # Storing the batch runs the stream's stateful operators exactly once. Reading it back
             # in the caller's session restores adaptive execution, which streams switch off.
-            path = new_folder(spark)
-            stored = write_sized(rows, path)
-            handle(stored.narrow(lambda _: spark.read.schema(rows.schema).parquet(path)), batch_id)
+            path, reduced = new_folder(spark), reduce(rows)
+            stored = write_sized(reduced, path)
+            handle(replace(stored, frame=spark.read.schema(reduced.schema).parquet(path)), batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
@@ -60,15 +68,16 @@ def consume_into(
     stream: DataFrame,
     handle: Callable[[Sized], None],
     interval: str | None = None,
+    reduce: Reduction = _unchanged,
 ) -> StreamingQuery:
     """Like ``consume``, but each batch changes the live tables together and exactly once."""
 
     def once(rows: Sized, batch_id: int) -> None:
         last = tables.last_batch(name)
         if batch_id < last:
-            raise RuntimeError(f"the checkpoint of {name} is older than the tables in {tables.root}")
+            raise RuntimeError(f"checkpoint {name} is older than the tables in {tables.root}")
         if batch_id > last:
             with tables.batch(name, batch_id):
                 handle(rows)
 
-    return consume(stream, f"{tables.root}/_checkpoints/{name}", once, interval)
+    return consume(stream, f"{tables.root}/_checkpoints/{name}", once, interval, reduce)

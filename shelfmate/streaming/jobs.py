@@ -1,9 +1,11 @@
 """The streaming jobs. Each starts a query that resumes from a checkpoint beside its tables.
 
 Late rows count however late they are, so no watermark may drop them. Streams that count events keep
-one small entry per event id and key in Spark's state store, which should be RocksDB at scale.
+one small entry per event id and key in Spark's state store, by default in RocksDB.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,9 +17,10 @@ from shelfmate.operators.features import book_vectors
 from shelfmate.operators.lists import no_books
 from shelfmate.operators.neighbors import ranking_from_pairs
 from shelfmate.operators.ordering import top_per_key
-from shelfmate.operators.picks import head_depth, pick, with_stored_head
+from shelfmate.operators.picks import limited_to, pick
 from shelfmate.operators.shelves import liked_books, shelf_of
 from shelfmate.plans import incremental
+from shelfmate.session import run_together
 from shelfmate.sources.live_tables import LiveTables, Table
 from shelfmate.sources.scratch import Sized, materialize
 from shelfmate.sources.warehouse import Warehouse
@@ -30,22 +33,27 @@ TRENDING = Table("trending_books", ("event_date",))
 SEEN_FEATURES = "seen_book_features"
 ANSWERS = "favorite_answers"
 BEFORE_FIRST_BATCH = -1
-_SEEN_SCHEMA = f"book_id string, {', '.join(f'{name} double' for name in MEASURES)}, batch_id bigint"
+_VECTOR_SCHEMA = ", ".join(f"{name} double" for name in MEASURES)
+_SEEN_SCHEMA = f"book_id string, {_VECTOR_SCHEMA}, batch_id bigint"
 _ANSWER_SCHEMA = (
     "event_id bigint, uid string, book_id string, recommended_books array<string>, batch_id bigint"
 )
 _SECONDS_PER_DAY = 86_400
 
 
-def follow_changes(changes: DataFrame, tables: LiveTables, interval: str | None = None) -> StreamingQuery:
+def follow_changes(
+    changes: DataFrame, tables: LiveTables, interval: str | None = None
+) -> StreamingQuery:
     """Merge the change feed into loaded behavior and whatever tables are derived from it."""
-    return consume_into(
-        tables, "changes", changes, lambda rows: incremental.apply_changes(tables, rows.frame), interval
-    )
+    handle = partial(incremental.apply_latest_changes, tables)
+    return consume_into(tables, "changes", changes, handle, interval, feeds.latest_changes)
 
 
 def follow_events(
-    events: DataFrame, tables: LiveTables, derive: tuple[Table, ...] = (), interval: str | None = None
+    events: DataFrame,
+    tables: LiveTables,
+    derive: tuple[Table, ...] = (),
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Build behavior, and the tables in ``derive``, from raw events and keep them current."""
 
@@ -90,15 +98,14 @@ def collect_new_features(
         known = book_vectors(clean(behavior)).withColumn("batch_id", F.lit(BEFORE_FIRST_BATCH))
         warehouse.overwrite(SEEN_FEATURES, known, partition_by="batch_id")
 
-    def handle(rows: Sized, batch_id: int) -> None:
-        arrived = materialize(book_vectors(rows.frame))
+    def handle(arrived: Sized, batch_id: int) -> None:
         vector = arrived.frame.columns
         earlier = seen_features(warehouse).where(F.col("batch_id") < batch_id)
         known = earlier.join(arrived.as_lookup(), vector, "left_semi")
         _append(warehouse, SEEN_FEATURES, arrived.frame.join(known, vector, "left_anti"), batch_id)
 
     checkpoint = warehouse.path(f"_checkpoints/{SEEN_FEATURES}")
-    return consume(feeds.upserts(changes).select("book_id", *MEASURES), checkpoint, handle, interval)
+    return consume(feeds.upserts(changes), checkpoint, handle, interval, book_vectors)
 
 
 def seen_features(warehouse: Warehouse) -> DataFrame:
@@ -114,21 +121,23 @@ def answer_favorites(
     depth: int = 10,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Answer each favorite with the book's best neighbors in ``pairs`` that the user does not like."""
-    ranking = ranking_from_pairs(pairs)
-    head = materialize(ranking(head_depth(depth), None)).frame
-    ranking = with_stored_head(ranking, head, head_depth(depth))
+    """Answer each favorite with the book's best neighbors in ``pairs``, less the user's likes."""
     if not warehouse.has(ANSWERS):
         nothing = warehouse.spark.read.schema(_ANSWER_SCHEMA).parquet()
         warehouse.overwrite(ANSWERS, nothing, partition_by="batch_id")
 
     def handle(favorites: Sized, batch_id: int) -> None:
-        likes = liked_books(behavior.join(favorites.as_lookup(), "uid", "left_semi"))
-        picks = pick(shelf_of(favorites.frame.select(*KEY).distinct(), likes), ranking, depth)
-        lists = materialize(picks.per_seed().withColumnRenamed("liked_book_id", "book_id"))
-        answered = favorites.frame.join(lists.as_lookup(), list(KEY), "left").select(
-            "event_id", *KEY, F.coalesce("recommended_books", no_books()).alias("recommended_books")
+        likes, books = run_together(
+            warehouse.spark,
+            lambda: materialize(liked_books(behavior.join(favorites.as_lookup(), "uid", "semi"))),
+            lambda: materialize(favorites.frame.select("book_id").distinct()),
         )
+        ranking = limited_to(ranking_from_pairs(pairs), books)
+        picks = pick(shelf_of(favorites.frame, likes.frame), ranking, depth)
+        lists = materialize(picks.per_seed().withColumnRenamed("liked_book_id", "book_id"))
+        answer = F.coalesce("recommended_books", no_books()).alias("recommended_books")
+        answered = favorites.frame.join(lists.as_lookup(), list(KEY), "left")
+        answered = answered.select("event_id", *KEY, answer)
         _append(warehouse, ANSWERS, answered, batch_id)
 
     favorites = feeds.once_per_event(feeds.favorite_events(events).select("event_id", *KEY))

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfmate.functions.measures import MEASURES
+from shelfmate.functions.measures import LEGACY_EXTRAS, MEASURES
 from shelfmate.sources import inputs
 
 LAYOUTS = {
@@ -86,9 +86,9 @@ def odd_tables(seed=0):
     behavior += [row("likes all", book, 4, 1) for book in BOOKS]
     behavior += [row("u1", "all zero"), row("only zero", "all zero"), row("no book", None, 0, 1)]
 
-    legacy = []
-    for item in draw.sample(behavior, 250) + [key([*USERS, "gone"]) | measures() for _ in range(80)]:
-        extras = {name: draw.choice([0, 0, 3, None]) for name in ("interaction_count", "comment_likes")}
+    legacy, earlier = [], draw.sample(behavior, 250)
+    for item in earlier + [key([*USERS, "gone"]) | measures() for _ in range(80)]:
+        extras = {name: draw.choice([0, 0, 3, None]) for name in LEGACY_EXTRAS}
         legacy.append({**item, "comment_count": item["total_comments"], **extras})
 
     new_users, new_books = [*USERS, "n1", "n2", "n3"], [*BOOKS, *["new1", "new2", "new3"] * 3]
@@ -99,9 +99,10 @@ def odd_tables(seed=0):
         for _ in range(220)
     ]
     # One user and one book lose all their rows.
+    changed_keys = [{"uid": item["uid"], "book_id": item["book_id"]} for item in changes]
     changes += [
         {"changed_at": START + timedelta(days=9), "op": "delete"} | item
-        for item in behavior + [{"uid": item["uid"], "book_id": item["book_id"]} for item in changes]
+        for item in behavior + changed_keys
         if item["uid"] == "only zero" or item["book_id"] == "b7"
     ]
 

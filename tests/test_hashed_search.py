@@ -89,11 +89,12 @@ def test_new_books_meet_only_known_ones(spark, data_dir):
         (recommendations.run_global_stages, "legacy_behavior", 50, 1),
     ],
 )
-def test_lists_of_a_hashed_run_come_close_to_exact_ones(spark, data_dir, query, table, depth, groups):
+def test_hashed_lists_come_close_to_exact_ones(spark, data_dir, query, table, depth, groups):
     rows = clean_rows(data_dir, table)
     similarity, liked = brute_force.similarities(rows), brute_force.likes(rows)
     members = brute_force.group_books(rows, groups)
-    found, exact = dict(rows_of(query(spark, data_dir))), brute_force.lists(rows, similarity, depth, groups)
+    found = dict(rows_of(query(spark, data_dir)))
+    exact = brute_force.lists(rows, similarity, depth, groups)
 
     def closeness(lists):
         return [

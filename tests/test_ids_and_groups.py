@@ -27,27 +27,28 @@ def dealt_sizes(count):
 
 
 def test_rows_are_numbered_across_partitions(spark):
-    numbered = number_rows(spark.range(5000), [F.desc("id")], "number", start=7)
+    numbered = number_rows(spark.range(5000), [F.desc("id")], "number", start=7).frame
     assert len(numbered.inputFiles()) == 8
     assert dict(rows_of(numbered)) == {value: 5006 - value for value in range(5000)}
 
 
 def test_ids_go_by_count_and_then_as_strings(spark):
     rows = spark.sql("VALUES 'c', 'b', 'a', '10', '9', 'c' AS t(uid)")
-    numbered = ids.index_ids(rows, "uid", "number").orderBy("number")
+    numbered = ids.index_ids(rows, "uid", "number").frame.orderBy("number")
     assert [row.uid for row in numbered.collect()] == ["c", "10", "9", "a", "b"]
 
 
 def test_numbers_are_those_of_a_string_indexer(spark, small_dir):
     behavior = common.behavior(spark, small_dir)
     labels = StringIndexer(inputCol="book_id", outputCol="number").fit(behavior).labels
-    numbered = ids.index_ids(behavior, "book_id", "number").orderBy("number")
+    numbered = ids.index_ids(behavior, "book_id", "number").frame.orderBy("number")
     assert [row.book_id for row in numbered.collect()] == labels
 
 
 def test_vectors_are_those_of_a_vector_assembler(spark, odd_dir):
     assembled = features.assemble_for_ml(common.behavior(spark, odd_dir))
-    rows = VectorAssembler(inputCols=list(MEASURES), outputCol="theirs").transform(assembled).collect()
+    assembler = VectorAssembler(inputCols=list(MEASURES), outputCol="theirs")
+    rows = assembler.transform(assembled).collect()
     assert rows and all(row.features == row.theirs for row in rows)
 
 
@@ -61,7 +62,8 @@ def test_extending_mappings_twice_changes_nothing(spark, odd_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
 
     def stored():
-        return [sorted(rows_of(warehouse.read(m.table))) for m in (intake.USER_IDS, intake.BOOK_IDS)]
+        mappings = intake.USER_IDS, intake.BOOK_IDS
+        return [sorted(rows_of(warehouse.read(mapping.table))) for mapping in mappings]
 
     intake.store_id_mappings(common.behavior(spark, odd_dir), warehouse)
     first = stored()

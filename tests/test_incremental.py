@@ -40,9 +40,11 @@ def test_unordered_batches_of_any_size_equal_a_rebuild(spark, odd_dir):
 
 
 def test_only_affected_users_get_a_new_list(spark, tmp_path, monkeypatch):
-    behavior = [row("ann", "a", 0, 1), row("bob", "b", 0, 1), row("cy", "c", 0, 1), row("di", "c", 0, 1)]
+    liked = {"ann": "a", "bob": "b", "cy": "c", "di": "c"}
+    behavior = [row(uid, book, 0, 1) for uid, book in liked.items()]
     changes = [change(1, 1, row("eve", "a", 0, 1)), change(2, 1, row("di", "c"), op="delete")]
-    data_dir = samples.write_tables(tmp_path, {"user_behavior": behavior, "behavior_changes": changes})
+    given = {"user_behavior": behavior, "behavior_changes": changes}
+    data_dir = samples.write_tables(tmp_path, given)
     tables = common.load_behavior(spark, data_dir, incremental.NEIGHBORS, incremental.LISTS)
     upsert, written = tables.upsert, {}
 

@@ -31,7 +31,8 @@ def test_other_numeric_types_lose_nothing(spark):
         "SELECT 7 AS UID, 8 AS book_id, 0.25 AS total_reading_duration, true AS is_favorited, "
         "4F AS rating, 0.5D AS share_count, 1Y AS total_comments, 'x' AS extra"
     )
-    assert rows_of(clean(inputs.conform(table, inputs.BEHAVIOR))) == [("7", "8", 0.25, 1, 4, 0.5, 1)]
+    cleaned = clean(inputs.conform(table, inputs.BEHAVIOR))
+    assert rows_of(cleaned) == [("7", "8", 0.25, 1, 4, 0.5, 1)]
 
 
 def test_cleaning_twice_changes_nothing(raw):
@@ -55,7 +56,8 @@ def test_a_database_lists_and_shows_only_its_own_tables(spark, raw, odd_dir):
     raw.createOrReplaceTempView("unrelated_view")
     with catalog.temporary_database(spark) as database:
         assert catalog.inspect_database(spark, database).count() == 0
-        catalog.attach_table(spark, database, "behavior", common.table_path(odd_dir, "user_behavior"))
+        files = common.table_path(odd_dir, "user_behavior")
+        catalog.attach_table(spark, database, "behavior", files)
         assert catalog.list_tables(spark, database) == ["behavior"]
         assert catalog.preview_table(spark, database, "behavior").count() == 20
     assert not spark.catalog.databaseExists(database)

@@ -43,6 +43,10 @@ def book_means(rows, value):
     return defaultdict(lambda: overall, {book: fmean(of_book) for book, of_book in values.items()})
 
 
+def rated(rows):
+    return [row for row in rows if 1 <= row["rating"] <= 5]
+
+
 def area_under_roc(scores, outcomes):
     ranks, positives = pd.Series(scores).rank()[list(outcomes)], sum(outcomes)
     return (ranks.sum() - positives * (positives + 1) / 2) / positives / (len(outcomes) - positives)
@@ -68,12 +72,12 @@ def test_learned_lists_beat_the_most_read_books(spark, data_dir, medium_dir, pas
 
 
 def test_predicted_ratings_beat_the_book_means(spark, data_dir, medium_dir, past, later):
-    actual = {(row["uid"], row["book_id"]): row["rating"] for row in later if 1 <= row["rating"] <= 5}
+    actual = {(row["uid"], row["book_id"]): row["rating"] for row in rated(later)}
     result = rows_of(predictions.predict_ratings(spark, data_dir))
     assert sorted((row[:2], row[2]) for row in result) == sorted(actual.items())
     assert all(1 <= predicted <= 5 for *_, predicted in result)
     if data_dir == medium_dir:
-        means = book_means([row for row in past if 1 <= row["rating"] <= 5], lambda row: row["rating"])
+        means = book_means(rated(past), lambda row: row["rating"])
         ours = fmean((predicted - rating) ** 2 for _, _, rating, predicted in result)
         assert ours < fmean((means[book] - rating) ** 2 for _, book, rating, _ in result)
 
@@ -97,7 +101,8 @@ def test_the_flag_to_predict_does_not_reach_the_model(spark, odd_dir, tmp_path):
         favorites.predict(behavior.withColumn("is_favorited", F.lit(flag)), str(tmp_path))
         for flag in (1, 0)
     )
-    assert sorted(rows_of(liked.drop("is_favorited"))) == sorted(rows_of(unliked.drop("is_favorited")))
+    liked, unliked = (rows_of(scored.drop("is_favorited")) for scored in (liked, unliked))
+    assert sorted(liked) == sorted(unliked)
 
 
 def test_models_trained_on_nothing_still_predict(spark, odd_dir, empty_dir, tmp_path):

@@ -20,7 +20,14 @@ def named(query):
 
 
 @pytest.mark.parametrize(
-    "query", [pairs.book_pairs_exact, pairs.similarity_by_group, pairs.distance_histogram], ids=named
+    "query",
+    [
+        pairs.book_pairs_exact,
+        pairs.similarity_by_group,
+        pairs.distance_histogram,
+        recommendations.recommend_grouped,
+    ],
+    ids=named,
 )
 def test_pairs_do_not_depend_on_the_tiling(spark, odd_dir, monkeypatch, query):
     monkeypatch.setattr(tiles, "MAX_BLOCK", 25)
@@ -44,7 +51,8 @@ def test_the_search_by_regions_is_exact(spark, medium_dir, monkeypatch, conf, qu
 
 
 def test_ranking_stored_pairs_limits_rows_before_the_shuffle(spark):
-    stored = spark.range(500).selectExpr("id % 3 AS book1_id", "id AS book2_id", "id / 500 AS similarity")
+    columns = "id % 3 AS book1_id", "id AS book2_id", "id / 500 AS similarity"
+    stored = spark.range(500).selectExpr(*columns)
     plan = final_plan(neighbors.ranking_from_pairs(stored)(10, None))
     assert "10, Partial" in plan and "SinglePartition" not in plan
 
@@ -53,9 +61,10 @@ def test_long_chains_and_hubs_become_components(spark):
     names = random.Random(0).sample(range(1000), 300)
     chain, hub, spokes = names[:200], names[200], names[201:]
     edges = [*zip(chain, chain[1:]), *((hub, spoke) for spoke in spokes)]
-    edges = spark.createDataFrame(edges, "a int, b int").select(F.greatest("a", "b"), F.least("a", "b"))
-    expected = {node: min(part) for part in (chain, names[200:]) for node in part if node != min(part)}
-    assert dict(rows_of(graph.connected_components(edges.toDF("high", "low")).frame)) == expected
+    edges = spark.createDataFrame([(max(ends), min(ends)) for ends in edges], "high int, low int")
+    parts = chain, names[200:]
+    expected = {node: min(part) for part in parts for node in part if node != min(part)}
+    assert dict(rows_of(graph.connected_components(edges).frame)) == expected
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])

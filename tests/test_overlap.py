@@ -52,7 +52,8 @@ def test_bulk_readers_count_in_full(spark, odd_dir, monkeypatch, query, bulk_boo
 
 def test_books_with_shared_readers_are_found_at_their_true_distance(spark, data_dir):
     rows = brute_force.clean(samples.read_table(data_dir, "user_behavior"))
-    truth = close_pairs(brute_force.sets_by(rows, lambda row: row["book_id"], lambda row: row["uid"]))
+    readers = brute_force.sets_by(rows, lambda row: row["book_id"], lambda row: row["uid"])
+    truth = close_pairs(readers)
     result = rows_of(pairs.coreader_pairs_approx(spark, data_dir))
     found = {(a, b): distance for a, b, distance in result}
     assert len(result) == len(found) >= 0.9 * len(truth)
@@ -65,7 +66,8 @@ def test_similar_users_come_close_to_the_true_best_ten(spark, data_dir):
     truth, alike, found = close_pairs(brute_force.likes(rows)), defaultdict(list), defaultdict(list)
     for (uid, _), index in truth.items():
         alike[uid].append(index)
-    for uid, rank, other, similarity in sorted(rows_of(neighbors.similar_users_approx(spark, data_dir))):
+    result = rows_of(neighbors.similar_users_approx(spark, data_dir))
+    for uid, rank, other, similarity in sorted(result):
         found[uid].append((-similarity, other))
         assert similarity == truth[uid, other] and rank == len(found[uid]) <= 10
     assert all(entries == sorted(set(entries)) for entries in found.values())

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmate.operators.lists import lists_for_all
 from shelfmate.operators.neighbors import ranking_from_pairs
 from shelfmate.operators.picks import pick
 from shelfmate.operators.shelves import SHORT_SHELF, liked_shelf
@@ -30,20 +31,20 @@ def ranking(spark):
     return ranking_from_pairs(pairs)
 
 
-def shelf_of_first_books(spark, counts):
+def fans_of_first_books(spark, counts):
     rows = [row(str(count), book(at), 0, 1) for count in counts for at in range(count)]
-    return liked_shelf(frame(spark, "user_behavior", [*rows, row("0", book(0))]))
+    return frame(spark, "user_behavior", [*rows, row("0", book(0))])
 
 
 def test_picks_go_as_deep_as_a_users_likes_require(spark, ranking):
     counts = [1, SHORT_SHELF, SHORT_SHELF + 1, SHORT_SHELF + 2, 60, 350, BOOK_COUNT - 3, BOOK_COUNT]
-    found = dict(rows_of(pick(shelf_of_first_books(spark, counts), ranking, 10).lists()))
+    found = dict(rows_of(lists_for_all(fans_of_first_books(spark, counts), ranking, 10)))
     expected = {str(count): [book(at) for at in range(count, BOOK_COUNT)][:10] for count in counts}
     assert found == {"0": [], **expected}
 
 
 def test_ordinary_users_take_one_shuffle(spark, ranking):
-    plan = final_plan(pick(shelf_of_first_books(spark, [1, 5]), ranking, 10).lists())
+    plan = final_plan(pick(liked_shelf(fans_of_first_books(spark, [1, 5])), ranking, 10).lists())
     assert plan.count("ShuffleQueryStage") == 1
     assert "Python" not in plan and "Arrow" not in plan
 

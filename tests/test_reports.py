@@ -46,7 +46,8 @@ def test_tuning_measures_exact_trials_right_and_picks_a_cheap_good_one(spark, od
     (chosen,) = [trial for trial in trials if trial.is_chosen]
     bar = QUALITY_TOLERANCE * max(trial.quality for trial in trials)
     assert chosen.quality >= bar
-    assert chosen.stored_pairs == min(trial.stored_pairs for trial in trials if trial.quality >= bar)
+    good_enough = [trial for trial in trials if trial.quality >= bar]
+    assert chosen.stored_pairs == min(trial.stored_pairs for trial in good_enough)
 
 
 def test_tuning_on_nothing_has_no_trials(spark, empty_dir):

@@ -79,7 +79,8 @@ def test_impossible_settings_are_refused(wrong):
 
 def test_a_failed_stage_is_named_and_sets_the_exit_code(spark, odd_dir, tmp_path, caplog):
     books = common.table_path(odd_dir, "books")
-    assert cli.main(["run", "--source", books, "--output", str(tmp_path), "--hash-tables", "0"]) == 1
+    places = ["--source", books, "--output", str(tmp_path)]
+    assert cli.main(["run", *places, "--hash-tables", "0"]) == 1
     assert "stage 'features' failed: missing columns: uid" in caplog.text
     assert not data_files(tmp_path)
 
@@ -89,15 +90,19 @@ def test_stages_run_one_by_one_on_tables_of_the_catalog(spark, odd_dir, tmp_path
     commands = [
         ["features", "--source", "legacy", "--legacy", *shared],
         ["similarity", *shared],
-        ["recommend", "--publish", "lists", *shared],
+        ["recommend", "--publish", "lists", "--views", *shared],
         ["inspect-database"],
     ]
     with catalog.temporary_database(spark) as database:
-        catalog.attach_table(spark, database, "legacy", common.table_path(odd_dir, "legacy_behavior"))
+        files = common.table_path(odd_dir, "legacy_behavior")
+        catalog.attach_table(spark, database, "legacy", files)
         codes = [cli.main(["--database", database, *command]) for command in commands]
         spark.catalog.setCurrentDatabase("default")
         assert codes == [0, 0, 0, 0]
-        assert_matches_sql(spark.table(f"{database}.lists"), odd_dir, recommendations.LEGACY_LISTS_SQL)
+        for name in ("lists", stages.LISTS):
+            lists = spark.table(f"{database}.{name}")
+            assert_matches_sql(lists, odd_dir, recommendations.LEGACY_LISTS_SQL)
+        assert {stages.FEATURES, stages.PAIRS} < set(catalog.list_tables(spark, database))
     assert "lists\trecommended_books\t2" in capsys.readouterr().out
 
 
@@ -112,4 +117,15 @@ def test_live_tables_from_the_command_line(spark, source, odd_dir, tmp_path, com
 
 def test_a_query_by_name(spark, odd_dir, tmp_path):
     assert cli.main(["query", "liked_books", odd_dir, "--save", str(tmp_path / "likes")]) == 0
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "likes")), odd_dir, recommendations.LIKES_SQL)
+    saved = spark.read.parquet(str(tmp_path / "likes"))
+    assert_matches_sql(saved, odd_dir, recommendations.LIKES_SQL)
+
+
+def test_a_direct_run_stores_the_same_lists_and_no_pairs(spark, source, odd_dir, tmp_path):
+    settings = ["--groups", "3", "--depth", "4", "--max-distance", "0.5"]
+    assert cli.main(["run-direct", "--source", source, "--output", str(tmp_path), *settings]) == 0
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert warehouse.table_names() == [stages.LISTS]
+    rows = brute_force.clean(samples.read_table(odd_dir, "user_behavior"))
+    expected = brute_force.lists(rows, brute_force.similarities(rows, 0.5), depth=4, groups=3)
+    assert dict(rows_of(warehouse.read(stages.LISTS))) == expected

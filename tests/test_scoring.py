@@ -33,7 +33,12 @@ def by_definition(a, b):
 
 @pytest.mark.parametrize(
     ("a", "b", "index"),
-    [(0b10011, 0b10011, 1), (0b10011, 0b10101, 0.5), (0b01100, 0b10101, 0.25), (0b00111, 0b11100, 0)],
+    [
+        (0b10011, 0b10011, 1),
+        (0b10011, 0b10101, 0.5),
+        (0b01100, 0b10101, 0.25),
+        (0b00111, 0b11100, 0),
+    ],
 )
 def test_the_distance_bound_is_strict(a, b, index):
     assert MATCH.similarity(profiles({a: 1}), profiles({b: 1})) == index

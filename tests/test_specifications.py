@@ -28,6 +28,7 @@ SPECIFICATIONS = {
     features.group_book_features: features.GROUP_FEATURES_SQL,
     pairs.similarity_by_group: pairs.GROUP_PAIRS_SQL,
     pairs.book_pairs_exact: pairs.EXACT_PAIRS_SQL,
+    pairs.book_pairs_by_distance: pairs.MATCHES_BY_DISTANCE_SQL,
     pairs.book_similarity_by_rows: pairs.PAIRS_BY_ROWS_SQL,
     pairs.distance_histogram: pairs.DISTANCE_HISTOGRAM_SQL,
     neighbors.top_neighbors: neighbors.TOP_NEIGHBORS_SQL,
@@ -39,6 +40,7 @@ SPECIFICATIONS = {
     recommendations.recommend_grouped: recommendations.GROUPED_LISTS_SQL,
     recommendations.restart_after_failure: recommendations.GROUPED_LISTS_SQL,
     recommendations.recommend_in_catalog: recommendations.GROUPED_LISTS_SQL,
+    recommendations.recommend_without_pairs: recommendations.GROUPED_LISTS_SQL,
     recommendations.recommend_global: recommendations.LEGACY_LISTS_SQL,
     recommendations.liked_books: recommendations.LIKES_SQL,
     recommendations.recommendation_reasons: recommendations.REASONS_SQL,

@@ -67,7 +67,8 @@ def test_a_table_without_its_success_marker_is_not_read(spark, tmp_path):
 
 def test_replacing_partitions_empties_those_without_new_rows(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    warehouse.overwrite("t", spark.range(3).selectExpr("id", "int(id) AS part"), partition_by="part")
+    rows = spark.range(3).selectExpr("id", "int(id) AS part")
+    warehouse.overwrite("t", rows, partition_by="part")
     warehouse.replace_partitions("t", spark.sql("SELECT 9L AS id, 1 AS part"), "part", [1, 2])
     assert sorted(rows_of(warehouse.read("t", "id bigint, part int"))) == [(0, 0), (9, 1)]
 
@@ -108,7 +109,8 @@ def test_a_failed_batch_changes_no_table(spark, tmp_path):
         tables.overwrite(NUMBERS, spark.range(5))
         tables.overwrite(OTHERS, spark.range(5).where(F.raise_error("lost").isNull()))
     for view in (tables, LiveTables(spark, str(tmp_path))):
-        assert (view.read(NUMBERS).count(), view.has(OTHERS), view.last_batch("feed")) == (3, False, 0)
+        assert view.read(NUMBERS).count() == 3 and not view.has(OTHERS)
+        assert view.last_batch("feed") == 0
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):

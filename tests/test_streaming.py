@@ -27,7 +27,7 @@ def root(tmp_path):
 
 @pytest.fixture
 def deliver(spark, odd_dir, tmp_path, monkeypatch):
-    """Feed a table to a job in two files. The second batch crashes once, and the job is restarted."""
+    """Feed a table to a job in two files, restarting the job after its second batch crashed."""
 
     def run(table, start, crash):
         rows, folder = samples.read_table(odd_dir, table), tmp_path / "feed"
@@ -80,7 +80,10 @@ def test_changes_to_behavior_and_neighbors(spark, odd_dir, deliver):
 
 @pytest.mark.parametrize("crash", [BEFORE_COMMIT, AFTER_COMMIT], ids=["before", "after"])
 def test_trending_books(spark, odd_dir, root, deliver, crash):
-    deliver("reading_events", lambda events: jobs.follow_trends(events, LiveTables(spark, root)), crash)
+    def start(events):
+        return jobs.follow_trends(events, LiveTables(spark, root))
+
+    deliver("reading_events", start, crash)
     trending = LiveTables(spark, root).read(jobs.TRENDING)
     assert_matches_sql(trending, odd_dir, streams.TRENDING_BOOKS_SQL)
 
