@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_MEASURES = 10
 CELLS_PER_STEP = 250_000
+# Stands for a number of matches beyond the range of a bigint, which results show as null.
+UNCOUNTABLE = -1
 _EXACT_IN_DOUBLES = 2**53
 
 
@@ -86,7 +88,7 @@ class MaskMatch:
             rows, columns = np.flatnonzero(large.any(axis=1)), np.flatnonzero(large.any(axis=0))
             a, b = _unbounded(left[rows]), _unbounded(right[columns]).T
             exact = a @ _unbounded(self.admitted) @ b
-            matches[np.ix_(rows, columns)] = exact
+            matches[np.ix_(rows, columns)] = np.where(exact < 2**63, exact, UNCOUNTABLE)
             similarity[np.ix_(rows, columns)] = (
                 a @ _unbounded(gains) @ b / np.maximum(exact * self.unit, 1)
             )
@@ -155,15 +157,15 @@ def pairs_by_rank(match: MaskMatch, left: Block, right: Block) -> dict:
 def matches_by_distance(match: MaskMatch, left: Block, right: Block) -> dict:
     """For every two different books and every distance, how many of their matches lie at it."""
     indexes = np.unique(match.index[match.admitted])
-    a, b = left.profiles.astype(np.int64), right.profiles.astype(np.int64)
-    counts = np.stack([a @ (match.admitted & (match.index == index)) @ b.T for index in indexes])
+    rules = (replace(match, admitted=match.admitted & (match.index == index)) for index in indexes)
+    counts = np.stack([rule.compare(left.profiles, right.profiles)[0] for rule in rules])
     counts[:, *_same_book(left, right)] = 0
     levels, rows, columns = np.nonzero(counts)
     return {
         "book1_id": left.ids.take(rows),
         "book2_id": right.ids.take(columns),
         "distance": (match.unit - indexes[levels]) / match.unit,
-        "vector_pairs": counts[levels, rows, columns],
+        "vector_pairs": _as_counts(counts[levels, rows, columns]),
     }
 
 
@@ -234,11 +236,15 @@ def _pairs_at(
     return {
         "book1_id": left.ids.take(cells[0]),
         "book2_id": right.ids.take(cells[1]),
-        "vector_pairs": matches[cells],
+        "vector_pairs": _as_counts(matches[cells]),
         "similarity": similarity[cells],
     }
 
 
+def _as_counts(matches: np.ndarray) -> pa.Array:
+    return pa.array(matches, mask=matches == UNCOUNTABLE)
+
+
 def _related(masks: np.ndarray, left: Block, right: Block) -> np.ndarray:
     """For every two books, whether some pair of their vectors has masks in the given relation."""
     partners = (left.profiles @ masks > 0).astype(np.float32)

@@ -240,7 +240,8 @@ def _update_lists(
             .select("uid")
         )
     users = materialize(affected.distinct())
-    tables.upsert(LISTS, _lists(tables, profiles, _rows_of(behavior, users, LISTS)), users)
+    their_rows = materialize(_rows_of(behavior, users, LISTS).select(*KEY, "is_favorited")).frame
+    tables.upsert(LISTS, _lists(tables, profiles, their_rows), users)
 
 
 def _lists(tables: LiveTables, profiles: Profiles, behavior: DataFrame) -> DataFrame:

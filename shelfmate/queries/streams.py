@@ -103,7 +103,7 @@ def stream_events_to_recommendations(spark: SparkSession, data_dir: str) -> Data
     """Every user's list as kept, with behavior and pairs, from the stream of reading events."""
     tables = common.new_live_tables(spark)
     events = _event_stream(spark, data_dir)
-    jobs.follow_events(events, tables, (incremental.LISTS,)).awaitTermination()
+    jobs.follow_events(events, tables, (incremental.PAIRS, incremental.LISTS)).awaitTermination()
     return tables.read(incremental.LISTS)
 
 

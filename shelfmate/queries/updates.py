@@ -86,7 +86,8 @@ CHANGED_PAIRS_SQL = f"""{sql.with_pairs(sql.CHANGED)}
 
 def incremental_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lists after those of affected users were refreshed."""
-    return _after_changes(spark, data_dir, incremental.LISTS).read(incremental.LISTS)
+    tables = _after_changes(spark, data_dir, incremental.PAIRS, incremental.LISTS)
+    return tables.read(incremental.LISTS)
 
 
 CHANGED_LISTS_SQL = sql.with_pairs(sql.CHANGED) + sql.lists(sql.picks(10))

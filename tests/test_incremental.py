@@ -28,7 +28,7 @@ def assert_all_tables_current(tables, data_dir):
 
 def test_unordered_batches_of_any_size_equal_a_rebuild(spark, odd_dir):
     changes = samples.read_table(odd_dir, "behavior_changes")
-    tables = common.load_behavior(spark, odd_dir, incremental.NEIGHBORS, incremental.LISTS)
+    tables = common.load_behavior(spark, odd_dir, *incremental.DERIVED)
     for batch in (changes[:-4], changes[-4:]):
         apply(tables, batch)
     assert_all_tables_current(tables, odd_dir)
@@ -45,7 +45,7 @@ def test_only_affected_users_get_a_new_list(spark, tmp_path, monkeypatch):
     changes = [change(1, 1, row("eve", "a", 0, 1)), change(2, 1, row("di", "c"), op="delete")]
     given = {"user_behavior": behavior, "behavior_changes": changes}
     data_dir = samples.write_tables(tmp_path, given)
-    tables = common.load_behavior(spark, data_dir, incremental.NEIGHBORS, incremental.LISTS)
+    tables = common.load_behavior(spark, data_dir, *incremental.DERIVED)
     upsert, written = tables.upsert, {}
 
     def recording_upsert(table, rows, keys):

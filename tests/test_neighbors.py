@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfmate.operators import graph, neighbors, region_search, tiles
 from shelfmate.queries import neighbors as neighbor_queries

@@ -94,7 +94,8 @@ def test_upserts_agree_with_a_dictionary_and_leave_few_folders(spark, tmp_path):
 def test_a_small_upsert_does_not_rewrite_the_table(spark, tmp_path):
     tables = LiveTables(spark, str(tmp_path))
     with tables.batch():
-        files = tables.overwrite(NUMBERS, spark.range(1000)).frame.inputFiles()
+        tables.overwrite(NUMBERS, spark.range(1000))
+    files = tables.read(NUMBERS).inputFiles()
     with tables.batch():
         tables.upsert(NUMBERS, spark.range(1), scratch.measure(spark.range(2)))
     assert set(files) < set(tables.read(NUMBERS).inputFiles())

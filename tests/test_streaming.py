@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelfmate.operators.similarity import similar_pairs
 from shelfmate.plans import incremental
-from shelfmate.queries import common, streams
+from shelfmate.queries import common, sql, streams
 from shelfmate.sources import filesystem
 from shelfmate.sources.live_tables import LiveTables
 from shelfmate.sources.warehouse import Warehouse
@@ -55,15 +55,19 @@ def deliver(spark, odd_dir, tmp_path, monkeypatch):
     return run
 
 
-def test_events_to_behavior_and_lists(spark, odd_dir, root, deliver):
+def test_events_to_behavior_pairs_and_lists(spark, odd_dir, root, deliver):
     def start(events):
-        return jobs.follow_events(events, LiveTables(spark, root), (incremental.LISTS,))
+        derive = incremental.PAIRS, incremental.LISTS
+        return jobs.follow_events(events, LiveTables(spark, root), derive)
 
     deliver("reading_events", start, AFTER_COMMIT)
     tables = LiveTables(spark, root)
     totals = incremental.current_behavior(tables).drop("change_id")
     assert_matches_sql(totals, odd_dir, streams.EVENT_TOTALS_SQL)
     assert_matches_sql(tables.read(incremental.LISTS), odd_dir, streams.EVENT_LISTS_SQL)
+    pairs = "SELECT book1_id, book2_id, vector_pairs, similarity FROM pairs"
+    pairs = f"{sql.with_pairs(sql.EVENT_TOTALS)} {pairs}"
+    assert_matches_sql(tables.read(incremental.PAIRS), odd_dir, pairs)
 
 
 def test_changes_to_behavior_and_neighbors(spark, odd_dir, deliver):
