@@ -179,20 +179,18 @@ def best_neighbors(metric: Metric, depth: int, left: Block, right: Block) -> dic
 def best_cells(
     similarity: np.ndarray, decimals: int | None, depth: int, left: Block, right: Block
 ) -> dict:
-    """The ``depth`` greatest positive cells of each row, as ranked neighbors."""
+    """The ``depth`` greatest positive cells of each row, as the row's book's ranking."""
     keys = similarity if decimals is None else np.floor(similarity * 10**decimals + 0.5)
     last = max(0, keys.shape[1] - depth)
     cut = np.partition(keys, last, axis=1)[:, last, None]
     rows, columns = np.nonzero((keys >= cut) & (similarity > 0))
     columns = columns[np.lexsort((-keys[rows, columns], rows))]
-    ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
-    rows, columns, ranks = [values[ranks <= depth] for values in (rows, columns, ranks)]
-    return {
-        "book_id": left.ids.take(rows),
-        "rank": ranks.astype(np.int32),
-        "neighbor_id": right.ids.take(columns),
-        "similarity": similarity[rows, columns],
-    }
+    kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < depth
+    rows, columns = rows[kept], columns[kept]
+    entries = [pa.array(-similarity[rows, columns]), right.ids.take(columns)]
+    entries = pa.StructArray.from_arrays(entries, ["negated", "book_id"])
+    starts = np.searchsorted(rows, np.arange(len(left.ids) + 1)).astype(np.int32)
+    return {"book_id": left.ids, "ranked": pa.ListArray.from_arrays(starts, entries)}
 
 
 def count_related_books(relations: dict[int, np.ndarray], left: Block, right: Block) -> dict:

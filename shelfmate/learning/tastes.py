@@ -11,6 +11,7 @@ from shelfmate.operators import lists, overlap
 from shelfmate.operators.cleaning import KEY
 from shelfmate.operators.feeds import with_new_key
 from shelfmate.operators.ordering import rank_neighbors
+from shelfmate.operators.rankings import pack
 from shelfmate.session import run_together
 from shelfmate.sources.scratch import Sized, materialize
 from shelfmate.sources.warehouse import Warehouse
@@ -49,7 +50,7 @@ def train(touched: DataFrame, path: str) -> None:
         chance = "similarity / max(similarity) OVER (PARTITION BY book_id) AS similarity"
         strongest = rank_neighbors(flows, STEPS_PER_BOOK + 1, decimals=6)
         steps = strongest.selectExpr("book_id", "neighbor_id", chance)
-        model.overwrite(STEPS, steps.where("book_id != neighbor_id"))
+        model.overwrite(STEPS, pack(steps, ["book_id"], keep="book_id != neighbor_id"))
 
     run_together(
         model.spark,

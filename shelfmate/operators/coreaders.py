@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfmate.functions.literals import constant
 from shelfmate.operators import overlap
 from shelfmate.operators.ordering import rank_neighbors, top_per_key
-from shelfmate.operators.picks import Ranking
+from shelfmate.operators.rankings import pack
 from shelfmate.operators.similarity import both_ways
 from shelfmate.session import run_together
 from shelfmate.sources.scratch import Sized, materialize
@@ -27,49 +27,56 @@ def reader_sets(behavior: DataFrame) -> Sized:
     return materialize(behavior.selectExpr("book_id AS set_id", "uid AS member").distinct())
 
 
-def coreader_ranking(behavior: DataFrame) -> Ranking:
+class Coreaders:
     """Exact neighbors by shared readers, counting every user however many books they have.
 
     A crawler would make a pair of every two books it has touched. So the busiest users are not
     paired at all: each book notes in a bit set which of them read it. They add the common bits to
     pairs that ordinary users make, and ``_bulk_candidates`` finds the few other pairs that matter.
     """
-    reads = reader_sets(behavior).frame
-    busy = overlap.crowded_members(reads, min(BULK_BOOKS, overlap.CHUNK))
-    bulk = [row.member for row in busy.frame.orderBy(F.desc("count"), "member").take(BULK_READERS)]
-    is_bulk = F.col("member").isin(bulk)
-    place = F.when(is_bulk, F.array_position(constant(bulk, "array<string>"), F.col("member")))
-    per_book = (
-        reads.select(F.col("set_id").alias("book_id"), place.cast("int").alias("place"))
-        .groupBy("book_id")
-        .agg(
-            F.count("*").alias("readers"),
-            F.expr("zeroifnull(bit_or(shiftleft(1L, place - 1))) AS bits"),
+
+    def __init__(self, behavior: DataFrame) -> None:
+        reads = reader_sets(behavior).frame
+        busy = overlap.crowded_members(reads, min(BULK_BOOKS, overlap.CHUNK))
+        busiest = busy.frame.orderBy(F.desc("count"), "member").take(BULK_READERS)
+        self._bulk = [row.member for row in busiest]
+        is_bulk = F.col("member").isin(self._bulk)
+        place = F.array_position(constant(self._bulk, "array<string>"), F.col("member"))
+        per_book = (
+            reads.withColumn("place", F.when(is_bulk, place))
+            .groupBy(F.col("set_id").alias("book_id"))
+            .agg(
+                F.count("*").alias("readers"),
+                F.expr("zeroifnull(bit_or(shiftleft(1L, int(place) - 1))) AS bits"),
+            )
+        )
+        self._books, self._pairs = run_together(
+            behavior.sparkSession,
+            lambda: materialize(per_book),
+            lambda: materialize(overlap.shared_counts(reads.where(~is_bulk), busy)).frame,
         )
-    )
-    books, counted = run_together(
-        behavior.sparkSession,
-        lambda: materialize(per_book),
-        lambda: materialize(overlap.shared_counts(reads.where(~is_bulk), busy)),
-    )
-    pairs = both_ways(counted.frame, "set_id", "other_id").toDF("book_id", "neighbor_id", "shared")
-    as_neighbor = books.as_lookup().toDF("neighbor_id", "other_readers", "other_bits")
 
-    def ranking(depth: int, wanted: Sized | None) -> DataFrame:
-        candidates = pairs.union(_bulk_candidates(books, depth)) if bulk else pairs
+    def neighbors(self, depth: int, wanted: Sized | None = None) -> DataFrame:
+        """Per book and ``rank``, the ``neighbor_id``, ``shared_readers`` and ``similarity``."""
+        pairs = both_ways(self._pairs, "set_id", "other_id")
+        pairs = pairs.toDF("book_id", "neighbor_id", "shared")
+        if self._bulk:
+            pairs = pairs.union(_bulk_candidates(self._books, depth))
         if wanted:
-            candidates = candidates.join(wanted.as_lookup(), "book_id", "left_semi")
+            pairs = pairs.join(wanted.as_lookup(), "book_id", "left_semi")
+        books = self._books.as_lookup()
         scored = (
-            candidates.groupBy("book_id", "neighbor_id")
+            pairs.groupBy("book_id", "neighbor_id")
             .agg(F.max("shared").alias("shared"))
-            .join(books.as_lookup(), "book_id")
-            .join(as_neighbor, "neighbor_id")
+            .join(books, "book_id")
+            .join(books.toDF("neighbor_id", "other_readers", "other_bits"), "neighbor_id")
             .withColumn("shared_readers", F.expr("shared + bit_count(bits & other_bits)"))
             .withColumn("similarity", overlap.jaccard("shared_readers", "readers", "other_readers"))
         )
         return rank_neighbors(scored, depth, keep=["shared_readers"])
 
-    return ranking
+    def ranking(self, depth: int, wanted: Sized | None) -> DataFrame:
+        return pack(self.neighbors(depth, wanted), ["book_id"])
 
 
 def coreader_pairs(behavior: DataFrame, max_distance: float, seed: int) -> DataFrame:

@@ -4,6 +4,9 @@ Both reductions are plain aggregations. They do not depend on the order of arriv
 combined before the shuffle, and they run on streams as they do on tables.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,4 +83,19 @@ def once_per_event(events: DataFrame) -> DataFrame:
 
     A stream then remembers only the ids. On a table, comparing whole rows avoids a sort.
     """
-    return events.dropDuplicates(["event_id"]) if events.isStreaming else events.distinct()
+    return first_seen(events, ["event_id"]) if events.isStreaming else events.distinct()
+
+
+def first_seen(stream: DataFrame, key: list[str]) -> DataFrame:
+    """The first row of each key on a stream.
+
+    Spark shuffles every row to the state of its key. Dropping the copies within each Arrow batch
+    beforehand keeps a flood of one row from arriving in one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema).dropDuplicates(key)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.functions.tallies import best_totals
-from shelfmate.operators.ordering import rank_neighbors, rounded_key, top_per_key
-from shelfmate.operators.picks import Ranking, pick
+from shelfmate.operators.ordering import rounded_key, top_per_key
+from shelfmate.operators.picks import pick
+from shelfmate.operators.rankings import Ranking, pack
 from shelfmate.operators.shelves import (
     UserRows,
     liked_books,
@@ -45,12 +46,12 @@ def empty_lists(behavior: DataFrame) -> DataFrame:
 def top_scored(books: DataFrame, links: DataFrame, size: int) -> DataFrame:
     """Per user, the ``best`` ``size`` other books as an array of ``book_id`` and ``score``.
 
-    ``books`` holds (uid, book_id). A book's score is the sum of ``similarity`` over the ``links``
-    that lead to it from the user's distinct books.
+    ``books`` holds (uid, book_id), and ``links`` is a packed ranking. A book's score is the sum of
+    the similarities of the links that lead to it from the user's distinct books.
     """
-    packed = "collect_list(neighbor_id) AS targets", "collect_list(similarity) AS scores"
-    users, targets = _users_and_targets(books, links, *packed)
-    fan_out = targets.figures["fan_out"] or 1
+    scores = "transform(ranked, entry -> -entry.negated) AS scores"
+    per_book = links.selectExpr("book_id", "ranked.book_id AS targets", scores)
+    users, targets, fan_out = _split_and_store(books, per_book, F.size("targets"))
     gathered = [F.flatten(F.collect_list(name)) for name in ("targets", "scores")]
     ranked = (
         _with_targets(users.by_user(fan_out).distinct(), targets)
@@ -65,7 +66,7 @@ def top_scored(books: DataFrame, links: DataFrame, size: int) -> DataFrame:
         .groupBy("uid", "book_id")
         .agg(F.expr("nanvl(sum(score), NULL) AS score"))
     )
-    order = [rounded_key("score", SCORE_DECIMALS).desc(), "book_id"]
+    order = [F.expr(rounded_key("score", SCORE_DECIMALS)).desc(), "book_id"]
     scored = "score IS NOT NULL"
     in_order = f"sort_array(collect_list(struct(rank, book_id, score)) FILTER (WHERE {scored}))"
     best = F.expr(f"transform({in_order}, entry -> struct(entry.book_id, entry.score))")
@@ -84,8 +85,8 @@ def within_reach(books: DataFrame, paths: DataFrame, max_hops: int) -> DataFrame
     by_hops = ", ".join(
         f"collect_list(if(hops = {hops}, neighbor_id, NULL))" for hops in range(1, max_hops + 1)
     )
-    users, targets = _users_and_targets(books, paths, f"array({by_hops}) AS rings")
-    fan_out = targets.figures["fan_out"] or 1
+    per_book = paths.groupBy("book_id").agg(F.expr(f"array({by_hops}) AS rings"))
+    users, targets, fan_out = _split_and_store(books, per_book, F.size(F.flatten("rings")))
 
     def with_rings(rows: DataFrame) -> DataFrame:
         around = "array_prepend(coalesce(rings, array()), array(book_id)) AS rings"
@@ -129,7 +130,7 @@ def popular_lists(users: DataFrame, excluded: DataFrame, counts: DataFrame, size
             F.col("book_id").alias("neighbor_id"),
             F.col("count").cast("double").alias("similarity"),
         )
-        return rank_neighbors(neighbors, depth)
+        return pack(neighbors, ["book_id"])
 
     return pick(shelf_of(users.select("uid", nameless), excluded), ranking, size).lists()
 
@@ -149,15 +150,16 @@ def with_popular_fallback(lists: DataFrame, behavior: DataFrame, size: int) -> D
     return served.union(popular)
 
 
-def _users_and_targets(books: DataFrame, links: DataFrame, *packed: str) -> tuple[UserRows, Sized]:
-    """The users' books split by size, and the links as one row of ``packed`` arrays per book."""
-    per_book = links.groupBy("book_id").agg(F.count("*").alias("links"), *map(F.expr, packed))
-    users, targets = run_together(
+def _split_and_store(
+    books: DataFrame, per_book: DataFrame, targets: Column
+) -> tuple[UserRows, Sized, float]:
+    """The users' books split by size, the stored rows per book, and their mean ``targets``."""
+    users, stored = run_together(
         books.sparkSession,
         lambda: UserRows.split(books),
-        lambda: materialize(per_book, fan_out=F.avg("links")),
+        lambda: materialize(per_book, fan_out=F.avg(targets)),
     )
-    return users, targets
+    return users, stored, stored.figures["fan_out"] or 1
 
 
 def _with_targets(books: DataFrame, targets: Sized) -> DataFrame:

@@ -1,7 +1,7 @@
 """Every book's best few neighbors, exactly, without building the table of all pairs.
 
-Results have the columns ``book_id``, ``rank`` (from 1), ``neighbor_id`` and ``similarity``, after
-the column that divides the profiles into parts, if there is one. Ties go to the smaller id.
+Results are packed rankings (see ``operators.rankings``) per ``book_id``, and per part if a column
+divides the profiles into parts.
 """
 
 from collections.abc import Sequence
@@ -11,25 +11,29 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.scoring import Metric, best_neighbors
 from shelfmate.operators import region_search, tiles
-from shelfmate.operators.ordering import NEIGHBOR_SCHEMA, rank_neighbors
-from shelfmate.operators.picks import Ranking
+from shelfmate.operators.ordering import rank_neighbors
+from shelfmate.operators.rankings import RANKING_SCHEMA, Ranking, cut, merge, pack, unpack
 from shelfmate.operators.similarity import EXACT_MATCH
 from shelfmate.operators.tiles import Profiles, map_tiles
 from shelfmate.sources.scratch import Sized, materialize
 
-# Up to this many candidates make one block, which a task scans faster than it could prune it.
-SINGLE_BLOCK = tiles.MAX_BLOCK
+# Up to this many candidates are scanned faster than they could be pruned.
+MOST_SCANNED = 65_536
 
 
 def nearest(
     books: Profiles, candidates: Profiles, depth: int, metric: Metric = EXACT_MATCH
 ) -> DataFrame:
     """For each of ``books``, its ``depth`` most similar other ``candidates``."""
-    if max(candidates.sizes.values(), default=0) > SINGLE_BLOCK:
+    most = max(candidates.sizes.values(), default=0)
+    if most > MOST_SCANNED:
         return region_search.nearest(books, candidates, depth, metric)
-    return map_tiles(
-        books, candidates, lambda a, b, _: best_neighbors(metric, depth, a, b), NEIGHBOR_SCHEMA
+    per_block = map_tiles(
+        books, candidates, lambda a, b, _: best_neighbors(metric, depth, a, b), RANKING_SCHEMA
     )
+    if most <= tiles.MAX_BLOCK:
+        return per_block
+    return cut(merge(per_block, [*books.scope, "book_id"], metric.rank_decimals), depth)
 
 
 def ranking_from_profiles(
@@ -49,11 +53,13 @@ def ranking_from_pairs(pairs: DataFrame, scope: Sequence[str] = ()) -> Ranking:
 
     def ranking(depth: int, wanted: Sized | None) -> DataFrame:
         rows = neighbors
-        if "block_rank" in pairs.columns:
-            rows = rows.where(f"block_rank <= {depth}")
         if wanted:
             rows = rows.join(wanted.as_lookup(), wanted.frame.columns, "left_semi")
-        return rank_neighbors(rows, depth, scope)
+        if "block_rank" in pairs.columns:
+            rows = rows.where(f"block_rank <= {depth}")
+        else:
+            rows = rank_neighbors(rows, depth, scope)
+        return cut(pack(rows, [*scope, "book_id"]), depth)
 
     return ranking
 
@@ -69,11 +75,11 @@ def refresh_neighbors(
     """
     if touched.rows * depth >= profiles.count:
         return nearest(profiles, profiles, depth)
-    listing = stored.join(touched.as_lookup().toDF("neighbor_id"), "neighbor_id", "left_semi")
+    listing = unpack(stored).join(touched.as_lookup().toDF("neighbor_id"), "neighbor_id", "semi")
     stale = materialize(listing.select("book_id").union(touched.frame).distinct())
     kept = stored.join(stale.as_lookup(), "book_id", "left_anti")
     challengers = nearest(profiles.without(stale), profiles.among(touched), depth)
-    defended = rank_neighbors(kept.unionByName(challengers), depth)
+    defended = cut(merge(kept.union(challengers), ["book_id"]), depth)
     return defended.union(nearest(profiles.among(stale), profiles, depth))
 
 

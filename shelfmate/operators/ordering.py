@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from shelfmate.functions.literals import constant
 from shelfmate.sources.scratch import Sized, materialize
 
-NEIGHBOR_SCHEMA = "book_id string, rank int, neighbor_id string, similarity double"
-
 # monotonically_increasing_id counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -34,14 +32,14 @@ def rank_neighbors(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Each book's ``depth`` rows of highest similarity, ties going to the smaller neighbor id."""
-    key = F.col("similarity") if decimals is None else rounded_key("similarity", decimals)
+    key = F.expr("similarity" if decimals is None else rounded_key("similarity", decimals))
     ranked = top_per_key(rows, ["book_id", *scope], [key.desc(), "neighbor_id"], depth)
     return ranked.select(*scope, "book_id", "rank", "neighbor_id", *keep, "similarity")
 
 
-def rounded_key(name: str, decimals: int) -> Column:
-    """A whole number that orders like the value rounded half up, without decimal arithmetic."""
-    return F.floor(F.col(name) * 10**decimals + 0.5)
+def rounded_key(value: str, decimals: int) -> str:
+    """SQL for a whole number that orders like the rounded value, without decimal arithmetic."""
+    return f"floor({value} * 1e{decimals} + 0.5D)"
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> Sized:

@@ -9,29 +9,25 @@ ranking only where its head did not yield enough picks.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.operators.ordering import top_per_key
+from shelfmate.operators.rankings import Ranking, merge, pack, unpack
 from shelfmate.operators.shelves import SHORT_SHELF, UserRows
 from shelfmate.session import run_together
 from shelfmate.sources.scratch import Sized, materialize
 
 DEEPENING = 8
 
-# Takes a depth and the books to rank for (None for all of them). Returns, per scope and book_id,
-# the neighbor_id and similarity at each rank up to that depth.
-Ranking = Callable[[int, Sized | None], DataFrame]
-
 
 @dataclass(frozen=True)
 class Picks:
-    """Per user and seed (``liked_book_id``), an array of ``picks``, best first, or null.
+    """Per ``uid`` and seed (``liked_book_id``), the ``ranked`` picks, or null for none.
 
-    Every user with a seed occurs in one of the two frames. A pick holds the negated similarity and
-    the book id, so that ascending order is the order of preference.
+    Every user with a seed occurs in one of the two frames.
     """
 
     ordinary: DataFrame
@@ -39,30 +35,28 @@ class Picks:
 
     def per_seed(self) -> DataFrame:
         """``uid``, ``liked_book_id`` and that seed's ``recommended_books``."""
-        books = "picks.book_id AS recommended_books"
+        books = "ranked.book_id AS recommended_books"
         return self.ordinary.union(self.heavy).selectExpr("uid", "liked_book_id", books)
 
     def reasons(self) -> DataFrame:
         """One row per user, seed and picked ``book_id``, with its ``rank`` under that seed."""
-        rows = _unpack(self.ordinary.union(self.heavy), ["uid", "liked_book_id"])
-        return rows.withColumnRenamed("neighbor_id", "book_id")
+        return unpack(self.ordinary.union(self.heavy)).withColumnRenamed("neighbor_id", "book_id")
 
     def lists(self) -> DataFrame:
         """Per user with a seed, ``recommended_books`` holds each pick once, best first."""
-        books = "array_distinct(picks.book_id) AS recommended_books"
-        return self._of_ordinary_users().union(self._of_heavy_users()).selectExpr("uid", books)
+        books = "array_distinct(ranked.book_id) AS recommended_books"
+        return merge(self.ordinary, ["uid"]).union(self._per_heavy_user()).selectExpr("uid", books)
 
-    def ranked(self) -> DataFrame:
-        """The lists' entries as rows, with their ``rank`` and their highest ``similarity``."""
-        entries = "posexplode(array_distinct(books)) AS (at, book_id)"
+    def list_entries(self) -> DataFrame:
+        """The lists as rows of ``uid``, ``rank``, ``book_id`` and its highest ``similarity``."""
         ordinary = (
-            self._of_ordinary_users()
-            .selectExpr("uid", "picks.negated", "picks.book_id AS books")
-            .selectExpr("*", entries)
+            merge(self.ordinary, ["uid"])
+            .selectExpr("uid", "ranked.negated", "ranked.book_id AS books")
+            .selectExpr("*", "posexplode(array_distinct(books)) AS (at, book_id)")
             .selectExpr("uid", "at + 1", "book_id", "-negated[array_position(books, book_id) - 1]")
         )
-        heavy = _unpack(self._of_heavy_users(), ["uid"])
-        return ordinary.union(heavy).toDF("uid", "rank", "book_id", "similarity")
+        entries = ordinary.union(unpack(self._per_heavy_user()))
+        return entries.toDF("uid", "rank", "book_id", "similarity")
 
     def books_by_depth(self, depths: Sequence[int]) -> DataFrame:
         """Per user and depth ``k``, the distinct ``books`` that they would pick at that depth.
@@ -73,30 +67,23 @@ class Picks:
         def gathered(rows: DataFrame, books_at: Callable[[int], str]) -> DataFrame:
             sets = ", ".join(f"struct({k} AS k, {books_at(k)} AS books)" for k in depths)
             per_user = rows.groupBy("uid").agg(F.expr(f"array({sets}) AS sets"))
-            return per_user.selectExpr("uid", "inline(sets)")
+            return per_user.selectExpr("uid", "inline_outer(sets)")
 
-        per_book = _unpack(self.heavy, ["uid"]).groupBy("uid", "neighbor_id")
-        first_ranks = per_book.agg(F.min("rank").alias("at"))
         ordinary = gathered(
             self.ordinary,
-            lambda k: f"array_distinct(flatten(collect_list(slice(picks.book_id, 1, {k}))))",
+            lambda k: f"array_distinct(flatten(collect_list(slice(ranked.book_id, 1, {k}))))",
+        )
+        heavy = gathered(
+            unpack(self.heavy).groupBy("uid", "neighbor_id").agg(F.min("rank").alias("rank")),
+            lambda k: f"collect_list(if(rank <= {k}, neighbor_id, NULL))",
         )
-        heavy = gathered(first_ranks, lambda k: f"collect_list(if(at <= {k}, neighbor_id, NULL))")
         return ordinary.union(heavy)
 
-    def _of_ordinary_users(self) -> DataFrame:
-        in_order = F.expr("sort_array(flatten(collect_list(picks))) AS picks")
-        return self.ordinary.groupBy("uid").agg(in_order)
-
-    def _of_heavy_users(self) -> DataFrame:
+    def _per_heavy_user(self) -> DataFrame:
         """Repeats are dropped first, so no more is gathered than the user's list will hold."""
-        return _pack(
-            self.heavy.selectExpr("uid", "inline_outer(picks) AS (negated, neighbor_id)")
-            .groupBy("uid", "neighbor_id")
-            .agg(F.expr("-min(negated) AS similarity")),
-            ["uid"],
-            keep="neighbor_id IS NOT NULL",
-        )
+        per_book = unpack(self.heavy, keep_empty=True).groupBy("uid", "neighbor_id")
+        best = per_book.agg(F.max("similarity").alias("similarity"))
+        return pack(best, ["uid"], keep="neighbor_id IS NOT NULL")
 
 
 def head_depth(depth: int) -> int:
@@ -104,48 +91,27 @@ def head_depth(depth: int) -> int:
     return depth + max(depth, SHORT_SHELF)
 
 
-def with_stored_head(ranking: Ranking, head: DataFrame, stored_depth: int) -> Ranking:
-    """Answer from stored rows of a ranking as far as they go."""
-
-    def cached(depth: int, wanted: Sized | None) -> DataFrame:
-        return ranking(depth, wanted) if depth > stored_depth else head.where(f"rank <= {depth}")
-
-    return cached
-
-
-def limited_to(ranking: Ranking, books: Sized) -> Ranking:
-    """Rank for no other books than these, which must include all seeds."""
-    return lambda depth, wanted: ranking(depth, wanted or books)
-
-
-def deferred(prepare: Callable[[], Ranking]) -> Ranking:
-    """Prepare a ranking on its first use, which ``pick`` makes while it sorts out the users."""
-    prepared = cache(prepare)
-    return lambda depth, wanted: prepared()(depth, wanted)
-
-
 def pick(shelf: DataFrame, ranking: Ranking, depth: int, scope: Sequence[str] = ()) -> Picks:
     """Pick ``depth`` books per seed, for all users of a shelf (see ``operators.shelves``) at once.
 
     ``scope`` names columns of a user, such as their group, by which the ranking differs.
     """
-    keys = [*scope, "book_id"]
     users, heads = run_together(
         shelf.sparkSession,
         lambda: UserRows.split(shelf),
-        lambda: materialize(_pack(ranking(head_depth(depth), None), keys)),
+        lambda: materialize(ranking(head_depth(depth), None)),
     )
     ordinary = _pick_from_arrays(users.by_user(fan_out=depth), heads, depth, scope)
     if not users.heavy.rows:
         return Picks(ordinary, ordinary.limit(0))
-    return Picks(ordinary, _pick_from_rows(users.heavy, heads, ranking, depth, keys))
+    return Picks(ordinary, _pick_from_rows(users.heavy, heads, ranking, depth, scope))
 
 
 def _pick_from_arrays(
     shelf: DataFrame, heads: Sized, depth: int, scope: Sequence[str]
 ) -> DataFrame:
-    enough = f"slice(picks, 1, {depth} + size(excluded))"
-    allowed = f"filter({enough}, pick -> NOT array_contains(excluded, pick.book_id))"
+    enough = f"slice(ranked, 1, {depth} + size(excluded))"
+    allowed = f"filter({enough}, entry -> NOT array_contains(excluded, entry.book_id))"
     return (
         shelf.groupBy("uid", *scope)
         .agg(
@@ -154,32 +120,33 @@ def _pick_from_arrays(
         )
         .selectExpr("uid", *scope, "excluded", "explode(seeds) AS book_id")
         .join(heads.as_lookup(), [*scope, "book_id"], "left")
-        .selectExpr("uid", "book_id AS liked_book_id", f"slice({allowed}, 1, {depth}) AS picks")
+        .selectExpr("uid", "book_id AS liked_book_id", f"slice({allowed}, 1, {depth}) AS ranked")
     )
 
 
 def _pick_from_rows(
-    shelf: Sized, heads: Sized, ranking: Ranking, depth: int, keys: list[str]
+    shelf: Sized, heads: Sized, ranking: Ranking, depth: int, scope: Sequence[str]
 ) -> DataFrame:
     """Walk down the rankings in growing steps until every seed has its picks or runs out."""
-    seed, reach = ["uid", *keys], head_depth(depth)
+    book, seed = [*scope, "book_id"], ["uid", *scope, "book_id"]
     as_neighbor = "uid", "book_id AS neighbor_id", "is_excluded"
     excluded = shelf.narrow(lambda rows: rows.where("is_excluded").selectExpr(*as_neighbor))
     seeds = shelf.narrow(lambda rows: rows.where("is_seed").select(seed))
-    with_heads = seeds.spread(*seed, fan_out=reach).distinct().join(heads.as_lookup(), keys, "left")
-    candidates, settled = _unpack(with_heads, seed, keep_empty=True), []
+    reach, settled = head_depth(depth), []
     while True:
+        once = seeds.spread(*seed, fan_out=reach).distinct()
+        with_heads = once.join(heads.as_lookup(), book, "left")
         attempt = materialize(
-            _first_allowed(candidates, excluded, depth, reach, seed), open=F.count_if("is_open")
+            _first_allowed(unpack(with_heads, keep_empty=True), excluded, depth, reach, seed),
+            open=F.count_if("is_open"),
         )
-        settled.append(attempt.frame.where("NOT is_open").select("uid", "book_id", "picks"))
+        settled.append(attempt.frame.where("NOT is_open").select("uid", "book_id", "ranked"))
         if not attempt.figures["open"]:
             return reduce(DataFrame.union, settled).withColumnRenamed("book_id", "liked_book_id")
         reach *= DEEPENING
         still_open = attempt.frame.where("is_open").select(seed)
-        deeper = materialize(ranking(reach, materialize(still_open.select(keys).distinct())))
         seeds = Sized(still_open, attempt.figures["open"], attempt.bytes)
-        candidates = seeds.spread(*seed, fan_out=reach).join(deeper.as_lookup(), keys)
+        heads = materialize(ranking(reach, seeds.narrow(lambda rows: rows.select(book))))
 
 
 def _first_allowed(
@@ -196,17 +163,4 @@ def _first_allowed(
     allowed = "is_excluded IS NULL AND neighbor_id IS NOT NULL"
     queue = F.expr(f"if({allowed}, place, 2L * {reach} + 1 - place)")
     is_open = F.expr(f"max(place) <=> {reach} AND count_if({allowed}) < {depth} AS is_open")
-    return _pack(top_per_key(marked, seed, [queue], depth), seed, is_open, keep=allowed)
-
-
-def _pack(neighbors: DataFrame, keys: list[str], *others: Column, keep: str = "true") -> DataFrame:
-    entry = "struct(-similarity AS negated, neighbor_id AS book_id)"
-    picks = F.expr(f"sort_array(collect_list(if({keep}, {entry}, NULL))) AS picks")
-    return neighbors.groupBy(keys).agg(picks, *others)
-
-
-def _unpack(packed: DataFrame, keys: list[str], keep_empty: bool = False) -> DataFrame:
-    explode = "posexplode_outer" if keep_empty else "posexplode"
-    return packed.selectExpr(*keys, f"{explode}(picks) AS (at, pick)").selectExpr(
-        *keys, "at + 1 AS rank", "pick.book_id AS neighbor_id", "-pick.negated AS similarity"
-    )
+    return pack(top_per_key(marked, seed, [queue], depth), seed, is_open, keep=allowed)

@@ -18,9 +18,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate.functions.literals import constant
 from shelfmate.functions.scoring import Block, Metric, best_cells
-from shelfmate.operators.ordering import NEIGHBOR_SCHEMA, number_rows, rank_neighbors, top_per_key
+from shelfmate.operators.ordering import number_rows, top_per_key
+from shelfmate.operators.rankings import RANKING_SCHEMA, cut, merge
 from shelfmate.operators.tiles import Profiles, map_tiles
+from shelfmate.session import run_together
 from shelfmate.sources.scratch import Sized, materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -47,51 +50,50 @@ class Regions(NamedTuple):
     highs: np.ndarray
 
 
+# Takes profiles, their floors and regions, and says for each profile and region whether to search.
+Chooser = Callable[[np.ndarray, np.ndarray, Regions], np.ndarray]
+
+
 def nearest(books: Profiles, candidates: Profiles, depth: int, metric: Metric) -> DataFrame:
     """For each of ``books``, its ``depth`` most similar other ``candidates``."""
     scope, keys = books.scope, [*books.scope, "book_id"]
     # A shape's list serves all its books, one of which may be on it.
     reach = depth + 1
-    placed, regions = _sort_into_regions(candidates, reach)
     shaped = _with_shape(books.frame)
-    shapes = materialize(
-        shaped.groupBy(*scope, "shape").agg(
-            F.min("book_id").alias("book_id"), F.min("profile").alias("profile")
-        )
+    first_of_shape = top_per_key(shaped, [*scope, "shape"], ["book_id"], 1)
+    shapes, (placed, regions) = run_together(
+        shaped.sparkSession,
+        lambda: materialize(first_of_shape.select(*keys, "profile", "shape")),
+        lambda: _sort_into_regions(candidates, reach),
     )
+    if not regions:
+        return shaped.sparkSession.createDataFrame([], books.with_scope(RANKING_SCHEMA))
+    part_of_region = np.zeros(regions.ids.max() + 1, int)
+    part_of_region[regions.ids] = regions.parts
+    part = F.get(constant(part_of_region.tolist(), "array<int>"), "region")
 
-    def search(asking: Sized, choose: Callable[[np.ndarray, np.ndarray, Regions], np.ndarray]):
+    def search(asking: Sized, choose: Chooser) -> DataFrame:
         routed = _store_by_region(_route(asking, books.within, regions, choose))
         found = map_tiles(
-            routed, placed, lambda a, b, _: _best_above_floor(metric, reach, a, b), NEIGHBOR_SCHEMA
+            routed, placed, lambda a, b, _: _best_above_floor(metric, reach, a, b), RANKING_SCHEMA
         )
-        if books.within:
-            parts = materialize(placed.frame.select("region", books.within).distinct())
-            found = found.join(parts.as_lookup(), "region")
-        return rank_neighbors(found, reach, scope, metric.rank_decimals)
+        found = found.where("size(ranked) > 0").withColumns(dict.fromkeys(scope, part))
+        return cut(merge(found, keys, metric.rank_decimals), reach)
 
     first = search(
         shapes.narrow(lambda rows: rows.withColumn("floor", F.lit(0.0))),
         lambda profiles, _, among: _most_promising(metric, profiles, among),
     )
-    floors = first.where(F.col("rank") == reach).select(*keys, "similarity")
-    floor = F.greatest(F.col("similarity") - FLOOR_MARGIN, F.lit(0.0))
+    last = first.selectExpr(*keys, f"-get(ranked, {reach - 1}).negated AS last")
+    floor = f"greatest(last - {FLOOR_MARGIN}, 0) AS floor"
     second = search(
-        materialize(shapes.frame.join(floors, keys, "left").withColumn("floor", floor)),
+        materialize(shapes.frame.join(last, keys, "left").selectExpr(*keys, "profile", floor)),
         lambda profiles, floors, among: metric.may_reach(profiles, floors, among.lows, among.highs),
     )
-    by_shape = materialize(
-        second.groupBy(keys)
-        .agg(F.collect_list(F.struct("neighbor_id", "similarity")).alias("neighbors"))
-        .join(shapes.frame, keys)
-        .select(*scope, "shape", "neighbors")
-    )
-    listed = (
-        shaped.join(by_shape.as_lookup(), [*scope, "shape"])
-        .select(*keys, F.inline("neighbors"))
-        .where("book_id != neighbor_id")
-    )
-    return rank_neighbors(listed, depth, scope, metric.rank_decimals)
+    by_shape = materialize(second.join(shapes.frame, keys).select(*scope, "shape", "ranked"))
+    others = "filter(ranked, entry -> entry.book_id != book_id) AS ranked"
+    listed = shaped.join(by_shape.as_lookup(), [*scope, "shape"]).selectExpr(*keys, others)
+    return cut(listed, depth)
 
 
 def _store_by_region(rows: DataFrame) -> Profiles:
@@ -100,13 +102,17 @@ def _store_by_region(rows: DataFrame) -> Profiles:
 
 
 def _with_shape(profiles: DataFrame) -> DataFrame:
-    values = F.col("profile").cast("array<double>")
-    length = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
-    shape = F.transform(values, lambda value: value / F.col("length"))
-    return profiles.withColumn("length", length).withColumn("shape", shape).drop("length")
+    """Add the profile scaled to length 1."""
+    shape = F.aggregate(
+        F.col("profile").cast("array<double>"),
+        F.lit(0.0),
+        lambda squares, value: squares + value * value,
+        lambda squares: F.transform("profile", lambda value: value / F.sqrt(squares)),
+    )
+    return profiles.withColumn("shape", shape)
 
 
-def _sort_into_regions(candidates: Profiles, reach: int) -> tuple[Profiles, Regions]:
+def _sort_into_regions(candidates: Profiles, reach: int) -> tuple[Profiles, Regions | None]:
     scope = candidates.scope
     contenders = materialize(
         top_per_key(_with_shape(candidates.frame), [*scope, "shape"], ["book_id"], reach),
@@ -124,14 +130,15 @@ def _sort_into_regions(candidates: Profiles, reach: int) -> tuple[Profiles, Regi
     # Both terms rise along the order, so their sum also starts a new region with every new part.
     region = (F.floor(F.col("place") / size) + part).cast("int")
     placed = _store_by_region(ordered.frame.withColumn("region", region).drop("locality"))
-
+    if not contenders.rows:
+        return placed, None
     shares = [F.col("shape")[at] for at in range(contenders.figures["width"])]
     bounds = [F.array(*map(summary, shares)) for summary in (F.avg, F.min, F.max)]
     summaries = placed.frame.groupBy("region").agg(F.min(part), *bounds).collect()
     return placed, Regions(*map(np.array, zip(*summaries)))
 
 
-def _route(asking: Sized, within: str | None, regions: Regions, choose: Callable) -> DataFrame:
+def _route(asking: Sized, within: str | None, regions: Regions, choose: Chooser) -> DataFrame:
     """Copy each profile, with its floor appended, to the regions of its part that it chooses."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -61,6 +61,10 @@ class Profiles:
     def count(self) -> int:
         return sum(self.sizes.values())
 
+    def with_scope(self, schema: str) -> str:
+        """A result's schema with the part's column put first."""
+        return f"{self.within} int, {schema}" if self.within else schema
+
     def reduced_to(self, frame: DataFrame, most: int) -> "Profiles":
         """Fewer profiles, read from a stored table, of which no part has more than ``most``."""
         sizes = {part: min(size, most) for part, size in self.sizes.items()}
@@ -113,10 +117,7 @@ def map_tiles(
         .union(sent(right, False, first=column, step="grid.width", count="grid.height"))
         .repartitionById(tasks, "tile")
         .groupBy("tile")
-        .applyInArrow(
-            tile_task(kernel, left.within),
-            ", ".join([*(f"{name} int" for name in left.scope), schema]),
-        )
+        .applyInArrow(tile_task(kernel, left.within), left.with_scope(schema))
     )
 
 

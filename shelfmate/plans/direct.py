@@ -11,7 +11,8 @@ from shelfmate.operators.features import book_profiles, per_group
 from shelfmate.operators.groups import with_user_group
 from shelfmate.operators.lists import empty_lists
 from shelfmate.operators.neighbors import ranking_from_profiles
-from shelfmate.operators.picks import Picks, Ranking, deferred, pick
+from shelfmate.operators.picks import Picks, pick
+from shelfmate.operators.rankings import Ranking, deferred
 from shelfmate.operators.shelves import liked_shelf
 from shelfmate.operators.tiles import Profiles
 from shelfmate.settings import Settings

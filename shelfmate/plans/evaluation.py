@@ -15,7 +15,8 @@ from shelfmate.operators.features import book_profiles, per_group
 from shelfmate.operators.groups import user_group
 from shelfmate.operators.match_reports import count_book_pairs
 from shelfmate.operators.neighbors import ranking_from_profiles
-from shelfmate.operators.picks import limited_to, pick
+from shelfmate.operators.picks import pick
+from shelfmate.operators.rankings import limited_to
 from shelfmate.operators.reports import later_likes, score_picks
 from shelfmate.operators.shelves import liked_shelf
 from shelfmate.operators.tiles import Profiles

@@ -20,7 +20,8 @@ from shelfmate.operators import features, neighbors
 from shelfmate.operators.cleaning import KEY, clean
 from shelfmate.operators.feeds import latest_changes
 from shelfmate.operators.lists import lists_for_all
-from shelfmate.operators.picks import head_depth, with_stored_head
+from shelfmate.operators.picks import head_depth
+from shelfmate.operators.rankings import pack, unpack, with_stored_head
 from shelfmate.operators.shelves import SHORT_SHELF, like_rows
 from shelfmate.operators.similarity import pairs_touching, similar_pairs
 from shelfmate.operators.tiles import Profiles
@@ -107,15 +108,15 @@ def _build(tables: LiveTables, behavior: DataFrame, wanted: set[Table]) -> None:
         return
     profiles = _store_profiles(tables, features.mask_counts(tables.read(VECTORS)))
 
-    def store_nearest(table: Table, depth: int) -> None:
-        tables.overwrite(table, neighbors.nearest(profiles, profiles, depth))
+    def store_neighbors() -> None:
+        tables.overwrite(NEIGHBORS, unpack(neighbors.nearest(profiles, profiles, DEPTH)))
 
     def store_lists() -> None:
-        store_nearest(HEADS, head_depth(DEPTH))
+        tables.overwrite(HEADS, neighbors.nearest(profiles, profiles, head_depth(DEPTH)))
         tables.overwrite(LISTS, _lists(tables, profiles, behavior))
 
     steps = {
-        NEIGHBORS: lambda: store_nearest(NEIGHBORS, DEPTH),
+        NEIGHBORS: store_neighbors,
         PAIRS: lambda: tables.overwrite(PAIRS, similar_pairs(profiles, profiles)),
         LISTS: store_lists,
     }
@@ -151,7 +152,7 @@ def _replace_rows(tables: LiveTables, new_rows: Sized) -> DataFrame | None:
         _for_kept_tables(
             tables,
             {
-                NEIGHBORS: lambda: _refresh_nearest(tables, NEIGHBORS, profiles, touched, DEPTH),
+                NEIGHBORS: lambda: _update_neighbors(tables, profiles, touched),
                 PAIRS: lambda: tables.upsert(PAIRS, pairs_touching(profiles, touched), touched),
                 LISTS: lambda: _update_lists(tables, profiles, touched, new_rows.frame),
             },
@@ -210,12 +211,11 @@ def _store_profiles(tables: LiveTables, mask_counts: DataFrame) -> Profiles:
     return Profiles(tables.read(PROFILES), {0: books})
 
 
-def _refresh_nearest(
-    tables: LiveTables, table: Table, profiles: Profiles, touched: Sized, depth: int
-) -> None:
+def _update_neighbors(tables: LiveTables, profiles: Profiles, touched: Sized) -> None:
     if touched.rows:
-        fresh = neighbors.refresh_neighbors(tables.read(table), profiles, touched, depth)
-        tables.overwrite(table, fresh)
+        stored = pack(tables.read(NEIGHBORS), ["book_id"])
+        fresh = neighbors.refresh_neighbors(stored, profiles, touched, DEPTH)
+        tables.overwrite(NEIGHBORS, unpack(fresh))
 
 
 def _update_lists(
@@ -228,9 +228,10 @@ def _update_lists(
     behavior, affected = current_behavior(tables), new_rows.select("uid")
     if touched.rows:
         old_heads = tables.read(HEADS)
-        _refresh_nearest(tables, HEADS, profiles, touched, head_depth(DEPTH))
-        entries = old_heads.union(tables.read(HEADS)).groupBy(old_heads.columns).count()
-        reranked = entries.where("count = 1").selectExpr("book_id", "true AS is_reranked")
+        fresh = neighbors.refresh_neighbors(old_heads, profiles, touched, head_depth(DEPTH))
+        tables.overwrite(HEADS, fresh)
+        versions = old_heads.union(tables.read(HEADS)).groupBy("book_id", "ranked").count()
+        reranked = versions.where("count = 1").selectExpr("book_id", "true AS is_reranked")
         affected = affected.union(
             like_rows(behavior)
             .join(materialize(reranked.distinct()).as_lookup(), "book_id", "left")

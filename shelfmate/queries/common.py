@@ -6,6 +6,7 @@ from shelfmate.operators.cleaning import clean
 from shelfmate.operators.features import book_profiles
 from shelfmate.operators.groups import with_user_group
 from shelfmate.operators.neighbors import nearest
+from shelfmate.operators.rankings import unpack
 from shelfmate.operators.tiles import Profiles
 from shelfmate.plans import incremental, stages
 from shelfmate.settings import GROUPED, Settings
@@ -66,11 +67,15 @@ def new_live_tables(spark: SparkSession) -> LiveTables:
     return LiveTables(spark, new_folder(spark))
 
 
-def neighbor_links(rows: DataFrame, depth: int) -> DataFrame:
+def nearest_books(rows: DataFrame, depth: int) -> DataFrame:
     stored = profiles(rows)
     return nearest(stored, stored, depth)
 
 
+def neighbor_links(rows: DataFrame, depth: int) -> DataFrame:
+    return unpack(nearest_books(rows, depth))
+
+
 def store_pairs(rows: DataFrame, settings: Settings) -> Warehouse:
     """A fresh warehouse after stages one and two."""
     warehouse = new_warehouse(rows.sparkSession)

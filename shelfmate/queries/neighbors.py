@@ -6,9 +6,10 @@ from shelfmate.functions.measures import LEGACY_EXTRAS, MEASURES
 from shelfmate.functions.scoring import Cosine, MaskMatch
 from shelfmate.operators import features, graph
 from shelfmate.operators.cleaning import clean
-from shelfmate.operators.coreaders import coreader_ranking
+from shelfmate.operators.coreaders import Coreaders
 from shelfmate.operators.farthest import farthest_neighbors
 from shelfmate.operators.neighbors import nearest
+from shelfmate.operators.rankings import unpack
 from shelfmate.operators.shelves import liked_books
 from shelfmate.operators.similar_users import similar_users
 from shelfmate.operators.tiles import Profiles
@@ -43,7 +44,7 @@ def seven_measure_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = MEASURES + LEGACY_EXTRAS
     behavior = clean(common.raw_legacy(spark, data_dir), measures)
     profiles = Profiles.store(features.book_profiles(behavior, measures))
-    return nearest(profiles, profiles, 10, MaskMatch.exact(len(measures)))
+    return unpack(nearest(profiles, profiles, 10, MaskMatch.exact(len(measures))))
 
 
 _SEVEN_MEASURES = f"""
@@ -56,7 +57,7 @@ SEVEN_MEASURE_NEIGHBORS_SQL = f"""{sql.with_pairs(_SEVEN_MEASURES, f"{sql.VECTOR
 def cosine_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's ten closest books by the size of their measures."""
     profiles = Profiles.of(features.magnitude_profiles(common.behavior(spark, data_dir)))
-    return nearest(profiles, profiles, 10, Cosine())
+    return unpack(nearest(profiles, profiles, 10, Cosine()))
 
 
 _LOG_MEANS = ", ".join(f"avg(ln(1 + greatest({name}::DOUBLE, 0))) AS {name}" for name in MEASURES)
@@ -73,7 +74,7 @@ COSINE_NEIGHBORS_SQL = f"""
 
 def coreader_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's ten closest books by the overlap of their readers."""
-    return coreader_ranking(common.behavior(spark, data_dir))(10, None)
+    return Coreaders(common.behavior(spark, data_dir)).neighbors(10)
 
 
 WITH_COREADERS = f"""{sql.with_pairs()},

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmate.operators import features, graph, lists, reports, shelves
 from shelfmate.operators.cleaning import clean
-from shelfmate.operators.coreaders import coreader_ranking
+from shelfmate.operators.coreaders import Coreaders
 from shelfmate.operators.farthest import farthest_match_lists
 from shelfmate.operators.neighbors import ranking_from_profiles
-from shelfmate.operators.picks import Ranking, deferred, pick
+from shelfmate.operators.picks import pick
+from shelfmate.operators.rankings import Ranking, deferred
 from shelfmate.plans import direct, evaluation
 from shelfmate.plans.recovery_drill import rehearse_restart
 from shelfmate.plans.runs import run_stages
@@ -127,7 +128,7 @@ FARTHEST_MATCH_LISTS_SQL = f"""{sql.with_pairs()},
 def recommend_top_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten books best supported by all their liked books together."""
     behavior = common.behavior(spark, data_dir)
-    links = common.neighbor_links(behavior, 50)
+    links = common.nearest_books(behavior, 50)
     return lists.scored_rows(lists.top_scored(shelves.like_rows(behavior), links, 10))
 
 
@@ -172,7 +173,7 @@ def recommend_available_unread(spark: SparkSession, data_dir: str) -> DataFrame:
         return ranking_from_profiles(profiles, candidates)
 
     picks = pick(shelves.touched_shelf(behavior), deferred(among_books_on_offer), 10)
-    titled = picks.ranked().join(on_offer.as_lookup(), "book_id")
+    titled = picks.list_entries().join(on_offer.as_lookup(), "book_id")
     return titled.select("uid", "book_id", "rank", "similarity", "title")
 
 
@@ -190,7 +191,7 @@ AVAILABLE_UNREAD_SQL = f"""{sql.with_pairs()}
 def recommend_from_coreaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's list by shared readership instead of shared kinds of behavior."""
     behavior = common.behavior(spark, data_dir)
-    return lists.lists_for_all(behavior, deferred(lambda: coreader_ranking(behavior)), 10)
+    return lists.lists_for_all(behavior, deferred(lambda: Coreaders(behavior).ranking), 10)
 
 
 COREADER_LISTS_SQL = WITH_COREADERS + sql.lists(sql.picks(10, pairs="coreaders"))

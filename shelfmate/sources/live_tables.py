@@ -78,6 +78,15 @@ class LiveTables:
         patched = self._open(f"{folders.patch}/rows", folders.schema)
         return table.without(base, self._patched_keys(folders)).union(patched)
 
+    def unused_folders(self) -> list[str]:
+        """Folders that no table needs. Those of earlier processes are left to their owner."""
+        names = [
+            f"{table}/{folder}"
+            for table in self._tables
+            for folder in filesystem.list_names(self.spark, f"{self.root}/{table}")
+        ]
+        return [f"{self.root}/{name}" for name in names if name not in self._folders_in_use()]
+
     @contextmanager
     def batch(self, stream: str | None = None, batch_id: int = 0) -> Iterator[None]:
         """Make all writes of the block visible together when it ends, or none if it fails."""

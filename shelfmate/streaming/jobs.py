@@ -17,7 +17,8 @@ from shelfmate.operators.features import book_vectors
 from shelfmate.operators.lists import no_books
 from shelfmate.operators.neighbors import ranking_from_pairs
 from shelfmate.operators.ordering import top_per_key
-from shelfmate.operators.picks import limited_to, pick
+from shelfmate.operators.picks import pick
+from shelfmate.operators.rankings import limited_to
 from shelfmate.operators.shelves import liked_books, shelf_of
 from shelfmate.plans import incremental
 from shelfmate.session import run_together
@@ -75,7 +76,7 @@ def follow_trends(
         feeds.favorite_events(events)
         .where(F.col("event_time").isNotNull())
         .select(F.date_from_unix_date(day).alias("event_date"), *KEY)
-        .dropDuplicates()
+        .transform(feeds.first_seen, ["event_date", *KEY])
         .groupBy(*DAILY_FANS.key)
         .agg(F.count("*").alias("users"))
     )

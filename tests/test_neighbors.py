@@ -24,6 +24,8 @@ def named(query):
         pairs.book_pairs_exact,
         pairs.similarity_by_group,
         pairs.distance_histogram,
+        neighbor_queries.top_neighbors,
+        neighbor_queries.cosine_neighbors,
         recommendations.recommend_grouped,
     ],
     ids=named,
@@ -43,7 +45,7 @@ def test_pairs_do_not_depend_on_the_tiling(spark, odd_dir, monkeypatch, query):
     ids=named,
 )
 def test_the_search_by_regions_is_exact(spark, medium_dir, monkeypatch, conf, query):
-    monkeypatch.setattr(neighbors, "SINGLE_BLOCK", 10)
+    monkeypatch.setattr(neighbors, "MOST_SCANNED", 10)
     monkeypatch.setattr(region_search, "REGION_BOOKS", 24)
     conf({BROADCAST_BYTES_CONF: 0})
     assert_matches_sql(query(spark, medium_dir), medium_dir, SPECIFICATIONS[query])

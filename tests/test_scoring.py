@@ -67,9 +67,9 @@ def test_best_neighbors_break_ties_by_id(books, depth):
     expected = []
     for i, a in enumerate(books):
         scored = sorted((-by_definition(a, b)[1], j) for j, b in enumerate(books) if j != i)
-        ranked = enumerate(scored[:depth], start=1)
-        expected += [(i, rank, j, -negated) for rank, (negated, j) in ranked if negated]
-    assert [tuple(row.values()) for row in found] == expected
+        ranked = [{"negated": negated, "book_id": j} for negated, j in scored[:depth] if negated]
+        expected.append({"book_id": i, "ranked": ranked})
+    assert found == expected
 
 
 @examples
