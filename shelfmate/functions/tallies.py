@@ -1,4 +1,4 @@
-"""Adding up the scores in short per-user arrays, a whole Arrow batch of users at a time.
+"""Adding up the rankings of each user's books, for one bounded bucket of users at a time.
 
 Spark's own aggregation would put every (user, book) of a partition into one hash table and then
 sort it, which takes several times as long.
@@ -10,39 +10,38 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+# Tasks carry this module with them, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def best_totals(books: Column, values: Column, size: int, decimals: int) -> Column:
-    """The ``size`` books whose values add up to the highest ``score``, best first.
+def best_totals(rows: pa.Table, size: int, decimals: int) -> pa.Table:
+    """Per ``uid``, the ``size`` other books whose similarities add up to the most, as ``ranked``.
 
-    ``books`` and ``values`` are arrays of equal length. Scores are compared to ``decimals`` places
-    and ties go to the smaller id. A value of NaN rules its book out.
+    ``rows`` holds distinct (uid, book_id) with the book's ``ranked`` neighbors, or null. Totals are
+    compared to ``decimals`` places, and ties go to the smaller id.
     """
-
-    @F.arrow_udf("array<struct<book_id: string, score: double>>")
-    def best(books: pa.Array, values: pa.Array) -> pa.Array:
-        return tally(books, values, size, decimals)
-
-    return best(books, values)
-
-
-def tally(books: pa.ListArray, values: pa.ListArray, size: int, decimals: int) -> pa.ListArray:
-    entries = books.flatten()
-    names = entries.unique().sort()
-    owners = np.repeat(np.arange(len(books)), books.value_lengths().to_numpy())
-    cells, cell_of = np.unique(
-        owners * len(names) + pc.index_in(entries, names).to_numpy(), return_inverse=True
-    )
-    scores = np.bincount(cell_of, values.flatten().to_numpy()).astype(np.float64)
-    cells, scores = cells[~np.isnan(scores)], scores[~np.isnan(scores)]
-    owners, numbers = np.divmod(cells, max(1, len(names)))
-
-    order = np.lexsort((-np.floor(scores * 10**decimals + 0.5), owners))
-    kept = order[np.arange(len(owners)) - np.searchsorted(owners, owners) < size]
-    starts = np.searchsorted(owners[kept], np.arange(len(books) + 1)).astype(np.int32)
-    best = [names.take(numbers[kept]), pa.array(scores[kept])]
-    return pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(best, ["book_id", "score"]))
+    users, ranked = rows["uid"].unique(), rows["ranked"].combine_chunks()
+    entries = ranked.flatten()
+    books = pa.concat_arrays([entries.field("book_id").unique(), rows["book_id"].unique()])
+    books = books.unique().sort()
+
+    # A cell stands for a user and a book, and orders like them.
+    first_cells = _places(rows["uid"], users) * len(books)
+    reached = np.repeat(first_cells, ranked.value_lengths().fill_null(0).to_numpy())
+    reached += _places(entries.field("book_id"), books)
+    cells, cell_of = np.unique(reached, return_inverse=True)
+    totals = np.bincount(cell_of, -entries.field("negated").to_numpy()).astype(np.float64)
+    is_other = ~np.isin(cells, first_cells + _places(rows["book_id"], books), assume_unique=True)
+    (owners, numbers), totals = np.divmod(cells[is_other], len(books)), totals[is_other]
+
+    order = np.lexsort((-np.floor(totals * 10**decimals + 0.5), owners))
+    best = order[np.arange(len(owners)) - np.searchsorted(owners, owners) < size]
+    entries = [pa.array(-totals[best]), books.take(numbers[best])]
+    entries = pa.StructArray.from_arrays(entries, ["negated", "book_id"])
+    starts = np.searchsorted(owners[best], np.arange(len(users) + 1)).astype(np.int32)
+    return pa.table({"uid": users, "ranked": pa.ListArray.from_arrays(starts, entries)})
+
+
+def _places(values: pa.Array | pa.ChunkedArray, among: pa.Array) -> np.ndarray:
+    return pc.index_in(values, among).to_numpy().astype(np.int64)

@@ -62,8 +62,9 @@ def train(touched: DataFrame, path: str) -> None:
 def recommend(touched: DataFrame, path: str, size: int = 10) -> DataFrame:
     """Per user, ``size`` untouched books, best first; widely read ones fill up short lists."""
     model = Warehouse(touched.sparkSession, path)
+    ranked = lists.top_scored(touched, model.read(STEPS), size)
     scored = materialize(
-        lists.top_scored(touched, model.read(STEPS), size).selectExpr("uid", "best.book_id books"),
+        ranked.selectExpr("uid", "ranked.book_id AS books"),
         short=F.count_if(F.size("books") < size),
     )
     full = scored.frame.where(F.size("books") == size).toDF("uid", "recommended_books")

@@ -90,7 +90,8 @@ def per_group(per_book: DataFrame, grouped_behavior: DataFrame) -> DataFrame:
 
 def group_vectors(grouped_behavior: DataFrame) -> DataFrame:
     """For every group, all vectors of the books that its users have touched."""
-    groups = grouped_behavior.groupBy("book_id").agg(F.collect_set("group_id").alias("groups"))
+    members = grouped_behavior.select("group_id", "book_id").distinct()
+    groups = members.groupBy("book_id").agg(F.collect_list("group_id").alias("groups"))
     vectors = book_vectors(grouped_behavior).join(materialize(groups).as_lookup(), "book_id")
     return vectors.select(F.explode("groups").alias("group_id"), "book_id", *MEASURES)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmate.functions.tallies import best_totals
 from shelfmate.operators.ordering import rounded_key, top_per_key
 from shelfmate.operators.picks import pick
-from shelfmate.operators.rankings import Ranking, pack
+from shelfmate.operators.rankings import RANKED, Ranking, merge, pack, unpack
 from shelfmate.operators.shelves import (
     UserRows,
     liked_books,
@@ -44,69 +44,64 @@ def empty_lists(behavior: DataFrame) -> DataFrame:
 
 
 def top_scored(books: DataFrame, links: DataFrame, size: int) -> DataFrame:
-    """Per user, the ``best`` ``size`` other books as an array of ``book_id`` and ``score``.
+    """Per user, a packed ranking of the ``size`` other books with the highest score.
 
-    ``books`` holds (uid, book_id), and ``links`` is a packed ranking. A book's score is the sum of
-    the similarities of the links that lead to it from the user's distinct books.
+    ``books`` holds (uid, book_id), and ``links`` a packed ranking per book. A book's score is the
+    sum of the similarities of the links that lead to it from the user's distinct books.
     """
-    scores = "transform(ranked, entry -> -entry.negated) AS scores"
-    per_book = links.selectExpr("book_id", "ranked.book_id AS targets", scores)
-    users, targets, fan_out = _split_and_store(books, per_book, F.size("targets"))
-    gathered = [F.flatten(F.collect_list(name)) for name in ("targets", "scores")]
-    ranked = (
-        _with_targets(users.by_user(fan_out).distinct(), targets)
-        .groupBy("uid")
-        .agg(best_totals(*gathered, size, SCORE_DECIMALS).alias("best"))
+    users, links, fan_out = _split_and_store(books, links, F.size("ranked"))
+    ordinary = (
+        users.in_buckets(fan_out)
+        .join(links.as_lookup(), "book_id", "left")
+        .groupBy("bucket")
+        .applyInArrow(lambda rows: best_totals(rows, size, SCORE_DECIMALS), f"uid string, {RANKED}")
     )
     if not users.heavy.rows:
-        return ranked
-    heavy = (
-        _with_targets(users.heavy.spread("uid", "book_id", fan_out=fan_out), targets)
-        .selectExpr("uid", "inline(arrays_zip(targets, scores)) AS (book_id, score)")
-        .groupBy("uid", "book_id")
-        .agg(F.expr("nanvl(sum(score), NULL) AS score"))
+        return ordinary
+    # Each book also links to itself with NaN, which spoils the sums of the user's own books.
+    itself = "struct(double('nan') AS negated, book_id)"
+    scores = (
+        users.heavy.spread("uid", "book_id", fan_out=fan_out)
+        .join(links.as_lookup(), "book_id", "left")
+        .selectExpr("uid", f"array_append(coalesce(ranked, array()), {itself}) AS ranked")
+        .transform(unpack)
+        .groupBy("uid", "neighbor_id")
+        .agg(F.expr("nanvl(sum(similarity), NULL) AS score"))
     )
-    order = [F.expr(rounded_key("score", SCORE_DECIMALS)).desc(), "book_id"]
-    scored = "score IS NOT NULL"
-    in_order = f"sort_array(collect_list(struct(rank, book_id, score)) FILTER (WHERE {scored}))"
-    best = F.expr(f"transform({in_order}, entry -> struct(entry.book_id, entry.score))")
-    return ranked.union(top_per_key(heavy, ["uid"], order, size).groupBy("uid").agg(best))
-
-
-def scored_rows(scored: DataFrame) -> DataFrame:
-    """The result of ``top_scored`` as one row per user and ``rank``."""
-    entries = scored.selectExpr("uid", "posexplode_outer(best) AS (at, entry)")
-    return entries.where("at IS NOT NULL").selectExpr("uid", "at + 1 AS rank", "entry.*")
+    order = [F.expr(rounded_key("score", SCORE_DECIMALS)).desc(), "neighbor_id"]
+    entry = "struct(-score AS negated, neighbor_id AS book_id)"
+    best = top_per_key(scores, ["uid"], order, size).selectExpr(
+        "uid", f"if(score IS NULL, NULL, array({entry})) AS ranked"
+    )
+    return ordinary.union(merge(best, ["uid"], SCORE_DECIMALS))
 
 
 def within_reach(books: DataFrame, paths: DataFrame, max_hops: int) -> DataFrame:
-    """Per user, every other book that ``paths`` lead to from their books, and its fewest hops."""
-    rings = [f"ring_{hops}" for hops in range(max_hops + 1)]
-    by_hops = ", ".join(
-        f"collect_list(if(hops = {hops}, neighbor_id, NULL))" for hops in range(1, max_hops + 1)
-    )
-    per_book = paths.groupBy("book_id").agg(F.expr(f"array({by_hops}) AS rings"))
-    users, targets, fan_out = _split_and_store(books, per_book, F.size(F.flatten("rings")))
+    """Per user, every other book that ``paths`` lead to from their books, and its fewest hops.
+
+    A book's ring n holds the books n hops away from it, and ring 0 the book itself.
+    """
+    hops = range(1, max_hops + 1)
+    rings = ", ".join(f"collect_list(if(hops = {n}, neighbor_id, NULL))" for n in hops)
+    per_book = paths.groupBy("book_id").agg(F.expr(f"array({rings}) AS rings"))
+    users, per_book, fan_out = _split_and_store(books, per_book, F.size(F.flatten("rings")))
 
     def with_rings(rows: DataFrame) -> DataFrame:
         around = "array_prepend(coalesce(rings, array()), array(book_id)) AS rings"
-        return rows.join(targets.as_lookup(), "book_id", "left").selectExpr("uid", around)
+        return rows.join(per_book.as_lookup(), "book_id", "left").selectExpr("uid", around)
 
-    united = [f"flatten(collect_list(get(rings, {at}))) AS {ring}" for at, ring in enumerate(rings)]
-    new_in_ring = ", ".join(
-        f"{at}, array_except({rings[at]}, concat({', '.join(rings[:at])}))"
-        for at in range(1, max_hops + 1)
-    )
-    reached = (
+    united = ", ".join(f"flatten(collect_list(get(rings, {n})))" for n in (0, *hops))
+    first_met = (f"{n}, array_except(rings[{n}], flatten(slice(rings, 1, {n})))" for n in hops)
+    ordinary = (
         with_rings(users.by_user(fan_out))
         .groupBy("uid")
-        .agg(*map(F.expr, united))
-        .selectExpr("uid", f"stack({max_hops}, {new_in_ring}) AS (hops, books)")
+        .agg(F.expr(f"array({united}) AS rings"))
+        .selectExpr("uid", f"stack({max_hops}, {', '.join(first_met)}) AS (hops, books)")
         .selectExpr("uid", "explode(books) AS book_id", "hops")
     )
     if not users.heavy.rows:
-        return reached
-    return reached.union(
+        return ordinary
+    return ordinary.union(
         with_rings(users.heavy.spread("uid", "book_id", fan_out=fan_out))
         .selectExpr("uid", "posexplode(rings) AS (hops, books)")
         .selectExpr("uid", "explode(books) AS book_id", "hops")
@@ -121,51 +116,46 @@ def popular_lists(users: DataFrame, excluded: DataFrame, counts: DataFrame, size
 
     The books by popularity are treated as the neighbors of one nameless seed that all users have.
     """
-    nameless = F.lit("").alias("book_id")
 
     def ranking(depth: int, _: Sized | None) -> DataFrame:
-        best = counts.orderBy(F.desc("count"), "book_id").limit(depth)
-        neighbors = best.select(
-            nameless,
-            F.col("book_id").alias("neighbor_id"),
-            F.col("count").cast("double").alias("similarity"),
-        )
-        return pack(neighbors, ["book_id"])
+        return _most_popular(counts, depth).selectExpr("'' AS book_id", "ranked")
 
-    return pick(shelf_of(users.select("uid", nameless), excluded), ranking, size).lists()
+    return pick(shelf_of(users.selectExpr("uid", "'' AS book_id"), excluded), ranking, size).lists()
 
 
 def with_popular_fallback(lists: DataFrame, behavior: DataFrame, size: int) -> DataFrame:
-    """Replace empty lists by the most liked books; ``source`` says which kind a user got."""
-    likes = liked_books(behavior)
+    """One row per user: the most liked books where there is no list or an empty one.
+
+    ``lists`` covers the users with likes. ``source`` says which kind of list a user got.
+    """
+    likes, is_empty = liked_books(behavior), F.size("recommended_books") == 0
     stored, counts = run_together(
         lists.sparkSession,
-        lambda: materialize(lists.withColumn("is_cold", F.size("recommended_books") == 0)).frame,
+        lambda: materialize(lists, empty=F.count_if(is_empty)),
         lambda: materialize(likes.groupBy("book_id").count()).frame,
     )
-    cold = stored.where("is_cold").select("uid")
-    excluded = materialize(likes.join(cold, "uid", "left_semi")).frame
-    popular = popular_lists(cold, excluded, counts, size).withColumn("source", F.lit("popular"))
-    served = stored.where("NOT is_cold").selectExpr(*lists.columns, "'similar' AS source")
-    return served.union(popular)
+    same_for_all = _most_popular(counts, size).select("ranked.book_id").scalar()
+    popular = users_without_likes(behavior).withColumn("recommended_books", same_for_all)
+    if stored.figures["empty"]:
+        unserved = stored.frame.where(is_empty).select("uid")
+        excluded = materialize(likes.join(unserved, "uid", "left_semi")).frame
+        popular = popular.union(popular_lists(unserved, excluded, counts, size))
+    served = stored.frame.where(~is_empty).withColumn("source", F.lit("similar"))
+    return served.union(popular.withColumn("source", F.lit("popular")))
+
+
+def _most_popular(counts: DataFrame, depth: int) -> DataFrame:
+    best = counts.orderBy(F.desc("count"), "book_id").limit(depth)
+    return pack(best.selectExpr("book_id AS neighbor_id", "double(count) AS similarity"), [])
 
 
 def _split_and_store(
     books: DataFrame, per_book: DataFrame, targets: Column
 ) -> tuple[UserRows, Sized, float]:
-    """The users' books split by size, the stored rows per book, and their mean ``targets``."""
+    """The users' books split by size, the stored rows per book, and their most ``targets``."""
     users, stored = run_together(
         books.sparkSession,
         lambda: UserRows.split(books),
-        lambda: materialize(per_book, fan_out=F.avg(targets)),
+        lambda: materialize(per_book, fan_out=F.max(targets)),
     )
     return users, stored, stored.figures["fan_out"] or 1
-
-
-def _with_targets(books: DataFrame, targets: Sized) -> DataFrame:
-    """Add each book's link targets and scores. Its own NaN spoils the sum for the book itself."""
-    return books.join(targets.as_lookup(), "book_id", "left").selectExpr(
-        "uid",
-        "array_append(coalesce(targets, array()), book_id) AS targets",
-        "array_append(coalesce(scores, array()), double('nan')) AS scores",
-    )

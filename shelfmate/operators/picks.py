@@ -154,13 +154,15 @@ def _first_allowed(
 ) -> DataFrame:
     """Per seed, its picks so far; it ``is_open`` if it lacks some and its ranking may go on.
 
-    Excluded candidates queue behind the allowed ones, last place first. So a seed that lacks picks
-    keeps one of them, which tells how far its ranking went.
+    Of the excluded candidates only the first and the last stay, queued behind the allowed ones. A
+    seed that lacks picks thus keeps a row, which tells whether its ranking went all the way.
     """
-    marked = candidates.withColumnRenamed("rank", "place").join(
-        excluded.as_lookup(), ["uid", "neighbor_id"], "left"
-    )
     allowed = "is_excluded IS NULL AND neighbor_id IS NOT NULL"
+    contenders = (
+        candidates.withColumnRenamed("rank", "place")
+        .join(excluded.as_lookup(), ["uid", "neighbor_id"], "left")
+        .where(f"is_excluded IS NULL OR place IN (1, {reach})")
+    )
     queue = F.expr(f"if({allowed}, place, 2L * {reach} + 1 - place)")
     is_open = F.expr(f"max(place) <=> {reach} AND count_if({allowed}) < {depth} AS is_open")
-    return pack(top_per_key(marked, seed, [queue], depth), seed, is_open, keep=allowed)
+    return pack(top_per_key(contenders, seed, [queue], depth), seed, is_open, keep=allowed)

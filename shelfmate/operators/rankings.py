@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from shelfmate.operators.ordering import rounded_key
 from shelfmate.sources.scratch import Sized
 
-RANKING_SCHEMA = "book_id string, ranked array<struct<negated: double, book_id: string>>"
+RANKED = "ranked array<struct<negated: double, book_id: string>>"
+RANKING_SCHEMA = f"book_id string, {RANKED}"
 
 # Takes a depth and the books to rank for (None for all of them). Returns, per scope and book_id,
 # its neighbors as far as that depth.

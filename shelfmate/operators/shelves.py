@@ -15,6 +15,8 @@ from shelfmate.sources.scratch import Sized, materialize, task_count
 
 # Users with more rows than this are heavy: their rows are never gathered in one place.
 SHORT_SHELF = 32
+# What the rows of a bucket of users may fan out to.
+BUCKET_ENTRIES = 100_000
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,17 @@ class UserRows:
         tasks = task_count(self.ordinary.sparkSession, self.ordinary_rows * fan_out)
         return self.ordinary.repartition(tasks, "uid")
 
+    def in_buckets(self, fan_out: float) -> DataFrame:
+        """The distinct ordinary rows by ``bucket``: whole users, few enough to hold in memory."""
+        tasks = task_count(self.ordinary.sparkSession, self.ordinary_rows * fan_out)
+        buckets = tasks * (1 + int(self.ordinary_rows * fan_out / tasks / BUCKET_ENTRIES))
+        return (
+            self.ordinary.withColumn("bucket", F.expr(f"int(pmod(xxhash64(uid), {buckets}))"))
+            .repartitionById(tasks, "bucket")
+            .distinct()
+            .sortWithinPartitions("bucket")
+        )
+
 
 def like_rows(behavior: DataFrame) -> DataFrame:
     """The (uid, book_id) of every row that is a like, repeats included."""

@@ -23,20 +23,22 @@ def recommend(behavior: DataFrame, settings: Settings) -> DataFrame:
     return picks(behavior, settings).lists().union(empty_lists(clean(behavior)))
 
 
-def picks(behavior: DataFrame, settings: Settings) -> Picks:
-    """What each user picks for each of their liked books."""
+def picks(behavior: DataFrame, settings: Settings, profiles: DataFrame | None = None) -> Picks:
+    """What each user picks for each liked book. Stored ``profiles`` spare computing them."""
     if settings.hash_tables:
         raise ValueError("the direct search is exact, so it takes no hash tables")
     rows = clean(behavior)
     if settings.groups:
         rows = with_user_group(rows, settings.groups)
-    shelf = liked_shelf(rows, settings.scope, settings.exclude_liked)
-    return pick(shelf, deferred(lambda: _ranking(rows, settings)), settings.depth, settings.scope)
+    if profiles is None:
+        profiles = book_profiles(rows)
 
+    def ranking() -> Ranking:
+        if settings.groups:
+            stored = Profiles.store_by_group(per_group(profiles, rows), settings.group_ids)
+        else:
+            stored = Profiles.store(profiles)
+        return ranking_from_profiles(stored, metric=settings.exact_match)
 
-def _ranking(rows: DataFrame, settings: Settings) -> Ranking:
-    if settings.groups:
-        profiles = Profiles.store_by_group(per_group(book_profiles(rows), rows), settings.group_ids)
-    else:
-        profiles = Profiles.store(book_profiles(rows))
-    return ranking_from_profiles(profiles, metric=settings.exact_match)
+    shelf = liked_shelf(rows, settings.scope, settings.exclude_liked)
+    return pick(shelf, deferred(ranking), settings.depth, settings.scope)

@@ -10,7 +10,7 @@ from shelfmate.operators.coreaders import Coreaders
 from shelfmate.operators.farthest import farthest_match_lists
 from shelfmate.operators.neighbors import ranking_from_profiles
 from shelfmate.operators.picks import pick
-from shelfmate.operators.rankings import Ranking, deferred
+from shelfmate.operators.rankings import Ranking, deferred, unpack
 from shelfmate.plans import direct, evaluation
 from shelfmate.plans.recovery_drill import rehearse_restart
 from shelfmate.plans.runs import run_stages
@@ -129,7 +129,8 @@ def recommend_top_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten books best supported by all their liked books together."""
     behavior = common.behavior(spark, data_dir)
     links = common.nearest_books(behavior, 50)
-    return lists.scored_rows(lists.top_scored(shelves.like_rows(behavior), links, 10))
+    scored = lists.top_scored(shelves.like_rows(behavior), links, 10)
+    return unpack(scored).toDF("uid", "rank", "book_id", "score")
 
 
 TOP_SCORED_SQL = f"""{sql.with_pairs()},
@@ -145,7 +146,7 @@ TOP_SCORED_SQL = f"""{sql.with_pairs()},
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's list, with the most liked books where similarity gives nothing."""
     raw = common.raw_behavior(spark, data_dir)
-    similar = direct.recommend(raw, common.AMONG_ALL_BOOKS)
+    similar = direct.picks(raw, common.AMONG_ALL_BOOKS).lists()
     return lists.with_popular_fallback(similar, clean(raw), 10)
 
 
@@ -230,12 +231,14 @@ EXPOSURE_SQL = f"""{sql.with_pairs()},
 def grouped_vs_global_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user group, how far its users' picks differ from those they would get without groups."""
     raw = common.raw_behavior(spark, data_dir)
-    among_all, within_group = run_together(
+    profiles = common.profiles(clean(raw)).frame
+    among_all, in_group = run_together(
         spark,
-        lambda: direct.recommend(raw, common.AMONG_ALL_BOOKS),
-        lambda: direct.picks(raw, GROUPED_EXACT),
+        lambda: direct.picks(raw, common.AMONG_ALL_BOOKS, profiles).lists(),
+        lambda: direct.picks(raw, GROUPED_EXACT, profiles).lists(),
     )
-    return reports.list_overlap(among_all, within_group.lists(), GROUPED.groups)
+    everyone = among_all.union(lists.empty_lists(clean(raw)))
+    return reports.list_overlap(everyone, in_group, GROUPED.groups)
 
 
 PICK_OVERLAP_SQL = f"""{sql.with_pairs()},

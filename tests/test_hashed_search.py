@@ -155,6 +155,13 @@ def test_a_half_saved_model_is_made_again_and_a_wrong_one_refused(spark, tmp_pat
         minhash.saved_model(spark, location, tables=2, seed=0)
 
 
+def test_a_folder_with_other_files_is_not_replaced_by_a_model(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(ValueError, match="other than a model"):
+        minhash.saved_model(spark, str(tmp_path), tables=3, seed=0)
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_empty_input_gives_no_pairs_and_no_failure(spark, empty_dir):
     for query in (minhash_signatures, pairs.match_new_books, recommendations.run_global_stages):
         assert query(spark, empty_dir).count() == 0

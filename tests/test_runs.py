@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from shelfmate import cli
+from shelfmate.operators.neighbors import ranking_from_pairs
 from shelfmate.plans import incremental, stages
 from shelfmate.plans.recovery_drill import FailingWarehouse
 from shelfmate.plans.runs import StageError, run_stages
@@ -58,6 +59,9 @@ def test_other_settings_start_afresh_in_the_same_place(spark, source, odd_dir, t
     pairs = stages.stored_pairs(warehouse, settings)
     assert {row.group_id for row in pairs.collect()} == {1, 2, 3}
     assert "PartitionFilters: [isnotnull(group_id" in final_plan(pairs.where("group_id = 2"))
+    heads = ranking_from_pairs(stages.decoded_pairs(warehouse, settings), settings.scope)(5, None)
+    plan = final_plan(heads)
+    assert "LessThanOrEqual(block_rank,5)" in plan and "Window" not in plan
 
 
 def test_rebuilding_a_group_rewrites_no_other(spark, odd_dir, empty_dir, tmp_path):

@@ -1,5 +1,6 @@
-"""The matrix arithmetic, without Spark."""
+"""The array arithmetic that runs inside tasks, without Spark."""
 
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -8,9 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfmate.functions.scoring import Block, Cosine, MaskMatch, best_neighbors
+from shelfmate.functions.scoring import Block, Cosine, MaskMatch, best_neighbors, pairs_by_rank
+from shelfmate.functions.tallies import best_totals
 
 MATCH = MaskMatch.exact()
+BOOKS = st.sampled_from(["", "10", "9", "A", "a", "é"])
 examples = settings(max_examples=150, deadline=None, database=None)
 
 
@@ -85,6 +88,47 @@ def test_a_box_is_never_ruled_out_while_it_holds_a_close_enough_book(book, other
     assert best == 0 or metric.may_reach(left, best - 1e-8, *box)
 
 
+@examples
+@given(st.lists(weights_up_to(2), min_size=1, max_size=12))
+def test_pairs_come_in_runs_of_equal_rank(books):
+    block = Block(pa.array(range(len(books))), profiles(*books))
+    expected = []
+    for i, a in enumerate(books):
+        pairs = [(i, j, *by_definition(a, b)) for j, b in enumerate(books) if j != i]
+        best_first = sorted((pair for pair in pairs if pair[2]), key=lambda pair: -pair[3])
+        expected += [(*pair, rank) for rank, pair in enumerate(best_first, start=1)]
+    found = pa.table(pairs_by_rank(MATCH, block, block)).to_pylist()
+    assert [tuple(row.values()) for row in found] == sorted(expected, key=lambda pair: pair[-1])
+
+
+def test_more_matches_than_a_bigint_holds_leave_the_similarity_exact():
+    a, b = {3: 7 * 10**9, 1: 1}, {1: 9 * 10**9, 3: 5}
+    block = Block(pa.array(["a", "b"]), profiles(a, b))
+    pair = pa.table(pairs_by_rank(MATCH, block, block)).to_pylist()[0]
+    assert (pair["vector_pairs"], pair["similarity"]) == (None, by_definition(a, b)[1])
+
+
+@examples
+@given(
+    st.sets(st.tuples(st.sampled_from("uvw"), BOOKS), min_size=1),
+    st.dictionaries(BOOKS, st.dictionaries(BOOKS, st.sampled_from([0.1, 0.2, 0.3, 1.0]))),
+)
+def test_totals_leave_out_own_books_and_tie_after_rounding(shelf, links):
+    def entries(book):
+        return [(-value, other) for other, value in links[book].items()] if book in links else None
+
+    users, books = zip(*shelf)
+    entry = pa.struct({"negated": pa.float64(), "book_id": pa.string()})
+    ranked = pa.array(map(entries, books), pa.list_(entry))
+    found = best_totals(pa.table({"uid": users, "book_id": books, "ranked": ranked}), 3, 9)
+    assert sorted(found["uid"].to_pylist()) == sorted(set(users))
+    for row in found.to_pylist():
+        own = {book for uid, book in shelf if uid == row["uid"]}
+        totals = sum((Counter(links.get(book, {})) for book in own), Counter())
+        best = sorted((-round(totals[book], 9), book) for book in totals.keys() - own)[:3]
+        assert [(round(of["negated"], 9), of["book_id"]) for of in row["ranked"]] == best
+
+
 def test_too_many_measures_are_refused():
     with pytest.raises(ValueError, match="measures"):
         MaskMatch.exact(width=11)

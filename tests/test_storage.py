@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmate.session import preferring
 from shelfmate.sources import scratch
 from shelfmate.sources.live_tables import LiveTables, Table
 from shelfmate.sources.warehouse import IncompleteTableError, Warehouse
@@ -102,6 +103,33 @@ def test_a_small_upsert_does_not_rewrite_the_table(spark, tmp_path):
     assert tables.read(NUMBERS).count() == 999
 
 
+def test_a_pair_is_replaced_along_with_either_of_its_ends(spark, tmp_path):
+    tables, pairs = LiveTables(spark, str(tmp_path)), Table("pairs", ("id",), (("a",), ("b",)))
+    with tables.batch():
+        tables.overwrite(pairs, spark.range(9).selectExpr("id div 3 AS a", "id % 3 AS b"))
+    for end, other in ((0, 1), (1, 7)):
+        key = spark.range(end, end + 1)
+        with tables.batch():
+            tables.upsert(pairs, key.selectExpr("id AS a", f"{other} AS b"), scratch.measure(key))
+    assert sorted(rows_of(tables.read(pairs))) == [(1, 7), (2, 2)]
+
+
+def test_folders_of_earlier_writers_are_listed_but_never_removed(spark, tmp_path):
+    for count in (1, 2, 3):
+        tables = LiveTables(spark, str(tmp_path))
+        with tables.batch():
+            tables.overwrite(NUMBERS, spark.range(count))
+    assert sorted(spark.read.parquet(path).count() for path in tables.unused_folders()) == [1, 2]
+
+
+def test_preferred_settings_yield_to_the_sessions_own_and_do_not_stay(spark, conf):
+    chosen, left_open = "spark.shelfmate.test.chosen", "spark.shelfmate.test.open"
+    conf({chosen: "own"})
+    with preferring(spark, {chosen: "preferred", left_open: "preferred"}):
+        assert (spark.conf.get(chosen), spark.conf.get(left_open)) == ("own", "preferred")
+    assert (spark.conf.get(chosen), spark.conf.get(left_open, None)) == ("own", None)
+
+
 def test_a_failed_batch_changes_no_table(spark, tmp_path):
     tables = LiveTables(spark, str(tmp_path))
     with tables.batch("feed", 0):
