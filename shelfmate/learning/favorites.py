@@ -30,9 +30,9 @@ TOLERANCE = 1e-2
 
 def train(behavior: DataFrame, path: str) -> None:
     model = Warehouse(behavior.sparkSession, path)
-    means = [F.avg(name).alias(name) for name in OTHER_MEASURES]
+    largest = [F.max(name).alias(name) for name in OTHER_MEASURES]
     per_key = materialize(
-        behavior.groupBy(*KEY).agg(F.avg(is_like().cast("int")).alias("liked"), *means),
+        behavior.groupBy(*KEY).agg(F.avg(is_like().cast("int")).alias("liked"), *largest),
         share=F.expr("(zeroifnull(sum(liked)) + 1) / (count(*) + 2)"),
     )
     share = per_key.figures["share"]

@@ -25,6 +25,8 @@ def train(profiles: DataFrame, path: str, groups: int, seed: int) -> None:
     """Fit on the distinct profiles, weighted by their users; they are far fewer than the users."""
     distinct = materialize(profiles.groupBy("profile").count()).frame
     means = KMeans(k=groups, seed=seed, weightCol="count", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    # The default solver fails when there are fewer distinct profiles than groups.
+    means.setSolver("row")
     means.fit(_with_vector(distinct)).write().overwrite().save(f"{path}/{CENTERS}")
 
 

@@ -10,6 +10,7 @@ from shelfmate.operators.ordering import rounded_key, top_per_key
 from shelfmate.operators.picks import pick
 from shelfmate.operators.rankings import RANKED, Ranking, merge, pack, unpack
 from shelfmate.operators.shelves import (
+    BUCKET,
     UserRows,
     liked_books,
     liked_shelf,
@@ -53,7 +54,7 @@ def top_scored(books: DataFrame, links: DataFrame, size: int) -> DataFrame:
     ordinary = (
         users.in_buckets(fan_out)
         .join(links.as_lookup(), "book_id", "left")
-        .groupBy("bucket")
+        .groupBy(*BUCKET)
         .applyInArrow(lambda rows: best_totals(rows, size, SCORE_DECIMALS), f"uid string, {RANKED}")
     )
     if not users.heavy.rows:

@@ -15,7 +15,8 @@ from shelfmate.sources.scratch import Sized, materialize, task_count
 
 # Users with more rows than this are heavy: their rows are never gathered in one place.
 SHORT_SHELF = 32
-# What the rows of a bucket of users may fan out to.
+# The columns that name a bucket of users, and what its rows may fan out to.
+BUCKET = ("task", "turn")
 BUCKET_ENTRIES = 100_000
 
 
@@ -45,15 +46,12 @@ class UserRows:
         return self.ordinary.repartition(tasks, "uid")
 
     def in_buckets(self, fan_out: float) -> DataFrame:
-        """The distinct ordinary rows by ``bucket``: whole users, few enough to hold in memory."""
+        """The distinct ordinary rows by ``BUCKET``: whole users, few enough to hold in memory."""
         tasks = task_count(self.ordinary.sparkSession, self.ordinary_rows * fan_out)
-        buckets = tasks * (1 + int(self.ordinary_rows * fan_out / tasks / BUCKET_ENTRIES))
-        return (
-            self.ordinary.withColumn("bucket", F.expr(f"int(pmod(xxhash64(uid), {buckets}))"))
-            .repartitionById(tasks, "bucket")
-            .distinct()
-            .sortWithinPartitions("bucket")
-        )
+        per_task = 1 + int(self.ordinary_rows * fan_out / tasks / BUCKET_ENTRIES)
+        bucket = f"pmod(hash(uid), {tasks}) AS task", f"pmod(xxhash64(uid), {per_task}) AS turn"
+        spread = self.ordinary.selectExpr("*", *bucket).repartitionById(tasks, "task")
+        return spread.distinct().sortWithinPartitions(*BUCKET)
 
 
 def like_rows(behavior: DataFrame) -> DataFrame:

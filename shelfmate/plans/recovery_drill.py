@@ -44,4 +44,5 @@ def rehearse_restart(
     except StageError as error:
         if not isinstance(error.__cause__, PlannedOutage):
             raise
-    return run(output)
+        return run(output)
+    raise RuntimeError(f"the run was not interrupted; {output} holds a finished drill already")

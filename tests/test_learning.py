@@ -12,7 +12,8 @@ from shelfmate.learning import favorites, ratings
 from shelfmate.queries import common, predictions
 from tests import brute_force
 from tests.compare import rows_of
-from tests.samples import read_table
+from tests.samples import read_table, write_tables
+from tests.samples import row as behavior_row
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir", "empty_dir"])
@@ -113,6 +114,14 @@ def test_models_trained_on_nothing_still_predict(spark, odd_dir, empty_dir, tmp_
         assert {row[-1] for row in rows_of(model.predict(rows, path))} == {neutral}
 
 
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_fewer_profiles_than_groups_get_a_group_each(spark, tmp_path, kinds):
+    rows = [behavior_row(str(uid), "book", *[1] * (uid % kinds)) for uid in range(12)]
+    data_dir = write_tables(tmp_path, {"user_behavior": rows})
+    result = rows_of(predictions.learn_user_groups(spark, data_dir))
+    assert list(Counter(group for *_, group in result).values()) == [12 // kinds] * kinds
+
+
 def test_learned_groups_are_tight(spark, data_dir, past):
     present = defaultdict(list)
     for row in past:
