@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmate import queries
-from shelfmate.plans import direct, incremental, stages
+from shelfmate.plans import direct, incremental, intake, stages
 from shelfmate.plans.progress import Progress
 from shelfmate.plans.runs import StageError, run_stages
 from shelfmate.session import build_session
@@ -126,6 +126,32 @@ def follow_events(spark: SparkSession, args: argparse.Namespace) -> None:
     jobs.follow_events(events, tables, _derived(args), args.interval).awaitTermination()
 
 
+def follow_trends(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep each day's most favorited books current from a folder of event files."""
+    events, tables = read_feed(spark, args.source, inputs.EVENTS), LiveTables(spark, args.output)
+    jobs.follow_trends(events, tables, interval=args.interval).awaitTermination()
+
+
+def answer_favorites(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer the favorites in a folder of event files from the tables of a run without groups."""
+    events, warehouse = read_feed(spark, args.source, inputs.EVENTS), Warehouse(spark, args.output)
+    pairs = stages.decoded_pairs(warehouse, UNGROUPED)
+    behavior = warehouse.read(stages.UNGROUPED_BEHAVIOR)
+    answers = jobs.answer_favorites(events, behavior, pairs, warehouse, interval=args.interval)
+    answers.awaitTermination()
+
+
+def publish_live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Overwrite a catalog table with the current lists of live tables."""
+    catalog.publish_table(LiveTables(spark, args.output).read(incremental.LISTS), args.table)
+
+
+def validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split raw behavior into sound and quarantined rows, and count the latter by reason."""
+    raw, warehouse = _reader(args)(spark, args.source), Warehouse(spark, args.output)
+    intake.quarantine_faulty_rows(raw, warehouse).groupBy("reason").count().show()
+
+
 def inspect_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the current database's tables and columns, with row and null counts."""
     database = spark.catalog.currentDatabase()
@@ -185,6 +211,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(apply_changes, *places)
     add(follow_changes, *places, "--interval")
     add(follow_events, *places, "--derive", "--interval")
+    add(follow_trends, *places, "--interval")
+    add(answer_favorites, *places, "--interval")
+    add(publish_live, "--output").add_argument("table", help="the table to overwrite")
+    add(validate, *places, "--legacy")
     add(inspect_database, "--table")
     named, names = add(query), sorted(available_queries())
     named.add_argument("name", choices=names, metavar="NAME", help="%(choices)s")

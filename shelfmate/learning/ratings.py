@@ -38,13 +38,13 @@ def train(behavior: DataFrame, path: str) -> None:
             biases = materialize(fit(column, biases))
     for column, table in BIASES.items():
         biases = model.overwrite_sized(table, fit(column, biases))
-    model.overwrite(OVERALL, model.spark.range(1).select(F.lit(mean).alias("mean")))
+    model.overwrite(OVERALL, model.spark.sql("SELECT :mean AS mean", {"mean": float(mean)}))
 
 
 def predict(keys: DataFrame, path: str) -> DataFrame:
     """Add a ``predicted_rating`` to rows of uid and book_id; unknown ids have no bias."""
     model = Warehouse(keys.sparkSession, path)
-    rows, rating = keys, F.lit(model.read(OVERALL).first()["mean"])
+    rows, rating = keys, F.lit(model.read(OVERALL, "mean double").first()["mean"])
     for column, table in BIASES.items():
         rows = rows.join(model.read_sized(table).as_lookup().toDF(column, table), column, "left")
         rating += F.zeroifnull(table)

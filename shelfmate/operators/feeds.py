@@ -29,9 +29,9 @@ def upserts(changes: DataFrame) -> DataFrame:
 
 def with_new_key(rows: DataFrame, behavior: DataFrame) -> DataFrame:
     """The rows whose (uid, book_id) does not occur in ``behavior``."""
-    keys = materialize(rows.select(*KEY).distinct())
-    known = behavior.select(*KEY).join(keys.as_lookup(), list(KEY), "left_semi").distinct()
-    return rows.join(materialize(known).as_lookup(), list(KEY), "left_anti")
+    stored = materialize(rows)
+    known = behavior.select(*KEY).distinct().join(stored.as_lookup(), list(KEY), "left_semi")
+    return stored.frame.join(materialize(known).as_lookup(), list(KEY), "left_anti")
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:

@@ -56,6 +56,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
         last=F.max(range_id),
     )
     last = ranges.figures["last"] or 0
+    # One number per range comes back, and a single range needs none.
     sizes = dict(ranges.frame.groupBy(range_id).count().collect()) if last else {}
     offsets = list(accumulate((sizes.get(at, 0) for at in range(last)), initial=start))
     within_range = F.expr(f"_place & {(1 << _ROW_BITS) - 1}")

@@ -26,8 +26,10 @@ from shelfmate.operators.tiles import Profiles, map_tiles
 from shelfmate.session import run_together
 from shelfmate.sources.scratch import Sized, materialize
 
+# Tasks carry this module with them, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Regions grow once there would be more of them, so their summaries always fit into every task.
 REGION_BOOKS = 512
 MAX_REGIONS = 4096
 FIRST_PASS_REGIONS = 3

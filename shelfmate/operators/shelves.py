@@ -37,7 +37,7 @@ class UserRows:
         row_count = total.get["rows"] or 0
         if not users.rows:
             return cls(rows, row_count, Sized(rows.limit(0), 0, 0))
-        heavy = materialize(rows.join(users.as_lookup(), "uid", "left_semi").distinct())
+        heavy = materialize(rows.distinct().join(users.as_lookup(), "uid", "left_semi"))
         return cls(rows.join(users.as_lookup(), "uid", "left_anti"), row_count, heavy)
 
     def by_user(self, fan_out: float) -> DataFrame:

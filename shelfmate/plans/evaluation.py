@@ -78,8 +78,8 @@ class _HeldOut:
     def of(cls, behavior: DataFrame, changes: DataFrame) -> "_HeldOut":
         targets = later_likes(behavior, changes)
         users = materialize(targets.frame.select("uid").distinct())
-        shelf = liked_shelf(behavior.join(users.as_lookup(), "uid", "left_semi"))
-        return cls(targets, users.rows, shelf)
+        shelf = liked_shelf(behavior).distinct().join(users.as_lookup(), "uid", "left_semi")
+        return cls(targets, users.rows, materialize(shelf).frame)
 
 
 def evaluate(behavior: DataFrame, changes: DataFrame, depths: Sequence[int]) -> DataFrame:
@@ -136,7 +136,7 @@ def _scores(
         numbered = (rows.withColumn("search", F.lit(at)) for at, rows in enumerate(ranked))
         return reduce(DataFrame.union, numbered)
 
-    grouped = materialize(trials.with_all_groups(held_out.shelf.distinct())).frame
+    grouped = trials.with_all_groups(held_out.shelf)
     seeds = materialize(grouped.select("group_id", "book_id").distinct())
     # Each user takes part once per trial, under an id that includes the trial.
     shelf = grouped.withColumn("search", F.expr(f"explode(sequence(0, {len(matches) - 1}))"))

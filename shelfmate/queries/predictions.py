@@ -25,23 +25,21 @@ def recommend_learned(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted beside actual ratings for the books that users first touched in the changes."""
     behavior, model = common.behavior(spark, data_dir), new_folder(spark)
+    rated = ratings.latest_ratings(upserts(common.changes(spark, data_dir)))
     _, arrived = run_together(
-        spark,
-        lambda: ratings.train(behavior, model),
-        lambda: with_new_key(upserts(common.changes(spark, data_dir)), behavior),
+        spark, lambda: ratings.train(behavior, model), lambda: with_new_key(rated, behavior)
     )
-    return ratings.predict(ratings.latest_ratings(arrived), model)
+    return ratings.predict(arrived, model)
 
 
 def predict_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted chance of a like beside the outcome, for every change that brings a new key."""
     behavior, model = common.behavior(spark, data_dir), new_folder(spark)
+    changed = upserts(common.changes(spark, data_dir)).distinct()
     _, arrived = run_together(
-        spark,
-        lambda: favorites.train(behavior, model),
-        lambda: with_new_key(upserts(common.changes(spark, data_dir)), behavior),
+        spark, lambda: favorites.train(behavior, model), lambda: with_new_key(changed, behavior)
     )
-    scored = favorites.predict(arrived.distinct(), model)
+    scored = favorites.predict(arrived, model)
     return scored.select("change_id", "uid", "book_id", is_like().alias("liked"), "probability")
 
 

@@ -14,7 +14,7 @@ MAX_CONCURRENT_JOBS = 16
 # Tasks that write to few partitions of a table need not sort their rows first.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
-# Stream state lies on the executors' disks instead of their heaps.
+# On a cluster, stream state lies on the executors' disks instead of their heaps.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,7 +31,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     **UNSORTED_WRITES,
-    **STATE_ON_DISK,
 }
 
 
@@ -41,6 +40,10 @@ def build_session(conf: dict[str, str] | None = None, hive: bool = False) -> Spa
     return (builder.enableHiveSupport() if hive else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def preferring(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session has left open."""

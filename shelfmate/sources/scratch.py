@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfmate.session import is_local
 from shelfmate.sources.filesystem import OwnFolder
 
 BROADCAST_BYTES_CONF = "spark.shelfmate.broadcastBytes"
@@ -48,7 +49,8 @@ class Sized:
 
         It is broadcast if its measured size allows, so hot keys of the other side never meet in
         one task. Otherwise both sides are shuffled; since this side is a plain scan, adaptive
-        execution can then split the partitions of hot keys.
+        execution can then split the partitions of hot keys. Drop the other side's repeats before
+        a semi join, not after: Spark moves a broadcast join ahead of that step by itself.
         """
         conf = self.frame.sparkSession.conf
         limit = int(conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
@@ -133,7 +135,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfmate-"))
     return context.getCheckpointDir()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shelfmate.session import STATE_ON_DISK, preferring
+from shelfmate.session import STATE_ON_DISK, is_local, preferring
 from shelfmate.sources import filesystem
 from shelfmate.sources.live_tables import LiveTables
 from shelfmate.sources.scratch import Sized, new_folder, scratch_scope, write_sized
@@ -58,7 +58,7 @@ def consume(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with preferring(spark, STATE_ON_DISK):
+    with preferring(spark, {} if is_local(spark) else STATE_ON_DISK):
         return writer.start(checkpointLocation=checkpoint)
 
 

@@ -1,7 +1,7 @@
 """The streaming jobs. Each starts a query that resumes from a checkpoint beside its tables.
 
 Late rows count however late they are, so no watermark may drop them. Streams that count events keep
-one small entry per event id and key in Spark's state store, by default in RocksDB.
+one small entry per event id and key in Spark's state store, which is RocksDB on a cluster.
 """
 
 from functools import partial
@@ -130,7 +130,7 @@ def answer_favorites(
     def handle(favorites: Sized, batch_id: int) -> None:
         likes, books = run_together(
             warehouse.spark,
-            lambda: materialize(liked_books(behavior.join(favorites.as_lookup(), "uid", "semi"))),
+            lambda: materialize(liked_books(behavior).join(favorites.as_lookup(), "uid", "semi")),
             lambda: materialize(favorites.frame.select("book_id").distinct()),
         )
         ranking = limited_to(ranking_from_pairs(pairs), books)

@@ -9,11 +9,12 @@ from shelfmate.operators.neighbors import ranking_from_pairs
 from shelfmate.plans import incremental, stages
 from shelfmate.plans.recovery_drill import FailingWarehouse
 from shelfmate.plans.runs import StageError, run_stages
-from shelfmate.queries import common, recommendations, updates
+from shelfmate.queries import common, recommendations, streams, updates
 from shelfmate.settings import GROUPED_EXACT, Settings
 from shelfmate.sources import catalog
 from shelfmate.sources.live_tables import LiveTables
 from shelfmate.sources.warehouse import IncompleteTableError, Warehouse
+from shelfmate.streaming import jobs
 from tests import brute_force, samples
 from tests.compare import assert_matches_sql, final_plan, rows_of
 
@@ -119,6 +120,32 @@ def test_live_tables_from_the_command_line(spark, source, odd_dir, tmp_path, com
     assert_matches_sql(stored, odd_dir, updates.CHANGED_BEHAVIOR_SQL)
 
 
+def test_event_streams_from_the_command_line(spark, source, odd_dir, tmp_path):
+    events, output = common.table_path(odd_dir, "reading_events"), str(tmp_path)
+    ungrouped = ["--groups", "0", "--hash-tables", "0"]
+    with catalog.temporary_database(spark) as database:
+        for command in (
+            ["follow-events", "--source", events, "--derive", "lists"],
+            ["publish-live", f"{database}.lists"],
+            ["follow-trends", "--source", events],
+            ["features", "--source", source, *ungrouped],
+            ["similarity", *ungrouped],
+            ["answer-favorites", "--source", events],
+        ):
+            assert cli.main([*command, "--output", output]) == 0
+        assert_matches_sql(spark.table(f"{database}.lists"), odd_dir, streams.EVENT_LISTS_SQL)
+    trending = LiveTables(spark, output).read(jobs.TRENDING)
+    assert_matches_sql(trending, odd_dir, streams.TRENDING_BOOKS_SQL)
+    answers = jobs.favorite_answers(Warehouse(spark, output))
+    assert_matches_sql(answers, odd_dir, streams.FAVORITE_ANSWERS_SQL)
+
+
+def test_validation_names_the_reasons(spark, source, tmp_path, capsys):
+    assert cli.main(["validate", "--source", source, "--output", str(tmp_path)]) == 0
+    printed = capsys.readouterr().out
+    assert all(reason in printed for reason in ("null_uid", "bad_measure", "all_zero"))
+
+
 def test_a_query_by_name(spark, odd_dir, tmp_path):
     assert cli.main(["query", "liked_books", odd_dir, "--save", str(tmp_path / "likes")]) == 0
     saved = spark.read.parquet(str(tmp_path / "likes"))

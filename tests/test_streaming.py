@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from shelfmate.operators.similarity import similar_pairs
 from shelfmate.plans import incremental
 from shelfmate.queries import common, sql, streams
+from shelfmate.session import STATE_ON_DISK
 from shelfmate.sources import filesystem
 from shelfmate.sources.live_tables import LiveTables
 from shelfmate.sources.warehouse import Warehouse
@@ -20,6 +21,11 @@ AFTER_COMMIT = (filesystem, "publish_text", True)
 AFTER_APPEND = (Warehouse, "replace_partitions", True)
 
 
+@pytest.fixture(autouse=True)
+def state_as_on_a_cluster(conf):
+    conf(STATE_ON_DISK | {"spark.sql.streaming.stateStore.unloadOnCommit": "true"})
+
+
 @pytest.fixture
 def root(tmp_path):
     return str(tmp_path / "tables")
