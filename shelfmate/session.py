@@ -25,19 +25,25 @@ STATE_ON_DISK = {
 
 # What the jobs rely on at scale. Master, memory and cores are left to spark-submit.
 RECOMMENDED_CONF = {
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     **UNSORTED_WRITES,
 }
 
+# These make planning faster, and can only be set before a session starts.
+STARTUP_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(conf: dict[str, str] | None = None, hive: bool = False) -> SparkSession:
-    """Get or create a session with the recommended settings; ``conf`` overrides them."""
-    builder = SparkSession.builder.appName("shelfmate").config(map=RECOMMENDED_CONF | (conf or {}))
-    return (builder.enableHiveSupport() if hive else builder).getOrCreate()
+    """Get or create a session. Recommended settings yield to ``conf`` and to spark-submit's."""
+    builder = SparkSession.builder.appName("shelfmate").config(map=STARTUP_CONF | (conf or {}))
+    spark = (builder.enableHiveSupport() if hive else builder).getOrCreate()
+    _set_where_open(spark, RECOMMENDED_CONF)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -47,9 +53,7 @@ def is_local(spark: SparkSession) -> bool:
 @contextmanager
 def preferring(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session has left open."""
-    left_open = [name for name in conf if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, conf[name])
+    left_open = _set_where_open(spark, conf)
     try:
         yield
     finally:
@@ -68,3 +72,10 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
             for step in steps
         ]
     return [future.result() for future in futures]
+
+
+def _set_where_open(spark: SparkSession, conf: Mapping[str, str]) -> list[str]:
+    left_open = [name for name in conf if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, conf[name])
+    return left_open
