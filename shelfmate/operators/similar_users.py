@@ -58,7 +58,7 @@ def _alike_sets(memberships: Sized, enough: int, min_index: float, seed: int) ->
     """Pairs of ``set_id`` and ``other_id`` with their true ``similarity``.
 
     A full bucket proves that ``enough`` sets are at least as similar as its last offer. The best
-    such proof is a set's floor, and small sets below it are not even paired.
+    such proof is a set's floor, and sets that cannot reach it are not even paired.
     """
     buckets = materialize(_buckets(memberships, seed))
     offer = F.expr("sort_array(collect_list(struct(size AS other_size, set_id AS other_id)))")
@@ -83,7 +83,8 @@ def _alike_sets(memberships: Sized, enough: int, min_index: float, seed: int) ->
         .groupBy("set_id", "other_id")
         .agg(F.max(index).alias("similarity"))
     )
-    promising = met.where(~both_small & (F.col("shared") / SKETCH_BOOKS > min_index))
+    sizes_allow = F.expr("least(size, other_size) / greatest(size, other_size) >= floor")
+    promising = met.where(~both_small & sizes_allow & (F.col("shared") / SKETCH_BOOKS > min_index))
     large = overlap.verify(promising, memberships, min_index)
     return small.union(both_ways(large, "set_id", "other_id"))
 
