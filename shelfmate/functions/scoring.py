@@ -1,131 +1,16 @@
-"""Comparing two blocks of book profiles inside one task, as matrix products.
+"""What a task makes of two blocks of profiles: their pairs, best neighbors or pair counts.
 
-With profiles a and b, and a matrix M that says which masks match, two books have a·M·b matching
-vector pairs. Spark decides which blocks meet (see ``operators.tiles``); nothing here holds more
-than two bounded blocks.
+Spark decides which blocks meet (see ``operators.tiles``).
 """
 
-import math
-import sys
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
-from fractions import Fraction
-from typing import NamedTuple
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 
-# Tasks carry this module with them, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-MAX_MEASURES = 10
-CELLS_PER_STEP = 250_000
-# Stands for a number of matches beyond the range of a bigint, which results show as null.
-UNCOUNTABLE = -1
-_EXACT_IN_DOUBLES = 2**53
-
-
-class Block(NamedTuple):
-    """The labels of books in bytewise order of their ids, and their profiles as matrix rows."""
-
-    ids: pa.Array
-    profiles: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pa.Table) -> "Block":
-        rows = rows.sort_by("book_id")
-        values = rows["profile"].combine_chunks().flatten().to_numpy().astype(np.float64)
-        return cls(rows["label"].combine_chunks(), values.reshape(len(rows), -1))
-
-    def strips(self, width: int) -> Iterator["Block"]:
-        """Pieces small enough for their comparison with ``width`` others to stay in the cache."""
-        step = max(1, CELLS_PER_STEP // width)
-        for at in range(0, len(self.ids), step):
-            yield Block(self.ids[at : at + step], self.profiles[at : at + step])
-
-
-@dataclass(frozen=True, eq=False)
-class MaskMatch:
-    """Which pairs of non-empty masks match, and their Jaccard index.
-
-    Indexes are whole multiples of 1 / ``unit``. Sums of them are exact and a mean takes a single
-    division, so equal similarities are equal doubles and ties are real ties.
-    """
-
-    admitted: np.ndarray
-    index: np.ndarray
-    unit: int
-    rank_decimals = None
-
-    @classmethod
-    def exact(cls, width: int = 5, max_distance: float = 0.8) -> "MaskMatch":
-        """All masks of ``width`` measures at a distance strictly below ``max_distance``."""
-        if not 1 <= width <= MAX_MEASURES:
-            raise ValueError(f"profiles hold 1 to {MAX_MEASURES} measures, got {width}")
-        masks = np.arange(1, 1 << width)
-        unit = math.lcm(*range(1, width + 1))
-        shared = np.bitwise_count(masks[:, None] & masks).astype(np.int64)
-        index = unit * shared // np.bitwise_count(masks[:, None] | masks)
-        return cls(index > math.floor((1 - Fraction(str(max_distance))) * unit), index, unit)
-
-    def found_by(self, signatures: np.ndarray) -> "MaskMatch":
-        """Only the matches whose signatures (a row per mask) agree in some hash table."""
-        collide = (signatures[:, None, :] == signatures[None, :, :]).any(axis=2)
-        return replace(self, admitted=self.admitted & collide)
-
-    def compare(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every two profiles, their number of matches and the mean index (0 without any)."""
-        gains = self.index * self.admitted
-        counted = left @ self.admitted @ right.T
-        similarity = left @ gains @ right.T
-        similarity /= np.maximum(counted * self.unit, 1)
-        large = counted >= _EXACT_IN_DOUBLES // self.unit
-        counted[large] = 0
-        matches = counted.astype(np.int64)
-        if large.any():
-            rows, columns = np.flatnonzero(large.any(axis=1)), np.flatnonzero(large.any(axis=0))
-            a, b = _unbounded(left[rows]), _unbounded(right[columns]).T
-            exact = a @ _unbounded(self.admitted) @ b
-            matches[np.ix_(rows, columns)] = np.where(exact < 2**63, exact, UNCOUNTABLE)
-            similarity[np.ix_(rows, columns)] = (
-                a @ _unbounded(gains) @ b / np.maximum(exact * self.unit, 1)
-            )
-        return matches, similarity
-
-    def similarity(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self.compare(left, right)[1]
-
-    def may_reach(
-        self, left: np.ndarray, floors: np.ndarray, lows: np.ndarray, highs: np.ndarray
-    ) -> np.ndarray:
-        """For every profile and box, whether the box can hold one more similar than the floor.
-
-        A mean index exceeds the floor exactly if the matches' excesses over it sum to more than
-        zero. That sum is linear in the other profile, so it is greatest at a corner of the box.
-        """
-        excess = left @ (self.index * self.admitted) / self.unit - floors * (left @ self.admitted)
-        return np.maximum(excess, 0) @ highs.T + np.minimum(excess, 0) @ lows.T > 0
-
-
-class Cosine:
-    """The cosine of profiles of length 1. Values equal to nine decimals rank as ties."""
-
-    rank_decimals = 9
-
-    def similarity(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return left @ right.T
-
-    def may_reach(
-        self, left: np.ndarray, floors: np.ndarray, lows: np.ndarray, highs: np.ndarray
-    ) -> np.ndarray:
-        """For every profile and box, whether the box's nearest point is close enough."""
-        gaps = left[:, None, :] - np.clip(left[:, None, :], lows, highs)
-        return 1 - (gaps**2).sum(axis=2) / 2 > floors
-
-
-Metric = MaskMatch | Cosine
+from shelfmate.functions.blocks import Block, as_rankings
+from shelfmate.functions.metrics import UNCOUNTABLE, MaskMatch, Metric
 
 
 def matching_pairs(match: MaskMatch, left: Block, right: Block, extremes: bool = False) -> dict:
@@ -185,12 +70,8 @@ def best_cells(
     cut = np.partition(keys, last, axis=1)[:, last, None]
     rows, columns = np.nonzero((keys >= cut) & (similarity > 0))
     columns = columns[np.lexsort((-keys[rows, columns], rows))]
-    kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < depth
-    rows, columns = rows[kept], columns[kept]
-    entries = [pa.array(-similarity[rows, columns]), right.ids.take(columns)]
-    entries = pa.StructArray.from_arrays(entries, ["negated", "book_id"])
-    starts = np.searchsorted(rows, np.arange(len(left.ids) + 1)).astype(np.int32)
-    return {"book_id": left.ids, "ranked": pa.ListArray.from_arrays(starts, entries)}
+    ranked = as_rankings(rows, columns, similarity[rows, columns], len(left.ids), right.ids, depth)
+    return {"book_id": left.ids, "ranked": ranked}
 
 
 def count_related_books(relations: dict[int, np.ndarray], left: Block, right: Block) -> dict:
@@ -208,26 +89,6 @@ def count_related_books(relations: dict[int, np.ndarray], left: Block, right: Bl
     }
 
 
-def tile_task(kernel: Callable[[Block, Block, int], dict], part_column: str | None):
-    """Wrap a kernel as the Arrow function that Spark calls with the rows of one tile."""
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(batches)
-        sides = tile.filter(tile["is_left"]), tile.filter(pc.invert(tile["is_left"]))
-        if not all(len(side) for side in sides):
-            return
-        left, right = map(Block.of, sides)
-        part = tile["part"][0].as_py()
-        for strip in left.strips(len(right.ids)):
-            result = pa.record_batch(kernel(strip, right, part))
-            if part_column:
-                parts = pa.array(np.full(len(result), part, np.int32))
-                result = result.add_column(0, part_column, parts)
-            yield result
-
-    return task
-
-
 def _pairs_at(
     cells: tuple, left: Block, right: Block, matches: np.ndarray, similarity: np.ndarray
 ) -> dict:
@@ -253,8 +114,3 @@ def _same_book(left: Block, right: Block) -> tuple[np.ndarray, np.ndarray]:
     places = pc.index_in(left.ids, value_set=right.ids).fill_null(-1).to_numpy()
     rows = np.flatnonzero(places >= 0)
     return rows, places[rows]
-
-
-def _unbounded(counts: np.ndarray) -> np.ndarray:
-    """Whole numbers as Python integers, whose products lose no digits."""
-    return counts.astype(np.int64).astype(object)

@@ -4,15 +4,11 @@ Spark's own aggregation would put every (user, book) of a partition into one has
 sort it, which takes several times as long.
 """
 
-import sys
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 
-# Tasks carry this module with them, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from shelfmate.functions.blocks import as_rankings
 
 
 def best_totals(rows: pa.Table, size: int, decimals: int) -> pa.Table:
@@ -36,11 +32,8 @@ def best_totals(rows: pa.Table, size: int, decimals: int) -> pa.Table:
     (owners, numbers), totals = np.divmod(cells[is_other], len(books)), totals[is_other]
 
     order = np.lexsort((-np.floor(totals * 10**decimals + 0.5), owners))
-    best = order[np.arange(len(owners)) - np.searchsorted(owners, owners) < size]
-    entries = [pa.array(-totals[best]), books.take(numbers[best])]
-    entries = pa.StructArray.from_arrays(entries, ["negated", "book_id"])
-    starts = np.searchsorted(owners[best], np.arange(len(users) + 1)).astype(np.int32)
-    return pa.table({"uid": users, "ranked": pa.ListArray.from_arrays(starts, entries)})
+    best = as_rankings(owners, numbers[order], totals[order], len(users), books, size)
+    return pa.table({"uid": users, "ranked": best})
 
 
 def _places(values: pa.Array | pa.ChunkedArray, among: pa.Array) -> np.ndarray:

@@ -87,10 +87,14 @@ def once_per_event(events: DataFrame) -> DataFrame:
 
 
 def first_seen(stream: DataFrame, key: list[str]) -> DataFrame:
-    """The first row of each key on a stream.
+    """The first row of each key on a stream."""
+    return without_nearby_copies(stream).dropDuplicates(key)
 
-    Spark shuffles every row to the state of its key. Dropping the copies within each Arrow batch
-    beforehand keeps a flood of one row from arriving in one task.
+
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, with no shuffle.
+
+    On a stream Spark would send every copy to the state of its key, and so a flood to one task.
     """
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,4 +102,4 @@ def first_seen(stream: DataFrame, key: list[str]) -> DataFrame:
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return stream.mapInArrow(distinct, stream.schema).dropDuplicates(key)
+    return rows.mapInArrow(distinct, rows.schema)

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.functions.scoring import Metric, best_neighbors
+from shelfmate.functions.metrics import Metric
+from shelfmate.functions.scoring import best_neighbors
 from shelfmate.operators import region_search, tiles
 from shelfmate.operators.ordering import rank_neighbors
 from shelfmate.operators.rankings import RANKING_SCHEMA, Ranking, cut, merge, pack, unpack

@@ -8,52 +8,35 @@ the book only to regions whose box could reach that floor.
 """
 
 import math
-import sys
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.functions.literals import constant
-from shelfmate.functions.scoring import Block, Metric, best_cells
+from shelfmate.functions.metrics import Metric
+from shelfmate.functions.regions import (
+    Chooser,
+    Regions,
+    best_above_floor,
+    most_promising,
+    not_ruled_out,
+    route,
+)
 from shelfmate.operators.ordering import number_rows, top_per_key
 from shelfmate.operators.rankings import RANKING_SCHEMA, cut, merge
 from shelfmate.operators.tiles import Profiles, map_tiles
 from shelfmate.session import run_together
 from shelfmate.sources.scratch import Sized, materialize
 
-# Tasks carry this module with them, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Regions grow once there would be more of them, so their summaries always fit into every task.
 REGION_BOOKS = 512
 MAX_REGIONS = 4096
-FIRST_PASS_REGIONS = 3
 # Shapes are sorted by their largest components, each cut into this many steps.
 LEADING_COMPONENTS = 4
 COMPONENT_STEPS = 8
 # Floors are lowered by more than rounding or a rank's decimals can move a similarity.
 FLOOR_MARGIN = 1e-8
-# Scales a shape up to something like a profile of counts.
-CENTER_WEIGHT = 1000
-
-
-class Regions(NamedTuple):
-    """One entry per region: its number, its part, and the mean and bounds of its shapes."""
-
-    ids: np.ndarray
-    parts: np.ndarray
-    centers: np.ndarray
-    lows: np.ndarray
-    highs: np.ndarray
-
-
-# Takes profiles, their floors and regions, and says for each profile and region whether to search.
-Chooser = Callable[[np.ndarray, np.ndarray, Regions], np.ndarray]
 
 
 def nearest(books: Profiles, candidates: Profiles, depth: int, metric: Metric) -> DataFrame:
@@ -75,23 +58,24 @@ def nearest(books: Profiles, candidates: Profiles, depth: int, metric: Metric) -
     part = F.get(constant(part_of_region.tolist(), "array<int>"), "region")
 
     def search(asking: Sized, choose: Chooser) -> DataFrame:
-        routed = _store_by_region(_route(asking, books.within, regions, choose))
+        routed = _with_floor_appended(asking, books.within, len(regions.ids)).mapInArrow(
+            lambda batches: route(batches, metric, regions, choose),
+            "region int, book_id string, profile array<double>",
+        )
         found = map_tiles(
-            routed, placed, lambda a, b, _: _best_above_floor(metric, reach, a, b), RANKING_SCHEMA
+            _store_by_region(routed),
+            placed,
+            lambda a, b, _: best_above_floor(metric, reach, a, b),
+            RANKING_SCHEMA,
         )
         found = found.where("size(ranked) > 0").withColumns(dict.fromkeys(scope, part))
         return cut(merge(found, keys, metric.rank_decimals), reach)
 
-    first = search(
-        shapes.narrow(lambda rows: rows.withColumn("floor", F.lit(0.0))),
-        lambda profiles, _, among: _most_promising(metric, profiles, among),
-    )
+    first = search(shapes.narrow(lambda rows: rows.withColumn("floor", F.lit(0.0))), most_promising)
     last = first.selectExpr(*keys, f"-get(ranked, {reach - 1}).negated AS last")
     floor = f"greatest(last - {FLOOR_MARGIN}, 0) AS floor"
-    second = search(
-        materialize(shapes.frame.join(last, keys, "left").selectExpr(*keys, "profile", floor)),
-        lambda profiles, floors, among: metric.may_reach(profiles, floors, among.lows, among.highs),
-    )
+    with_floors = shapes.frame.join(last, keys, "left").selectExpr(*keys, "profile", floor)
+    second = search(materialize(with_floors), not_ruled_out)
     by_shape = materialize(second.join(shapes.frame, keys).select(*scope, "shape", "ranked"))
     others = "filter(ranked, entry -> entry.book_id != book_id) AS ranked"
     listed = shaped.join(by_shape.as_lookup(), [*scope, "shape"]).selectExpr(*keys, others)
@@ -140,51 +124,10 @@ def _sort_into_regions(candidates: Profiles, reach: int) -> tuple[Profiles, Regi
     return placed, Regions(*map(np.array, zip(*summaries)))
 
 
-def _route(asking: Sized, within: str | None, regions: Regions, choose: Chooser) -> DataFrame:
-    """Copy each profile, with its floor appended, to the regions of its part that it chooses."""
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = batch["part"].to_numpy()
-            for part in np.intersect1d(parts, regions.parts):
-                among = Regions(*(values[regions.parts == part] for values in regions))
-                for strip in Block.of(pa.table(batch).filter(parts == part)).strips(len(among.ids)):
-                    rows, chosen = np.nonzero(choose(*_split_floor(strip), among))
-                    copies = strip.profiles[rows]
-                    starts = np.arange(len(rows) + 1, dtype=np.int32) * copies.shape[1]
-                    yield pa.record_batch(
-                        {
-                            "region": among.ids[chosen].astype(np.int32),
-                            "book_id": strip.ids.take(rows),
-                            "profile": pa.ListArray.from_arrays(starts, copies.ravel()),
-                        }
-                    )
-
-    return (
-        asking.spread("book_id", fan_out=len(regions.ids))
-        .select(
-            (F.col(within) if within else F.lit(0)).alias("part"),
-            "book_id",
-            F.col("book_id").alias("label"),
-            F.array_append(F.col("profile").cast("array<double>"), F.col("floor")).alias("profile"),
-        )
-        .mapInArrow(task, "region int, book_id string, profile array<double>")
+def _with_floor_appended(asking: Sized, within: str | None, region_count: int) -> DataFrame:
+    return asking.spread("book_id", fan_out=region_count).selectExpr(
+        f"{within or 0} AS part",
+        "book_id",
+        "book_id AS label",
+        "array_append(CAST(profile AS array<double>), floor) AS profile",
     )
-
-
-def _split_floor(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    return block.profiles[:, :-1], block.profiles[:, -1:]
-
-
-def _most_promising(metric: Metric, profiles: np.ndarray, regions: Regions) -> np.ndarray:
-    promise = metric.similarity(profiles, np.rint(regions.centers * CENTER_WEIGHT))
-    chosen = np.zeros(promise.shape, bool)
-    np.put_along_axis(chosen, np.argsort(-promise)[:, :FIRST_PASS_REGIONS], True, axis=1)
-    return chosen
-
-
-def _best_above_floor(metric: Metric, depth: int, left: Block, right: Block) -> dict:
-    profiles, floors = _split_floor(left)
-    similarity = metric.similarity(profiles, right.profiles)
-    similarity[similarity < floors] = 0
-    return best_cells(similarity, metric.rank_decimals, depth, left, right)

@@ -10,12 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.functions.scoring import (
-    MaskMatch,
-    matches_by_distance,
-    matching_pairs,
-    pairs_by_rank,
-)
+from shelfmate.functions.metrics import MaskMatch
+from shelfmate.functions.scoring import matches_by_distance, matching_pairs, pairs_by_rank
 from shelfmate.operators.tiles import Profiles, map_tiles
 from shelfmate.sources.scratch import Sized
 

@@ -6,14 +6,14 @@ Tiles are equally large however skewed the behavior is, and profiles are shuffle
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate.functions.blocks import Kernel, tile_task
 from shelfmate.functions.literals import constant
-from shelfmate.functions.scoring import Block, tile_task
 from shelfmate.sources.scratch import MAX_TASKS, Sized, materialize
 
 # Books on either side of a tile, and comparisons in it.
@@ -84,9 +84,7 @@ class Profiles:
         return replace(self, sizes={part: self.sizes[part] for part in parts})
 
 
-def map_tiles(
-    left: Profiles, right: Profiles, kernel: Callable[[Block, Block, int], dict], schema: str
-) -> DataFrame:
+def map_tiles(left: Profiles, right: Profiles, kernel: Kernel, schema: str) -> DataFrame:
     """Apply ``kernel`` so that every left profile meets every right one of its part exactly once.
 
     The kernel takes two blocks and their part, and returns the columns of ``schema``; the part's
@@ -94,7 +92,7 @@ def map_tiles(
     ``MAX_BLOCK`` right profiles reaches the kernel in one piece.
     """
     cores = left.frame.sparkSession.sparkContext.defaultParallelism
-    grids, tasks = _lay_out(left.sizes, right.sizes, cores)
+    grids, tasks = lay_out(left.sizes, right.sizes, cores)
     grid_type = "array<struct<start: int, height: int, width: int>>"
     part = left.within or "0"
     grid = F.get(constant(grids, grid_type), F.expr(part))
@@ -121,7 +119,7 @@ def map_tiles(
     )
 
 
-def _lay_out(left: dict[int, int], right: dict[int, int], cores: int) -> tuple[list, int]:
+def lay_out(left: dict[int, int], right: dict[int, int], cores: int) -> tuple[list, int]:
     """Each part's grid of tiles, numbered row by row from its start, and the number of tasks."""
     parts = sorted(part for part, size in left.items() if size and right.get(part))
     cells = sum(left[part] * right[part] for part in parts)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.functions.literals import constant
-from shelfmate.functions.scoring import MaskMatch
+from shelfmate.functions.metrics import MaskMatch
 from shelfmate.operators import minhash
 from shelfmate.operators.features import book_profiles, per_group
 from shelfmate.operators.groups import user_group

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.functions.measures import MEASURES
-from shelfmate.functions.scoring import MaskMatch
+from shelfmate.functions.metrics import MaskMatch
 from shelfmate.operators import ids, minhash
 from shelfmate.operators.cleaning import clean
 from shelfmate.operators.features import book_vectors, mask_profiles, per_group

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmate.functions.measures import LEGACY_EXTRAS, MEASURES
-from shelfmate.functions.scoring import Cosine, MaskMatch
+from shelfmate.functions.metrics import Cosine, MaskMatch
 from shelfmate.operators import features, graph
 from shelfmate.operators.cleaning import clean
 from shelfmate.operators.coreaders import Coreaders

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from shelfmate.functions.measures import MEASURES
-from shelfmate.functions.scoring import MaskMatch
+from shelfmate.functions.metrics import MaskMatch
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfmate.functions.scoring import Block, Cosine, MaskMatch, best_neighbors, pairs_by_rank
+from shelfmate.functions.blocks import Block
+from shelfmate.functions.metrics import Cosine, MaskMatch
+from shelfmate.functions.scoring import best_neighbors, pairs_by_rank
 from shelfmate.functions.tallies import best_totals
 
 MATCH = MaskMatch.exact()
