@@ -30,7 +30,8 @@ def upserts(changes: DataFrame) -> DataFrame:
 def with_new_key(rows: DataFrame, behavior: DataFrame) -> DataFrame:
     """The rows whose (uid, book_id) does not occur in ``behavior``."""
     stored = materialize(rows)
-    known = behavior.select(*KEY).distinct().join(stored.as_lookup(), list(KEY), "left_semi")
+    keys = stored.distinct(*KEY)
+    known = behavior.select(*KEY).distinct().join(keys.as_lookup(), list(KEY), "left_semi")
     return stored.frame.join(materialize(known).as_lookup(), list(KEY), "left_anti")
 
 

@@ -146,7 +146,7 @@ def _pick_from_rows(
         reach *= DEEPENING
         still_open = attempt.frame.where("is_open").select(seed)
         seeds = Sized(still_open, attempt.figures["open"], attempt.bytes)
-        heads = materialize(ranking(reach, seeds.narrow(lambda rows: rows.select(book))))
+        heads = materialize(ranking(reach, seeds.distinct(*book)))
 
 
 def _first_allowed(

@@ -39,6 +39,7 @@ def run_stages(
     ``run_id`` names the state of the input, for example by its date. A run with the same id, source
     and settings as the last one goes on after the steps that it finished; any other starts afresh.
     """
+    stages.require_models(settings, models)
     warehouse = output if isinstance(output, Warehouse) else Warehouse(spark, output)
     run = {"id": run_id, "source": source, "models": models, **asdict(settings)}
     earlier = Progress(warehouse)

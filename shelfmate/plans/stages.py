@@ -170,14 +170,18 @@ def decoded_pairs(warehouse: Warehouse, settings: Settings) -> DataFrame:
     return ids.decode(pairs, warehouse.read_sized(BOOK_IDS.table), "book1_id", "book2_id")
 
 
+def require_models(settings: Settings, models: str | None) -> None:
+    if settings.hash_tables and not models:
+        raise ValueError("a hashed search needs a location for its models")
+
+
 def match_rule(
     spark: SparkSession, settings: Settings, models: str | None, group: int = 0
 ) -> MaskMatch:
     """The matches that a search finds: all of them, or those of the (group's) saved hash model."""
     if not settings.hash_tables:
         return settings.exact_match
-    if not models:
-        raise ValueError("a hashed search needs a location for its models")
+    require_models(settings, models)
     path = f"{models}/minhash_model_group_{group}" if group else f"{models}/minhash_model"
     model = minhash.saved_model(spark, path, settings.hash_tables, settings.seed + group)
     return settings.exact_match.found_by(minhash.mask_signatures(spark, model))

@@ -60,6 +60,9 @@ class Sized:
         """Filter, project or rename; the measured sizes stay valid as upper bounds."""
         return replace(self, frame=change(self.frame))
 
+    def distinct(self, *columns: str) -> "Sized":
+        return self.narrow(lambda rows: rows.select(*columns).distinct())
+
     def spread(self, *keys: str, fan_out: float) -> DataFrame:
         """Partition by ``keys`` ahead of a step that makes about ``fan_out`` rows of each row.
 

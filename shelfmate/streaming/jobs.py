@@ -128,9 +128,10 @@ def answer_favorites(
         warehouse.overwrite(ANSWERS, nothing, partition_by="batch_id")
 
     def handle(favorites: Sized, batch_id: int) -> None:
+        users = favorites.distinct("uid").as_lookup()
         likes, books = run_together(
             warehouse.spark,
-            lambda: materialize(liked_books(behavior).join(favorites.as_lookup(), "uid", "semi")),
+            lambda: materialize(liked_books(behavior).join(users, "uid", "left_semi")),
             lambda: materialize(favorites.frame.select("book_id").distinct()),
         )
         ranking = limited_to(ranking_from_pairs(pairs), books)

@@ -90,6 +90,12 @@ def test_a_failed_stage_is_named_and_sets_the_exit_code(spark, odd_dir, tmp_path
     assert not data_files(tmp_path)
 
 
+def test_a_hashed_run_without_a_place_for_models_does_not_start(spark, source, tmp_path, caplog):
+    assert cli.main(["run", "--source", source, "--output", str(tmp_path)]) == 1
+    assert "location for its models" in caplog.text
+    assert not list(tmp_path.iterdir())
+
+
 def test_stages_run_one_by_one_on_tables_of_the_catalog(spark, odd_dir, tmp_path, capsys):
     shared = ["--output", str(tmp_path), "--groups", "0", "--hash-tables", "0"]
     commands = [
