@@ -78,10 +78,10 @@ def duplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
 
     coarse = distinct.select(F.col("first").alias("place"), F.posexplode("keys").alias("kind", "key"))
     coarse = coarse.select("place", "key", variants.coarse_gaps()[F.col("kind")].alias("gaps"))
-    suspects = materialize(lines.join(_shared_gaps(coarse).as_lookup(), "place"))
+    suspects = materialize(lines.join(variants.shared(coarse).as_lookup(), "place"))
     texts = suspects.narrow(lambda rows: rows.drop("shared"))
     finer = materialize(variants.refine(suspects.frame, 1)).frame
-    finest = variants.refine(texts.frame.join(_shared_gaps(finer).as_lookup(), "place"), 2)
+    finest = variants.refine(texts.frame.join(variants.shared(finer).as_lookup(), "place"), 2)
     near = _verified(materialize(finest).frame, texts, variants)
     return exact.union(near).select("place.document", "place.number")
 
@@ -125,6 +125,16 @@ class _Variants:
         key, gaps = self._key(blocks, lacks, level), self._gaps(blocks, lacks)
         return rows.select("place", key.alias("key"), gaps.alias("gaps"))
 
+    def shared(self, variants: DataFrame) -> Sized:
+        """Per line that has any, the gaps of its variants that another line has too."""
+        # With several edits a line can have one key twice; with one, counting is enough.
+        several = "count(*) > 1" if self.edits == 1 else "min(place) != max(place)"
+        # Of two different lines, at least one has a character at the first edit.
+        common = F.expr(f"{several} AND min(gaps.lacks0) = 0 AS common")
+        keys = materialize(variants.groupBy("key").agg(common).where("common").select("key"))
+        per_line = variants.join(keys.as_lookup(), "key").groupBy("place")
+        return materialize(per_line.agg(F.collect_list("gaps").alias("shared")))
+
     def untouched(self) -> tuple[str, str]:
         """At the finest level, the characters before the first gap and after the last."""
         length = self._length([f"gaps.lacks{edit}" for edit in range(self.edits)])
@@ -157,15 +167,6 @@ class _Variants:
         return f"(size + {' + '.join(map(str, lacks))})"
 
 
-def _shared_gaps(variants: DataFrame) -> Sized:
-    """Per line that has any, the list of its variants that another line has too, as ``shared``."""
-    # Of two different lines, at least one has a character at the first edit.
-    common = F.expr("count(*) > 1 AND min(gaps.lacks0) = 0")
-    keys = variants.groupBy("key").agg(common.alias("common")).where("common").select("key")
-    shared = variants.join(materialize(keys).as_lookup(), "key")
-    return materialize(shared.groupBy("place").agg(F.collect_list("gaps").alias("shared")))
-
-
 def _verified(finest: DataFrame, texts: Sized, variants: _Variants) -> DataFrame:
     """The places of the lines that really are within the bound of the earliest under a key."""
     groups = finest.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
