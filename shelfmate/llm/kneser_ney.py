@@ -27,6 +27,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # The top byte of a key holds the order, plus this for a context.
 _CONTEXT = 0x80
+_PRICED = "scope bigint, token bigint, count bigint, log10 double, backoff_log10 double"
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,9 @@ def estimate(grams: Sized, order: int = ORDER) -> Model:
 def byte_probabilities(model: Model, grams: Sized, scope: Column) -> TokenValues:
     """The ``log10`` probability of the last byte of each counted n-gram.
 
-    They need not be those that the model learned from. In an unknown scope all bytes are alike.
+    ``backoff_log10`` is the same without the highest order. It rests on continuation counts alone,
+    which copies of a text do not change. The n-grams need not be those that the model learned
+    from. In an unknown scope all bytes are alike.
     """
     order = model.order
 
@@ -74,14 +77,15 @@ def byte_probabilities(model: Model, grams: Sized, scope: Column) -> TokenValues
         hashes, values = (b"".join(shard[name].to_pylist()) for name in ("hashes", "values"))
         index = arrays.SortedHashes.of(np.frombuffer(hashes, np.uint64))
         tokens = wanted["token"].to_numpy().view(np.uint64)
-        log10 = np.log10(_interpolate(index, np.frombuffer(values), tokens, order))
-        return wanted.drop_columns("shard").append_column("log10", pa.array(log10))
+        *_, backoff, full = _interpolate(index, np.frombuffer(values), tokens, order)
+        priced = wanted.drop_columns("shard").append_column("log10", pa.array(np.log10(full)))
+        return priced.append_column("backoff_log10", pa.array(np.log10(backoff)))
 
     table = (
         grams.frame.withColumn("shard", context_shard(model.shards))
         .groupBy("scope", "shard")
         .cogroup(model.table.groupBy("scope", "shard"))
-        .applyInArrow(look_up, "scope bigint, token bigint, count bigint, log10 double")
+        .applyInArrow(look_up, _PRICED)
     )
     return TokenValues(lambda texts: texts.byte_grams(order), scope, materialize(table))
 
@@ -132,14 +136,15 @@ def _pack(shard: pa.Table) -> pa.Table:
 
 def _interpolate(
     index: arrays.SortedHashes, values: np.ndarray, tokens: np.ndarray, order: int
-) -> np.ndarray:
+) -> list[np.ndarray]:
+    """The probabilities under each order, from the uniform distribution up."""
     kept, freed = np.append(values, 0.0), np.append(values, 1.0)
-    probability = np.full(len(tokens), 1 / SYMBOLS)
+    by_order = [np.full(len(tokens), 1 / SYMBOLS)]
     for n in range(1, order + 1):
         grams = tokens & last_bytes(n) | n << 56
-        probability *= freed[index.find(arrays.mix(_context_keys(grams)))]
-        probability += kept[index.find(arrays.mix(grams))]
-    return probability
+        weight = freed[index.find(arrays.mix(_context_keys(grams)))]
+        by_order.append(kept[index.find(arrays.mix(grams))] + weight * by_order[-1])
+    return by_order
 
 
 def _context_keys(grams: np.ndarray) -> np.ndarray:

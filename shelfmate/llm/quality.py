@@ -4,6 +4,10 @@ A Kneser-Ney model of each language gives every document a perplexity per term,
 of letters and digits. Markup, symbols and gibberish cost probability without adding terms and lie
 above their language's band; repetitive text lies below it. The band is centred on the median of the
 language's distinct texts, and is wider for short texts, whose perplexity varies more.
+
+A model learns a much-copied text by heart, which would push that text below its band and the others
+above. The model's lower orders are immune to copies, so a rejection stands only if they too find
+the document unusual in the same direction.
 """
 
 from dataclasses import dataclass
@@ -26,8 +30,8 @@ SYMBOLS = b"#*$%&|<>"
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_terms")
 
-# The distance between the quartiles of a normal distribution, in standard deviations.
-_QUARTILE_SPAN = 1.349
+# The distance from the median of a normal distribution to a quartile, in standard deviations.
+_QUARTILE = 0.6745
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,7 @@ class Bands:
     # In robust standard deviations.
     below: float = 5.0
     above: float = 5.0
+    confirming: float = 2.0
     # A deviation is at least this share of the median, so that near copies cannot narrow the band.
     least_deviation: float = 0.03
     # A language with fewer distinct texts that pass the plain rules has no band.
@@ -57,7 +62,7 @@ def assess(
     - ``n_repeat_words``, the words in 8-word windows that the text has more than once;
     - ``base_failed``: fewer than 20 words, as in any empty text, or over 30% of them repeated;
     - ``log_perplexity``, and ``lower`` and ``upper``, null without a band, all to base 10;
-    - ``kept``: neither ``base_failed`` nor outside the band.
+    - ``kept``: neither ``base_failed`` nor confirmed to be outside the band.
 
     The models learn from all of ``docs``, or of ``reference`` if given. Null is a language of its
     own. Copies of a text get equal verdicts, and count once towards the bands.
@@ -87,44 +92,56 @@ def _assess(docs: DataFrame, bands: Bands, order: int, reference: DataFrame | No
         docs,
         ["doc_id", "lang", _content(), text_function(_measure, layout)("text").alias("measures")],
         model=kneser_ney.byte_probabilities(model, grams, language),
-    ).selectExpr("doc_id", "lang", "content", "measures.*", "model.log10")
+    ).selectExpr("doc_id", "lang", "content", "measures.*", "model")
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     scored = measured.withColumns(
         {
             "base_failed": F.expr(failed),
-            "log_perplexity": F.expr("-log10 / (n_terms + 1)"),
+            "log_perplexity": F.expr("-model.log10 / (n_terms + 1)"),
+            "backoff": F.expr("-model.backoff_log10 / (n_terms + 1)"),
             "language": language,
         }
     )
 
     norms = materialize(_language_norms(scored.where("NOT base_failed"), bands))
-    deviation = F.expr("deviation * sqrt(greatest(1, usual_terms / (n_terms + 1)))")
-    limits = {
-        "lower": F.col("median") - bands.below * deviation,
-        "upper": F.col("median") + bands.above * deviation,
-    }
-    kept = F.expr("NOT base_failed AND coalesce(log_perplexity BETWEEN lower AND upper, true)")
-    judged = scored.join(norms.as_lookup(), "language", "left").withColumns(limits)
-    return judged.withColumn("kept", kept).drop("log10", *norms.frame.columns)
+    shortness = "sqrt(greatest(1, usual_terms / (n_terms + 1)))"
+
+    def limit(norm: str, deviations: float) -> Column:
+        return F.expr(f"{norm}.median + {deviations}D * {norm}.deviation * {shortness}")
+
+    lower, upper = limit("norm", -bands.below), limit("norm", bands.above)
+    perplexity, backoff = F.col("log_perplexity"), F.col("backoff")
+    too_low = (perplexity < lower) & (backoff < limit("backoff_norm", -bands.confirming))
+    too_high = (perplexity > upper) & (backoff > limit("backoff_norm", bands.confirming))
+    kept = ~(F.col("base_failed") | too_low | too_high).eqNullSafe(True)
+    judged = scored.join(norms.as_lookup(), "language", "left")
+    verdicts = judged.withColumns({"lower": lower, "upper": upper, "kept": kept})
+    return verdicts.drop("model", "backoff", *norms.frame.columns)
 
 
 def _language_norms(scored: DataFrame, bands: Bands) -> DataFrame:
-    """Per language, the ``median`` and ``deviation`` of the log perplexity, and the usual length."""
+    """Per language, the ``median`` and ``deviation`` of both perplexities, and the usual length."""
 
-    def quantile(value: Column, share: float) -> Column:
+    def quantiles(value: Column, *shares: float) -> list[Column]:
         # In steps of 0.1%, a language of any size has a few thousand distinct values to count.
-        return F.exp(F.percentile(F.floor(1000 * F.log(value)), share) / 1000)
+        steps = F.percentile(F.floor(1000 * F.log(value)), list(shares))
+        return [F.exp(steps[at] / 1000) for at in range(len(shares))]
+
+    def norm(name: str) -> Column:
+        low, median, high = quantiles(F.col(name), 0.25, 0.5, 0.75)
+        # Junk or near copies can drag one quartile far out, so the nearer one counts.
+        spread = F.least(median - low, high - median) / _QUARTILE
+        deviation = F.greatest(spread, bands.least_deviation * median)
+        return F.struct(median.alias("median"), deviation.alias("deviation"))
 
-    low, median, high = (quantile(F.col("log_perplexity"), share) for share in (0.25, 0.5, 0.75))
-    deviation = F.greatest((high - low) / _QUARTILE_SPAN, bands.least_deviation * median)
     return (
         scored.groupBy("language", "content")
-        .agg(F.min("log_perplexity").alias("log_perplexity"), F.min("n_terms").alias("n_terms"))
+        .agg(*(F.min(name).alias(name) for name in ("log_perplexity", "backoff", "n_terms")))
         .groupBy("language")
         .agg(
-            median.alias("median"),
-            deviation.alias("deviation"),
-            quantile(F.col("n_terms") + 1, 0.5).alias("usual_terms"),
+            norm("log_perplexity").alias("norm"),
+            norm("backoff").alias("backoff_norm"),
+            quantiles(F.col("n_terms") + 1, 0.5)[0].alias("usual_terms"),
             F.count("*").alias("texts"),
         )
         .where(F.col("texts") >= bands.least_texts)
