@@ -1,9 +1,9 @@
 """Toxicity scores, learned from confirmed toxic documents and an unlabelled corpus.
 
 Moderators confirm toxic texts but rarely clear harmless ones, so no document serves as a negative
-example. Terms that are markedly more common in the confirmed texts than in the whole corpus become
-the features. All distinct texts of the corpus are then dealt into blocks, a task fits a
-positive-unlabelled classifier on each block, and the classifiers are averaged.
+example. Terms and stems that are markedly more common in the confirmed texts than in the whole
+corpus become the features. All distinct texts of the corpus are then dealt into blocks, a task fits
+a positive-unlabelled classifier on each block, and the classifiers are averaged.
 """
 
 import math
@@ -25,12 +25,13 @@ THRESHOLD = 0.7
 MAX_POSITIVE_BYTES = 64 << 20
 MAX_CUES = 1 << 16
 TEXTS_PER_BLOCK = 50_000
-PENALTY = 1e-4
+PENALTY = 1e-5
+STEM_BYTES = 6
 
-# The G statistic that chance exceeds once in a thousand times.
-_SIGNIFICANT = 10.83
-# A cue has the value 1 in a text of this many terms, and no more in a shorter one.
-_USUAL_TERMS = 100
+# The G statistic that chance exceeds once in two hundred times.
+_SIGNIFICANT = 7.88
+# A cue has the value 1 in a text of this many tokens, and no more in a shorter one.
+_USUAL_TOKENS = 200
 
 
 @dataclass(frozen=True)
@@ -137,8 +138,16 @@ def _labelled_share(texts: DataFrame, labels: DataFrame) -> float:
     return distinct.selectExpr("(count_if(toxic) + 0.5D) / (count(*) + 1)").first()[0]
 
 
+def _terms_and_stems(texts: Texts) -> Tokens:
+    """Two tokens per term: itself, and its first bytes, which its other forms share."""
+    terms = texts.lower().terms()
+    stems = terms._replace(ends=np.minimum(terms.ends, terms.starts + STEM_BYTES))
+    both = np.column_stack((terms.tokens().values, arrays.mix(stems.tokens().values)))
+    return Tokens(both.ravel(), 2 * terms.offsets)
+
+
 def _distinct_terms(texts: Texts) -> Tokens:
-    terms = texts.lower().terms().tokens()
+    terms = _terms_and_stems(texts)
     keys = terms.per_text()
     order = np.argsort(keys)
     once = np.sort(order[arrays.changes(keys[order])])
@@ -147,13 +156,13 @@ def _distinct_terms(texts: Texts) -> Tokens:
 
 def _cue_values(texts: Texts, index: arrays.SortedHashes) -> SparseRows:
     """A cue weighs more with the logarithm of its count, and less with the root of the length."""
-    terms = texts.lower().terms().tokens()
+    terms = _terms_and_stems(texts)
     places = index.find(terms.values)
     hits = np.flatnonzero(places != index.absent)
     cells = (np.searchsorted(terms.offsets, hits, side="right") - 1) * index.absent + places[hits]
     cells, counts = np.unique(cells, return_counts=True)
     rows, columns = np.divmod(cells, max(1, index.absent))
-    lengths = np.maximum(np.diff(terms.offsets) / _USUAL_TERMS, 1)
+    lengths = np.maximum(np.diff(terms.offsets) / _USUAL_TOKENS, 1)
     values = (1 + np.log(counts)) / np.sqrt(lengths[rows])
     return SparseRows(rows, columns, values, (len(lengths), index.absent))
 
