@@ -5,6 +5,7 @@ vector pairs.
 """
 
 import math
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
@@ -96,6 +97,19 @@ class Cosine:
 
 
 Metric = MaskMatch | Cosine
+# One metric for all parts of some profiles, or one for each part.
+Metrics = Metric | Mapping[int, Metric]
+
+
+def of_part(metrics: Metrics, part: int) -> Metric:
+    return metrics[part] if isinstance(metrics, Mapping) else metrics
+
+
+def parts_by_metric(metrics: Metrics, parts: Iterable[int]) -> dict[Metric, list[int]]:
+    grouped = {}
+    for part in parts:
+        grouped.setdefault(of_part(metrics, part), []).append(part)
+    return grouped
 
 
 def _unbounded(counts: np.ndarray) -> np.ndarray:

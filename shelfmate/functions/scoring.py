@@ -10,13 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from shelfmate.functions.blocks import Block, as_rankings
-from shelfmate.functions.metrics import UNCOUNTABLE, MaskMatch, Metric
+from shelfmate.functions.metrics import UNCOUNTABLE, Cosine, MaskMatch, Metric
 
 
 def matching_pairs(match: MaskMatch, left: Block, right: Block, extremes: bool = False) -> dict:
     """The pairs of different books that have a match, optionally with their extreme distances."""
     matches, similarity = match.compare(left.profiles, right.profiles)
-    matches[_same_book(left, right)] = 0
+    matches[same_book(left, right)] = 0
     cells = np.nonzero(matches)
     pairs = _pairs_at(cells, left, right, matches, similarity)
     if extremes:
@@ -31,7 +31,7 @@ def matching_pairs(match: MaskMatch, left: Block, right: Block, extremes: bool =
 def pairs_by_rank(match: MaskMatch, left: Block, right: Block) -> dict:
     """The matching pairs with a ``block_rank``: every left book's best, then its second, ..."""
     matches, similarity = match.compare(left.profiles, right.profiles)
-    similarity[_same_book(left, right)] = 0
+    similarity[same_book(left, right)] = 0
     order = np.argsort(-similarity, axis=1, kind="stable")
     partners = np.count_nonzero(similarity, axis=1)
     places, rows = np.nonzero(np.arange(len(right.ids))[:, None] < partners)
@@ -44,7 +44,7 @@ def matches_by_distance(match: MaskMatch, left: Block, right: Block) -> dict:
     indexes = np.unique(match.index[match.admitted])
     rules = (replace(match, admitted=match.admitted & (match.index == index)) for index in indexes)
     counts = np.stack([rule.compare(left.profiles, right.profiles)[0] for rule in rules])
-    counts[:, *_same_book(left, right)] = 0
+    counts[:, *same_book(left, right)] = 0
     levels, rows, columns = np.nonzero(counts)
     return {
         "book1_id": left.ids.take(rows),
@@ -57,7 +57,7 @@ def matches_by_distance(match: MaskMatch, left: Block, right: Block) -> dict:
 def best_neighbors(metric: Metric, depth: int, left: Block, right: Block) -> dict:
     """For each left book, the ``depth`` most similar other right books; ties go to smaller ids."""
     similarity = metric.similarity(left.profiles, right.profiles)
-    similarity[_same_book(left, right)] = 0
+    similarity[same_book(left, right)] = 0
     return best_cells(similarity, metric.rank_decimals, depth, left, right)
 
 
@@ -65,13 +65,33 @@ def best_cells(
     similarity: np.ndarray, decimals: int | None, depth: int, left: Block, right: Block
 ) -> dict:
     """The ``depth`` greatest positive cells of each row, as the row's book's ranking."""
+    rows, columns = greatest_cells(similarity, decimals, depth)
+    ranked = as_rankings(rows, columns, similarity[rows, columns], len(left.ids), right.ids, depth)
+    return {"book_id": left.ids, "ranked": ranked}
+
+
+def best_products(depth: int, left: Block, right: Block) -> dict:
+    """For each left profile, the ``depth`` right ones with the greatest positive dot product."""
+    return best_cells(left.profiles @ right.profiles.T, Cosine.rank_decimals, depth, left, right)
+
+
+def greatest_cells(
+    similarity: np.ndarray, decimals: int | None, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of each row's ``depth`` greatest positive cells, in that order."""
     keys = similarity if decimals is None else np.floor(similarity * 10**decimals + 0.5)
     last = max(0, keys.shape[1] - depth)
     cut = np.partition(keys, last, axis=1)[:, last, None]
     rows, columns = np.nonzero((keys >= cut) & (similarity > 0))
     columns = columns[np.lexsort((-keys[rows, columns], rows))]
-    ranked = as_rankings(rows, columns, similarity[rows, columns], len(left.ids), right.ids, depth)
-    return {"book_id": left.ids, "ranked": ranked}
+    kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < depth
+    return rows[kept], columns[kept]
+
+
+def same_book(left: Block, right: Block) -> tuple[np.ndarray, np.ndarray]:
+    places = pc.index_in(left.ids, value_set=right.ids).fill_null(-1).to_numpy()
+    rows = np.flatnonzero(places >= 0)
+    return rows, places[rows]
 
 
 def count_related_books(relations: dict[int, np.ndarray], left: Block, right: Block) -> dict:
@@ -81,7 +101,7 @@ def count_related_books(relations: dict[int, np.ndarray], left: Block, right: Bl
     """
     left_books, right_books = (side.profiles.max(axis=1).astype(np.int64) for side in (left, right))
     pairs = np.outer(left_books, right_books)
-    rows, columns = _same_book(left, right)
+    rows, columns = same_book(left, right)
     pairs[rows, columns] -= left_books[rows]
     return {
         "relation": list(relations),
@@ -108,9 +128,3 @@ def _related(masks: np.ndarray, left: Block, right: Block) -> np.ndarray:
     """For every two books, whether some pair of their vectors has masks in the given relation."""
     partners = (left.profiles @ masks > 0).astype(np.float32)
     return partners @ (right.profiles > 0).astype(np.float32).T > 0
-
-
-def _same_book(left: Block, right: Block) -> tuple[np.ndarray, np.ndarray]:
-    places = pc.index_in(left.ids, value_set=right.ids).fill_null(-1).to_numpy()
-    rows = np.flatnonzero(places >= 0)
-    return rows, places[rows]

@@ -1,8 +1,8 @@
 """The chance that a user likes a book, from their other behavior with it.
 
 A logistic regression sees how often the book is liked, how often the user likes, and the four other
-measures. It is trained on one example per user and book. That key's own rows are left out of both
-shares, as they will be for new keys.
+measures. It is trained on all rows as they are. The rows of an example's own user and book are left
+out of both shares, as they will be for new keys.
 """
 
 from pyspark.ml.functions import array_to_vector
@@ -22,17 +22,14 @@ COUNTS = {"book_id": "book_likes", "uid": "user_likes"}
 OTHER_MEASURES = [name for name in MEASURES if name != "is_favorited"]
 # A share is taken as if this many further keys had the overall share of likes.
 SMOOTHING = 8
-# Examples are pooled on a grid this fine, so that the fit's cost stops growing with the data.
-GRID_STEP = 0.25
 REGULARIZATION = 1e-4
 TOLERANCE = 1e-2
 
 
 def train(behavior: DataFrame, path: str) -> None:
     model = Warehouse(behavior.sparkSession, path)
-    largest = [F.max(name).alias(name) for name in OTHER_MEASURES]
     per_key = materialize(
-        behavior.groupBy(*KEY).agg(F.avg(is_like().cast("int")).alias("liked"), *largest),
+        behavior.groupBy(*KEY).agg(F.avg(is_like().cast("int")).alias("liked")),
         share=F.expr("(zeroifnull(sum(liked)) + 1) / (count(*) + 2)"),
     )
     share = per_key.figures["share"]
@@ -49,21 +46,14 @@ def train(behavior: DataFrame, path: str) -> None:
         lambda: model.overwrite(OVERALL, one_row.select(F.lit(share).alias("share"))),
     )
 
-    features = _features(share, own_likes="liked", own_keys=1)
-    cells = {f"x{at}": F.expr(f"rint({of} / {GRID_STEP}D)") for at, of in enumerate(features)}
-    pooled = (
-        _with_counts(per_key.frame, model)
-        .withColumns(cells)
-        .groupBy(*cells)
-        .agg(F.avg("liked").alias("label"), F.count("*").alias("keys"))
-    )
+    vector = _vector(_features(share, own_likes="liked", own_keys=1))
+    rows = _with_counts(behavior.join(per_key.as_lookup(), list(KEY)), model)
+    examples = rows.select(is_like().cast("double").alias("label"), vector)
     # One undecided example keeps the fit defined when the data lacks likes, or has nothing else.
-    undecided = one_row.selectExpr(*["0D"] * len(cells), "0.5D", "1L")
-    vector = _vector([f"{cell} * {GRID_STEP}D" for cell in cells])
-    examples = materialize(pooled.union(undecided)).frame.select("label", "keys", vector)
+    undecided = one_row.select(F.lit(0.5), _vector(["0D"] * len(_features(share))))
+    examples = materialize(examples.union(undecided)).frame
     regression = GeneralizedLinearRegression(
         family="binomial",
-        weightCol="keys",
         predictionCol="probability",
         regParam=REGULARIZATION,
         tol=TOLERANCE,

@@ -1,26 +1,35 @@
 """Which books the readers of a book go on to read: a rival to similarity by kinds of behavior.
 
-The model holds, per book, the chances of stepping to other books through one of its readers. A
-user's taste is the sum of those chances over the books they have touched.
+A step leads from a book through one of its readers to another book, and a user's taste is the sum
+of the chances of such steps from the books they have touched. The matrix of all those chances is
+never formed. Subspace iteration finds its leading factors by passes over the rows, so every row of
+every user counts, and the cost is linear however long a history is.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.operators import lists, overlap
+from shelfmate.functions import factors
+from shelfmate.functions.metrics import Cosine
+from shelfmate.functions.scoring import best_products
+from shelfmate.operators import lists, neighbors
 from shelfmate.operators.cleaning import KEY
 from shelfmate.operators.feeds import with_new_key
-from shelfmate.operators.ordering import rank_neighbors
-from shelfmate.operators.rankings import pack
-from shelfmate.session import run_together
-from shelfmate.sources.scratch import Sized, materialize
+from shelfmate.operators.picks import pick
+from shelfmate.operators.shelves import shelf_of
+from shelfmate.operators.tiles import Profiles
+from shelfmate.sources.scratch import Sized, materialize, measure
 from shelfmate.sources.warehouse import Warehouse
 
-STEPS = "step_chances"
-READERS = "reader_counts"
-STEPS_PER_BOOK = 30
-# A long history is dealt into baskets of about this many books, which keeps training linear.
-BASKET_BOOKS = 32
+# Per book, its ``count`` of readers and two vectors: the chance of a step is the product of the
+# first book's ``leads`` and the second one's ``draws``.
+BOOK_FACTORS = "book_factors"
+FACTORS = 32
+PASSES = 3
+
+# Directions this much weaker than the strongest are rounding noise.
+_NOISE = 1e-10
 
 
 def touched_books(behavior: DataFrame) -> DataFrame:
@@ -28,43 +37,43 @@ def touched_books(behavior: DataFrame) -> DataFrame:
     return materialize(behavior.select(*KEY).distinct()).frame
 
 
-def train(touched: DataFrame, path: str) -> None:
-    model, reads = Warehouse(touched.sparkSession, path), touched.toDF("member", "set_id")
-
-    def store_steps() -> None:
-        crowded = overlap.crowded_members(reads, BASKET_BOOKS)
-        baskets = materialize(
-            overlap.chunked(reads, crowded, BASKET_BOOKS).select("sets").where("size(sets) > 1"),
-            pairs=F.expr("avg(pow(size(sets), 2))"),
-        )
-        # Each book of a large basket says less about the others. A book's step to itself stands
-        # for all that flows out of it, which the other steps are then shares of.
-        flow = "if(book_id = neighbor_id, size(sets) - 1, 1) / sqrt(size(sets))"
-        flows = (
-            baskets.spread(fan_out=baskets.figures["pairs"] or 1)
-            .selectExpr("sets", "explode(sets) AS book_id")
-            .selectExpr("*", "explode(sets) AS neighbor_id")
-            .groupBy("book_id", "neighbor_id")
-            .agg(F.expr(f"sum({flow}) AS similarity"))
-        )
-        chance = "similarity / max(similarity) OVER (PARTITION BY book_id) AS similarity"
-        strongest = rank_neighbors(flows, STEPS_PER_BOOK + 1, decimals=6)
-        steps = strongest.selectExpr("book_id", "neighbor_id", chance)
-        model.overwrite(STEPS, pack(steps, ["book_id"], keep="book_id != neighbor_id"))
-
-    run_together(
-        model.spark,
-        store_steps,
-        lambda: model.overwrite(READERS, touched.groupBy("book_id").count()),
-    )
+def train(
+    touched: DataFrame, path: str, rank: int = FACTORS, passes: int = PASSES, seed: int = 0
+) -> None:
+    signs = (f"sign(xxhash64({seed}, {at}, book_id))" for at in range(rank))
+    books = touched.select("book_id").distinct()
+    basis = materialize(books.selectExpr("book_id", f"array({', '.join(signs)}) AS vector"))
+    stepped = _step(touched, basis, rank)
+    for _ in range(passes - 1):
+        basis = _orthonormal(stepped, rank)
+        stepped = _step(touched, basis, rank)
+    model = stepped.frame.withColumnRenamed("vector", "leads").join(basis.frame, "book_id")
+    draws = "transform(vector, value -> value * weight) AS draws"
+    warehouse = Warehouse(touched.sparkSession, path)
+    warehouse.overwrite(BOOK_FACTORS, model.selectExpr("book_id", "count", "leads", draws))
 
 
 def recommend(touched: DataFrame, path: str, size: int = 10) -> DataFrame:
     """Per user, ``size`` untouched books, best first; widely read ones fill up short lists."""
-    model = Warehouse(touched.sparkSession, path)
-    ranked = lists.top_scored(touched, model.read(STEPS), size)
+    stored = Warehouse(touched.sparkSession, path).read(BOOK_FACTORS)
+    model = measure(stored, rank=F.max(F.size("leads")))
+    taste = _sum("leads", model.figures["rank"] or 1, scale="1").alias("profile")
+    users = materialize(
+        touched.join(model.as_lookup(), "book_id", "left").groupBy("uid").agg(taste)
+    )
+    tastes = Profiles.of(users.narrow(lambda rows: rows.toDF("book_id", "profile")))
+    books = Profiles.of(model.narrow(lambda rows: rows.selectExpr("book_id", "draws AS profile")))
+
+    # Each user is their own only seed, whose neighbors are the books in the order of their taste.
+    def ranking(depth: int, wanted: Sized | None) -> DataFrame:
+        asking = tastes.among(wanted) if wanted else tastes
+        return neighbors.scan(
+            asking, books, lambda a, b, _: best_products(depth, a, b), depth, Cosine.rank_decimals
+        )
+
+    picks = pick(shelf_of(users.frame.selectExpr("uid", "uid AS book_id"), touched), ranking, size)
     scored = materialize(
-        ranked.selectExpr("uid", "ranked.book_id AS books"),
+        picks.per_seed().selectExpr("uid", "coalesce(recommended_books, array()) AS books"),
         short=F.count_if(F.size("books") < size),
     )
     full = scored.frame.where(F.size("books") == size).toDF("uid", "recommended_books")
@@ -72,7 +81,7 @@ def recommend(touched: DataFrame, path: str, size: int = 10) -> DataFrame:
         return full
     short = materialize(scored.frame.where(F.size("books") < size))
     excluded = materialize(touched.join(short.as_lookup(), "uid", "left_semi")).frame
-    popular = lists.popular_lists(short.frame, excluded, model.read(READERS), size)
+    popular = lists.popular_lists(short.frame, excluded, stored.select("book_id", "count"), size)
     filled = F.slice(F.array_union("books", "recommended_books"), 1, size)
     return full.union(popular.join(short.as_lookup(), "uid").select("uid", filled))
 
@@ -95,3 +104,39 @@ def with_hits(recommended: DataFrame, targets: Sized) -> DataFrame:
         .agg(F.expr("count_if(NOT is_hit) AS targets"), F.expr("count_if(is_hit) AS hits"))
     )
     return recommended.join(counts, "uid", "left").fillna(0, ["targets", "hits"])
+
+
+def _step(touched: DataFrame, basis: Sized, rank: int) -> Sized:
+    """Per book, the mean ``vector`` of where its steps lead, and the ``weight`` of those steps.
+
+    Each book of a long history says less about the others, by the root of its length.
+    """
+    root = "sqrt(count(*))"
+    users = materialize(
+        touched.join(basis.as_lookup(), "book_id")
+        .groupBy("uid")
+        .agg(_sum("vector", rank, scale=root).alias("vector"), F.expr(f"{root} AS weight"))
+    )
+    mean = _sum("vector", rank, scale="sum(weight)").alias("vector")
+    per_book = touched.join(users.as_lookup(), "uid").groupBy("book_id")
+    return materialize(
+        per_book.agg(mean, F.sum("weight").alias("weight"), F.expr("count(*) AS count"))
+    )
+
+
+def _orthonormal(books: Sized, rank: int) -> Sized:
+    """Vectors that span the same space, with components that are orthonormal under the weights."""
+    cells = books.frame.mapInArrow(factors.weighted_products, "cell bigint, value double")
+    gram = np.zeros((rank, rank))
+    for cell, value in cells.groupBy("cell").sum("value").collect():
+        gram.flat[cell] = value
+    strengths, directions = np.linalg.eigh(gram)
+    strengths[strengths <= _NOISE * strengths[-1]] = np.inf
+    whitened = factors.times("vector", directions / np.sqrt(strengths))
+    return materialize(books.frame.select("book_id", whitened.alias("vector")))
+
+
+def _sum(vector: str, rank: int, scale: str) -> Column:
+    """An aggregate: the sum of vectors, divided by another aggregate."""
+    sums = (f"zeroifnull(sum({vector}[{at}])) / {scale}" for at in range(rank))
+    return F.expr(f"array({', '.join(sums)})")

@@ -1,170 +1,154 @@
-"""Similarity of books by the Jaccard index of their sets of readers."""
+"""Similarity of books by the Jaccard index of their sets of readers.
+
+An ordinary user is paired out: every two of their books become a row, summed before the shuffle. A
+crawler would make the square of the catalog that way. So the books of such bulk readers are cut
+into blocks, a bulk reader sends one row to every two blocks that they have touched, and a task
+counts that tile by matrix products and returns only the pairs that are asked for. Counts are exact,
+and a task's memory is bounded, for any number of bulk readers.
+"""
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.functions.literals import constant
-from shelfmate.operators import overlap
-from shelfmate.operators.ordering import rank_neighbors, top_per_key
+from shelfmate.functions.overlaps import coreader_tile
+from shelfmate.operators.ordering import number_rows, rank_neighbors
 from shelfmate.operators.rankings import pack
 from shelfmate.operators.similarity import both_ways
 from shelfmate.session import run_together
-from shelfmate.sources.scratch import Sized, materialize
+from shelfmate.sources.scratch import Sized, materialize, task_count
 
-# The busiest users with more books than this are bulk readers; each gets one bit of a bigint.
+# Users with more books than this are bulk readers. It decides the cost, not the result.
 BULK_BOOKS = 128
-BULK_READERS = 63
-
-SIGNATURE_LENGTH = 64
-MISS_CHANCE = 0.005
-
+MAX_BLOCK = 1024
 
-def reader_sets(behavior: DataFrame) -> Sized:
-    """Every book (``set_id``) with each of its readers (``member``) once."""
-    return materialize(behavior.selectExpr("book_id AS set_id", "uid AS member").distinct())
+_TILE = ["block", "other_block"]
+_SCORED = "book_id string, neighbor_id string, shared_readers bigint, similarity double"
 
 
 class Coreaders:
-    """Exact neighbors by shared readers, counting every user however many books they have.
-
-    A crawler would make a pair of every two books it has touched. So the busiest users are not
-    paired at all: each book notes in a bit set which of them read it. They add the common bits to
-    pairs that ordinary users make, and ``_bulk_candidates`` finds the few other pairs that matter.
-    """
+    """Exact neighbors by shared readers, counting every user however many books they have."""
 
     def __init__(self, behavior: DataFrame) -> None:
-        reads = reader_sets(behavior).frame
-        busy = overlap.crowded_members(reads, min(BULK_BOOKS, overlap.CHUNK))
-        busiest = busy.frame.orderBy(F.desc("count"), "member").take(BULK_READERS)
-        self._bulk = [row.member for row in busiest]
-        is_bulk = F.col("member").isin(self._bulk)
-        place = F.array_position(constant(self._bulk, "array<string>"), F.col("member"))
-        per_book = (
-            reads.withColumn("place", F.when(is_bulk, place))
-            .groupBy(F.col("set_id").alias("book_id"))
-            .agg(
-                F.count("*").alias("readers"),
-                F.expr("zeroifnull(bit_or(shiftleft(1L, int(place) - 1))) AS bits"),
-            )
-        )
-        self._books, self._pairs = run_together(
-            behavior.sparkSession,
-            lambda: materialize(per_book),
-            lambda: materialize(overlap.shared_counts(reads.where(~is_bulk), busy)).frame,
+        reads = materialize(behavior.select("uid", "book_id").distinct()).frame
+        busy = reads.groupBy("uid").count().where(f"count > {BULK_BOOKS}")
+        bulk = materialize(busy.select("uid", F.xxhash64("uid").alias("bulk_reader")))
+        reads = reads.join(bulk.as_lookup(), "uid", "left")
+        ordinary = reads.where("bulk_reader IS NULL")
+
+        def store_books() -> tuple[Sized, _Blocks | None]:
+            first = F.min("bulk_reader").alias("bulk_reader")
+            books = materialize(reads.groupBy("book_id").agg(F.count("*").alias("readers"), first))
+            return books, _Blocks.of(books.frame, reads) if bulk.rows else None
+
+        (self._books, self._blocks), self._pairs = run_together(
+            behavior.sparkSession, store_books, lambda: _pair_out(ordinary)
         )
 
     def neighbors(self, depth: int, wanted: Sized | None = None) -> DataFrame:
         """Per book and ``rank``, the ``neighbor_id``, ``shared_readers`` and ``similarity``."""
-        pairs = both_ways(self._pairs, "set_id", "other_id")
-        pairs = pairs.toDF("book_id", "neighbor_id", "shared")
-        if self._bulk:
-            pairs = pairs.union(_bulk_candidates(self._books, depth))
+        scored = self._scored(depth, min_index=0)
         if wanted:
-            pairs = pairs.join(wanted.as_lookup(), "book_id", "left_semi")
-        books = self._books.as_lookup()
-        scored = (
-            pairs.groupBy("book_id", "neighbor_id")
-            .agg(F.max("shared").alias("shared"))
-            .join(books, "book_id")
-            .join(books.toDF("neighbor_id", "other_readers", "other_bits"), "neighbor_id")
-            .withColumn("shared_readers", F.expr("shared + bit_count(bits & other_bits)"))
-            .withColumn("similarity", overlap.jaccard("shared_readers", "readers", "other_readers"))
-        )
+            scored = scored.join(wanted.as_lookup(), "book_id", "left_semi")
         return rank_neighbors(scored, depth, keep=["shared_readers"])
 
     def ranking(self, depth: int, wanted: Sized | None) -> DataFrame:
         return pack(self.neighbors(depth, wanted), ["book_id"])
 
-
-def coreader_pairs(behavior: DataFrame, max_distance: float, seed: int) -> DataFrame:
-    """Pairs of books whose reader sets have a ``distance`` below the bound, found by MinHash.
-
-    Signatures take one pass that is combined before the shuffle. Pairs whose signatures agree in
-    enough places are then checked against their true reader sets: distances are exact, and a pair
-    right at the bound is missed with a chance of at most ``MISS_CHANCE``. Books with the very same
-    readers, such as those that only a crawler has touched, go through the search as one.
-    """
-    min_index = float(1 - Fraction(str(max_distance)))
-    reads = reader_sets(behavior)
-    minima = ", ".join(f"min(xxhash64(reader, {at}))" for at in range(SIGNATURE_LENGTH))
-    books = materialize(
-        reads.frame.withColumn("reader", F.xxhash64(F.lit(seed), "member"))
-        .groupBy("set_id")
-        .agg(
-            F.count("*").alias("size"),
-            overlap.fingerprint("member"),
-            F.expr(f"array({minima}) AS signature"),
+    def close_pairs(self, max_distance: float) -> DataFrame:
+        """All ordered pairs of books whose reader sets have a ``distance`` below the bound."""
+        scored = self._scored(None, min_index=float(1 - Fraction(str(max_distance))))
+        return scored.selectExpr(
+            "book_id AS book1_id", "neighbor_id AS book2_id", "1 - similarity AS distance"
         )
-    ).frame
-    sets = materialize(top_per_key(books, ["fingerprint"], ["set_id"], 1))
-    buckets = sets.frame.selectExpr("set_id", "explode(signature) AS member")
-    sizes = sets.as_lookup().select("set_id", "size")
-    candidates = (
-        overlap.shared_counts(buckets)
-        .where(F.col("shared") >= _agreements_needed(min_index))
-        .join(sizes, "set_id")
-        .join(sizes.toDF("other_id", "other_size"), "other_id")
-    )
-    close, copies = run_together(
-        behavior.sparkSession,
-        lambda: overlap.verify(candidates, reads, min_index),
-        lambda: materialize(
-            books.selectExpr("fingerprint", "set_id AS book_id")
-            .join(sets.as_lookup(), "fingerprint")
-            .select("set_id", "book_id")
-        ),
-    )
-    itself = sets.frame.selectExpr("set_id", "set_id", "1D")
-    close = materialize(both_ways(close, "set_id", "other_id").union(itself))
-    return (
-        copies.spread("book_id", fan_out=close.rows * copies.rows / max(1, sets.rows) ** 2)
-        .withColumnRenamed("book_id", "book1_id")
-        .join(close.as_lookup(), "set_id")
-        .join(copies.as_lookup().toDF("other_id", "book2_id"), "other_id")
-        .where("book1_id != book2_id")
-        .selectExpr("book1_id", "book2_id", "1 - similarity AS distance")
-    )
 
+    def _scored(self, depth: int | None, min_index: float) -> DataFrame:
+        """The pairs above ``min_index``, less some that cannot make a book's first ``depth``."""
+        pairs = both_ways(self._pairs, "book_id", "neighbor_id")
+        if self._blocks:
+            pairs, from_tiles = self._blocks.score(pairs, depth, min_index)
+        sizes = self._books.as_lookup().select("book_id", "readers")
+        scored = (
+            pairs.join(sizes, "book_id")
+            .join(sizes.toDF("neighbor_id", "other_readers"), "neighbor_id")
+            .withColumn("similarity", F.expr("shared / (readers + other_readers - shared)"))
+            .selectExpr("book_id", "neighbor_id", "shared AS shared_readers", "similarity")
+            .where(F.col("similarity") > min_index)
+        )
+        return scored.union(from_tiles) if self._blocks else scored
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """The books of bulk readers, each at a ``place`` in a ``block`` of ``side`` books."""
+
+    side: int
+    books: Sized
+    # Per bulk reader and two blocks, the places that they have touched in each.
+    meetings: DataFrame
+    tiles: Sized
+
+    @classmethod
+    def of(cls, books: DataFrame, reads: DataFrame) -> "_Blocks":
+        # In this order, bulk readers with little in common meet in few tiles.
+        touched = books.where("bulk_reader IS NOT NULL")
+        numbered = number_rows(touched, ["bulk_reader", "book_id"], "number")
+        cores = books.sparkSession.sparkContext.defaultParallelism
+        side = min(MAX_BLOCK, math.ceil(numbered.rows / math.sqrt(cores)))
+        position = f"number div {side} AS block", f"int(number % {side}) AS place"
+        placed = numbered.narrow(lambda rows: rows.selectExpr("book_id", *position, "readers"))
+        shares = materialize(
+            reads.where("bulk_reader IS NOT NULL")
+            .join(placed.as_lookup(), "book_id")
+            .groupBy("uid", "block")
+            .agg(F.collect_list("place").alias("places"))
+        )
+        meetings = shares.spread("uid", "block", fan_out=numbered.rows).join(
+            shares.as_lookup().toDF("uid", "other_block", "other_places"), "uid"
+        )
+        tiles = materialize(meetings.select(_TILE).distinct())
+        return cls(side, placed, meetings.drop("uid"), tiles)
+
+    def score(
+        self, pairs: DataFrame, depth: int | None, min_index: float
+    ) -> tuple[DataFrame, DataFrame]:
+        """The ordinary readers' ``pairs`` that lie in no tile, and the tiles' scored pairs."""
+        places = self.books.as_lookup().drop("readers")
+        located = (
+            pairs.join(places, "book_id", "left")
+            .join(places.toDF("neighbor_id", "other_block", "other_place"), "neighbor_id", "left")
+            .join(self.tiles.as_lookup().withColumn("in_tile", F.lit(True)), _TILE, "left")
+        )
+        listed = self.books.frame.groupBy("block").agg(
+            F.expr("sort_array(collect_list(struct(place, book_id, readers))) AS books")
+        )
+        headers = self.tiles.frame.join(listed, "block")
+        headers = headers.join(listed.toDF("other_block", "other_books"), "other_block")
+        inside = located.where("in_tile").select(*_TILE, "place", "other_place", "shared")
+        scored = (
+            headers.unionByName(self.meetings, allowMissingColumns=True)
+            .unionByName(inside, allowMissingColumns=True)
+            .repartition(task_count(pairs.sparkSession, self.tiles.rows * self.side**2), *_TILE)
+            .groupBy(_TILE)
+            .applyInArrow(coreader_tile(self.side, depth, min_index), _SCORED)
+        )
+        return located.where("in_tile IS NULL").select(pairs.columns), scored
 
-def _bulk_candidates(books: Sized, depth: int) -> DataFrame:
-    """The pairs that can make a book's first ``depth`` through bulk readers alone.
 
-    Among books that share equally many bulk readers with it, those with the fewest readers, then
-    the smallest ids, are the most similar. That order is the same for all books of one bit set.
-    """
-    fewest_readers = ["readers", "neighbor_id"]
-    touched = books.frame.where("bits != 0")
-    as_neighbor = touched.toDF("neighbor_id", "readers", "other_bits")
-    offers = materialize(
-        top_per_key(as_neighbor, ["other_bits"], fewest_readers, depth + 1)
-        .withColumn("bit", F.expr(f"explode(sequence(0, {BULK_READERS - 1}))"))
-        .where("getbit(other_bits, bit) = 1")
-    )
-    bit_sets = offers.narrow(
-        lambda rows: rows.where("rank = 1").selectExpr("other_bits AS bits", "bit")
+def _pair_out(reads: DataFrame) -> DataFrame:
+    """Per ``book_id`` and greater ``neighbor_id``, the readers that they have ``shared``."""
+    baskets = reads.groupBy("uid").agg(F.collect_list("book_id").alias("books"))
+    baskets = materialize(
+        baskets.where("size(books) > 1").select("books"), pairs=F.expr("avg(pow(size(books), 2))")
     )
-    met = (
-        bit_sets.spread("bits", fan_out=offers.rows / (depth + 1))
-        .join(offers.as_lookup(), "bit")
-        # Two bit sets meet once, at the highest bit that they have in common.
-        .where("shiftright(bits & other_bits, bit) = 1")
-        .withColumn("common", F.expr("bit_count(bits & other_bits)"))
-    )
-    best = top_per_key(met, ["bits", "common"], fewest_readers, depth + 1)
-    best = materialize(best.select("bits", "neighbor_id"))
-    pairs = touched.join(best.as_lookup(), "bits").where("book_id != neighbor_id")
-    return pairs.selectExpr("book_id", "neighbor_id", "0 AS shared")
-
-
-def _agreements_needed(index: float) -> int:
-    """The most agreements to demand so that a pair of this index is still rarely missed."""
-    missed = 0.0
-    for needed in range(SIGNATURE_LENGTH):
-        differing = SIGNATURE_LENGTH - needed
-        missed += math.comb(SIGNATURE_LENGTH, needed) * index**needed * (1 - index) ** differing
-        if missed > MISS_CHANCE:
-            break
-    return needed
+    return materialize(
+        baskets.spread(fan_out=baskets.figures["pairs"] or 1)
+        .selectExpr("explode(books) AS book_id", "books")
+        .selectExpr("book_id", "explode(books) AS neighbor_id")
+        .where("book_id < neighbor_id")
+        .groupBy("book_id", "neighbor_id")
+        .agg(F.count("*").alias("shared"))
+    ).frame

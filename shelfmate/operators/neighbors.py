@@ -5,11 +5,13 @@ divides the profiles into parts.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.functions.metrics import Metric
+from shelfmate.functions.blocks import Block, Kernel
+from shelfmate.functions.metrics import Metrics, of_part, parts_by_metric
 from shelfmate.functions.scoring import best_neighbors
 from shelfmate.operators import region_search, tiles
 from shelfmate.operators.ordering import rank_neighbors
@@ -23,22 +25,35 @@ MOST_SCANNED = 65_536
 
 
 def nearest(
-    books: Profiles, candidates: Profiles, depth: int, metric: Metric = EXACT_MATCH
+    books: Profiles, candidates: Profiles, depth: int, metric: Metrics = EXACT_MATCH
 ) -> DataFrame:
     """For each of ``books``, its ``depth`` most similar other ``candidates``."""
     most = max(candidates.sizes.values(), default=0)
     if most > MOST_SCANNED:
-        return region_search.nearest(books, candidates, depth, metric)
-    per_block = map_tiles(
-        books, candidates, lambda a, b, _: best_neighbors(metric, depth, a, b), RANKING_SCHEMA
-    )
-    if most <= tiles.MAX_BLOCK:
+        found = (
+            region_search.nearest(books.in_parts(parts), candidates.in_parts(parts), depth, own)
+            for own, parts in parts_by_metric(metric, candidates.sizes).items()
+        )
+        return reduce(DataFrame.union, found)
+
+    def best(left: Block, right: Block, part: int) -> dict:
+        return best_neighbors(of_part(metric, part), depth, left, right)
+
+    return scan(books, candidates, best, depth, getattr(metric, "rank_decimals", None))
+
+
+def scan(
+    left: Profiles, right: Profiles, kernel: Kernel, depth: int, decimals: int | None
+) -> DataFrame:
+    """Each left profile's ``depth`` best right ones, from a kernel that ranks within one tile."""
+    per_block = map_tiles(left, right, kernel, RANKING_SCHEMA)
+    if max(right.sizes.values(), default=0) <= tiles.MAX_BLOCK:
         return per_block
-    return cut(merge(per_block, [*books.scope, "book_id"], metric.rank_decimals), depth)
+    return cut(merge(per_block, [*left.scope, "book_id"], decimals), depth)
 
 
 def ranking_from_profiles(
-    books: Profiles, candidates: Profiles | None = None, metric: Metric = EXACT_MATCH
+    books: Profiles, candidates: Profiles | None = None, metric: Metrics = EXACT_MATCH
 ) -> Ranking:
     """Neighbors computed on demand; the candidates are the books themselves unless given."""
 
@@ -66,7 +81,7 @@ def ranking_from_pairs(pairs: DataFrame, scope: Sequence[str] = ()) -> Ranking:
 
 
 def refresh_neighbors(
-    stored: DataFrame, profiles: Profiles, touched: Sized, depth: int
+    stored: DataFrame, profiles: Profiles, touched: Sized, depth: int, metric: Metrics
 ) -> DataFrame:
     """Bring stored neighbors up to date after the ``touched`` books' profiles changed.
 
@@ -75,13 +90,14 @@ def refresh_neighbors(
     With so many touched books that most lists hold one, sorting out the rest would not pay.
     """
     if touched.rows * depth >= profiles.count:
-        return nearest(profiles, profiles, depth)
-    listing = unpack(stored).join(touched.as_lookup().toDF("neighbor_id"), "neighbor_id", "semi")
-    stale = materialize(listing.select("book_id").union(touched.frame).distinct())
-    kept = stored.join(stale.as_lookup(), "book_id", "left_anti")
-    challengers = nearest(profiles.without(stale), profiles.among(touched), depth)
-    defended = cut(merge(kept.union(challengers), ["book_id"]), depth)
-    return defended.union(nearest(profiles.among(stale), profiles, depth))
+        return nearest(profiles, profiles, depth, metric)
+    book, neighbor = [*profiles.scope, "book_id"], [*profiles.scope, "neighbor_id"]
+    listing = unpack(stored).join(touched.as_lookup().toDF(*neighbor), neighbor, "semi")
+    stale = materialize(listing.select(book).union(touched.frame).distinct())
+    kept = stored.join(stale.as_lookup(), book, "left_anti")
+    challengers = nearest(profiles.without(stale), profiles.among(touched), depth, metric)
+    defended = cut(merge(kept.union(challengers), book), depth)
+    return defended.union(nearest(profiles.among(stale), profiles, depth, metric))
 
 
 def neighbor_summary(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

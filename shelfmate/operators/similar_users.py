@@ -1,46 +1,51 @@
-"""Users with nearly the same liked books, without pairing the fans of a popular book.
+"""Each user's most similar users by liked books, without pairing the fans of a popular book.
 
-Users with equal sets are handled once. Sets then meet in buckets named by their subsets. Of all
-sets that share exactly a given subset with yours, the smallest are the most similar, so a bucket
-need offer only its first few however many it holds. Small sets name all their subsets, which makes
-the result among them exact. A large set names the subsets of a few MinHash sketches of it, and the
-pairs found that way are checked against the true sets.
+Similarities are the true best ones; only the choice among equally similar users is left open.
+Users with equal sets are handled once. Then two searches cover all pairs of sets:
+
+- Small sets meet in buckets named by their subsets. Of all sets that share exactly a given subset
+  with yours, the smallest are the most similar, so a bucket need offer only its first few.
+- A pair with a large set meets at the rarest book that the two have in common. A set asks at its
+  books from the rarest on, and stops where its remaining books could not beat its floor, the
+  similarity of the last entry that it has found so far. Popular books are thus rarely reached.
 """
 
+import math
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmate.operators import overlap
+from shelfmate.functions.overlaps import best_alike
 from shelfmate.operators.ordering import top_per_key
-from shelfmate.operators.similarity import both_ways
-from shelfmate.sources.scratch import Sized, materialize
+from shelfmate.operators.rankings import RANKING_SCHEMA, unpack
+from shelfmate.sources.scratch import Sized, materialize, task_count
 
-SKETCH_BOOKS = 6
-SKETCHES = 4
+# These decide the cost, not the result.
+SMALL_SET = 6
+SETS_PER_BLOCK = 1024
+# Floors are raised once after every set has asked at this many of its books.
+FIRST_BOOKS = 2
 
 
-def similar_users(likes: DataFrame, count: int, min_index: float, seed: int) -> DataFrame:
+def similar_users(likes: DataFrame, count: int, min_index: float) -> DataFrame:
     """Per user, up to ``count`` others whose liked books have a Jaccard index above the bound."""
     likes = materialize(likes).frame
-    users = materialize(
-        likes.groupBy("uid").agg(overlap.fingerprint("book_id"), F.count("*").alias("size"))
-    )
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "book_id")).alias(half) for half in ("high", "low"))
+    users = materialize(likes.groupBy("uid").agg(F.struct(*halves).alias("fingerprint")))
     # A set is named after its first user, and offers enough users to fill anyone's list.
     enough = count + 1
     sets = materialize(
         top_per_key(users.frame, ["fingerprint"], ["uid"], enough)
-        .groupBy("fingerprint", "size")
+        .groupBy("fingerprint")
         .agg(F.min("uid").alias("set_id"), F.collect_list("uid").alias("uids"))
     )
-    sizes = sets.as_lookup().select("set_id", "size")
-    memberships = materialize(likes.toDF("set_id", "member").join(sizes, "set_id"))
-    alike = _alike_sets(memberships, enough, min_index, seed)
+    alike = _alike_sets(_books_by_rarity(likes, sets), count, min_index)
     alike = alike.union(sets.frame.selectExpr("set_id", "set_id", "1D"))
 
     offer = "transform(uids, other_uid -> struct(-similarity AS negated, other_uid))"
     offers = materialize(
-        top_per_key(alike, ["set_id"], [F.desc("similarity"), "other_id"], enough)
-        .join(sets.as_lookup().selectExpr("set_id AS other_id", "uids"), "other_id")
+        alike.join(sets.as_lookup().selectExpr("set_id AS other_id", "uids"), "other_id")
         .groupBy("set_id")
         .agg(F.expr(f"slice(sort_array(flatten(collect_list({offer}))), 1, {enough}) AS offers"))
         .join(sets.as_lookup().select("set_id", "fingerprint"), "set_id")
@@ -54,60 +59,116 @@ def similar_users(likes: DataFrame, count: int, min_index: float, seed: int) ->
     )
 
 
-def _alike_sets(memberships: Sized, enough: int, min_index: float, seed: int) -> DataFrame:
-    """Pairs of ``set_id`` and ``other_id`` with their true ``similarity``.
+def _books_by_rarity(likes: DataFrame, sets: Sized) -> Sized:
+    """Per ``set_id``, its ``size`` and the hashes of its ``books``, the least liked first."""
+    fans = materialize(likes.groupBy("book_id").count())
+    rarest_first = "sort_array(collect_list(struct(count, xxhash64(book_id) AS book))).book"
+    return materialize(
+        likes.toDF("set_id", "book_id")
+        .join(sets.as_lookup(), "set_id", "left_semi")
+        .join(fans.as_lookup(), "book_id")
+        .groupBy("set_id")
+        .agg(F.expr("int(count(*)) AS size"), F.expr(f"{rarest_first} AS books")),
+        large=F.count_if(F.col("size") > SMALL_SET),
+    )
+
 
-    A full bucket proves that ``enough`` sets are at least as similar as its last offer. The best
-    such proof is a set's floor, and sets that cannot reach it are not even paired.
+def _alike_sets(sets: Sized, count: int, min_index: float) -> DataFrame:
+    """Per ``set_id``, its ``count`` best ``other_id`` with their ``similarity``.
+
+    A search may underrate a pair that it meets at the wrong subset or book. At the right one the
+    pair is either rated in full or beaten by ``count`` others, so no underrated pair is left.
     """
-    buckets = materialize(_buckets(memberships, seed))
+
+    def best(found: DataFrame) -> DataFrame:
+        rated = found.groupBy("set_id", "other_id").agg(F.max("similarity").alias("similarity"))
+        order = [F.desc("similarity"), "other_id"]
+        return materialize(top_per_key(rated, ["set_id"], order, count)).frame
+
+    found = best(_among_small_sets(sets, count, min_index))
+    for first, end in pairwise((0, FIRST_BOOKS, math.inf) if sets.figures["large"] else ()):
+        floors = found.where(f"rank = {count}").selectExpr("set_id", "similarity AS floor")
+        with_floor = sets.frame.join(floors, "set_id", "left").fillna(min_index, ["floor"])
+        more = _with_large_sets(with_floor, count, min_index, first, end)
+        found = best(found.drop("rank").union(more))
+    return found.drop("rank")
+
+
+def _among_small_sets(sets: Sized, count: int, min_index: float) -> DataFrame:
+    """A full bucket proves that enough sets are as similar as its last offer: that is a floor."""
+    chosen = (f"if(getbit(subset, {at}) = 1, books[{at}], 0)" for at in range(SMALL_SET))
+    small = sets.narrow(lambda rows: rows.where(f"size <= {SMALL_SET}"))
+    buckets = (
+        small.spread("set_id", fan_out=2**SMALL_SET)
+        .withColumn("subset", F.expr("explode(sequence(1, shiftleft(1, size) - 1))"))
+        .selectExpr(
+            "set_id", "size", f"{' ^ '.join(chosen)} AS bucket", "bit_count(subset) AS shared"
+        )
+    )
     offer = F.expr("sort_array(collect_list(struct(size AS other_size, set_id AS other_id)))")
     offers = materialize(
-        top_per_key(buckets.frame, ["bucket", "is_large"], ["size", "set_id"], enough)
+        top_per_key(buckets, ["bucket"], ["size", "set_id"], count + 1)
         .groupBy("bucket")
         .agg(offer.alias("offers"))
         .where("size(offers) > 1")
     )
-    proven = overlap.jaccard("shared", "size", f"get(offers, {enough - 1}).other_size")
-    met = (
-        buckets.spread("set_id", fan_out=enough)
-        .join(offers.as_lookup(), "bucket")
+    proven = F.expr(f"shared / (size + get(offers, {count}).other_size - shared)")
+    return (
+        buckets.join(offers.as_lookup(), "bucket")
         .withColumn("floor", F.zeroifnull(F.max(proven).over(Window.partitionBy("set_id"))))
         .selectExpr("set_id", "size", "shared", "floor", "inline(offers)")
-        .where("set_id != other_id")
-    )
-    both_small = F.greatest("size", "other_size") <= SKETCH_BOOKS
-    index = overlap.jaccard("shared", "size", "other_size")
-    small = (
-        met.where(both_small & (index > min_index) & (index >= F.col("floor")))
-        .groupBy("set_id", "other_id")
-        .agg(F.max(index).alias("similarity"))
+        .withColumn("similarity", F.expr("shared / (size + other_size - shared)"))
+        .where(f"set_id != other_id AND similarity > {min_index}D AND similarity >= floor")
+        .select("set_id", "other_id", "similarity")
     )
-    sizes_allow = F.expr("least(size, other_size) / greatest(size, other_size) >= floor")
-    promising = met.where(~both_small & sizes_allow & (F.col("shared") / SKETCH_BOOKS > min_index))
-    large = overlap.verify(promising, memberships, min_index)
-    return small.union(both_ways(large, "set_id", "other_id"))
 
 
-def _buckets(memberships: Sized, seed: int) -> DataFrame:
-    """One row per set and subset of its sketches; ``shared`` is the size of the subset."""
-    is_large = f"size > {SKETCH_BOOKS}"
-    sketched = memberships.frame.selectExpr(
-        "*", f"explode(sequence(1, if({is_large}, {SKETCHES}, 1))) AS sketch"
+def _with_large_sets(
+    sets: DataFrame, count: int, min_index: float, first: int, end: float
+) -> DataFrame:
+    """The best pairs with a large set that are met by asking at each set's books in a range.
+
+    A book has one bucket where large sets are offered and one for small sets. Buckets are cut into
+    tiles of bounded size, and a tile returns only each asking set's best.
+    """
+    is_large = F.col("size") > SMALL_SET
+    # What a pair can reach if this is the rarest book that it has in common.
+    at_most = F.expr(f"(size - at) / greatest(size, {SMALL_SET + 1})")
+    asks = (F.col("at") >= first) & (F.col("at") < end) & (at_most > F.col("floor"))
+    roles = F.expr("stack(3, false, is_large, true, true, true, false) AS (is_asking, for_large)")
+    entries = (
+        sets.select("*", F.posexplode("books").alias("at", "book"))
+        .where(at_most > min_index)
+        .withColumns({"is_large": is_large, "asks": asks})
+        .select("*", roles)
+        .where("NOT is_asking OR asks AND (for_large OR is_large)")
     )
-    order = [F.xxhash64(F.lit(seed), "sketch", "member"), "member"]
-    chosen = (f"if(getbit(subset, {at}) = 1, books[{at}], 0)" for at in range(SKETCH_BOOKS))
-    return (
-        top_per_key(sketched, ["set_id", "sketch"], order, SKETCH_BOOKS)
-        .groupBy("set_id", "sketch", "size")
-        .agg(F.collect_list(F.xxhash64("member")).alias("books"))
-        .withColumn("subset", F.expr("explode(sequence(1, shiftleft(1, size(books)) - 1))"))
-        .selectExpr(
-            "set_id",
-            "size",
-            f"{is_large} AS is_large",
-            f"{' ^ '.join(chosen)} AS bucket",
-            "bit_count(subset) AS shared",
+    bucket = ["book", "for_large"]
+    loads = materialize(
+        entries.groupBy(bucket)
+        .agg(
+            F.count_if("is_asking").alias("asking"),
+            F.expr("count_if(NOT is_asking) AS offered"),
+            F.sum("size").alias("all_sizes"),
         )
-        .distinct()
+        .where("asking > 0 AND offered > 0"),
+        cells=F.expr("sum(double(asking) * offered)"),
+    )
+
+    own_block = f"pmod(hash(set_id), ceil(if(is_asking, asking, offered) / {SETS_PER_BLOCK}))"
+    other_blocks = f"sequence(0, (if(is_asking, offered, asking) - 1) div {SETS_PER_BLOCK})"
+    tile = "if(is_asking, array(block, other_block), array(other_block, block)) AS tile"
+    # A collector's long list is not sent where all others together are too small to resemble it.
+    other_sizes = F.expr("all_sizes - size * if(asks AND is_large AND for_large, 2, 1)")
+    rest = "slice(books, at + 2, size) AS rest"
+    ranked = (
+        entries.join(loads.as_lookup(), bucket)
+        .where(other_sizes > min_index * F.col("size"))
+        .withColumn("block", F.expr(own_block))
+        .withColumn("other_block", F.explode(F.expr(other_blocks)))
+        .selectExpr(*bucket, tile, "is_asking", "set_id", "size", "floor", rest)
+        .repartition(task_count(sets.sparkSession, loads.figures["cells"] or 0), *bucket, "tile")
+        .groupBy(*bucket, "tile")
+        .applyInArrow(lambda rows: best_alike(rows, count), RANKING_SCHEMA)
     )
+    return unpack(ranked).select("book_id", "neighbor_id", "similarity")

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.functions.metrics import MaskMatch
+from shelfmate.functions.metrics import MaskMatch, Metrics, of_part
 from shelfmate.functions.scoring import matches_by_distance, matching_pairs, pairs_by_rank
 from shelfmate.operators.tiles import Profiles, map_tiles
 from shelfmate.sources.scratch import Sized
@@ -18,12 +18,14 @@ from shelfmate.sources.scratch import Sized
 EXACT_MATCH = MaskMatch.exact()
 
 
-def similar_pairs(left: Profiles, right: Profiles, match: MaskMatch = EXACT_MATCH) -> DataFrame:
+def similar_pairs(left: Profiles, right: Profiles, match: Metrics = EXACT_MATCH) -> DataFrame:
     """One row per left book (``book1_id``) and different right book (``book2_id``) with a match.
 
     ``vector_pairs`` counts their matches and ``similarity`` is the matches' mean Jaccard index.
     """
-    return map_tiles(left, right, lambda a, b, _: matching_pairs(match, a, b), _pair_schema(left))
+    return map_tiles(
+        left, right, lambda a, b, at: matching_pairs(of_part(match, at), a, b), _pair_schema(left)
+    )
 
 
 def similar_pairs_with_extremes(profiles: Profiles, match: MaskMatch = EXACT_MATCH) -> DataFrame:
@@ -57,10 +59,10 @@ def ranked_pairs(profiles: Profiles, matches: Mapping[int, MaskMatch]) -> DataFr
     )
 
 
-def pairs_touching(profiles: Profiles, books: Sized) -> DataFrame:
-    """The exact pairs that have one of ``books`` at either end."""
-    touched = profiles.among(books)
-    return similar_pairs(touched, profiles).union(similar_pairs(profiles.without(books), touched))
+def pairs_touching(profiles: Profiles, books: Sized, match: Metrics = EXACT_MATCH) -> DataFrame:
+    """The pairs that have one of ``books`` at either end."""
+    touched, others = profiles.among(books), profiles.without(books)
+    return similar_pairs(touched, profiles, match).union(similar_pairs(others, touched, match))
 
 
 def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:

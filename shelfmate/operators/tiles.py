@@ -81,7 +81,8 @@ class Profiles:
         return replace(self, frame=others)
 
     def in_parts(self, parts: Sequence[int]) -> "Profiles":
-        return replace(self, sizes={part: self.sizes[part] for part in parts})
+        frame = self.frame.where(F.col(self.within).isin(*parts)) if self.within else self.frame
+        return replace(self, frame=frame, sizes={part: self.sizes[part] for part in parts})
 
 
 def map_tiles(left: Profiles, right: Profiles, kernel: Kernel, schema: str) -> DataFrame:

@@ -14,7 +14,6 @@ from shelfmate.operators.shelves import liked_books
 from shelfmate.operators.similar_users import similar_users
 from shelfmate.operators.tiles import Profiles
 from shelfmate.queries import common, sql
-from shelfmate.settings import GROUPED
 
 CENTRALITY_STEPS = 20
 
@@ -93,7 +92,7 @@ COREADER_NEIGHBORS_SQL = f"""{WITH_COREADERS}
 def similar_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, up to ten users with nearly the same favorites."""
     likes = liked_books(common.behavior(spark, data_dir))
-    return similar_users(likes, count=10, min_index=0.2, seed=GROUPED.seed)
+    return similar_users(likes, count=10, min_index=0.2)
 
 
 def similar_book_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,4 +113,4 @@ def minhash_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def coreader_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of books that share much of their readership, such as the volumes of a series."""
     behavior = common.behavior(spark, data_dir)
-    return coreaders.coreader_pairs(behavior, GROUPED.max_distance, GROUPED.seed)
+    return coreaders.Coreaders(behavior).close_pairs(GROUPED.max_distance)

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmate.learning import favorites, ratings
+from shelfmate.learning import favorites, ratings, tastes
 from shelfmate.queries import common, predictions
 from tests import brute_force
 from tests.compare import rows_of
@@ -72,6 +72,17 @@ def test_learned_lists_beat_the_most_read_books(spark, data_dir, medium_dir, pas
     assert data_dir != medium_dir or ours >= 1.1 * baseline
 
 
+def test_with_enough_factors_the_model_holds_every_step_of_every_user(spark, tmp_path):
+    marks = np.random.default_rng(0).random((60, 40)) < 0.1
+    marks[0] = marks[:, 0] = True
+    keys = [(str(user), f"{book:02}") for user, book in zip(*np.nonzero(marks))]
+    tastes.train(spark.createDataFrame(keys, ["uid", "book_id"]), str(tmp_path), rank=40, passes=2)
+    model = sorted(rows_of(spark.read.parquet(str(tmp_path / tastes.BOOK_FACTORS))))
+    *_, leads, draws = map(np.array, zip(*model))
+    flows = (marks / np.sqrt(marks.sum(axis=1, keepdims=True))).T @ marks
+    assert leads @ draws.T == pytest.approx(flows / flows.sum(axis=1, keepdims=True), abs=1e-5)
+
+
 def test_predicted_ratings_beat_the_book_means(spark, data_dir, medium_dir, past, later):
     actual = {(row["uid"], row["book_id"]): row["rating"] for row in rated(later)}
     result = rows_of(predictions.predict_ratings(spark, data_dir))

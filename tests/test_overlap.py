@@ -4,9 +4,11 @@ import random
 from collections import defaultdict
 from itertools import permutations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfmate.operators import coreaders, overlap
+from shelfmate.operators import coreaders, similar_users
 from shelfmate.queries import neighbors, pairs, recommendations
 from tests import brute_force, samples
 from tests.compare import assert_matches_sql, rows_of
@@ -36,32 +38,75 @@ def close_pairs(sets):
 
 
 @pytest.mark.parametrize(
-    ("query", "bulk_books", "bulk_readers"),
+    ("query", "bulk_books", "block"),
     [
-        (neighbors.coreader_neighbors, 2, 63),
-        (neighbors.coreader_neighbors, 30, 2),
-        (recommendations.recommend_from_coreaders, 30, 63),
+        (neighbors.coreader_neighbors, 2, 1024),
+        (neighbors.coreader_neighbors, 30, 5),
+        (recommendations.recommend_from_coreaders, 30, 20),
     ],
 )
-def test_bulk_readers_count_in_full(spark, odd_dir, monkeypatch, query, bulk_books, bulk_readers):
+def test_bulk_readers_count_in_full(spark, odd_dir, monkeypatch, query, bulk_books, block):
     monkeypatch.setattr(coreaders, "BULK_BOOKS", bulk_books)
-    monkeypatch.setattr(coreaders, "BULK_READERS", bulk_readers)
-    monkeypatch.setattr(overlap, "CHUNK", 5)
+    monkeypatch.setattr(coreaders, "MAX_BLOCK", block)
     assert_matches_sql(query(spark, odd_dir), odd_dir, SPECIFICATIONS[query])
 
 
-def test_books_with_shared_readers_are_found_at_their_true_distance(spark, data_dir):
+def as_rows(spark, marks):
+    """A made-up matrix of users and books as rows, with ids that sort like their numbers."""
+    uid, book_id = ([f"{at:05}" for at in axis] for axis in np.nonzero(marks))
+    return spark.createDataFrame(pa.table({"uid": uid, "book_id": book_id}))
+
+
+def jaccard_matrix(marks):
+    """The index of every two different rows."""
+    shared, sizes = marks.astype(np.float32) @ marks.T.astype(np.float32), marks.sum(axis=1)
+    np.fill_diagonal(shared, 0)
+    return shared / (sizes[:, None] + sizes - shared)
+
+
+def test_hundreds_of_crawlers_are_never_paired_out(spark):
+    draw, books = np.random.default_rng(1), 1500
+    marks = draw.random((1300, books)) < np.repeat([0.5, 0.002], [300, 1000])[:, None]
+    search = coreaders.Coreaders(as_rows(spark, marks))
+    assert search._scored(10, min_index=0).count() + search._pairs.count() < books**2 / 20
+
+    truth = jaccard_matrix(marks.T)
+    expected = np.argsort(-truth, axis=1, kind="stable")[:, :10]
+    found = sorted(rows_of(search.neighbors(10)))
+    assert [int(neighbor) for _, _, neighbor, *_ in found] == expected.ravel().tolist()
+    assert all(index == truth[int(book), int(other)] for book, _, other, _, index in found)
+
+
+@pytest.mark.parametrize("sizes", [[20] * 8000, [1, 2, 3, 5, 6, 7, 9, 14, 30, 200] * 150], ids=len)
+def test_users_of_skewed_likes_get_their_true_best_ten(spark, monkeypatch, sizes):
+    monkeypatch.setattr(similar_users, "SETS_PER_BLOCK", len(sizes) // 10)
+    draw, popularity = np.random.default_rng(1), 1 / np.arange(1, 3101)
+    # The smallest of such draws are a sample by popularity, without replacement.
+    places = (draw.exponential(size=(len(sizes), 3100)) / popularity).argsort().argsort()
+    marks = places < np.array(sizes)[:, None]
+    truth = jaccard_matrix(marks)
+    best = np.partition(truth, -10)[:, -10:]
+
+    found = rows_of(similar_users.similar_users(as_rows(spark, marks), count=10, min_index=0.2))
+    assert all(index == truth[int(uid), int(other)] for uid, _, other, index in found)
+    assert len({(uid, other) for uid, _, other, _ in found}) == len(found)
+    assert sum(index for *_, index in found) == pytest.approx(best[best > 0.2].sum(), rel=1e-9)
+
+
+def test_books_with_shared_readers_are_found_at_their_true_distance(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(coreaders, "BULK_BOOKS", 40)
+    monkeypatch.setattr(coreaders, "MAX_BLOCK", 30)
     rows = brute_force.clean(samples.read_table(data_dir, "user_behavior"))
     readers = brute_force.sets_by(rows, lambda row: row["book_id"], lambda row: row["uid"])
     truth = close_pairs(readers)
     result = rows_of(pairs.coreader_pairs_approx(spark, data_dir))
     found = {(a, b): distance for a, b, distance in result}
-    assert len(result) == len(found) >= 0.9 * len(truth)
+    assert len(result) == len(found) == len(truth)
     assert all(found[a, b] == found[b, a] == pytest.approx(1 - truth[a, b]) for a, b in found)
     assert all(pair in found for pair, index in truth.items() if index == 1)
 
 
-def test_similar_users_come_close_to_the_true_best_ten(spark, data_dir):
+def test_similar_users_are_the_true_best_ten(spark, data_dir):
     rows = brute_force.clean(samples.read_table(data_dir, "user_behavior"))
     truth, alike, found = close_pairs(brute_force.likes(rows)), defaultdict(list), defaultdict(list)
     for (uid, _), index in truth.items():
@@ -72,4 +117,4 @@ def test_similar_users_come_close_to_the_true_best_ten(spark, data_dir):
         assert similarity == truth[uid, other] and rank == len(found[uid]) <= 10
     assert all(entries == sorted(set(entries)) for entries in found.values())
     total = -sum(negated for entries in found.values() for negated, _ in entries)
-    assert total >= 0.9 * sum(sum(sorted(indexes)[-10:]) for indexes in alike.values())
+    assert total == pytest.approx(sum(sum(sorted(indexes)[-10:]) for indexes in alike.values()))
