@@ -1,6 +1,7 @@
 """Reports on how vectors match, for choosing the distance bound and the number of hash tables.
 
-Vector pairs are counted per pair of masks from totals, and never listed.
+Vector pairs are counted per pair of masks from totals, and never listed. As everywhere, a number
+of vector pairs that exceeds a bigint is shown as null, and figures derived from it stay exact.
 """
 
 from collections.abc import Sequence
@@ -24,15 +25,14 @@ def distance_histogram(profiles: Profiles) -> DataFrame:
     vector_pairs = (
         _vector_pairs_by_masks(profiles.frame, **labels)
         .groupBy("distance_60ths", F.col("admitted").cast("boolean"))
-        .agg(F.sum("pairs").cast("bigint").alias("vector_pairs"))
+        .agg(F.sum("pairs").alias("pairs"))
+        .where("pairs > 0")
+        .withColumn("vector_pairs", F.col("pairs").try_cast("bigint"))
     )
     relations = {int(distance): distances == distance for distance in np.unique(distances)}
-    book_pairs = count_book_pairs(profiles, relations).toDF("distance_60ths", "book_pairs")
-    return (
-        vector_pairs.where("vector_pairs > 0")
-        .join(book_pairs, "distance_60ths")
-        .select("distance_60ths", "vector_pairs", "book_pairs", "admitted")
-    )
+    counted = count_book_pairs(profiles, dict.fromkeys(profiles.sizes, relations))
+    both = vector_pairs.join(counted.toDF("distance_60ths", "book_pairs"), "distance_60ths")
+    return both.select("distance_60ths", "vector_pairs", "book_pairs", "admitted")
 
 
 def recall_report(profiles: Profiles, signatures: np.ndarray, sizes: Sequence[int]) -> DataFrame:
@@ -42,21 +42,26 @@ def recall_report(profiles: Profiles, signatures: np.ndarray, sizes: Sequence[in
         "sure_matches": EXACT_MATCH.index == EXACT_MATCH.unit,
         **{f"found_{size}": EXACT_MATCH.found_by(signatures[:, :size]).admitted for size in sizes},
     }
-    sums = [F.expr(f"bigint(zeroifnull(sum(pairs * {kind}))) AS {kind}") for kind in kinds]
+    sums = [F.expr(f"zeroifnull(sum(if({kind} = 1, pairs, 0))) AS {kind}") for kind in kinds]
     by_size = ", ".join(f"{size}, found_{size}" for size in sizes)
+    counts = ("true_matches", "sure_matches", "found_matches")
     return (
         _vector_pairs_by_masks(profiles.frame, **kinds)
         .agg(*sums)
         .selectExpr("*", f"stack({len(sizes)}, {by_size}) AS (hash_tables, found_matches)")
-        .select("hash_tables", "true_matches", "sure_matches", "found_matches")
-        .withColumn("recall", F.try_divide("found_matches", "true_matches"))
+        .selectExpr(
+            "hash_tables",
+            *(f"try_cast({name} AS bigint) AS {name}" for name in counts),
+            "try_divide(double(found_matches), double(true_matches)) AS recall",
+        )
     )
 
 
-def count_book_pairs(profiles: Profiles, relations: dict[int, np.ndarray]) -> DataFrame:
+def count_book_pairs(profiles: Profiles, relations: dict[int, dict[int, np.ndarray]]) -> DataFrame:
     """Per ``relation`` between masks, the ordered ``book_pairs`` with two vectors so related.
 
-    Only which masks a book has matters here, so books with the same masks are counted as one.
+    Every part of the profiles has its own numbered ``relations``. Only which masks a book has
+    matters here, so books with the same masks are counted as one.
     """
     scope = profiles.scope
     alike = materialize(
@@ -68,7 +73,7 @@ def count_book_pairs(profiles: Profiles, relations: dict[int, np.ndarray]) -> Da
     counts = map_tiles(
         classes,
         classes,
-        lambda a, b, _: count_related_books(relations, a, b),
+        lambda a, b, part: count_related_books(relations[part], a, b),
         "relation bigint, book_pairs bigint",
     )
     return counts.groupBy(*scope, "relation").agg(F.sum("book_pairs").alias("book_pairs"))

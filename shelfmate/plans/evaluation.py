@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate, product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ from shelfmate.sources.scratch import Sized, materialize
 # A trial is good enough if its quality is at least this share of the best one's.
 QUALITY_TOLERANCE = 0.95
 
+Rules = dict[int, MaskMatch]
+
 
 @dataclass(frozen=True)
 class Trials:
@@ -43,16 +46,27 @@ class Trials:
         combinations = product(self.hash_tables, self.max_distances)
         return [Settings(hash_tables=tables, max_distance=bound) for tables, bound in combinations]
 
-    def match_rules(self, spark: SparkSession) -> list[MaskMatch]:
-        """One rule per search. Searches with more hash tables include those with fewer."""
+    def match_rules(self, spark: SparkSession) -> list[Rules]:
+        """Per search, each group's rule, from the hash model that a run would make for that group.
+
+        A model's first tables do not depend on how many follow, so one serves all searches.
+        """
         most = max(tables or 1 for tables in self.hash_tables)
-        signatures = minhash.mask_signatures(spark, minhash.make_model(spark, most, self.seed))
-        return [
-            search.exact_match.found_by(signatures[:, : search.hash_tables])
-            if search.hash_tables
-            else search.exact_match
-            for search in self.searches
-        ]
+
+        def signatures(group: int) -> np.ndarray:
+            seed = Settings(seed=self.seed).model_seed(group)
+            return minhash.mask_signatures(spark, minhash.make_model(spark, most, seed))
+
+        groups = range(1, max(self.groups) + 1)
+        by_group = run_together(spark, *(partial(signatures, group) for group in groups))
+        numbered = dict(enumerate((own for count in self.groups for own in by_group[:count]), 1))
+
+        def rules(exact: MaskMatch, tables: int | None) -> Rules:
+            if not tables:
+                return dict.fromkeys(numbered, exact)
+            return {group_id: exact.found_by(own[:, :tables]) for group_id, own in numbered.items()}
+
+        return [rules(search.exact_match, search.hash_tables) for search in self.searches]
 
     def with_all_groups(self, rows: DataFrame) -> DataFrame:
         """Repeat rows for every way to split the users, whose groups are numbered through."""
@@ -128,7 +142,7 @@ def tune(behavior: DataFrame, changes: DataFrame, trials: Trials) -> DataFrame:
 
 
 def _scores(
-    trials: Trials, held_out: _HeldOut, profiles: Profiles, matches: list[MaskMatch]
+    trials: Trials, held_out: _HeldOut, profiles: Profiles, matches: list[Rules]
 ) -> DataFrame:
     def ranking(depth: int, wanted: Sized) -> DataFrame:
         books = wanted.narrow(lambda rows: rows.select("group_id", "book_id"))
@@ -146,14 +160,18 @@ def _scores(
     return score_picks(picked, held_out.targets, trials.depths, ["groups", "search"])
 
 
-def _volumes(trials: Trials, profiles: Profiles, matches: list[MaskMatch]) -> DataFrame:
+def _volumes(trials: Trials, profiles: Profiles, matches: list[Rules]) -> DataFrame:
     """Every trial with its ``settings`` and ``stored_pairs``, which are counted, not listed."""
     settings = constant(
         [asdict(search) for search in trials.searches],
         "array<struct<hash_tables: int, max_distance: double>>",
     )
+    relations = {
+        group_id: {at: rules[group_id].admitted for at, rules in enumerate(matches)}
+        for group_id in profiles.sizes
+    }
     return (
-        count_book_pairs(profiles, {at: match.admitted for at, match in enumerate(matches)})
+        count_book_pairs(profiles, relations)
         .groupBy(trials.group_count(), F.expr("int(relation) AS search"))
         .agg(F.sum("book_pairs").alias("stored_pairs"))
         .withColumn("settings", F.get(settings, "search"))

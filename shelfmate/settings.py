@@ -17,6 +17,8 @@ class Settings:
     depth: books recommended per liked book.
     seed: seed of newly made hash models.
     exclude_liked: whether books that a user already likes are kept out of their list.
+    farthest_first: rank each liked book's single matches by falling distance instead, for
+        comparison with lists made that way. Books then repeat, and liked ones are not excluded.
     """
 
     groups: int | None = 10
@@ -25,6 +27,7 @@ class Settings:
     depth: int = 10
     seed: int = 42
     exclude_liked: bool = True
+    farthest_first: bool = False
 
     def __post_init__(self) -> None:
         for name in ("groups", "hash_tables", "depth"):
@@ -47,8 +50,14 @@ class Settings:
     def exact_match(self) -> MaskMatch:
         return MaskMatch.exact(len(MEASURES), self.max_distance)
 
+    def model_seed(self, group: int) -> int:
+        """Every group has a hash model of its own; 0 stands for a run without groups."""
+        return self.seed + group
+
 
 GROUPED = Settings()
 GROUPED_EXACT = Settings(hash_tables=None)
 UNGROUPED = Settings(groups=None, hash_tables=3, depth=50)
 UNGROUPED_EXACT = Settings(groups=None, hash_tables=None, depth=50)
+# Ten exact picks per liked book, among all books.
+AMONG_ALL_BOOKS = Settings(groups=None, hash_tables=None)

@@ -3,10 +3,17 @@
 import math
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
-from shelfmate.plans.evaluation import QUALITY_TOLERANCE
-from shelfmate.queries import intake, pairs, recommendations
+from shelfmate.operators import match_reports
+from shelfmate.operators.reports import later_likes
+from shelfmate.operators.similarity import EXACT_MATCH
+from shelfmate.operators.tiles import Profiles
+from shelfmate.plans import stages
+from shelfmate.plans.evaluation import QUALITY_TOLERANCE, Trials, tune
+from shelfmate.queries import common, intake, pairs, recommendations
+from shelfmate.settings import Settings
 from tests import brute_force
 from tests.compare import rows_of, run_sql
 from tests.samples import read_table
@@ -52,3 +59,32 @@ def test_tuning_measures_exact_trials_right_and_picks_a_cheap_good_one(spark, od
 
 def test_tuning_on_nothing_has_no_trials(spark, empty_dir):
     assert recommendations.tune_recommender(spark, empty_dir).count() == 0
+
+
+def test_a_hashed_grouped_trial_measures_the_run_with_its_settings(spark, small_dir):
+    behavior, changes = common.behavior(spark, small_dir), common.changes(spark, small_dir)
+    trials = Trials(groups=(2, 4), hash_tables=(1, 3), max_distances=(0.8,), depths=(10,))
+    (trial,) = tune(behavior, changes, trials).where("groups = 4 AND hash_tables = 1").collect()
+
+    settings = Settings(groups=4, hash_tables=1)
+    run = common.store_pairs(behavior, settings)
+    lists = dict(rows_of(stages.recommend(run, settings)))
+    targets = set(rows_of(later_likes(behavior, changes).frame))
+    picks = {(uid, book) for uid, _ in targets for book in lists[uid]}
+    assert trial.stored_pairs == stages.stored_pairs(run, settings).count()
+    assert (trial.picks, trial.hits) == (len(picks), len(picks & targets))
+
+
+def test_counts_beyond_a_bigint_spoil_no_other_figure(spark):
+    books = spark.range(20).selectExpr(
+        "string(id) AS book_id", "array_repeat(200000000L, 31) AS profile"
+    )
+    profiles = Profiles.store(books)
+    histogram = match_reports.distance_histogram(profiles).collect()
+    assert len(histogram) == len(np.unique(EXACT_MATCH.index))
+    assert {(row.vector_pairs, row.book_pairs) for row in histogram} == {(None, 20 * 19)}
+
+    only_equal_masks = np.arange(31)[:, None]
+    (report,) = match_reports.recall_report(profiles, only_equal_masks, [1]).collect()
+    assert report.true_matches is None
+    assert report.recall == pytest.approx(31 / EXACT_MATCH.admitted.sum())
