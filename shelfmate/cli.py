@@ -1,4 +1,4 @@
-"""The command line. A location is a Parquet path if it has a slash, else a table of the catalog."""
+"""The command line. A location is a path if it has a slash, else a name in the catalog."""
 
 import argparse
 import importlib
@@ -11,6 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmate import queries
+from shelfmate.operators.lists import list_changes
 from shelfmate.plans import direct, incremental, intake, stages
 from shelfmate.plans.progress import Progress
 from shelfmate.plans.runs import StageError, run_stages
@@ -33,7 +34,7 @@ DERIVED_TABLES = {
 }
 OPTIONS = {
     "--source": {"required": True, "help": "location of the input"},
-    "--output": {"required": True, "help": "folder of the stored tables"},
+    "--output": {"required": True, "help": "folder of the stored tables, or a run's database"},
     "--models": {"help": "folder of the saved hash models"},
     "--legacy": {"action": "store_true", "help": "the source has the older, wider layout"},
     "--groups": {"type": int, "help": "user groups (default 10); 0 for none"},
@@ -42,6 +43,8 @@ OPTIONS = {
     "--depth": {"type": int, "help": "books per liked book (default 10, without groups 50)"},
     "--seed": {"type": int, "help": "seed of new hash models"},
     "--keep-liked": {"action": "store_true", "help": "allow liked books in a user's list"},
+    "--farthest-first": {"action": "store_true", "help": "rank single matches by falling distance"},
+    "--run": {"required": True, "help": "folder or database of a finished run"},
     "--run-id": {"help": "go on after the finished steps of a run with this id"},
     "--groups-per-write": {"type": int, "help": "store pairs in steps of this many groups"},
     "--publish": {"metavar": "TABLE", "help": "also overwrite this catalog table with the result"},
@@ -52,6 +55,7 @@ OPTIONS = {
     "--table": {"help": "show the first rows of this table instead"},
 }
 SETTINGS = ("--groups", "--hash-tables", "--max-distance", "--depth", "--seed", "--keep-liked")
+ORDER = "--farthest-first"
 PUBLISHING = ("--publish", "--views")
 
 
@@ -73,38 +77,45 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 def features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage one: store user groups, id mappings and feature vectors."""
     behavior = _reader(args)(spark, args.source)
-    stages.prepare_features(behavior, Warehouse(spark, args.output), _settings(args))
+    stages.prepare_features(behavior, _warehouse(spark, args), _settings(args))
 
 
 def similarity(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage two: store similar book pairs."""
-    stages.find_similar_books(Warehouse(spark, args.output), _settings(args), args.models)
+    stages.find_similar_books(_warehouse(spark, args), _settings(args), args.models)
 
 
 def recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage three: store a list for every user."""
-    _publish(spark, stages.recommend(Warehouse(spark, args.output), _settings(args)), args)
+    _publish(spark, stages.recommend(_warehouse(spark, args), _settings(args), args.models), args)
 
 
 def run_direct(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the lists of an exact run without storing its pairs, for large catalogs."""
     lists = direct.recommend(_reader(args)(spark, args.source), _settings(args))
-    warehouse = Warehouse(spark, args.output)
+    warehouse = _warehouse(spark, args)
     Progress(warehouse).reopen([stages.LISTS_STEP])
     _publish(spark, warehouse.overwrite(stages.LISTS, lists), args)
 
 
 def rebuild_group(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace one group's pairs from fresh behavior."""
-    behavior, warehouse = _reader(args)(spark, args.source), Warehouse(spark, args.output)
+    behavior, warehouse = _reader(args)(spark, args.source), _warehouse(spark, args)
     stages.rebuild_group(behavior, warehouse, _settings(args), args.group, args.models)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start live tables from a behavior table."""
-    tables = LiveTables(spark, args.output)
+    tables, behavior = LiveTables(spark, args.output), _reader(args)(spark, args.source)
     with tables.batch():
-        incremental.load(tables, _reader(args)(spark, args.source), _derived(args))
+        incremental.load(tables, behavior, _derived(args), _settings(args), args.models)
+
+
+def adopt_run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start live tables from the tables of a finished run, to keep its lists current."""
+    tables, finished = LiveTables(spark, args.output), catalog.open_warehouse(spark, args.run)
+    with tables.batch():
+        incremental.adopt_run(tables, finished, _settings(args), args.models)
 
 
 def apply_changes(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -123,7 +134,8 @@ def follow_changes(spark: SparkSession, args: argparse.Namespace) -> None:
 def follow_events(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build live tables from a folder of event files and keep them current."""
     events, tables = read_feed(spark, args.source, inputs.EVENTS), LiveTables(spark, args.output)
-    jobs.follow_events(events, tables, _derived(args), args.interval).awaitTermination()
+    options = _derived(args), args.interval, _settings(args), args.models
+    jobs.follow_events(events, tables, *options).awaitTermination()
 
 
 def follow_trends(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -134,13 +146,21 @@ def follow_trends(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def answer_favorites(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer the favorites in a folder of event files from the tables of a run without groups."""
-    events, warehouse = read_feed(spark, args.source, inputs.EVENTS), Warehouse(spark, args.output)
-    pairs = stages.decoded_pairs(warehouse, UNGROUPED)
-    behavior = warehouse.read(stages.UNGROUPED_BEHAVIOR)
-    answers = jobs.answer_favorites(events, behavior, pairs, warehouse, interval=args.interval)
+    events, tables = read_feed(spark, args.source, inputs.EVENTS), LiveTables(spark, args.output)
+    finished = catalog.open_warehouse(spark, args.run or args.output)
+    pairs = stages.decoded_pairs(finished, UNGROUPED)
+    behavior = finished.read(stages.UNGROUPED_BEHAVIOR)
+    answers = jobs.answer_favorites(events, behavior, pairs, tables, interval=args.interval)
     answers.awaitTermination()
 
 
+def export_changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store, beside a run's lists, the entries by which they differ from an earlier run's."""
+    earlier, warehouse = catalog.open_warehouse(spark, args.run), _warehouse(spark, args)
+    changes = list_changes(earlier.read(stages.LISTS), warehouse.read(stages.LISTS))
+    warehouse.overwrite(stages.LIST_CHANGES, changes)
+
+
 def publish_live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Overwrite a catalog table with the current lists of live tables."""
     catalog.publish_table(LiveTables(spark, args.output).read(incremental.LISTS), args.table)
@@ -148,7 +168,7 @@ def publish_live(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split raw behavior into sound and quarantined rows, and count the latter by reason."""
-    raw, warehouse = _reader(args)(spark, args.source), Warehouse(spark, args.output)
+    raw, warehouse = _reader(args)(spark, args.source), _warehouse(spark, args)
     intake.quarantine_faulty_rows(raw, warehouse).groupBy("reason").count().show()
 
 
@@ -195,24 +215,29 @@ def build_parser() -> argparse.ArgumentParser:
     def add(handler: Callable, *options: str) -> argparse.ArgumentParser:
         name = handler.__name__.replace("_", "-")
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        command.set_defaults(handler=handler)
+        command.set_defaults(handler=handler, farthest_first=False)
         for option in options:
             command.add_argument(option, **OPTIONS[option])
         return command
 
     places, restarts = ("--source", "--output"), ("--run-id", "--groups-per-write")
-    add(run, *places, "--models", "--legacy", *SETTINGS, *restarts, *PUBLISHING)
+    add(run, *places, "--models", "--legacy", *SETTINGS, ORDER, *restarts, *PUBLISHING)
     add(features, *places, "--legacy", *SETTINGS)
     add(similarity, "--output", "--models", *SETTINGS)
-    add(recommend, "--output", *SETTINGS, *PUBLISHING)
-    add(run_direct, *places, "--legacy", *SETTINGS, *PUBLISHING).set_defaults(hash_tables=0)
+    add(recommend, "--output", "--models", *SETTINGS, ORDER, *PUBLISHING)
+    add(run_direct, *places, "--legacy", *SETTINGS, ORDER, *PUBLISHING).set_defaults(hash_tables=0)
     add(rebuild_group, *places, "--group", "--models", "--legacy", *SETTINGS)
-    add(load, *places, "--legacy", "--derive")
+    add(export_changes, "--run", "--output")
+    live = ("--derive", "--models", *SETTINGS)
+    ungrouped = {"groups": 0, "hash_tables": 0, "depth": 10}
+    add(load, *places, "--legacy", *live).set_defaults(**ungrouped)
+    add(adopt_run, "--run", "--output", "--models", *SETTINGS)
     add(apply_changes, *places)
     add(follow_changes, *places, "--interval")
-    add(follow_events, *places, "--derive", "--interval")
+    add(follow_events, *places, "--interval", *live).set_defaults(**ungrouped)
     add(follow_trends, *places, "--interval")
-    add(answer_favorites, *places, "--interval")
+    answering = add(answer_favorites, *places, "--interval")
+    answering.add_argument("--run", help="folder or database of the run, if not the output")
     add(publish_live, "--output").add_argument("table", help="the table to overwrite")
     add(validate, *places, "--legacy")
     add(inspect_database, "--table")
@@ -244,7 +269,12 @@ def _settings(args: argparse.Namespace) -> Settings:
     given = {name: getattr(args, name) for name in names if getattr(args, name) is not None}
     switched_off = {name: None for name in ("groups", "hash_tables") if given.get(name) == 0}
     defaults = UNGROUPED if "groups" in switched_off else GROUPED
-    return replace(defaults, exclude_liked=not args.keep_liked, **(given | switched_off))
+    flags = {"exclude_liked": not args.keep_liked, "farthest_first": args.farthest_first}
+    return replace(defaults, **(given | switched_off | flags))
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return catalog.open_warehouse(spark, args.output)
 
 
 def _reader(args: argparse.Namespace) -> Callable[[SparkSession, str], DataFrame]:
@@ -258,5 +288,5 @@ def _derived(args: argparse.Namespace) -> tuple:
 def _publish(spark: SparkSession, lists: DataFrame, args: argparse.Namespace) -> None:
     if args.publish:
         catalog.publish_table(lists, args.publish)
-    if args.views:
-        catalog.create_views(Warehouse(spark, args.output), spark.catalog.currentDatabase())
+    if args.views and "/" in args.output:
+        catalog.create_views(_warehouse(spark, args), spark.catalog.currentDatabase())

@@ -5,14 +5,18 @@ depends only on two masks, and ties go to the smaller id. So only the first few
 can ever be ranked, and the work is linear in the number of books.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.functions.literals import mask_table
+from shelfmate.functions.metrics import MaskMatch, parts_by_metric
+from shelfmate.operators.features import per_group, unpack_profiles
+from shelfmate.operators.lists import empty_lists
 from shelfmate.operators.ordering import top_per_key
+from shelfmate.operators.shelves import liked_shelf
 from shelfmate.operators.similarity import EXACT_MATCH
 from shelfmate.sources.scratch import materialize
 
@@ -30,7 +34,8 @@ def farthest_neighbors(counts: DataFrame, depth: int) -> DataFrame:
         return top_per_key(per_neighbor, [key], _FARTHEST_FIRST, limit)
 
     counts = materialize(counts).frame
-    offers = materialize(lowest(_offers(counts, depth, ()), "mask", depth + 1))
+    offered = _offers(counts, depth, (), {0: EXACT_MATCH})
+    offers = materialize(lowest(offered, "mask", depth + 1))
     matches = counts.join(offers.as_lookup(), "mask").where("book_id != neighbor_id")
     distance = (EXACT_MATCH.unit - F.col("index")) / EXACT_MATCH.unit
     return lowest(matches, "book_id", depth).select(
@@ -39,16 +44,21 @@ def farthest_neighbors(counts: DataFrame, depth: int) -> DataFrame:
 
 
 def farthest_match_lists(
-    shelf: DataFrame, counts: DataFrame, depth: int, scope: Sequence[str] = ()
+    behavior: DataFrame,
+    profiles: DataFrame,
+    depth: int,
+    scope: Sequence[str],
+    rules: Mapping[int, MaskMatch],
 ) -> DataFrame:
-    """Per user, the books of each seed's ``depth`` farthest matches, ascending.
+    """Per user, the books of each liked book's ``depth`` farthest matches, ascending.
 
     Every matching pair of vectors is an entry of its own, so books repeat, and none is excluded.
+    ``rules`` says what matches in each group, or under 0 if ``scope`` is empty.
     """
     keys, by_mask = [*scope, "book_id"], [*scope, "mask"]
-    counts = materialize(counts)
+    counts = materialize(unpack_profiles(per_group(profiles, behavior) if scope else profiles))
     offers = (
-        _offers(counts.frame, depth, scope)
+        _offers(counts.frame, depth, scope, rules)
         .groupBy(*by_mask, *_FARTHEST_FIRST)
         .agg(F.sum("offered").alias("offered"))
     )
@@ -68,16 +78,27 @@ def farthest_match_lists(
         .agg(F.expr(f"slice({in_order}, 1, {depth}) AS books"))
     )
     return (
-        shelf.join(materialize(per_book).as_lookup(), keys, "left")
+        liked_shelf(behavior, scope)
+        .distinct()
+        .join(materialize(per_book).as_lookup(), keys, "left")
         .groupBy("uid")
         .agg(F.sort_array(F.flatten(F.collect_list("books"))).alias("recommended_books"))
+        .union(empty_lists(behavior))
     )
 
 
-def _offers(counts: DataFrame, depth: int, scope: Sequence[str]) -> DataFrame:
+def _offers(
+    counts: DataFrame, depth: int, scope: Sequence[str], rules: Mapping[int, MaskMatch]
+) -> DataFrame:
     """For each mask, the matches that the first ids under every other mask offer it."""
     earliest = top_per_key(counts, [*scope, "mask"], ["book_id"], depth + 1)
-    partners = mask_table(F.col("mask"), EXACT_MATCH.admitted, index=EXACT_MATCH.index)
+    part, mask = F.col(*scope) if scope else F.lit(0), F.col("mask")
+    partners = F.coalesce(
+        *(
+            F.when(part.isin(parts), mask_table(mask, rule.admitted, index=rule.index))
+            for rule, parts in parts_by_metric(rules, rules).items()
+        )
+    )
     return earliest.select(
         *scope,
         F.col("book_id").alias("neighbor_id"),

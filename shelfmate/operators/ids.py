@@ -17,12 +17,14 @@ def id_mapping(rows: DataFrame, column: str, number: str) -> Sized:
     return index_ids(rows, column, number).narrow(lambda ids: ids.drop("row_count"))
 
 
-def index_new_ids(rows: DataFrame, mapping: DataFrame, column: str, number: str) -> DataFrame:
-    """Number the ids that ``mapping`` lacks in the same way, going on from its last number."""
-    last = mapping.agg(F.max(number)).first()[0]
+def index_new_ids(
+    rows: DataFrame, mapping: DataFrame, column: str, number: str, start: int | None = None
+) -> Sized:
+    """Number the ids that ``mapping`` lacks in the same way, by default after its last number."""
+    if start is None:
+        start = mapping.agg(F.coalesce(F.max(number) + 1, F.lit(0))).first()[0]
     unseen = _row_counts(rows, column).join(mapping, column, "left_anti")
-    numbered = _number_by_count(unseen, column, number, start=0 if last is None else last + 1)
-    return numbered.frame.drop("row_count")
+    return _number_by_count(unseen, column, number, start).narrow(lambda ids: ids.drop("row_count"))
 
 
 def encode(rows: DataFrame, mapping: Sized, column: str, number: str) -> DataFrame:

@@ -145,6 +145,28 @@ def with_popular_fallback(lists: DataFrame, behavior: DataFrame, size: int) -> D
     return served.union(popular.withColumn("source", F.lit("popular")))
 
 
+def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per user, the books that were added to their list, removed from it or moved within it.
+
+    A user whom a table lacks has an empty list there. Only lists that differ are taken apart.
+    """
+    status = "if(old_rank IS NULL, 'added', if(new_rank IS NULL, 'removed', 'moved')) AS status"
+    return (
+        old.selectExpr("uid", "recommended_books AS old")
+        .join(new.selectExpr("uid", "recommended_books AS new"), "uid", "full")
+        .where("NOT old <=> new")
+        .selectExpr("uid", "stack(2, false, old, true, new) AS (is_new, books)")
+        .selectExpr("uid", "is_new", "posexplode(books) AS (at, book_id)")
+        .groupBy("uid", "book_id")
+        .agg(
+            F.expr("min(at + 1) FILTER (WHERE NOT is_new) AS old_rank"),
+            F.expr("min(at + 1) FILTER (WHERE is_new) AS new_rank"),
+        )
+        .where("NOT old_rank <=> new_rank")
+        .selectExpr("uid", "book_id", status, "old_rank", "new_rank")
+    )
+
+
 def _most_popular(counts: DataFrame, depth: int) -> DataFrame:
     best = counts.orderBy(F.desc("count"), "book_id").limit(depth)
     return pack(best.selectExpr("book_id AS neighbor_id", "double(count) AS similarity"), [])

@@ -7,6 +7,7 @@ pairs, or when the catalog is too large to store them.
 from pyspark.sql import DataFrame
 
 from shelfmate.operators.cleaning import clean
+from shelfmate.operators.farthest import farthest_match_lists
 from shelfmate.operators.features import book_profiles, per_group
 from shelfmate.operators.groups import with_user_group
 from shelfmate.operators.lists import empty_lists
@@ -15,21 +16,23 @@ from shelfmate.operators.picks import Picks, pick
 from shelfmate.operators.rankings import Ranking, deferred
 from shelfmate.operators.shelves import liked_shelf
 from shelfmate.operators.tiles import Profiles
+from shelfmate.plans.stages import match_rules
 from shelfmate.settings import Settings
 
 
 def recommend(behavior: DataFrame, settings: Settings) -> DataFrame:
     """One row per user with their ``recommended_books``, best first."""
+    if settings.farthest_first:
+        rows, rules = _rows(behavior, settings), match_rules(behavior.sparkSession, settings, None)
+        return farthest_match_lists(
+            rows, book_profiles(rows), settings.depth, settings.scope, rules
+        )
     return picks(behavior, settings).lists().union(empty_lists(clean(behavior)))
 
 
 def picks(behavior: DataFrame, settings: Settings, profiles: DataFrame | None = None) -> Picks:
     """What each user picks for each liked book. Stored ``profiles`` spare computing them."""
-    if settings.hash_tables:
-        raise ValueError("the direct search is exact, so it takes no hash tables")
-    rows = clean(behavior)
-    if settings.groups:
-        rows = with_user_group(rows, settings.groups)
+    rows = _rows(behavior, settings)
     if profiles is None:
         profiles = book_profiles(rows)
 
@@ -42,3 +45,10 @@ def picks(behavior: DataFrame, settings: Settings, profiles: DataFrame | None =
 
     shelf = liked_shelf(rows, settings.scope, settings.exclude_liked)
     return pick(shelf, deferred(ranking), settings.depth, settings.scope)
+
+
+def _rows(behavior: DataFrame, settings: Settings) -> DataFrame:
+    if settings.hash_tables:
+        raise ValueError("the direct search is exact, so it takes no hash tables")
+    rows = clean(behavior)
+    return with_user_group(rows, settings.groups) if settings.groups else rows

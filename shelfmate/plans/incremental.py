@@ -1,64 +1,99 @@
 """Keeping stored behavior, and the tables derived from it, current as rows change.
 
-``load`` stores behavior with the derived tables that are wanted. Each later batch is then followed
-down the chain, and every step works only on what the step before it changed:
+``load`` stores behavior with the derived tables that are wanted, and ``adopt_run`` takes over those
+of a batch run. Each later batch is then followed down the chain. Every step looks up only the
+stored rows that the step before it changed, and writes only its own changes:
 
-    behavior → vectors → profiles → neighbors
-                                  → pairs
-                                  → heads → lists
+    behavior → vectors → profiles ┬→ neighbors
+             → the groups' books ─┼→ pairs
+             → fans ──────────────┴→ heads → lists
 
-Call the functions that write inside ``LiveTables.batch``, so that all tables change together.
+Only the tables with a row per book are read whole, since a changed book may come close to any
+other. Call the functions that write inside ``LiveTables.batch``, so that all tables change
+together.
 """
 
 from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.functions.measures import MEASURES, presence_mask, vector_columns
-from shelfmate.operators import features, neighbors
+from shelfmate.functions.metrics import MaskMatch
+from shelfmate.operators import features, ids, neighbors
 from shelfmate.operators.cleaning import KEY, clean
 from shelfmate.operators.feeds import latest_changes
+from shelfmate.operators.groups import with_user_group
 from shelfmate.operators.lists import lists_for_all
 from shelfmate.operators.picks import head_depth
 from shelfmate.operators.rankings import pack, unpack, with_stored_head
 from shelfmate.operators.shelves import SHORT_SHELF, like_rows
 from shelfmate.operators.similarity import pairs_touching, similar_pairs
 from shelfmate.operators.tiles import Profiles
+from shelfmate.plans import intake, stages
+from shelfmate.plans.progress import Progress
 from shelfmate.session import run_together
+from shelfmate.settings import AMONG_ALL_BOOKS, Settings
 from shelfmate.sources import inputs
 from shelfmate.sources.live_tables import LiveTables, Table
 from shelfmate.sources.scratch import Sized, materialize, total_bytes
+from shelfmate.sources.warehouse import Warehouse
 
-DEPTH = 10
+_BOOK, _USER, _GROUP = ("book_id",), ("uid",), ("group_id",)
 
 # Rows note the change that made them. Deleted keys stay, so a late change cannot revive them.
-BEHAVIOR = Table("behavior", KEY)
-# Vectors count the rows behind them, and go when the last of those does.
-VECTORS = Table("book_features", ("book_id", *MEASURES))
-PROFILES = Table("book_profiles", ("book_id",))
-NEIGHBORS = Table("book_neighbors", ("book_id",))
+BEHAVIOR = Table("behavior", KEY, looked_up_by=_USER)
+# These two count the rows behind each of theirs, which goes when the last of those does.
+VECTORS = Table("book_features", (*_BOOK, *MEASURES), looked_up_by=(*_BOOK, *MEASURES))
+GROUP_BOOKS = Table("group_books", (*_GROUP, *_BOOK), looked_up_by=_BOOK)
+PROFILES = Table("book_profiles", _BOOK, looked_up_by=_BOOK)
+NEIGHBORS = Table("book_neighbors", _BOOK, within=_GROUP)
 # A pair is replaced along with either of its books.
-PAIRS = Table("book_similarity", ("book_id",), found_in=(("book1_id",), ("book2_id",)))
+PAIRS = Table("book_similarity", _BOOK, found_in=(("book1_id",), ("book2_id",)), within=_GROUP)
 # Every book's ranking, as deep as an ordinary user's list can depend on it.
-HEADS = Table("ranking_heads", ("book_id",))
-LISTS = Table("recommendations", ("uid",))
+HEADS = Table("ranking_heads", _BOOK, within=_GROUP)
+# The users who like each book, and those who like so many that they depend on more than the heads.
+FANS = Table("book_fans", KEY, looked_up_by=_BOOK)
+HEAVY_USERS = Table("heavy_users", _USER)
+LISTS = Table("recommendations", _USER)
+ID_MAPPINGS = {
+    Table(mapping.table, (mapping.column,), looked_up_by=(mapping.column,)): mapping
+    for mapping in (intake.USER_IDS, intake.BOOK_IDS)
+}
 
 DERIVED = (VECTORS, NEIGHBORS, PAIRS, LISTS)
 
 
-def load(tables: LiveTables, behavior: DataFrame, derive: Collection[Table] = ()) -> None:
-    """Store behavior in an empty root, with the tables in ``derive`` and those they rest on."""
-    if tables.has(BEHAVIOR):
-        raise ValueError(f"{tables.root} holds live tables already")
+def load(
+    tables: LiveTables,
+    behavior: DataFrame,
+    derive: Collection[Table] = (),
+    settings: Settings = AMONG_ALL_BOOKS,
+    models: str | None = None,
+) -> None:
+    """Store behavior in an empty root, with the tables in ``derive`` and those they rest on.
+
+    The settings and the location of the hash models are stored too, and hold for all later batches.
+    """
     if not set(derive) <= set(DERIVED):
         raise ValueError(f"only these can be derived: {', '.join(of.name for of in DERIVED)}")
-    rows = clean(behavior)
-    run_together(
-        tables.spark,
-        lambda: tables.overwrite(BEHAVIOR, _without_change(rows)),
-        lambda: _build(tables, rows, set(derive)),
-    )
+    _start(tables, behavior, set(derive), settings, models, given={})
+
+
+def adopt_run(
+    tables: LiveTables, run: Warehouse, settings: Settings, models: str | None = None
+) -> None:
+    """Start from the behavior, mappings, pairs and lists of a finished run with these settings."""
+    Progress(run).require([stages.LISTS_STEP])
+    given = {table: run.read(table.name) for table in (*ID_MAPPINGS, LISTS)}
+    pairs = stages.decoded_pairs(run, settings)
+    given[PAIRS] = pairs.drop("block_rank")
+    ranking = neighbors.ranking_from_pairs(pairs, settings.scope)
+    given[HEADS] = ranking(head_depth(settings.depth), None)
+    behavior = run.read(stages.behavior_table(settings))
+    _start(tables, behavior, {PAIRS, LISTS}, settings, models, given)
 
 
 def current_behavior(tables: LiveTables) -> DataFrame:
@@ -77,18 +112,20 @@ def apply_changes(tables: LiveTables, changes: DataFrame) -> DataFrame | None:
 def apply_latest_changes(tables: LiveTables, latest: Sized) -> DataFrame | None:
     """Like ``apply_changes``, for a batch that is reduced to one change per key already."""
     stamp = "struct(changed_at, change_id)"
-    applied = _rows_of(tables.read(BEHAVIOR).where("change_id IS NOT NULL"), latest, BEHAVIOR)
-    newer = (
-        latest.frame.join(applied.selectExpr(*KEY, f"{stamp} AS applied"), list(KEY), "left")
+    stored = materialize(tables.look_up(BEHAVIOR, latest)).frame
+    applied = stored.where("change_id IS NOT NULL").selectExpr(*KEY, f"{stamp} AS applied")
+    newer = materialize(
+        latest.frame.join(applied, list(KEY), "left")
         .where(f"applied IS NULL OR {stamp} > applied")
         .drop("applied")
     )
-    return _replace_rows(tables, materialize(newer))
+    return _replace_rows(tables, stored.join(newer.as_lookup(), list(KEY), "left_semi"), newer)
 
 
 def apply_totals(tables: LiveTables, totals: Sized) -> None:
     """Replace the rows of some keys by their new totals from the event log."""
-    _replace_rows(tables, totals.narrow(lambda rows: _without_change(clean(rows))))
+    new_rows = totals.narrow(lambda rows: _without_change(clean(rows)))
+    _replace_rows(tables, tables.look_up(BEHAVIOR, new_rows), new_rows)
 
 
 def merge_lists(tables: LiveTables, lists: DataFrame) -> None:
@@ -101,63 +138,133 @@ def merge_lists(tables: LiveTables, lists: DataFrame) -> None:
     tables.upsert(LISTS, batch.frame, users)
 
 
-def _build(tables: LiveTables, behavior: DataFrame, wanted: set[Table]) -> None:
+@dataclass(frozen=True)
+class _Search:
+    """The current profiles, per group if there are groups, and the rules that match them."""
+
+    settings: Settings
+    profiles: Profiles
+    matches: dict[int, MaskMatch]
+
+    @classmethod
+    def of(cls, tables: LiveTables) -> "_Search":
+        settings, stored = _settings(tables), tables.read(PROFILES)
+        if settings.groups:
+            of_groups = features.per_group(stored, tables.read(GROUP_BOOKS))
+            profiles = Profiles.store_by_group(of_groups, settings.group_ids)
+        else:
+            profiles = Profiles(stored, {0: tables.most_rows(PROFILES)})
+        matches = stages.match_rules(tables.spark, settings, tables.properties["models"])
+        return cls(settings, profiles, matches)
+
+    @property
+    def head_depth(self) -> int:
+        return head_depth(self.settings.depth)
+
+    def nearest(self, depth: int) -> DataFrame:
+        return neighbors.nearest(self.profiles, self.profiles, depth, self.matches)
+
+    def refreshed(self, stored: DataFrame, touched: Sized, depth: int) -> DataFrame:
+        return neighbors.refresh_neighbors(stored, self.profiles, touched, depth, self.matches)
+
+    def lists(self, heads: DataFrame, behavior: DataFrame) -> DataFrame:
+        ranking = neighbors.ranking_from_profiles(self.profiles, metric=self.matches)
+        ranking, settings = with_stored_head(ranking, heads, self.head_depth), self.settings
+        return lists_for_all(
+            behavior, ranking, settings.depth, settings.scope, settings.exclude_liked
+        )
+
+
+def _start(
+    tables: LiveTables,
+    behavior: DataFrame,
+    wanted: set[Table],
+    settings: Settings,
+    models: str | None,
+    given: dict[Table, DataFrame],
+) -> None:
+    if tables.has(BEHAVIOR):
+        raise ValueError(f"{tables.root} holds live tables already")
+    if settings.farthest_first:
+        raise ValueError("live lists are ranked nearest first")
+    stages.require_models(settings, models)
+    tables.properties.update(settings=asdict(settings), models=models)
+    rows = _with_group(tables, _without_change(clean(behavior)))
+    plain = {BEHAVIOR: rows, **given}
+    if LISTS in wanted:
+        plain |= {FANS: like_rows(rows), HEAVY_USERS: _heavy_users(rows)}
+    run_together(
+        tables.spark,
+        lambda: _build(tables, rows, wanted, wanted - set(given)),
+        *(partial(tables.overwrite, table, content) for table, content in plain.items()),
+    )
+
+
+def _build(
+    tables: LiveTables, behavior: DataFrame, wanted: set[Table], missing: set[Table]
+) -> None:
     if wanted:
         tables.overwrite(VECTORS, features.vector_counts(behavior))
     if wanted <= {VECTORS}:
         return
-    profiles = _store_profiles(tables, features.mask_counts(tables.read(VECTORS)))
+    tables.overwrite(PROFILES, features.mask_profiles(tables.read(VECTORS)))
+    if _settings(tables).groups:
+        counted = behavior.groupBy(*GROUP_BOOKS.key).agg(F.count("*").alias("behavior_rows"))
+        tables.overwrite(GROUP_BOOKS, counted)
+    if not missing:
+        return
+    search = _Search.of(tables)
+    profiles = search.profiles
 
-    def store_neighbors() -> None:
-        tables.overwrite(NEIGHBORS, unpack(neighbors.nearest(profiles, profiles, DEPTH)))
+    def lists() -> DataFrame:
+        tables.overwrite(HEADS, search.nearest(search.head_depth))
+        return search.lists(tables.read(HEADS), behavior)
 
-    def store_lists() -> None:
-        tables.overwrite(HEADS, neighbors.nearest(profiles, profiles, head_depth(DEPTH)))
-        tables.overwrite(LISTS, _lists(tables, profiles, behavior))
+    def store(table: Table, rows: Callable[[], DataFrame]) -> None:
+        if table in missing:
+            tables.overwrite(table, rows())
 
-    steps = {
-        NEIGHBORS: store_neighbors,
-        PAIRS: lambda: tables.overwrite(PAIRS, similar_pairs(profiles, profiles)),
-        LISTS: store_lists,
-    }
-    run_together(tables.spark, *[step for table, step in steps.items() if table in wanted])
+    run_together(
+        tables.spark,
+        partial(store, NEIGHBORS, lambda: unpack(search.nearest(search.settings.depth))),
+        partial(store, PAIRS, lambda: similar_pairs(profiles, profiles, search.matches)),
+        partial(store, LISTS, lists),
+    )
 
 
-def _replace_rows(tables: LiveTables, new_rows: Sized) -> DataFrame | None:
+def _replace_rows(tables: LiveTables, old_rows: DataFrame, new_rows: Sized) -> DataFrame | None:
     """Make each of ``new_rows`` the only row of its key, and update the derived tables."""
-    old_rows = _rows_of(tables.read(BEHAVIOR), new_rows, BEHAVIOR)
-    done = _for_kept_tables(
+    new_rows = new_rows.narrow(partial(_with_group, tables))
+    gone, present = old_rows.where("NOT is_deleted"), new_rows.frame.where("NOT is_deleted")
+    moved = _for_kept_tables(
         tables,
         {
             BEHAVIOR: lambda: tables.upsert(BEHAVIOR, new_rows.frame, new_rows),
-            VECTORS: lambda: _recount_vectors(tables.read(VECTORS), old_rows, new_rows.frame),
+            FANS: lambda: tables.upsert(FANS, like_rows(present), new_rows),
+            VECTORS: lambda: _recount(tables, VECTORS, [*_BOOK, *vector_columns()], gone, present),
+            GROUP_BOOKS: lambda: _recount(tables, GROUP_BOOKS, GROUP_BOOKS.key, gone, present),
+            **{table: partial(_extend_ids, tables, table, present) for table in ID_MAPPINGS},
         },
     )
-    if VECTORS not in done:
-        return None
-    recounted = done[VECTORS]
-    left_over = recounted.frame.where("behavior_rows > 0").drop("status")
-    moved = recounted.frame.where("status IS NOT NULL").drop("behavior_rows")
-    if not new_rows.rows:
-        return moved
-    done = _for_kept_tables(
-        tables,
-        {
-            VECTORS: lambda: tables.upsert(VECTORS, left_over, recounted),
-            PROFILES: lambda: _update_profiles(tables, moved),
-        },
-    )
-    if PROFILES in done:
-        profiles, touched = done[PROFILES]
+    if new_rows.rows and tables.has(PROFILES):
+        touched = _update_profiles(tables, moved[VECTORS])
+        search = _Search.of(tables)
+        if search.settings.groups:
+            in_groups = search.profiles.among(touched).frame.select(*GROUP_BOOKS.key)
+            touched = materialize(in_groups.union(moved[GROUP_BOOKS].drop("status")).distinct())
+
+        def update_pairs() -> None:
+            tables.upsert(PAIRS, pairs_touching(search.profiles, touched, search.matches), touched)
+
         _for_kept_tables(
             tables,
             {
-                NEIGHBORS: lambda: _update_neighbors(tables, profiles, touched),
-                PAIRS: lambda: tables.upsert(PAIRS, pairs_touching(profiles, touched), touched),
-                LISTS: lambda: _update_lists(tables, profiles, touched, new_rows.frame),
+                NEIGHBORS: lambda: _update_neighbors(tables, search, touched),
+                PAIRS: update_pairs,
+                LISTS: lambda: _update_lists(tables, search, touched, new_rows.frame),
             },
         )
-    return moved
+    return moved.get(VECTORS)
 
 
 def _for_kept_tables(tables: LiveTables, steps: dict[Table, Callable]) -> dict:
@@ -166,93 +273,101 @@ def _for_kept_tables(tables: LiveTables, steps: dict[Table, Callable]) -> dict:
     return dict(zip(kept, run_together(tables.spark, *[steps[table] for table in kept])))
 
 
-def _recount_vectors(stored: DataFrame, old_rows: DataFrame, new_rows: DataFrame) -> Sized:
-    """The vectors whose ``behavior_rows`` changed, with a ``status`` if they came or went."""
-
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        gain = F.lit(sign).alias("gain")
-        return rows.where("NOT is_deleted").select("book_id", *vector_columns(), gain)
-
-    gains = signed(old_rows, -1).union(signed(new_rows, 1)).groupBy(*VECTORS.key)
-    gains = materialize(gains.agg(F.expr("sum(gain) AS gain")).where("gain != 0"))
-    return materialize(
-        gains.frame.join(_rows_of(stored, gains, VECTORS), list(VECTORS.key), "left").selectExpr(
-            *VECTORS.key,
+def _recount(
+    tables: LiveTables, table: Table, key: Collection[Column | str], gone: DataFrame, new: DataFrame
+) -> DataFrame:
+    """Update a table's ``behavior_rows``. Returns the keys that came or went, with a ``status``."""
+    signed = gone.select(*key, F.lit(-1).alias("gain")).union(new.select(*key, F.lit(1)))
+    gains = materialize(
+        signed.groupBy(*table.key).agg(F.expr("sum(gain) AS gain")).where("gain != 0")
+    )
+    recounted = materialize(
+        gains.frame.join(tables.look_up(table, gains), list(table.key), "left").selectExpr(
+            *table.key,
             "zeroifnull(behavior_rows) + gain AS behavior_rows",
             "CASE zeroifnull(behavior_rows) WHEN 0 THEN 'added' WHEN -gain THEN 'removed' END"
             " AS status",
         )
     )
+    tables.upsert(table, recounted.frame.where("behavior_rows > 0").drop("status"), recounted)
+    return recounted.frame.where("status IS NOT NULL").drop("behavior_rows")
 
 
-def _update_profiles(tables: LiveTables, moved: DataFrame) -> tuple[Profiles, Sized]:
-    """Add and take away the moved vectors. Returns all profiles, and the books whose changed."""
+def _extend_ids(tables: LiveTables, table: Table, rows: DataFrame) -> None:
+    _, column, number, _ = ID_MAPPINGS[table]
+    known = tables.look_up(table, materialize(rows.select(column).distinct()))
+    new_ids = ids.index_new_ids(rows, known, column, number, start=tables.most_rows(table))
+    tables.upsert(table, new_ids.frame, new_ids)
+
+
+def _update_profiles(tables: LiveTables, moved: DataFrame) -> Sized:
+    """Add and take away the moved vectors, and return the books whose profiles that changed."""
     gains = (
         moved.groupBy("book_id", presence_mask().alias("mask"))
         .agg(F.expr("sum(if(status = 'added', 1, -1)) AS weight"))
         .where("mask > 0 AND weight != 0")
     )
+    touched = materialize(gains.select("book_id").distinct())
     counts = (
-        features.unpack_profiles(tables.read(PROFILES))
+        features.unpack_profiles(tables.look_up(PROFILES, touched))
         .union(gains)
         .groupBy("book_id", "mask")
         .agg(F.expr("sum(weight) AS weight"))
     )
-    profiles, touched = run_together(
-        tables.spark,
-        lambda: _store_profiles(tables, counts.where("weight > 0")),
-        lambda: materialize(gains.select("book_id").distinct()),
-    )
-    return profiles, touched
-
-
-def _store_profiles(tables: LiveTables, mask_counts: DataFrame) -> Profiles:
-    books = tables.overwrite(PROFILES, features.pack_profiles(mask_counts))
-    return Profiles(tables.read(PROFILES), {0: books})
+    tables.upsert(PROFILES, features.pack_profiles(counts.where("weight > 0")), touched)
+    return touched
 
 
-def _update_neighbors(tables: LiveTables, profiles: Profiles, touched: Sized) -> None:
+def _update_neighbors(tables: LiveTables, search: _Search, touched: Sized) -> None:
     if touched.rows:
-        stored = pack(tables.read(NEIGHBORS), ["book_id"])
-        fresh = neighbors.refresh_neighbors(stored, profiles, touched, DEPTH)
-        tables.overwrite(NEIGHBORS, unpack(fresh))
+        stored = pack(tables.read(NEIGHBORS), touched.frame.columns)
+        fresh = search.refreshed(stored, touched, search.settings.depth)
+        _store_differences(tables, NEIGHBORS, unpack(fresh))
 
 
-def _update_lists(
-    tables: LiveTables, profiles: Profiles, touched: Sized, new_rows: DataFrame
-) -> None:
+def _update_lists(tables: LiveTables, search: _Search, touched: Sized, new_rows: DataFrame) -> None:
     """Recompute the lists of users whose rows changed or who like a book whose ranking did.
 
     Heavy users may depend on more of a ranking than its head, so any touched book affects them.
     """
-    behavior, affected = current_behavior(tables), new_rows.select("uid")
+    affected = new_rows.select("uid")
     if touched.rows:
-        old_heads = tables.read(HEADS)
-        fresh = neighbors.refresh_neighbors(old_heads, profiles, touched, head_depth(DEPTH))
-        tables.overwrite(HEADS, fresh)
-        versions = old_heads.union(tables.read(HEADS)).groupBy("book_id", "ranked").count()
-        reranked = versions.where("count = 1").selectExpr("book_id", "true AS is_reranked")
-        affected = affected.union(
-            like_rows(behavior)
-            .join(materialize(reranked.distinct()).as_lookup(), "book_id", "left")
-            .groupBy("uid")
-            .agg(F.expr(f"bool_or(is_reranked) OR count(*) > {SHORT_SHELF} AS is_affected"))
-            .where("is_affected")
-            .select("uid")
-        )
+        fresh = search.refreshed(tables.read(HEADS), touched, search.head_depth)
+        reranked = _store_differences(tables, HEADS, fresh)
+        fans = _with_group(tables, tables.look_up(FANS, reranked))
+        if search.settings.groups:
+            fans = fans.join(reranked.as_lookup(), list(GROUP_BOOKS.key), "left_semi")
+        affected = affected.union(fans.select("uid")).union(tables.read(HEAVY_USERS))
     users = materialize(affected.distinct())
-    their_rows = materialize(_rows_of(behavior, users, LISTS).select(*KEY, "is_favorited")).frame
-    tables.upsert(LISTS, _lists(tables, profiles, their_rows), users)
+    their_rows = tables.look_up(BEHAVIOR, users).where("NOT is_deleted")
+    their_rows = materialize(their_rows.select(*KEY, *search.settings.scope, "is_favorited")).frame
+    run_together(
+        tables.spark,
+        lambda: tables.upsert(LISTS, search.lists(tables.read(HEADS), their_rows), users),
+        lambda: tables.upsert(HEAVY_USERS, _heavy_users(their_rows), users),
+    )
+
+
+def _store_differences(tables: LiveTables, table: Table, fresh: DataFrame) -> Sized:
+    """Upsert the keys whose rows in ``fresh`` are not the stored ones, and return those keys."""
+    fresh, key = materialize(fresh).frame, [*table.scope(fresh), *table.key]
+    versions = tables.read(table).unionByName(fresh).groupBy(fresh.columns).count()
+    changed = materialize(versions.where("count = 1").select(key).distinct())
+    tables.upsert(table, fresh.join(changed.as_lookup(), key, "left_semi"), changed)
+    return changed
+
+
+def _heavy_users(behavior: DataFrame) -> DataFrame:
+    return like_rows(behavior).groupBy("uid").count().where(f"count > {SHORT_SHELF}").select("uid")
 
 
-def _lists(tables: LiveTables, profiles: Profiles, behavior: DataFrame) -> DataFrame:
-    ranking = neighbors.ranking_from_profiles(profiles)
-    ranking = with_stored_head(ranking, tables.read(HEADS), head_depth(DEPTH))
-    return lists_for_all(behavior, ranking, DEPTH)
+def _settings(tables: LiveTables) -> Settings:
+    return Settings(**tables.properties["settings"])
 
 
-def _rows_of(rows: DataFrame, keys: Sized, table: Table) -> DataFrame:
-    return rows.join(keys.as_lookup(), list(table.key), "left_semi")
+def _with_group(tables: LiveTables, rows: DataFrame) -> DataFrame:
+    groups = _settings(tables).groups
+    return with_user_group(rows, groups) if groups else rows
 
 
 def _without_change(rows: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def extend_id_mapping(rows: DataFrame, warehouse: Warehouse, mapping: IdMapping)
     """Append numbers for the ids in ``rows`` that have none. Existing numbers never change."""
     known = warehouse.read(mapping.table)
     new_ids = ids.index_new_ids(rows, known, mapping.column, mapping.stored_number)
-    warehouse.append(mapping.table, new_ids)
+    warehouse.append(mapping.table, new_ids.frame, order=mapping.stored_number)
 
 
 def extend_id_mappings(changes: DataFrame, warehouse: Warehouse) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmate.plans import stages
 from shelfmate.plans.progress import Progress
 from shelfmate.settings import GROUPED, Settings
+from shelfmate.sources.catalog import open_warehouse
 from shelfmate.sources.inputs import read_behavior
 from shelfmate.sources.scratch import scratch_scope
 from shelfmate.sources.warehouse import Warehouse
@@ -36,11 +37,13 @@ def run_stages(
 ) -> DataFrame:
     """Go from the behavior table at ``source`` to stored lists under ``output``, and return them.
 
+    A location with a slash is a path. Without, ``source`` is a table and ``output`` a database.
+
     ``run_id`` names the state of the input, for example by its date. A run with the same id, source
     and settings as the last one goes on after the steps that it finished; any other starts afresh.
     """
     stages.require_models(settings, models)
-    warehouse = output if isinstance(output, Warehouse) else Warehouse(spark, output)
+    warehouse = output if isinstance(output, Warehouse) else open_warehouse(spark, output)
     run = {"id": run_id, "source": source, "models": models, **asdict(settings)}
     earlier = Progress(warehouse)
     done = earlier.done if run_id and earlier.run == run else set()
@@ -55,8 +58,13 @@ def run_stages(
                 warehouse, settings, models, resume=True, groups_per_write=groups_per_write
             ),
         ),
-        "recommendation": ([stages.LISTS_STEP], lambda: stages.recommend(warehouse, settings)),
+        "recommendation": (
+            [stages.LISTS_STEP],
+            lambda: stages.recommend(warehouse, settings, models),
+        ),
     }
+    if settings.farthest_first:
+        del plan["similarity"]
     for stage, (steps, work) in plan.items():
         if done.issuperset(steps):
             logger.info("stage %s is finished already", stage)

@@ -17,8 +17,9 @@ from shelfmate.functions.measures import MEASURES
 from shelfmate.functions.metrics import MaskMatch
 from shelfmate.operators import ids, minhash
 from shelfmate.operators.cleaning import clean
+from shelfmate.operators.farthest import farthest_match_lists
 from shelfmate.operators.features import book_vectors, mask_profiles, per_group
-from shelfmate.operators.groups import with_user_group
+from shelfmate.operators.groups import user_group, with_user_group
 from shelfmate.operators.lists import lists_for_all
 from shelfmate.operators.neighbors import ranking_from_pairs
 from shelfmate.operators.similarity import ranked_pairs
@@ -36,6 +37,7 @@ FEATURES = "book_features"
 GROUP_PAIRS = "book_similarity_by_group"
 PAIRS = "book_similarity"
 LISTS = "recommendations"
+LIST_CHANGES = "list_changes"
 
 _GROUP_PAIR_SCHEMA = (
     "group_id int, book1_id bigint, book2_id bigint, vector_pairs bigint, similarity double, "
@@ -65,14 +67,11 @@ def prepare_features(
     users, books = run_together(
         warehouse.spark, lambda: number_ids(rows, USER_IDS), lambda: number_ids(rows, BOOK_IDS)
     )
-    indexed = ids.encode(rows, users, USER_IDS.column, USER_IDS.number)
-    indexed = ids.encode(indexed, books, BOOK_IDS.column, BOOK_IDS.number)
-    if settings.groups:
-        indexed = with_user_group(indexed, settings.groups)
+    indexed = _indexed(rows, users, books, settings)
     run_together(
         warehouse.spark,
         lambda: warehouse.overwrite(FEATURES, _features(rows, books)),
-        lambda: warehouse.overwrite(_behavior_table(settings), indexed),
+        lambda: warehouse.overwrite(behavior_table(settings), indexed),
         lambda: warehouse.overwrite_sized(USER_IDS.table, users.frame),
         lambda: warehouse.overwrite_sized(BOOK_IDS.table, books.frame),
     )
@@ -97,7 +96,7 @@ def find_similar_books(
     missing = [group for group in settings.group_ids if pair_steps([group])[0] not in progress.done]
     profiles, matches = _search_inputs(
         warehouse.read(FEATURES),
-        warehouse.read(_behavior_table(settings)),
+        warehouse.read(behavior_table(settings)),
         warehouse.read_sized(BOOK_IDS.table),
         settings,
         models,
@@ -125,7 +124,9 @@ def rebuild_group(
 ) -> None:
     """Replace one group's stored pairs from fresh behavior, leaving the other groups' files alone.
 
-    New books get the next free numbers, so the other groups' pairs stay valid.
+    The group's stored rows and the features, which all groups share, are replaced too, so later
+    stages see what the pairs were made from. New ids get the next free numbers, so the other
+    groups' pairs stay valid. After an interruption, no lists are made until this has run again.
     """
     if group not in settings.group_ids:
         raise ValueError(f"there is no group {group} among {settings.groups or 'no'} groups")
@@ -133,23 +134,44 @@ def rebuild_group(
     others = set(pair_steps(settings.group_ids)) - set(pair_steps([group]))
     progress.require([features_step(settings), *sorted(others)])
     rows = clean(behavior)
-    extend_id_mapping(rows, warehouse, BOOK_IDS)
-    books, members = warehouse.read_sized(BOOK_IDS.table), with_user_group(rows, settings.groups)
-    profiles, matches = _search_inputs(
-        _features(rows, books), members, books, settings, models, [group]
+    own = rows.where(user_group(settings.groups) == group)
+    run_together(
+        warehouse.spark,
+        lambda: extend_id_mapping(own, warehouse, USER_IDS),
+        lambda: extend_id_mapping(rows, warehouse, BOOK_IDS),
     )
+    users, books = (warehouse.read_sized(mapping.table) for mapping in (USER_IDS, BOOK_IDS))
+    kept = warehouse.read(GROUPED_BEHAVIOR).where(F.col("group_id") != group)
+    refreshed = kept.unionByName(_indexed(own, users, books, settings), allowMissingColumns=True)
     progress.reopen([LISTS_STEP, *pair_steps([group])])
+    features, members = run_together(
+        warehouse.spark,
+        lambda: warehouse.overwrite(FEATURES, _features(rows, books)),
+        lambda: warehouse.overwrite(GROUPED_BEHAVIOR, refreshed),
+    )
+    profiles, matches = _search_inputs(features, members, books, settings, models, [group])
     warehouse.replace_partitions(GROUP_PAIRS, ranked_pairs(profiles, matches), "group_id", [group])
     progress.finish(pair_steps([group]))
 
 
-def recommend(warehouse: Warehouse, settings: Settings) -> DataFrame:
-    """Store every user's ``recommended_books`` and return the table as read back."""
-    ranking = ranking_from_pairs(decoded_pairs(warehouse, settings), settings.scope)
+def recommend(warehouse: Warehouse, settings: Settings, models: str | None = None) -> DataFrame:
+    """Store every user's ``recommended_books`` and return the table as read back.
+
+    The farthest matches follow from the features and the hash ``models``, without any pairs.
+    """
     progress = Progress(warehouse)
+    needs_pairs = [] if settings.farthest_first else pair_steps(settings.group_ids)
+    progress.require([features_step(settings), *needs_pairs])
     progress.reopen([LISTS_STEP])
-    behavior = warehouse.read(_behavior_table(settings))
-    lists = lists_for_all(behavior, ranking, settings.depth, settings.scope, settings.exclude_liked)
+    behavior = warehouse.read(behavior_table(settings))
+    depth, scope = settings.depth, settings.scope
+    if settings.farthest_first:
+        profiles = _profiles(warehouse.read(FEATURES), warehouse.read_sized(BOOK_IDS.table))
+        rules = match_rules(warehouse.spark, settings, models)
+        lists = farthest_match_lists(behavior, profiles.drop(BOOK_IDS.number), depth, scope, rules)
+    else:
+        ranking = ranking_from_pairs(decoded_pairs(warehouse, settings), scope)
+        lists = lists_for_all(behavior, ranking, depth, scope, settings.exclude_liked)
     lists = warehouse.overwrite(LISTS, lists)
     progress.finish([LISTS_STEP])
     return lists
@@ -170,6 +192,27 @@ def decoded_pairs(warehouse: Warehouse, settings: Settings) -> DataFrame:
     return ids.decode(pairs, warehouse.read_sized(BOOK_IDS.table), "book1_id", "book2_id")
 
 
+def summarize(warehouse: Warehouse, settings: Settings) -> DataFrame:
+    """Per group and book that occurs there, what each stored table of a grouped run holds of it."""
+    Progress(warehouse).require([LISTS_STEP])
+    by_number, by_id = ["group_id", BOOK_IDS.number], ["group_id", "book_id"]
+
+    def counted(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        return rows.groupBy(keys).agg(F.count("*").alias(name))
+
+    pairs = stored_pairs(warehouse, settings).withColumnRenamed("book1_id", BOOK_IDS.number)
+    lists = with_user_group(warehouse.read(LISTS), settings.groups)
+    picks = lists.select("group_id", F.explode("recommended_books").alias("book_id"))
+    return (
+        counted(warehouse.read(GROUPED_BEHAVIOR), [*by_number, "book_id"], "behavior_rows")
+        .join(counted(warehouse.read(FEATURES), by_number[1:], "vectors"), by_number[1:], "left")
+        .join(counted(pairs, by_number, "neighbors"), by_number, "left")
+        .join(counted(picks, by_id, "recommended_to"), by_id, "left")
+        .select(*by_id, "behavior_rows", "vectors", "neighbors", "recommended_to")
+        .fillna(0)
+    )
+
+
 def require_models(settings: Settings, models: str | None) -> None:
     if settings.hash_tables and not models:
         raise ValueError("a hashed search needs a location for its models")
@@ -183,14 +226,37 @@ def match_rule(
         return settings.exact_match
     require_models(settings, models)
     path = f"{models}/minhash_model_group_{group}" if group else f"{models}/minhash_model"
-    model = minhash.saved_model(spark, path, settings.hash_tables, settings.seed + group)
+    model = minhash.saved_model(spark, path, settings.hash_tables, settings.model_seed(group))
     return settings.exact_match.found_by(minhash.mask_signatures(spark, model))
 
 
-def _behavior_table(settings: Settings) -> str:
+def match_rules(
+    spark: SparkSession, settings: Settings, models: str | None, groups: list[int] | None = None
+) -> dict[int, MaskMatch]:
+    """The rule of each of the given groups, by default of all; without groups, one under 0."""
+    parts = (settings.group_ids if groups is None else groups) if settings.groups else [0]
+    if not settings.hash_tables:
+        return dict.fromkeys(parts, settings.exact_match)
+    rules = [partial(match_rule, spark, settings, models, part) for part in parts]
+    return dict(zip(parts, run_together(spark, *rules)))
+
+
+def behavior_table(settings: Settings) -> str:
     return GROUPED_BEHAVIOR if settings.groups else UNGROUPED_BEHAVIOR
 
 
+def _indexed(rows: DataFrame, users: Sized, books: Sized, settings: Settings) -> DataFrame:
+    indexed = ids.encode(rows, users, USER_IDS.column, USER_IDS.number)
+    indexed = ids.encode(indexed, books, BOOK_IDS.column, BOOK_IDS.number)
+    return with_user_group(indexed, settings.groups) if settings.groups else indexed
+
+
+def _profiles(features: DataFrame, books: Sized) -> DataFrame:
+    """Per book, its id, its profile and its number."""
+    by_number = mask_profiles(features.withColumnRenamed(BOOK_IDS.number, "book_id"))
+    return ids.decode(by_number.selectExpr("*", f"book_id AS {BOOK_IDS.number}"), books, "book_id")
+
+
 def _features(rows: DataFrame, books: Sized) -> DataFrame:
     numbered = ids.encode(book_vectors(rows), books, BOOK_IDS.column, BOOK_IDS.number)
     return numbered.select(BOOK_IDS.number, *MEASURES)
@@ -208,8 +274,7 @@ def _search_inputs(
 
     A group limits the books, not the evidence: a book's profile is the same in all its groups.
     """
-    by_number = mask_profiles(features.withColumnRenamed(BOOK_IDS.number, "book_id"))
-    named = ids.decode(by_number.selectExpr("*", f"book_id AS {BOOK_IDS.number}"), books, "book_id")
+    spark, named = features.sparkSession, _profiles(features, books)
 
     def store_profiles() -> Profiles:
         if not settings.groups:
@@ -217,7 +282,6 @@ def _search_inputs(
         of_groups = per_group(named, members.where(F.col("group_id").isin(groups)))
         return Profiles.store_by_group(of_groups, groups)
 
-    spark, parts = features.sparkSession, groups if settings.groups else [0]
-    rules = [partial(match_rule, spark, settings, models, part) for part in parts]
-    profiles, *matches = run_together(spark, store_profiles, *rules)
-    return replace(profiles, label=BOOK_IDS.number), dict(zip(parts, matches))
+    rules = partial(match_rules, spark, settings, models, groups)
+    profiles, matches = run_together(spark, store_profiles, rules)
+    return replace(profiles, label=BOOK_IDS.number), matches

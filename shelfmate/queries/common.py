@@ -15,9 +15,6 @@ from shelfmate.sources.live_tables import LiveTables, Table
 from shelfmate.sources.scratch import new_folder
 from shelfmate.sources.warehouse import Warehouse
 
-# Ten exact picks per liked book, among all books.
-AMONG_ALL_BOOKS = Settings(groups=None, hash_tables=None)
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

@@ -4,23 +4,22 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmate.operators import features, graph, lists, reports, shelves
+from shelfmate.operators import graph, lists, reports, shelves
 from shelfmate.operators.cleaning import clean
 from shelfmate.operators.coreaders import Coreaders
-from shelfmate.operators.farthest import farthest_match_lists
 from shelfmate.operators.neighbors import ranking_from_profiles
 from shelfmate.operators.picks import pick
 from shelfmate.operators.rankings import Ranking, deferred, unpack
-from shelfmate.plans import direct, evaluation
+from shelfmate.plans import direct, evaluation, stages
 from shelfmate.plans.recovery_drill import rehearse_restart
 from shelfmate.plans.runs import run_stages
 from shelfmate.queries import common, sql
 from shelfmate.queries.neighbors import WITH_COREADERS
 from shelfmate.session import run_together
-from shelfmate.settings import GROUPED, GROUPED_EXACT, UNGROUPED, UNGROUPED_EXACT
+from shelfmate.settings import AMONG_ALL_BOOKS, GROUPED, GROUPED_EXACT, UNGROUPED, UNGROUPED_EXACT
 from shelfmate.sources import catalog
-from shelfmate.sources.inputs import read_legacy_behavior
-from shelfmate.sources.scratch import measure, new_folder
+from shelfmate.sources.inputs import read_behavior, read_legacy_behavior
+from shelfmate.sources.scratch import materialize, measure, new_folder
 
 _GROUPED_PICKS = sql.picks(10, sql.NOT_LIKED_IN_GROUP)
 
@@ -54,6 +53,27 @@ def recommend_without_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 GROUPED_LISTS_SQL = sql.with_pairs() + sql.lists(_GROUPED_PICKS)
 
 
+def run_stages_by_table_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a database's stage tables hold after a current run has replaced a legacy one."""
+    readers = {"legacy_behavior": read_legacy_behavior, "user_behavior": read_behavior}
+    with catalog.temporary_database(spark) as database:
+        for name, reader in readers.items():
+            catalog.attach_table(spark, database, name, common.table_path(data_dir, name))
+            run_stages(spark, f"{database}.{name}", database, None, GROUPED_EXACT, reader)
+        return materialize(stages.summarize(catalog.Database(spark, database), GROUPED_EXACT)).frame
+
+
+STAGE_TABLE_COUNTS_SQL = f"""{sql.with_pairs()},
+    picked AS (
+        SELECT DISTINCT uid, group_id, book_id FROM ({_GROUPED_PICKS}) JOIN users USING (uid))
+    SELECT *,
+        (SELECT sum(weight)::BIGINT FROM weights WHERE book_id = l.book_id) AS vectors,
+        (SELECT count(*) FROM pairs p WHERE book1_id = l.book_id AND {sql.IN_GROUP}) AS neighbors,
+        (SELECT count(*) FROM picked WHERE group_id = l.group_id AND book_id = l.book_id)
+            AS recommended_to
+    FROM (SELECT group_id, book_id, count(*) AS behavior_rows FROM kept GROUP BY ALL) l"""
+
+
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lists of a run with user groups and a hashed search of two tables."""
     source = common.table_path(data_dir, "user_behavior")
@@ -103,26 +123,21 @@ LISTS_INCLUDING_LIKED_SQL = sql.with_pairs() + sql.lists(sql.picks(10, sql.IN_GR
 
 def recommend_farthest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists of each liked book's ten farthest matches in the group, repeats and likes included."""
-    behavior = common.grouped_behavior(spark, data_dir)
-    profiles = features.per_group(features.book_profiles(behavior), behavior)
-    seeds = shelves.liked_shelf(behavior, GROUPED.scope).distinct()
-    found = farthest_match_lists(seeds, features.unpack_profiles(profiles), 10, GROUPED.scope)
-    return found.union(lists.empty_lists(behavior))
-
-
-FARTHEST_MATCH_LISTS_SQL = f"""{sql.with_pairs()},
-    farthest AS (
-        SELECT l.group_id, l.book_id, p.book2_id, p.weight, row_number() OVER (
-            PARTITION BY l.group_id, l.book_id ORDER BY p.jaccard, p.book2_id) AS place
-        FROM members l JOIN matches p ON p.book1_id = l.book_id
-        WHERE {sql.IN_GROUP} QUALIFY place <= 10),
-    entries AS (
-        FROM (SELECT *, unnest(range(least(weight, 10))) FROM farthest)
-        QUALIFY row_number() OVER (PARTITION BY group_id, book_id ORDER BY place) <= 10)
-    SELECT uid, coalesce(books, []) AS recommended_books
-    FROM users LEFT JOIN (
-        SELECT uid, list(book2_id ORDER BY book2_id) AS books
-        FROM likes JOIN entries USING (group_id, book_id) GROUP BY uid) USING (uid)"""
+    settings = replace(GROUPED_EXACT, farthest_first=True)
+    return direct.recommend(common.raw_behavior(spark, data_dir), settings)
+
+
+FARTHEST_MATCH_LISTS_SQL = sql.with_pairs() + sql.farthest_lists(10, sql.IN_GROUP)
+
+
+def recommend_global_farthest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lists of an ungrouped run on the legacy table that ranks farthest first."""
+    source = common.table_path(data_dir, "legacy_behavior")
+    settings = replace(UNGROUPED_EXACT, farthest_first=True)
+    return run_stages(spark, source, new_folder(spark), None, settings, read_legacy_behavior)
+
+
+FARTHEST_LEGACY_LISTS_SQL = sql.with_pairs(sql.LEGACY) + sql.farthest_lists(50)
 
 
 def recommend_top_scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +161,7 @@ TOP_SCORED_SQL = f"""{sql.with_pairs()},
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's list, with the most liked books where similarity gives nothing."""
     raw = common.raw_behavior(spark, data_dir)
-    similar = direct.picks(raw, common.AMONG_ALL_BOOKS).lists()
+    similar = direct.picks(raw, AMONG_ALL_BOOKS).lists()
     return lists.with_popular_fallback(similar, clean(raw), 10)
 
 
@@ -234,7 +249,7 @@ def grouped_vs_global_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = common.profiles(clean(raw)).frame
     among_all, in_group = run_together(
         spark,
-        lambda: direct.picks(raw, common.AMONG_ALL_BOOKS, profiles).lists(),
+        lambda: direct.picks(raw, AMONG_ALL_BOOKS, profiles).lists(),
         lambda: direct.picks(raw, GROUPED_EXACT, profiles).lists(),
     )
     everyone = among_all.union(lists.empty_lists(clean(raw)))

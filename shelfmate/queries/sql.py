@@ -124,3 +124,19 @@ def lists(picked: str) -> str:
             SELECT uid, list(book_id ORDER BY best DESC, book_id) AS books
             FROM (SELECT uid, book_id, max(similarity) AS best FROM ({picked}) GROUP BY ALL)
             GROUP BY uid) USING (uid)"""
+
+
+def farthest_lists(depth: int, eligible: str = "true") -> str:
+    return f""",
+    farthest AS (
+        SELECT l.group_id, l.book_id, p.book2_id, p.weight, row_number() OVER (
+            PARTITION BY l.group_id, l.book_id ORDER BY p.jaccard, p.book2_id) AS place
+        FROM members l JOIN matches p ON p.book1_id = l.book_id
+        WHERE {eligible} QUALIFY place <= {depth}),
+    entries AS (
+        FROM (SELECT *, unnest(range(least(weight, {depth}))) FROM farthest)
+        QUALIFY row_number() OVER (PARTITION BY group_id, book_id ORDER BY place) <= {depth})
+    SELECT uid, coalesce(books, []) AS recommended_books
+    FROM users LEFT JOIN (
+        SELECT uid, list(book2_id ORDER BY book2_id) AS books
+        FROM likes JOIN entries USING (group_id, book_id) GROUP BY uid) USING (uid)"""

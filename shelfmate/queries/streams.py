@@ -41,10 +41,10 @@ CHANGED_BEHAVIOR_SQL = sql.CHANGED
 
 def stream_new_book_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors that the change feed appended to the feature table."""
-    warehouse = common.new_warehouse(spark)
+    tables = common.new_live_tables(spark)
     changes, behavior = _change_stream(spark, data_dir), common.raw_behavior(spark, data_dir)
-    jobs.collect_new_features(changes, behavior, warehouse).awaitTermination()
-    appended = jobs.seen_features(warehouse).where(F.col("batch_id") > jobs.BEFORE_FIRST_BATCH)
+    jobs.collect_new_features(changes, behavior, tables).awaitTermination()
+    appended = tables.read(jobs.SEEN_FEATURES).where(F.col("batch_id") > jobs.BEFORE_FIRST_BATCH)
     return appended.drop("batch_id")
 
 
@@ -67,9 +67,9 @@ def stream_recommend_on_favorite(spark: SparkSession, data_dir: str) -> DataFram
     warehouse, behavior = common.new_warehouse(spark), common.behavior(spark, data_dir)
     profiles = common.profiles(behavior)
     pairs = warehouse.overwrite(stages.PAIRS, ranked_pairs(profiles, {0: EXACT_MATCH}))
-    events = _event_stream(spark, data_dir)
-    jobs.answer_favorites(events, behavior, pairs, warehouse).awaitTermination()
-    return jobs.favorite_answers(warehouse)
+    events, tables = _event_stream(spark, data_dir), common.new_live_tables(spark)
+    jobs.answer_favorites(events, behavior, pairs, tables).awaitTermination()
+    return tables.read(jobs.ANSWERS)
 
 
 _FAVORITES = """

@@ -1,17 +1,21 @@
 """Bringing stored tables up to date with a batch of changes."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.operators import ids
 from shelfmate.operators.feeds import with_changes
+from shelfmate.operators.lists import list_changes
 from shelfmate.operators.neighbors import neighbor_summary
 from shelfmate.plans import direct, incremental, intake, stages
+from shelfmate.plans.runs import run_stages
 from shelfmate.queries import common, sql
 from shelfmate.queries.pairs import GROUP_PAIRS, GROUP_PAIRS_SQL
 from shelfmate.queries.recommendations import LEGACY_LISTS_SQL
 from shelfmate.session import run_together
-from shelfmate.settings import GROUPED_EXACT, UNGROUPED_EXACT
+from shelfmate.settings import AMONG_ALL_BOOKS, GROUPED_EXACT, UNGROUPED_EXACT
 from shelfmate.sources.live_tables import LiveTables, Table
 
 
@@ -93,6 +97,54 @@ def incremental_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
 CHANGED_LISTS_SQL = sql.with_pairs(sql.CHANGED) + sql.lists(sql.picks(10))
 
 
+def incremental_grouped_recommendations(
+    spark: SparkSession, data_dir: str, groups: int = 10, depth: int = 10
+) -> DataFrame:
+    """The lists of a finished, grouped run after the changes were merged into all its tables."""
+    settings, run = replace(GROUPED_EXACT, groups=groups, depth=depth), common.new_warehouse(spark)
+    run_stages(spark, common.table_path(data_dir, "user_behavior"), run, settings=settings)
+    tables = common.new_live_tables(spark)
+    with tables.batch():
+        incremental.adopt_run(tables, run, settings)
+    with tables.batch():
+        incremental.apply_changes(tables, common.changes(spark, data_dir))
+    return tables.read(incremental.LISTS)
+
+
+CHANGED_GROUPED_LISTS_SQL = sql.with_pairs(sql.CHANGED) + sql.lists(
+    sql.picks(10, sql.NOT_LIKED_IN_GROUP)
+)
+
+
+def export_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored entries by which the lists after the changes differ from those before them."""
+    behavior, warehouse = common.behavior(spark, data_dir), common.new_warehouse(spark)
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return warehouse.overwrite(name, direct.recommend(rows, AMONG_ALL_BOOKS))
+
+    old, new = run_together(
+        spark,
+        lambda: store("old_lists", behavior),
+        lambda: store("new_lists", with_changes(behavior, common.changes(spark, data_dir))),
+    )
+    return warehouse.overwrite(stages.LIST_CHANGES, list_changes(old, new))
+
+
+_LIST_ENTRIES = f"""
+    SELECT uid, book_id,
+        row_number() OVER (PARTITION BY uid ORDER BY max(similarity) DESC, book_id)::INT AS rank
+    FROM ({sql.picks(10)}) GROUP BY uid, book_id"""
+LIST_CHANGES_SQL = f"""
+    WITH earlier AS ({sql.with_pairs()} {_LIST_ENTRIES}),
+    later AS ({sql.with_pairs(sql.CHANGED)} {_LIST_ENTRIES})
+    SELECT uid, book_id,
+        if(a.rank IS NULL, 'added', if(b.rank IS NULL, 'removed', 'moved')) AS status,
+        a.rank AS old_rank, b.rank AS new_rank
+    FROM earlier a FULL JOIN later b USING (uid, book_id)
+    WHERE a.rank IS DISTINCT FROM b.rank"""
+
+
 def rebuild_one_group(spark: SparkSession, data_dir: str, group: int = 3) -> DataFrame:
     """Per group and book, figures of the stored pairs after one group took in the changes."""
     behavior = common.behavior(spark, data_dir)
@@ -118,7 +170,7 @@ def merge_result_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     legacy, current = run_together(
         spark,
         lambda: direct.recommend(common.raw_legacy(spark, data_dir), UNGROUPED_EXACT),
-        lambda: direct.recommend(common.raw_behavior(spark, data_dir), common.AMONG_ALL_BOOKS),
+        lambda: direct.recommend(common.raw_behavior(spark, data_dir), AMONG_ALL_BOOKS),
     )
     tables = common.new_live_tables(spark)
     for source, lists in (("legacy", legacy), ("current", current)):

@@ -23,11 +23,14 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Joins whose sides are both shuffled split the partitions of hot keys.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 # What the jobs rely on at scale. Master, memory and cores are left to spark-submit.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SPLIT_HOT_KEYS,
     **UNSORTED_WRITES,
 }
 
@@ -42,18 +45,19 @@ def build_session(conf: dict[str, str] | None = None, hive: bool = False) -> Spa
     """Get or create a session. Recommended settings yield to ``conf`` and to spark-submit's."""
     builder = SparkSession.builder.appName("shelfmate").config(map=STARTUP_CONF | (conf or {}))
     spark = (builder.enableHiveSupport() if hive else builder).getOrCreate()
-    _set_where_open(spark, RECOMMENDED_CONF)
+    set_where_open(spark, RECOMMENDED_CONF)
     return spark
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in this process's machine and share its folders."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager
 def preferring(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session has left open."""
-    left_open = _set_where_open(spark, conf)
+    left_open = set_where_open(spark, conf)
     try:
         yield
     finally:
@@ -74,7 +78,8 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     return [future.result() for future in futures]
 
 
-def _set_where_open(spark: SparkSession, conf: Mapping[str, str]) -> list[str]:
+def set_where_open(spark: SparkSession, conf: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session has left open, and return their names."""
     left_open = [name for name in conf if spark.conf.get(name, None) is None]
     for name in left_open:
         spark.conf.set(name, conf[name])

@@ -1,15 +1,18 @@
 """Databases of the session's catalog, such as a Hive metastore."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shelfmate.session import UNSORTED_WRITES, preferring
 from shelfmate.sources import filesystem
-from shelfmate.sources.scratch import new_folder
+from shelfmate.sources.scratch import Sized, materialize, new_folder
 from shelfmate.sources.warehouse import Warehouse
 
 PREVIEW_ROWS = 20
@@ -23,6 +26,56 @@ def quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+class Database(Warehouse):
+    """A warehouse whose tables are managed tables of a database, written and read by name.
+
+    A catalog drops a table before it writes the successor. So the new rows are computed into a
+    scratch table first, and only a failure while they are copied can cost the old ones.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        super().__init__(spark, unquote(spark.catalog.getDatabase(name).locationUri))
+        self.name = name
+
+    def has(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(quoted(self.name, name))
+
+    def table_names(self) -> list[str]:
+        return list_tables(self.spark, self.name)
+
+    def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        self._forget(name)
+        rows = materialize(rows).frame if self.has(name) else rows
+        with preferring(self.spark, UNSORTED_WRITES):
+            rows.write.saveAsTable(quoted(self.name, name), "parquet", "overwrite", partition_by)
+        return self.read(name)
+
+    def overwrite_sized(self, name: str, rows: DataFrame) -> Sized:
+        self.overwrite(name, rows)
+        return self.read_sized(name)
+
+    def append(self, name: str, rows: DataFrame, order: str) -> None:
+        self.overwrite(name, self.read(name).unionByName(rows))
+
+    def replace_partitions(
+        self, name: str, rows: DataFrame, column: str, values: Sequence[int]
+    ) -> None:
+        self._forget(name)
+        rows, table = materialize(rows).frame, quoted(self.name, name)
+        for value in values:
+            part = rows.where(F.col(column) == value).drop(column)
+            target = f"{table} PARTITION ({quoted(column)} = {value:d})"
+            self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{part}}", part=part)
+
+    def _open(self, name: str, schema: StructType | str | None) -> DataFrame:
+        return self.spark.table(quoted(self.name, name))
+
+
+def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
+    """A folder if ``location`` has a slash, otherwise a database of the catalog."""
+    return Warehouse(spark, location) if "/" in location else Database(spark, location)
+
+
 @contextmanager
 def temporary_database(spark: SparkSession) -> Iterator[str]:
     """A new, empty database that is dropped when the block ends. Attached files are left alone."""

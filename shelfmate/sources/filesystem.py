@@ -57,25 +57,38 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a new file appear whole or not at all; fail if it exists already."""
-    draft = f"{path}.{uuid.uuid4().hex}.draft"
-    write_text(spark, draft, text)
-    fs, location = _locate(spark, path)
-    if fs.exists(location) or not fs.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(path)
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Fail if the new path exists already."""
+    fs, location = _locate(spark, new_path)
+    if fs.exists(location) or not fs.rename(_locate(spark, path)[1], location):
+        raise FileExistsError(new_path)
 
 
-class OwnFolder:
-    """A newly made folder with a unique name: the only kind of path this library removes."""
+class OwnFile:
+    """A path that this process has just made: the only kind that this library removes."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent.rstrip('/')}/shelfmate-{uuid.uuid4().hex}"
-        self._fs, self._location = _locate(spark, self.path)
-        self._fs.mkdirs(self._location)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._fs, self._location = _locate(spark, path)
 
     def remove(self) -> None:
         self._fs.delete(self._location, True)
 
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._location)
+
+
+class OwnFolder(OwnFile):
+    """A newly made folder with a unique name."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/shelfmate-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._location)
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> OwnFile:
+    """Make a new file appear whole or not at all; fail if it exists already."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    rename(spark, draft, path)
+    return OwnFile(spark, path)

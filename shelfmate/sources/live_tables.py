@@ -1,63 +1,94 @@
 """Tables that are updated batch by batch, on plain Parquet.
 
 Spark cannot overwrite a folder that it is reading, and rewriting a large table for a small batch
-would be wasteful. So every write goes to a new folder, and an upsert writes only a patch: the keys
-changed so far and their current rows. A batch ends by adding one small file that names the current
+would be wasteful. So every write goes to a new folder, and an upsert writes only a patch: the
+changed keys and their current rows. A batch ends by adding one small file that names the current
 folders of all tables. Until then nothing is visible, so a failed batch leaves all as they were.
+
+Large folders are partitioned by a hash of the columns that rows are looked up by, so a lookup reads
+only the partitions of its keys.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmate.session import run_together
 from shelfmate.sources import filesystem
-from shelfmate.sources.scratch import Sized, write_counted, write_sized
+from shelfmate.sources.scratch import Sized, parquet_writer, write_counted, write_sized
 from shelfmate.sources.warehouse import IncompleteTableError
 
+BUCKET_ROWS_CONF = "spark.shelfmate.bucketRows"
+DEFAULT_BUCKET_ROWS = 1_000_000
+MAX_BUCKETS = 1 << 16
+
+# A patch takes in the one before it unless that has this many times its keys. So there are few
+# patches, and a row is rewritten only a few times before the table itself is.
+PATCH_GROWTH = 8
+
 
 @dataclass(frozen=True)
 class Table:
     """A table's name, and the key by which upserts replace its rows.
 
     A row holds its key in the columns of the same names, unless ``found_in`` lists other places.
+    The columns in ``within`` belong to the key wherever a stored table has them.
     """
 
     name: str
     key: tuple[str, ...]
     found_in: tuple[tuple[str, ...], ...] = ()
+    looked_up_by: tuple[str, ...] = ()
+    within: tuple[str, ...] = ()
+
+    def scope(self, rows: DataFrame) -> list[str]:
+        return [name for name in self.within if name in rows.columns]
 
     def without(self, rows: DataFrame, keys: Sized) -> DataFrame:
         """The rows that have none of the keys."""
-        columns, lookup = rows.columns, keys.as_lookup().select(*self.key)
+        columns, scope = rows.columns, self.scope(rows)
+        lookup = keys.as_lookup().select(*scope, *self.key)
         for place in self.found_in or [self.key]:
-            rows = rows.join(lookup.toDF(*place), list(place), "left_anti")
+            rows = rows.join(lookup.toDF(*scope, *place), [*scope, *place], "left_anti")
         return rows.select(columns)
 
+    def bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.looked_up_by), buckets)
 
-@dataclass(frozen=True)
-class _Folders:
-    schema: str
-    base: str
-    base_rows: int
-    patch: str | None = None
+
+class _Layer(NamedTuple):
+    """A folder of ``rows``: a table's base, or a patch, which also has the ``keys`` it replaces."""
+
+    folder: str
+    rows: int
+    buckets: int = 1
+    keys: int = 0
+    key_bytes: int = 0
     key_schema: str | None = None
-    patch_keys: int = 0
-    patch_key_bytes: int = 0
-    rows_written_to_patches: int = 0
+
+
+class _Stored(NamedTuple):
+    schema: str
+    layers: Sequence[_Layer]
 
 
 class LiveTables:
-    """The live tables under one root, which has one writer at a time."""
+    """The live tables under one root, which has one writer at a time.
+
+    ``properties`` is a small dictionary that is stored with every batch.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self._made: dict[str, filesystem.OwnFolder] = {}
+        self._states: list[filesystem.OwnFile] = []
         self._load()
 
     def has(self, table: Table) -> bool:
@@ -67,16 +98,23 @@ class LiveTables:
         """The id of the stream's last batch that was applied; -1 before the first."""
         return self._streams.get(stream, -1)
 
+    def most_rows(self, table: Table) -> int:
+        """An upper bound on the table's rows, which is exact if no row was ever replaced."""
+        return sum(layer.rows for layer in self._stored(table).layers)
+
     def read(self, table: Table) -> DataFrame:
         """The table as it is now, including writes of the open batch."""
-        if not self.has(table):
-            raise IncompleteTableError(f"table {table.name} is not stored in {self.root}")
-        folders = self._tables[table.name]
-        base = self._open(folders.base, folders.schema)
-        if not folders.patch:
-            return base
-        patched = self._open(f"{folders.patch}/rows", folders.schema)
-        return table.without(base, self._patched_keys(folders)).union(patched)
+        return self._combine(table, self._stored(table))
+
+    def look_up(self, table: Table, keys: Sized) -> DataFrame:
+        """The rows that agree with one of ``keys`` in those key columns that it has."""
+        stored, wanted = self._stored(table), None
+        if any(layer.buckets > 1 for layer in stored.layers):
+            touched = keys.frame.select(table.bucket(MAX_BUCKETS)).distinct()
+            wanted = [bucket for (bucket,) in touched.collect()]
+        rows = self._combine(table, stored, wanted)
+        shared = [name for name in table.key if name in keys.frame.columns]
+        return rows.join(keys.as_lookup(), shared, "left_semi").select(rows.columns)
 
     def unused_folders(self) -> list[str]:
         """Folders that no table needs. Those of earlier processes are left to their owner."""
@@ -97,57 +135,95 @@ class LiveTables:
         except BaseException:
             self._load()
             raise
-        # The last batch's folders stay for readers that are still at work on them.
+        # The last batch's files stay for readers that are still at work on them.
         for name in self._made.keys() - earlier - self._folders_in_use():
             self._made.pop(name).remove()
+        while len(self._states) > 2:
+            self._states.pop(0).remove()
 
-    def overwrite(self, table: Table, rows: DataFrame) -> int:
-        """Replace the whole table, and return its number of rows."""
-        name, path = self._new_folder(table)
-        count = write_counted(rows, path)
-        self._tables[table.name] = _Folders(rows.schema.toNullable().toDDL(), name, count)
-        return count
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        schema = rows.schema.toNullable().toDDL()
+        self._tables[table.name] = _Stored(schema, [self._write(table, rows)])
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sized) -> None:
         """Replace all rows of ``keys`` by ``rows``; a key without new rows is deleted.
 
-        Once the patches have cost as many written rows as the table holds, the table is rewritten.
+        Once the patches are as large as the base, the table is rewritten.
         """
         if not self.has(table):
             self.overwrite(table, rows)
             return
         if not keys.rows:
             return
-        folders = self._tables[table.name]
-        if folders.rows_written_to_patches >= folders.base_rows:
-            self.overwrite(table, table.without(self.read(table), keys).unionByName(rows))
+        schema, (base, *patches) = self._stored(table)
+        rows = rows.to(StructType.fromDDL(schema))
+        if keys.rows + sum(max(patch.rows, patch.keys) for patch in patches) >= base.rows:
+            self.overwrite(table, table.without(self.read(table), keys).union(rows))
             return
-        rows, all_keys = rows.to(StructType.fromDDL(folders.schema)), keys.frame.select(*table.key)
-        if folders.patch:
-            earlier = self._open(f"{folders.patch}/rows", folders.schema)
-            rows = table.without(earlier, keys).union(rows)
-            all_keys = self._patched_keys(folders).frame.union(all_keys).distinct()
+        all_keys, size, absorbed = keys.frame.select(*table.scope(rows), *table.key), keys.rows, []
+        while patches and patches[-1].keys < PATCH_GROWTH * size:
+            absorbed.insert(0, patches.pop())
+            all_keys, size = all_keys.union(self._keys(absorbed[0]).frame), size + absorbed[0].keys
+        if absorbed:
+            earlier = self._combine(table, _Stored(schema, absorbed))
+            rows, all_keys = table.without(earlier, keys).union(rows), all_keys.distinct()
+        patches.append(self._write(table, rows, all_keys))
+        self._tables[table.name] = _Stored(schema, [base, *patches])
+
+    def _stored(self, table: Table) -> _Stored:
+        if not self.has(table):
+            raise IncompleteTableError(f"table {table.name} is not stored in {self.root}")
+        return self._tables[table.name]
+
+    def _combine(self, table: Table, stored: _Stored, wanted: list[int] | None = None) -> DataFrame:
+        rows = self._open(stored.layers[0], "rows", stored.schema, wanted)
+        for patch in stored.layers[1:]:
+            patched = self._open(patch, "rows", stored.schema, wanted)
+            rows = table.without(rows, self._keys(patch, wanted)).union(patched)
+        return rows
+
+    def _keys(self, patch: _Layer, wanted: list[int] | None = None) -> Sized:
+        keys = self._open(patch, "keys", patch.key_schema, wanted)
+        return Sized(keys, patch.keys, patch.key_bytes)
+
+    def _open(self, layer: _Layer, part: str, schema: str, wanted: list[int] | None) -> DataFrame:
+        folder = f"{self.root}/{layer.folder}/{part}"
+        paths = [folder]
+        if wanted is not None and layer.buckets > 1:
+            # Naming the partitions, instead of filtering them, spares listing all their files.
+            names = {f"bucket={bucket % layer.buckets}" for bucket in wanted}
+            names &= set(filesystem.list_names(self.spark, folder))
+            paths = [f"{folder}/{name}" for name in sorted(names)]
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+    def _write(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> _Layer:
+        name, path = self._new_folder(table)
+        if keys is None:
+            layer = _Layer(name, write_counted(rows, f"{path}/rows"))
+        else:
+            count, stored = run_together(
+                self.spark,
+                lambda: write_counted(rows, f"{path}/rows"),
+                lambda: write_sized(keys, f"{path}/keys"),
+            )
+            layer = _Layer(name, count, 1, stored.rows, stored.bytes, stored.frame.schema.toDDL())
+        return self._partitioned(table, layer) if table.looked_up_by else layer
+
+    def _partitioned(self, table: Table, layer: _Layer) -> _Layer:
+        """The layer in as many buckets as its size, now known, calls for: a power of two."""
+        per_bucket = int(self.spark.conf.get(BUCKET_ROWS_CONF, str(DEFAULT_BUCKET_ROWS)))
+        buckets = min(MAX_BUCKETS, 1 << (max(layer.rows, layer.keys) // per_bucket).bit_length())
+        if buckets == 1:
+            return layer
         name, path = self._new_folder(table)
-        new_rows, new_keys = run_together(
-            self.spark,
-            lambda: write_counted(rows, f"{path}/rows"),
-            lambda: write_sized(all_keys, f"{path}/keys"),
-        )
-        self._tables[table.name] = replace(
-            folders,
-            patch=name,
-            key_schema=new_keys.frame.schema.toDDL(),
-            patch_keys=new_keys.rows,
-            patch_key_bytes=new_keys.bytes,
-            rows_written_to_patches=folders.rows_written_to_patches + new_rows + new_keys.rows,
-        )
-
-    def _open(self, folder: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
-
-    def _patched_keys(self, folders: _Folders) -> Sized:
-        keys = self._open(f"{folders.patch}/keys", folders.key_schema)
-        return Sized(keys, folders.patch_keys, folders.patch_key_bytes)
+        for part in ("rows", "keys") if layer.keys else ("rows",):
+            rows = self.spark.read.parquet(f"{self.root}/{layer.folder}/{part}")
+            dealt = rows.withColumn("bucket", table.bucket(buckets)).hint("rebalance", "bucket")
+            ordered = dealt.sortWithinPartitions("bucket", *table.looked_up_by)
+            parquet_writer(ordered).partitionBy("bucket").save(f"{path}/{part}")
+        self._made.pop(layer.folder).remove()
+        return layer._replace(folder=name, buckets=buckets)
 
     def _new_folder(self, table: Table) -> tuple[str, str]:
         folder = filesystem.OwnFolder(self.spark, f"{self.root}/{table.name}")
@@ -155,24 +231,32 @@ class LiveTables:
         self._made[name] = folder
         return name, folder.path
 
-    def _folders_in_use(self) -> set[str | None]:
-        return {name for folders in self._tables.values() for name in (folders.base, folders.patch)}
+    def _folders_in_use(self) -> set[str]:
+        return {layer.folder for stored in self._tables.values() for layer in stored.layers}
 
     def _state_path(self, number: int) -> str:
         return f"{self.root}/_batches/{number:012}.json"
 
+    def _latest_number(self) -> int:
+        names = filesystem.list_names(self.spark, f"{self.root}/_batches")
+        return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+
     def _commit(self, streams: dict[str, int]) -> None:
-        tables = {name: asdict(folders) for name, folders in self._tables.items()}
-        state = json.dumps({"tables": tables, "streams": streams}, indent=2)
-        filesystem.publish_text(self.spark, self._state_path(self._number + 1), state)
-        self._number, self._streams = self._number + 1, streams
+        if (latest := self._latest_number()) != self._number:
+            raise FileExistsError(f"another writer has stored {self._state_path(latest)}")
+        state = {"tables": self._tables, "streams": streams, "properties": self.properties}
+        path = self._state_path(latest + 1)
+        self._states.append(filesystem.publish_text(self.spark, path, json.dumps(state)))
+        self._number, self._streams = latest + 1, streams
 
     def _load(self) -> None:
-        names = filesystem.list_names(self.spark, f"{self.root}/_batches")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self._number = max(numbers, default=0)
-        state = {"tables": {}, "streams": {}}
-        if numbers:
+        self._number = self._latest_number()
+        state = {"tables": {}, "streams": {}, "properties": {}}
+        if self._number:
             state = json.loads(filesystem.read_text(self.spark, self._state_path(self._number)))
-        self._tables = {name: _Folders(**folders) for name, folders in state["tables"].items()}
+        self._tables = {
+            name: _Stored(schema, [_Layer(*layer) for layer in layers])
+            for name, (schema, layers) in state["tables"].items()
+        }
         self._streams: dict[str, int] = state["streams"]
+        self.properties: dict[str, Any] = state["properties"]

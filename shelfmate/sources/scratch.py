@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfmate.session import is_local
+from shelfmate.session import SPLIT_HOT_KEYS, is_local, set_where_open
 from shelfmate.sources.filesystem import OwnFolder
 
 BROADCAST_BYTES_CONF = "spark.shelfmate.broadcastBytes"
@@ -52,9 +52,11 @@ class Sized:
         execution can then split the partitions of hot keys. Drop the other side's repeats before
         a semi join, not after: Spark moves a broadcast join ahead of that step by itself.
         """
-        conf = self.frame.sparkSession.conf
-        limit = int(conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
-        return self.frame.hint("broadcast" if self.bytes <= limit else "merge")
+        spark = self.frame.sparkSession
+        if self.bytes <= int(spark.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES))):
+            return self.frame.hint("broadcast")
+        set_where_open(spark, SPLIT_HOT_KEYS)
+        return self.frame.hint("merge")
 
     def narrow(self, change: Callable[[DataFrame], DataFrame]) -> "Sized":
         """Filter, project or rename; the measured sizes stay valid as upper bounds."""
@@ -140,8 +142,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfmate-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 @cache

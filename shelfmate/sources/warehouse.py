@@ -1,8 +1,11 @@
 """The tables of batch runs: plain Parquet folders under one root."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfmate.session import UNSORTED_WRITES, preferring
 from shelfmate.sources import filesystem
@@ -18,6 +21,9 @@ class Warehouse:
 
     One job at a time writes to a root, so an instance remembers the schemas and sizes of what it
     wrote instead of running Spark jobs to find them again.
+
+    A table that exists is never written over. Its successor is written to ``_spare/<name>``, and
+    the two swap places once that has succeeded. So a failure leaves the last good table readable.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -30,7 +36,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def has(self, name: str) -> bool:
-        return filesystem.is_complete(self.spark, self.path(name))
+        return filesystem.is_complete(self.spark, self._current(name))
 
     def table_names(self) -> list[str]:
         """The completely written tables that have data files."""
@@ -46,8 +52,7 @@ class Warehouse:
             return self._written[name]
         if not self.has(name):
             raise IncompleteTableError(f"table {name} is missing or unfinished in {self.root}")
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.path(name))
+        return self._open(name, schema)
 
     def read_sized(self, name: str) -> Sized:
         if name not in self._measured:
@@ -56,44 +61,85 @@ class Warehouse:
 
     def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table and return it as read back."""
-        self._forget(name)
-        if partition_by:
-            self._write_partitions(name, rows, partition_by, overwrite_mode="static")
-        else:
-            parquet_writer(rows).save(self.path(name))
-        self._written[name] = self.spark.read.schema(rows.schema).parquet(self.path(name))
+        with self._replacing(name) as path:
+            if partition_by:
+                self._write_partitions(path, rows, partition_by, overwrite_mode="static")
+            else:
+                parquet_writer(rows).save(path)
+        self._written[name] = self._open(name, rows.schema)
         return self._written[name]
 
     def overwrite_sized(self, name: str, rows: DataFrame) -> Sized:
         """Replace a table that joins look rows up in, measuring it on the way."""
-        self._forget(name)
-        table = write_sized(rows, self.path(name))
+        with self._replacing(name) as path:
+            table = write_sized(rows, path)
+        table = replace(table, frame=self._open(name, rows.schema))
         self._written[name], self._measured[name] = table.frame, table
         return table
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, order: str) -> None:
+        """Add rows such that an interruption leaves the first ones by ``order``, without gaps."""
         self._forget(name)
-        rows.write.mode("append").parquet(self.path(name))
+        self._finish_swap(name)
+        staging = filesystem.OwnFolder(self.spark, self.path("_spare"))
+        try:
+            parquet_writer(rows.orderBy(order)).save(staging.path)
+            files = filesystem.list_names(self.spark, staging.path)
+            # Names begin with their partition's number, and are otherwise equally long.
+            for file in sorted((file for file in files if file.startswith("part-")), key=len):
+                filesystem.rename(self.spark, f"{staging.path}/{file}", f"{self.path(name)}/{file}")
+        finally:
+            staging.remove()
 
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, values: Sequence[int]
     ) -> None:
         """Replace the partitions for ``values`` by ``rows``, and touch no other partition."""
         self._forget(name)
+        self._finish_swap(name)
         folders = [f"{self.path(name)}/{column}={value}" for value in values]
         before = [filesystem.list_names(self.spark, folder) for folder in folders]
-        self._write_partitions(name, rows, column, overwrite_mode="dynamic")
+        self._write_partitions(self.path(name), rows, column, overwrite_mode="dynamic")
         # A dynamic overwrite skips partitions that get no rows, which would keep their old ones.
         for folder, files in zip(folders, before):
             if files and files == filesystem.list_names(self.spark, folder):
                 parquet_writer(rows.drop(column).limit(0)).save(folder)
 
+    def _open(self, name: str, schema: StructType | str | None) -> DataFrame:
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self._current(name))
+
+    @contextmanager
+    def _replacing(self, name: str) -> Iterator[str]:
+        """The path to write to, whose content is the table once the block has ended."""
+        self._forget(name)
+        self._finish_swap(name)
+        if not self.has(name):
+            yield self.path(name)
+            return
+        yield self.path(f"_spare/{name}")
+        filesystem.rename(self.spark, self.path(name), self.path(f"_spare/{name}.leaving"))
+        self._finish_swap(name)
+
+    def _current(self, name: str) -> str:
+        """Where the table is: halfway through a swap, that is still the spare place."""
+        path, spare = self.path(name), self.path(f"_spare/{name}")
+        in_swap = filesystem.exists(self.spark, f"{spare}.leaving")
+        return spare if in_swap and not filesystem.exists(self.spark, path) else path
+
+    def _finish_swap(self, name: str) -> None:
+        spare = self.path(f"_spare/{name}")
+        if filesystem.exists(self.spark, f"{spare}.leaving"):
+            if self._current(name) == spare:
+                filesystem.rename(self.spark, spare, self.path(name))
+            filesystem.rename(self.spark, f"{spare}.leaving", spare)
+
     def _write_partitions(
-        self, name: str, rows: DataFrame, column: str, overwrite_mode: str
+        self, path: str, rows: DataFrame, column: str, overwrite_mode: str
     ) -> None:
         writer = parquet_writer(rows).option("partitionOverwriteMode", overwrite_mode)
         with preferring(self.spark, UNSORTED_WRITES):
-            writer.partitionBy(column).save(self.path(name))
+            writer.partitionBy(column).save(path)
 
     def _forget(self, name: str) -> None:
         self._written.pop(name, None)

@@ -4,41 +4,40 @@ Late rows count however late they are, so no watermark may drop them. Streams th
 one small entry per event id and key in Spark's state store, which is RocksDB on a cluster.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmate.functions.measures import MEASURES
 from shelfmate.operators import feeds
 from shelfmate.operators.cleaning import KEY, clean
 from shelfmate.operators.features import book_vectors
 from shelfmate.operators.lists import no_books
 from shelfmate.operators.neighbors import ranking_from_pairs
 from shelfmate.operators.ordering import top_per_key
-from shelfmate.operators.picks import pick
-from shelfmate.operators.rankings import limited_to
-from shelfmate.operators.shelves import liked_books, shelf_of
+from shelfmate.operators.picks import head_depth, pick
+from shelfmate.operators.rankings import with_stored_head
+from shelfmate.operators.shelves import like_rows, shelf_of
 from shelfmate.plans import incremental
 from shelfmate.session import run_together
+from shelfmate.settings import AMONG_ALL_BOOKS, Settings
 from shelfmate.sources.live_tables import LiveTables, Table
-from shelfmate.sources.scratch import Sized, materialize
-from shelfmate.sources.warehouse import Warehouse
-from shelfmate.streaming.feeds import consume, consume_into
+from shelfmate.sources.scratch import Sized, materialize, new_folder
+from shelfmate.streaming.feeds import consume_into
 
 DAILY_FANS = Table("daily_fans", ("event_date", "book_id"))
 TRENDING = Table("trending_books", ("event_date",))
 
-# Tables that only grow have a partition per batch, which a repeated batch replaces.
-SEEN_FEATURES = "seen_book_features"
-ANSWERS = "favorite_answers"
+SEEN_FEATURES = replace(incremental.VECTORS, name="seen_book_features")
 BEFORE_FIRST_BATCH = -1
-_VECTOR_SCHEMA = ", ".join(f"{name} double" for name in MEASURES)
-_SEEN_SCHEMA = f"book_id string, {_VECTOR_SCHEMA}, batch_id bigint"
-_ANSWER_SCHEMA = (
-    "event_id bigint, uid string, book_id string, recommended_books array<string>, batch_id bigint"
-)
+
+ANSWERS = Table("favorite_answers", ("event_id",))
+# Scratch tables of what answers are made from, so that a batch reads only its own users and books.
+USER_LIKES = Table("user_likes", KEY, looked_up_by=("uid",))
+BEST_NEIGHBORS = Table("best_neighbors", ("book_id",), looked_up_by=("book_id",))
+
 _SECONDS_PER_DAY = 86_400
 
 
@@ -55,6 +54,8 @@ def follow_events(
     tables: LiveTables,
     derive: tuple[Table, ...] = (),
     interval: str | None = None,
+    settings: Settings = AMONG_ALL_BOOKS,
+    models: str | None = None,
 ) -> StreamingQuery:
     """Build behavior, and the tables in ``derive``, from raw events and keep them current."""
 
@@ -62,7 +63,7 @@ def follow_events(
         if tables.has(incremental.BEHAVIOR):
             incremental.apply_totals(tables, totals)
         else:
-            incremental.load(tables, totals.frame, derive)
+            incremental.load(tables, totals.frame, derive, settings, models)
 
     return consume_into(tables, "events", feeds.behavior_from_events(events), handle, interval)
 
@@ -92,64 +93,56 @@ def follow_trends(
 
 
 def collect_new_features(
-    changes: DataFrame, behavior: DataFrame, warehouse: Warehouse, interval: str | None = None
+    changes: DataFrame, behavior: DataFrame, tables: LiveTables, interval: str | None = None
 ) -> StreamingQuery:
-    """Append book vectors as they are first seen. The table starts with those of ``behavior``."""
-    if not warehouse.has(SEEN_FEATURES):
-        known = book_vectors(clean(behavior)).withColumn("batch_id", F.lit(BEFORE_FIRST_BATCH))
-        warehouse.overwrite(SEEN_FEATURES, known, partition_by="batch_id")
-
-    def handle(arrived: Sized, batch_id: int) -> None:
-        vector = arrived.frame.columns
-        earlier = seen_features(warehouse).where(F.col("batch_id") < batch_id)
-        known = earlier.join(arrived.as_lookup(), vector, "left_semi")
-        _append(warehouse, SEEN_FEATURES, arrived.frame.join(known, vector, "left_anti"), batch_id)
+    """Append book vectors, with the ``batch_id`` that first brought each, to ``SEEN_FEATURES``.
 
-    checkpoint = warehouse.path(f"_checkpoints/{SEEN_FEATURES}")
-    return consume(feeds.upserts(changes), checkpoint, handle, interval, book_vectors)
+    The table starts with the vectors of ``behavior``.
+    """
+    if not tables.has(SEEN_FEATURES):
+        vectors, first = book_vectors(clean(behavior)), F.lit(BEFORE_FIRST_BATCH).cast("bigint")
+        with tables.batch():
+            tables.overwrite(SEEN_FEATURES, vectors.withColumn("batch_id", first))
 
+    def handle(arrived: Sized) -> None:
+        known = tables.look_up(SEEN_FEATURES, arrived)
+        new = materialize(arrived.frame.join(known, list(SEEN_FEATURES.key), "left_anti"))
+        batch_id = F.lit(tables.last_batch("features") + 1)
+        tables.upsert(SEEN_FEATURES, new.frame.withColumn("batch_id", batch_id), new)
 
-def seen_features(warehouse: Warehouse) -> DataFrame:
-    """All vectors so far, with the ``batch_id`` that brought each."""
-    return warehouse.read(SEEN_FEATURES, _SEEN_SCHEMA)
+    return consume_into(tables, "features", feeds.upserts(changes), handle, interval, book_vectors)
 
 
 def answer_favorites(
     events: DataFrame,
     behavior: DataFrame,
     pairs: DataFrame,
-    warehouse: Warehouse,
+    tables: LiveTables,
     depth: int = 10,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Answer each favorite with the book's best neighbors in ``pairs``, less the user's likes."""
-    if not warehouse.has(ANSWERS):
-        nothing = warehouse.spark.read.schema(_ANSWER_SCHEMA).parquet()
-        warehouse.overwrite(ANSWERS, nothing, partition_by="batch_id")
-
-    def handle(favorites: Sized, batch_id: int) -> None:
-        users = favorites.distinct("uid").as_lookup()
-        likes, books = run_together(
-            warehouse.spark,
-            lambda: materialize(liked_books(behavior).join(users, "uid", "left_semi")),
-            lambda: materialize(favorites.frame.select("book_id").distinct()),
-        )
-        ranking = limited_to(ranking_from_pairs(pairs), books)
+    """Answer each favorite in ``ANSWERS`` with the book's best neighbors, less the user's likes.
+
+    The likes in ``behavior`` and the best of ``pairs`` are stored anew at every start. A batch goes
+    back to ``pairs`` only for a user who likes nearly all of a book's stored neighbors.
+    """
+    whole_ranking, stored_depth = ranking_from_pairs(pairs), head_depth(depth)
+    lookups = LiveTables(tables.spark, new_folder(tables.spark))
+    run_together(
+        tables.spark,
+        lambda: lookups.overwrite(USER_LIKES, like_rows(behavior)),
+        lambda: lookups.overwrite(BEST_NEIGHBORS, whole_ranking(stored_depth, None)),
+    )
+
+    def handle(favorites: Sized) -> None:
+        likes = materialize(lookups.look_up(USER_LIKES, favorites.distinct("uid")))
+        heads = lookups.look_up(BEST_NEIGHBORS, favorites.distinct("book_id"))
+        ranking = with_stored_head(whole_ranking, heads, stored_depth)
         picks = pick(shelf_of(favorites.frame, likes.frame), ranking, depth)
         lists = materialize(picks.per_seed().withColumnRenamed("liked_book_id", "book_id"))
         answer = F.coalesce("recommended_books", no_books()).alias("recommended_books")
         answered = favorites.frame.join(lists.as_lookup(), list(KEY), "left")
-        answered = answered.select("event_id", *KEY, answer)
-        _append(warehouse, ANSWERS, answered, batch_id)
+        tables.upsert(ANSWERS, answered.select("event_id", *KEY, answer), favorites)
 
     favorites = feeds.once_per_event(feeds.favorite_events(events).select("event_id", *KEY))
-    return consume(favorites, warehouse.path(f"_checkpoints/{ANSWERS}"), handle, interval)
-
-
-def favorite_answers(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(ANSWERS, _ANSWER_SCHEMA).drop("batch_id")
-
-
-def _append(warehouse: Warehouse, name: str, rows: DataFrame, batch_id: int) -> None:
-    stamped = rows.withColumn("batch_id", F.lit(batch_id))
-    warehouse.replace_partitions(name, stamped, "batch_id", [batch_id])
+    return consume_into(tables, "favorites", favorites, handle, interval)

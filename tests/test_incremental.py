@@ -1,12 +1,15 @@
 """Batches of changes leave the tables that a full rebuild would."""
 
 import pytest
+from pyspark.sql import DataFrameReader
 
-from shelfmate.plans import incremental
+from shelfmate.operators.feeds import with_changes
+from shelfmate.plans import incremental, stages
 from shelfmate.queries import common, sql, streams, updates
-from shelfmate.sources.live_tables import LiveTables
+from shelfmate.settings import Settings
+from shelfmate.sources.live_tables import BUCKET_ROWS_CONF, LiveTables
 from tests import samples
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import change, row
 
 
@@ -39,6 +42,60 @@ def test_unordered_batches_of_any_size_equal_a_rebuild(spark, odd_dir):
     assert [sorted(tables.read(table).inputFiles()) for table in kept] == files
 
 
+def test_an_adopted_run_stays_equal_to_a_fresh_run_with_its_settings(spark, odd_dir):
+    settings, behavior = Settings(groups=3, hash_tables=2, depth=2), common.behavior(spark, odd_dir)
+    run, tables = common.store_pairs(behavior, settings), common.new_live_tables(spark)
+    stages.recommend(run, settings)
+    with tables.batch():
+        incremental.adopt_run(tables, run, settings, run.path("models"))
+    changes = samples.read_table(odd_dir, "behavior_changes")
+    # The last change brings no new vector, but a book that is new to the user's group.
+    last = change(10_000, 0, row("only a group changes", "new to most", 4, 1))
+    changes += [change(10_001, 0, row("u2", "new to most", 4, 1)), last]
+    for batch in (changes[:-1], changes[-1:]):
+        apply(LiveTables(spark, tables.root), batch)
+
+    changed = with_changes(behavior, samples.frame(spark, "behavior_changes", changes))
+    fresh, tables = common.store_pairs(changed, settings), LiveTables(spark, tables.root)
+    pairs = stages.decoded_pairs(fresh, settings).drop("block_rank")
+    assert_same_rows(rows_of(tables.read(incremental.PAIRS)), rows_of(pairs))
+    assert_same_rows(
+        rows_of(tables.read(incremental.LISTS)), rows_of(stages.recommend(fresh, settings))
+    )
+    for table in incremental.ID_MAPPINGS:
+        numbers = dict(rows_of(tables.read(table)))
+        assert sorted(numbers.values()) == list(range(len(numbers)))
+        assert dict(rows_of(run.read(table.name))).items() < numbers.items()
+        assert dict(rows_of(fresh.read(table.name))).keys() <= numbers.keys()
+
+
+def test_a_small_batch_reads_a_small_part_of_the_files(spark, tmp_path, conf, monkeypatch):
+    conf({BUCKET_ROWS_CONF: 10})
+    behavior = [row(f"u{at // 2}", f"b{at % 7}", at % 3, at % 11, 0, 0, at) for at in range(700)]
+    changes = [
+        change(at, 1, item | {"total_reading_duration": 0.5}) for at, item in enumerate(behavior)
+    ]
+    data_dir = samples.write_tables(
+        tmp_path, {"user_behavior": behavior, "behavior_changes": changes[100:110]}
+    )
+    tables = common.load_behavior(spark, data_dir, *incremental.DERIVED)
+    large = incremental.BEHAVIOR, incremental.VECTORS
+    stored = {file for table in large for file in tables.read(table).inputFiles()}
+
+    opened, parquet = set(), DataFrameReader.parquet
+
+    def recording(reader, *paths):
+        frame = parquet(reader, *paths)
+        opened.update(frame.inputFiles())
+        return frame
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", recording)
+        apply(tables, changes[100:110])
+    assert 0 < len(opened & stored) < len(stored) / 8
+    assert_all_tables_current(tables, data_dir)
+
+
 def test_only_affected_users_get_a_new_list(spark, tmp_path, monkeypatch):
     liked = {"ann": "a", "bob": "b", "cy": "c", "di": "c"}
     behavior = [row(uid, book, 0, 1) for uid, book in liked.items()]

@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from shelfmate import cli
+from shelfmate.operators.feeds import with_changes
 from shelfmate.operators.neighbors import ranking_from_pairs
 from shelfmate.plans import incremental, stages
 from shelfmate.plans.recovery_drill import FailingWarehouse
@@ -16,7 +17,7 @@ from shelfmate.sources.live_tables import LiveTables
 from shelfmate.sources.warehouse import IncompleteTableError, Warehouse
 from shelfmate.streaming import jobs
 from tests import brute_force, samples
-from tests.compare import assert_matches_sql, final_plan, rows_of
+from tests.compare import assert_matches_sql, final_plan, rows_of, run_sql
 
 
 @pytest.fixture
@@ -76,6 +77,41 @@ def test_rebuilding_a_group_rewrites_no_other(spark, odd_dir, empty_dir, tmp_pat
     assert stages.stored_pairs(warehouse, GROUPED_EXACT).where("group_id = 3").count() == 0
 
 
+def test_a_rebuilt_group_gets_the_lists_of_a_fresh_run(spark, odd_dir):
+    behavior = common.behavior(spark, odd_dir)
+    warehouse = common.store_pairs(behavior, GROUPED_EXACT)
+    fresh = with_changes(behavior, common.changes(spark, odd_dir))
+    stages.rebuild_group(fresh, warehouse, GROUPED_EXACT, 3)
+
+    def of_group(lists):
+        return {uid: books for uid, books in lists if brute_force.group_of(uid) == 3}
+
+    expected = of_group(run_sql(odd_dir, updates.CHANGED_GROUPED_LISTS_SQL)[1])
+    assert of_group(rows_of(stages.recommend(warehouse, GROUPED_EXACT))) == expected
+
+
+def test_publishing_again_replaces_the_table(spark):
+    with catalog.temporary_database(spark) as database:
+        for count in (5, 2):
+            assert catalog.publish_table(spark.range(count), f"{database}.lists").count() == count
+
+
+def test_list_changes_between_a_folder_and_a_database(spark, tmp_path):
+    layout = "uid string, recommended_books array<string>"
+    old, new = [("ann", ["a", "b", "c"]), ("bob", ["a"])], [("ann", ["a", "c", "d"]), ("cy", [])]
+    with catalog.temporary_database(spark) as database:
+        for location, lists in ((str(tmp_path), old), (database, new)):
+            run = catalog.open_warehouse(spark, location)
+            run.overwrite(stages.LISTS, spark.createDataFrame(lists, layout))
+        assert cli.main(["export-changes", "--run", str(tmp_path), "--output", database]) == 0
+        assert sorted(rows_of(spark.table(f"{database}.{stages.LIST_CHANGES}"))) == [
+            ("ann", "b", "removed", 2, None),
+            ("ann", "c", "moved", 3, 2),
+            ("ann", "d", "added", None, 3),
+            ("bob", "a", "removed", 1, None),
+        ]
+
+
 @pytest.mark.parametrize("wrong", [{"groups": 0}, {"depth": 0}, {"max_distance": 1.5}])
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):

@@ -4,7 +4,16 @@ from functools import partial
 
 import pytest
 
-from shelfmate.queries import features, intake, neighbors, pairs, recommendations, streams, updates
+from shelfmate.queries import (
+    associations,
+    features,
+    intake,
+    neighbors,
+    pairs,
+    recommendations,
+    streams,
+    updates,
+)
 from shelfmate.session import run_together
 from tests.compare import assert_matches_sql
 
@@ -54,6 +63,12 @@ SPECIFICATIONS = {
     recommendations.recommendation_exposure: recommendations.EXPOSURE_SQL,
     recommendations.grouped_vs_global_overlap: recommendations.PICK_OVERLAP_SQL,
     recommendations.evaluate_recommendations: recommendations.LIST_QUALITY_SQL,
+    recommendations.run_stages_by_table_name: recommendations.STAGE_TABLE_COUNTS_SQL,
+    recommendations.recommend_global_farthest: recommendations.FARTHEST_LEGACY_LISTS_SQL,
+    associations.read_next_books: associations.NEXT_BOOKS_SQL,
+    associations.liked_together_rules: associations.LIKED_TOGETHER_SQL,
+    updates.incremental_grouped_recommendations: updates.CHANGED_GROUPED_LISTS_SQL,
+    updates.export_list_changes: updates.LIST_CHANGES_SQL,
     updates.upsert_behavior: updates.CHANGED_BEHAVIOR_SQL,
     updates.extend_id_mappings: updates.EXTENDED_MAPPINGS_SQL,
     updates.incremental_book_features: updates.MOVED_VECTORS_SQL,

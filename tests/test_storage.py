@@ -7,13 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmate.session import preferring
-from shelfmate.sources import scratch
-from shelfmate.sources.live_tables import LiveTables, Table
+from shelfmate.session import SPLIT_HOT_KEYS, preferring
+from shelfmate.sources import catalog, filesystem, scratch
+from shelfmate.sources.live_tables import BUCKET_ROWS_CONF, LiveTables, Table
 from shelfmate.sources.warehouse import IncompleteTableError, Warehouse
 from tests.compare import final_plan, rows_of
 
-NUMBERS = Table("numbers", ("id",))
+NUMBERS = Table("numbers", ("id",), looked_up_by=("id",))
 OTHERS = Table("others", ("id",))
 
 
@@ -66,15 +66,79 @@ def test_a_table_without_its_success_marker_is_not_read(spark, tmp_path):
         Warehouse(spark, str(tmp_path)).read("numbers")
 
 
-def test_replacing_partitions_empties_those_without_new_rows(spark, tmp_path):
+def test_a_callers_own_session_splits_hot_keys_too(spark):
+    session = spark.newSession()
+    session.conf.set(scratch.BROADCAST_BYTES_CONF, 0)
+    scratch.measure(session.range(3)).as_lookup()
+    assert {name: session.conf.get(name) for name in SPLIT_HOT_KEYS} == SPLIT_HOT_KEYS
+
+
+@pytest.fixture(params=["folder", "database"])
+def location(request, spark, tmp_path):
+    with catalog.temporary_database(spark) as database:
+        yield database if request.param == "database" else str(tmp_path)
+
+
+@pytest.fixture
+def renames_fail_after(monkeypatch):
+    def arm(count):
+        rename, calls = filesystem.rename, iter(range(count + 1))
+
+        def failing(*arguments):
+            if next(calls, None) == count:
+                raise OSError("made-up outage")
+            rename(*arguments)
+
+        monkeypatch.setattr(filesystem, "rename", failing)
+
+    return arm
+
+
+def test_a_failed_overwrite_leaves_the_last_good_table(spark, location):
+    warehouse = catalog.open_warehouse(spark, location)
+    for count in (5, 4, 3):
+        assert warehouse.overwrite("numbers", spark.range(count)).count() == count
+    with pytest.raises(Exception, match="lost"):
+        warehouse.overwrite("numbers", spark.range(5).where(F.raise_error("lost").isNull()))
+    assert catalog.open_warehouse(spark, location).read("numbers").count() == 3
+    assert warehouse.table_names() == ["numbers"]
+
+
+@pytest.mark.parametrize(("renames", "rows"), [(0, 1), (1, 2), (2, 2)])
+def test_an_interrupted_swap_leaves_a_whole_table(
+    spark, tmp_path, renames_fail_after, renames, rows
+):
     warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.overwrite("numbers", spark.range(1))
+    renames_fail_after(renames)
+    with pytest.raises(OSError, match="outage"):
+        warehouse.overwrite("numbers", spark.range(2))
+    assert Warehouse(spark, str(tmp_path)).read("numbers").count() == rows
+    assert warehouse.overwrite("numbers", spark.range(3)).count() == 3
+
+
+def test_an_interrupted_append_leaves_no_gaps(spark, tmp_path, conf, renames_fail_after):
+    conf({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.overwrite("numbers", spark.range(10))
+    renames_fail_after(3)
+    with pytest.raises(OSError, match="outage"):
+        warehouse.append("numbers", spark.range(10, 100).repartition(5), "id")
+    numbers = sorted(number for (number,) in rows_of(warehouse.read("numbers")))
+    assert 10 < len(numbers) < 100 and numbers == list(range(len(numbers)))
+
+
+def test_replacing_partitions_empties_those_without_new_rows(spark, location):
+    warehouse = catalog.open_warehouse(spark, location)
     rows = spark.range(3).selectExpr("id", "int(id) AS part")
     warehouse.overwrite("t", rows, partition_by="part")
     warehouse.replace_partitions("t", spark.sql("SELECT 9L AS id, 1 AS part"), "part", [1, 2])
     assert sorted(rows_of(warehouse.read("t", "id bigint, part int"))) == [(0, 0), (9, 1)]
 
 
-def test_upserts_agree_with_a_dictionary_and_leave_few_folders(spark, tmp_path):
+@pytest.mark.parametrize("bucket_rows", [8, 1000])
+def test_upserts_agree_with_a_dictionary_and_leave_few_folders(spark, tmp_path, conf, bucket_rows):
+    conf({BUCKET_ROWS_CONF: bucket_rows})
     draw, tables = random.Random(1), LiveTables(spark, str(tmp_path))
     expected = dict.fromkeys(range(40), 0)
     with tables.batch():
@@ -89,7 +153,22 @@ def test_upserts_agree_with_a_dictionary_and_leave_few_folders(spark, tmp_path):
         expected |= dict.fromkeys(keys[:4], value)
         reopened = LiveTables(spark, str(tmp_path))
         assert sorted(rows_of(reopened.read(NUMBERS))) == sorted(expected.items())
+        some = rows_of(reopened.look_up(NUMBERS, scratch.Sized(spark.range(12), 12, 100)))
+        assert sorted(some) == sorted(item for item in expected.items() if item[0] < 12)
     assert len(os.listdir(tmp_path / NUMBERS.name)) <= 3
+    assert len(os.listdir(tmp_path / "_batches")) == 2
+
+
+def test_a_small_patch_does_not_rewrite_a_large_one(spark, tmp_path):
+    tables = LiveTables(spark, str(tmp_path))
+    for value, count in enumerate((1000, 200, 10, 1)):
+        files = set(tables.read(NUMBERS).inputFiles()) if value else set()
+        rows = spark.range(count).withColumn("value", F.lit(value))
+        with tables.batch():
+            tables.upsert(NUMBERS, rows, scratch.measure(rows))
+        assert files < set(tables.read(NUMBERS).inputFiles())
+    counts = rows_of(tables.read(NUMBERS).groupBy("value").count())
+    assert dict(counts) == {0: 800, 1: 190, 2: 9, 3: 1}
 
 
 def test_a_small_upsert_does_not_rewrite_the_table(spark, tmp_path):
@@ -119,7 +198,8 @@ def test_folders_of_earlier_writers_are_listed_but_never_removed(spark, tmp_path
         tables = LiveTables(spark, str(tmp_path))
         with tables.batch():
             tables.overwrite(NUMBERS, spark.range(count))
-    assert sorted(spark.read.parquet(path).count() for path in tables.unused_folders()) == [1, 2]
+    left = [spark.read.parquet(f"{folder}/rows").count() for folder in tables.unused_folders()]
+    assert sorted(left) == [1, 2]
 
 
 def test_preferred_settings_yield_to_the_sessions_own_and_do_not_stay(spark, conf):

@@ -18,7 +18,6 @@ from tests.compare import assert_matches_sql
 
 BEFORE_COMMIT = (filesystem, "publish_text", False)
 AFTER_COMMIT = (filesystem, "publish_text", True)
-AFTER_APPEND = (Warehouse, "replace_partitions", True)
 
 
 @pytest.fixture(autouse=True)
@@ -88,6 +87,23 @@ def test_changes_to_behavior_and_neighbors(spark, odd_dir, deliver):
     assert_matches_sql(tables.read(incremental.NEIGHBORS), odd_dir, streams.CHANGED_NEIGHBORS_SQL)
 
 
+def test_ten_batches_equal_a_rebuild_and_leave_few_files(spark, odd_dir, tmp_path):
+    changes = samples.read_table(odd_dir, "behavior_changes")
+    for batch in range(10):
+        table = samples.to_arrow("behavior_changes", changes[batch::10])
+        pq.write_table(table, tmp_path / f"{batch}.parquet")
+    feed = read_feed(spark, str(tmp_path), samples.LAYOUTS["behavior_changes"], files_per_batch=1)
+    tables = common.load_behavior(spark, odd_dir, incremental.VECTORS)
+    jobs.follow_changes(feed, tables).awaitTermination()
+
+    assert tables.last_batch("changes") == 9
+    assert_matches_sql(incremental.current_behavior(tables), odd_dir, streams.CHANGED_BEHAVIOR_SQL)
+    vectors = tables.read(incremental.VECTORS).drop("behavior_rows")
+    assert_matches_sql(vectors, odd_dir, sql.vectors(sql.CHANGED))
+    for folder in ("_batches", incremental.BEHAVIOR.name, incremental.VECTORS.name):
+        assert len(filesystem.list_names(spark, f"{tables.root}/{folder}")) <= 4
+
+
 @pytest.mark.parametrize("crash", [BEFORE_COMMIT, AFTER_COMMIT], ids=["before", "after"])
 def test_trending_books(spark, odd_dir, root, deliver, crash):
     def start(events):
@@ -101,11 +117,11 @@ def test_trending_books(spark, odd_dir, root, deliver, crash):
 def test_new_features_are_appended_once(spark, odd_dir, root, deliver):
     def start(changes):
         behavior = common.raw_behavior(spark, odd_dir)
-        return jobs.collect_new_features(changes, behavior, Warehouse(spark, root))
+        return jobs.collect_new_features(changes, behavior, LiveTables(spark, root))
 
-    deliver("behavior_changes", start, AFTER_APPEND)
-    appended = jobs.seen_features(Warehouse(spark, root)).where("batch_id >= 0").drop("batch_id")
-    assert_matches_sql(appended, odd_dir, streams.NEW_VECTORS_SQL)
+    deliver("behavior_changes", start, AFTER_COMMIT)
+    appended = LiveTables(spark, root).read(jobs.SEEN_FEATURES).where("batch_id >= 0")
+    assert_matches_sql(appended.drop("batch_id"), odd_dir, streams.NEW_VECTORS_SQL)
 
 
 def test_every_favorite_is_answered_once(spark, odd_dir, root, deliver):
@@ -114,8 +130,8 @@ def test_every_favorite_is_answered_once(spark, odd_dir, root, deliver):
     pairs = Warehouse(spark, root).overwrite("pairs", similar_pairs(profiles, profiles))
 
     def start(events):
-        return jobs.answer_favorites(events, behavior, pairs, Warehouse(spark, root))
+        return jobs.answer_favorites(events, behavior, pairs, LiveTables(spark, root))
 
-    deliver("reading_events", start, AFTER_APPEND)
-    answers = jobs.favorite_answers(Warehouse(spark, root))
+    deliver("reading_events", start, BEFORE_COMMIT)
+    answers = LiveTables(spark, root).read(jobs.ANSWERS)
     assert_matches_sql(answers, odd_dir, streams.FAVORITE_ANSWERS_SQL)
