@@ -77,8 +77,10 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 def _split_until_even(keys: DataFrame, total: int, limit: float) -> tuple[Sized, Sized]:
     """Splitters that leave no range over ``limit`` beside its largest key, and the ranges' loads."""
-    overfull = F.col("load") - F.col("largest") > limit
-    crowded = keys.withColumns({"part": F.lit(0), "load": F.lit(total)})
+    # The largest key cannot be split, and must not set the size of pieces for the keys beside it.
+    divisible = F.col("load") - F.col("largest")
+    overfull = divisible > limit
+    crowded = keys.withColumns({"part": F.lit(0), "divisible": F.lit(total)})
     known = keys.select("key").limit(0)
     for attempt in count():
         splitters = materialize(known.union(_sampled_quantiles(crowded, limit, attempt)))
@@ -93,8 +95,8 @@ def _split_until_even(keys: DataFrame, total: int, limit: float) -> tuple[Sized,
         )
         if not loads.figures["overfull"]:
             return splitters, loads
-        to_split = loads.narrow(lambda parts: parts.where(overfull).select("part", "load"))
-        known, crowded = splitters.frame, located.join(to_split.as_lookup(), "part")
+        to_split = loads.as_lookup().where(overfull).select("part", divisible.alias("divisible"))
+        known, crowded = splitters.frame, located.join(to_split, "part")
 
 
 def _sampled_quantiles(keys: DataFrame, limit: float, attempt: int) -> DataFrame:
@@ -102,7 +104,7 @@ def _sampled_quantiles(keys: DataFrame, limit: float, attempt: int) -> DataFrame
 
     A key is drawn with a chance in proportion to its size, and weighs what it stands for.
     """
-    piece = F.greatest(F.lit(limit / 2), F.col("load") / MAX_PIECES)
+    piece = F.greatest(F.lit(limit / 2), F.col("divisible") / MAX_PIECES)
     stride = piece / SAMPLES_PER_PIECE
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(attempt), "key"), 11) / float(1 << 53)
     sample = keys.where(uniform * stride < F.col("size"))
