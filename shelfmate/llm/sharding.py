@@ -2,7 +2,7 @@
 
 Records are ordered by a key. All start in one range, and every range that is overfull is cut at
 the quantiles of a size-weighted sample of its keys, until exact counts show that none is. The many
-small ranges are then dealt to the shards in order, so no task ever holds a whole shard.
+small ranges are then dealt in order to the shards, and within a shard to tasks of bounded size.
 """
 
 import math
@@ -62,21 +62,24 @@ def assign_shards(records: DataFrame, shards: int, key: Column, size: Column) ->
     ranges = min(MAX_RANGES, max(shards * RANGES_PER_SHARD, math.ceil(total / TASK_BYTES)))
     splitters, loads = _split_until_even(keys.frame, total, total / ranges)
 
-    part, order, place = unused_names(records, "part", "sort_key", "place")
-    places = materialize(_deal_ranges(loads.frame, shards, total)).as_lookup().toDF(part, place)
+    part, order, task, place = unused_names(records, "part", "sort_key", "task", "place")
+    tasks_per_shard = math.ceil(min(total / TASK_BYTES, MAX_RANGES) / shards)
+    dealt = materialize(_deal_ranges(loads.frame, total, shards, tasks_per_shard))
+    places = dealt.as_lookup().toDF(part, task, place)
     located = _locate(records.withColumn(order, key), order, splitters, part).join(places, part)
-    within = F.row_number().over(Window.partitionBy(part).orderBy(order)) - 1
+    partitioned = located.repartitionById(shards * tasks_per_shard, task)
+    within = F.row_number().over(Window.partitionBy(task, part).orderBy(order)) - 1
     placed = {"shard": F.col(place)["shard"], "slot": F.col(place)["first_slot"] + within}
-    return located.withColumns(placed).drop(part, order, place)
+    return partitioned.withColumns(placed).drop(part, order, task, place)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one Parquet folder per shard, each file in slot order. The path must be new."""
+    """Write one Parquet folder per shard, each file a stretch of slots. The path must be new."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _split_until_even(keys: DataFrame, total: int, limit: float) -> tuple[Sized, Sized]:
-    """Splitters that leave no range over ``limit`` beside its largest key, and the ranges' loads."""
+    """Splitters that leave no range over ``limit`` beside its largest key, and the loads."""
     # The largest key cannot be split, and must not set the size of pieces for the keys beside it.
     divisible = F.col("load") - F.col("largest")
     overfull = divisible > limit
@@ -125,10 +128,14 @@ def _locate(rows: DataFrame, key: str, splitters: Sized, name: str) -> DataFrame
     return rows
 
 
-def _deal_ranges(loads: DataFrame, shards: int, total: int) -> DataFrame:
-    """Per range, of which there are few: the shard where its middle lies, and its first slot."""
+def _deal_ranges(loads: DataFrame, total: int, shards: int, tasks_per_shard: int) -> DataFrame:
+    """Per range, of which there are few: the task and shard of its middle, and its first slot."""
+    tasks = shards * tasks_per_shard
     middle = F.sum("load").over(Window.orderBy("part")) - F.col("load") / 2
-    shard = F.least(F.floor(middle / total * shards), F.lit(shards - 1)).cast("int")
     first = F.sum("rows").over(Window.partitionBy("shard").orderBy("part")) - F.col("rows")
-    dealt = loads.withColumn("shard", shard).withColumn("first_slot", first)
-    return dealt.select("part", F.struct("shard", "first_slot").alias("place"))
+    return (
+        loads.withColumn("task", F.least(F.floor(middle / total * tasks), F.lit(tasks - 1)))
+        .withColumn("shard", F.expr(f"int(task div {tasks_per_shard})"))
+        .withColumn("first_slot", first)
+        .selectExpr("part", "int(task) AS task", "struct(shard, first_slot) AS place")
+    )
