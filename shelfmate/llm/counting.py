@@ -41,7 +41,9 @@ class TokenValues:
 
     @property
     def names(self) -> list[str]:
-        return [name for name in self.table.frame.columns if name not in ("scope", "token", "count")]
+        return [
+            name for name in self.table.frame.columns if name not in ("scope", "token", "count")
+        ]
 
 
 def count_tokens(docs: DataFrame, tokenize: Tokenizer, scope: Column) -> DataFrame:
@@ -70,7 +72,9 @@ def add_up(docs: DataFrame, keep: Sequence[Column | str], **lookups: TokenValues
         if frequent is not None:
             head, rare[name] = head.where(frequent), head.where(~frequent)
         columns.append(_sum_frequent(lookup, head).alias(name))
-    partial = materialize(docs.select(*keep, *columns, F.monotonically_increasing_id().alias("row")))
+    partial = materialize(
+        docs.select(*keep, *columns, F.monotonically_increasing_id().alias("row"))
+    )
 
     totals = partial.frame
     for name, table in rare.items():

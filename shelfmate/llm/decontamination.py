@@ -30,7 +30,8 @@ class Matching:
 
     An item is tiled by equal passages of ``passage_chars`` up to twice as many characters, with
     further ones across the seams. A passage leaks if the document has it with at most
-    ``error_rate`` edits per character. An item that is there at that rate always has such a passage.
+    ``error_rate`` edits per character. An item that is there at that rate always has such a
+    passage.
     """
 
     error_rate: float = 0.1

@@ -1,9 +1,9 @@
 """An interpolated, modified Kneser-Ney model of byte n-grams (Chen and Goodman, 1998).
 
 Spark counts the n-grams, their continuations and the counts of counts that give the three discounts
-per order. Nothing is pruned. The model is a table of shards, each holding one sorted array of hashes
-and one of values: a discounted probability per n-gram and an interpolation weight per context.
-There is one model per ``scope``, such as a language.
+per order. Nothing is pruned. The model is a table of shards, each holding one sorted array of
+hashes and one of values: a discounted probability per n-gram and an interpolation weight per
+context. There is one model per ``scope``, such as a language.
 """
 
 from dataclasses import dataclass
@@ -117,7 +117,8 @@ def _discounts(counts: DataFrame) -> DataFrame:
 
 
 def _pack(shard: pa.Table) -> pa.Table:
-    grams = (shard["n"].to_numpy().astype(np.int64) << 56 | shard["token"].to_numpy()).view(np.uint64)
+    orders, tokens = (shard[name].to_numpy().astype(np.uint64) for name in ("n", "token"))
+    grams = orders << 56 | tokens
     order = np.argsort(grams)
     grams = grams[order]
     counts, discounts = shard["count"].to_numpy()[order], shard["discount"].to_numpy()[order]

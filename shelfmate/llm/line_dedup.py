@@ -1,4 +1,4 @@
-"""Removing lines that an earlier line matches within a few edits. Only DataFrame functions are used.
+"""Removing lines within a few edits of an earlier line. Only DataFrame functions are used.
 
 Two lines are within k edits exactly if they have a common *variant*: what is left after deleting k
 places of their alignment, where a place holds one character of a line or, opposite an insertion,
@@ -52,9 +52,9 @@ def remove_duplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataF
 def duplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """The ``document`` key and ``number`` of each line within ``max_edits`` of an earlier one.
 
-    Lines end at ``\\n`` and are ordered by ``doc_id``, null first, and then by number. Edits insert,
-    delete or replace a character. The earlier line may itself be a duplicate. Lines without a word
-    take no part. Rows equal in id and text are one document, not copies of each other.
+    Lines end at ``\\n`` and are ordered by ``doc_id``, null first, and then by number. Edits
+    insert, delete or replace a character. The earlier line may itself be a duplicate. Lines without
+    a word take no part. Rows equal in id and text are one document, not copies of each other.
     """
     if max_edits < 1:
         raise ValueError("the bound must be at least one edit")
@@ -62,21 +62,20 @@ def duplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
         docs.select(document_key().alias("document"), F.split("text", "\n").alias("lines"))
         .select("document", F.posexplode_outer("lines").alias("number", "line"))
         .where(F.col("line").rlike(_HAS_WORD))
-        .select(F.struct("document", "number").alias("place"), "line", F.length("line").alias("size"))
+        .selectExpr("struct(document, number) AS place", "line", "length(line) AS size")
     )
     variants = _Variants(max_edits)
     # Together with the keys of its coarsest variants, a line's hash is as good as its text.
     content = ["digest", "keys"]
-    seen = materialize(
-        lines.select("place", F.xxhash64("line").alias("digest"), variants.coarse_keys().alias("keys"))
-    ).frame
+    hashed = lines.select("place", F.xxhash64("line"), variants.coarse_keys())
+    seen = materialize(hashed.toDF("place", *content)).frame
     distinct = materialize(
         seen.groupBy(*content).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
     ).frame
     repeated = materialize(distinct.where("copies > 1").drop("copies"))
     exact = seen.join(repeated.as_lookup(), content).where("place != first").select("place")
 
-    coarse = distinct.select(F.col("first").alias("place"), F.posexplode("keys").alias("kind", "key"))
+    coarse = distinct.selectExpr("first AS place", "posexplode(keys) AS (kind, key)")
     coarse = coarse.select("place", "key", variants.coarse_gaps()[F.col("kind")].alias("gaps"))
     suspects = materialize(lines.join(variants.shared(coarse).as_lookup(), "place"))
     texts = suspects.narrow(lambda rows: rows.drop("shared"))
@@ -108,7 +107,7 @@ class _Variants:
         return F.array(*(self._key(blocks, lacks, 0) for lacks, blocks in self._kinds))
 
     def refine(self, lines: DataFrame, level: int) -> DataFrame:
-        """The ``key`` and ``gaps`` of all variants at a level, within the ``shared`` coarser ones."""
+        """The ``key`` and ``gaps`` of a level's variants, within the ``shared`` coarser ones."""
         lacks = [f"gaps.lacks{edit}" for edit in range(self.edits)]
         blocks = [f"block{edit}" for edit in range(self.edits)]
         length = self._length(lacks)

@@ -52,7 +52,7 @@ def assess(
     docs: DataFrame,
     bands: Bands = Bands(),
     order: int = kneser_ney.ORDER,
-    reference: DataFrame | None = None,
+    training: DataFrame | None = None,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``lang``, the measures, the perplexity and its band, and the verdict.
 
@@ -64,28 +64,28 @@ def assess(
     - ``log_perplexity``, and ``lower`` and ``upper``, null without a band, all to base 10;
     - ``kept``: neither ``base_failed`` nor confirmed to be outside the band.
 
-    The models learn from all of ``docs``, or of ``reference`` if given. Null is a language of its
+    The models learn from all of ``docs``, or of ``training`` if given. Null is a language of its
     own. Copies of a text get equal verdicts, and count once towards the bands.
     """
-    return _assess(docs, bands, order, reference).drop("content")
+    return _assess(docs, bands, order, training).drop("content")
 
 
 def drop_low_quality(
     docs: DataFrame,
     bands: Bands = Bands(),
     order: int = kneser_ney.ORDER,
-    reference: DataFrame | None = None,
+    training: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that ``assess`` keeps, with all their columns."""
-    rejected = _assess(docs, bands, order, reference).where("NOT kept")
+    rejected = _assess(docs, bands, order, training).where("NOT kept")
     key = F.struct("doc_id", _content())
     return without(docs, key, rejected.select(F.struct("doc_id", "content").alias("key")))
 
 
-def _assess(docs: DataFrame, bands: Bands, order: int, reference: DataFrame | None) -> DataFrame:
+def _assess(docs: DataFrame, bands: Bands, order: int, training: DataFrame | None) -> DataFrame:
     language = F.xxhash64("lang")
     grams = kneser_ney.count_grams(docs, language, order)
-    learned = grams if reference is None else kneser_ney.count_grams(reference, language, order)
+    learned = grams if training is None else kneser_ney.count_grams(training, language, order)
     model = kneser_ney.estimate(learned, order)
     layout = f"struct<{', '.join(f'{name}: bigint' for name in MEASURES)}>"
     measured = add_up(

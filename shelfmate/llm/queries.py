@@ -71,7 +71,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its log10 probability under models that learn from four fifths of all."""
     scored = lm_scoring.score_documents(read_table(spark, data_dir, "documents"), ~held_out(5))
-    return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+    return scored.selectExpr("doc_id", "NOT training AS held_out", "* EXCEPT (doc_id, training)")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +82,10 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         sharding.content_order().alias("key"),
     )
-    return sharding.assign_shards(records, SHARDS, F.col("key"), F.col("size")).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    sharded = sharding.assign_shards(records, SHARDS, F.col("key"), F.col("size"))
+    # Balanced shards are cut anew when one is added, so no row has a known shard for that case.
+    law, grown = "'bytes' AS law", "int(NULL) AS grown_shard"
+    return sharded.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WORDS_LEFT_BY_REPEATS_SQL = r"""
 WITH texts AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
 ), words AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), windows AS (
@@ -109,7 +111,8 @@ WITH texts AS (
 ), repeats AS (
     SELECT *, whole AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeated FROM windows
 ), marked AS (
-    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
+    SELECT *,
+        bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
     FROM repeats
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
@@ -160,21 +163,24 @@ WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
 ), worded AS (
-    SELECT *, length(line) AS size FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
-), pairs AS (
-    SELECT late.doc_id, late.number, late.line, early.line AS other,
-        greatest(late.size, early.size) AS size
-    FROM worded late, range(-1, 2) AS steps(step), worded early
-    WHERE early.size = late.size + step
-        AND (early.doc_id, early.number) < (late.doc_id, late.number)
-        AND (left(early.line, late.size // 2 - 1) = left(late.line, late.size // 2 - 1)
-            OR right(early.line, late.size // 2 - 1) = right(late.line, late.size // 2 - 1)
-            OR late.size < 2)
-), removed AS (
-    SELECT DISTINCT doc_id, number, true AS gone
-    FROM (SELECT *, unnest(range(size)) AS head FROM pairs)
+    SELECT *, row_number() OVER (ORDER BY doc_id, number) AS place
+    FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
+), firsts AS (
+    SELECT line, min(place) AS place FROM worded GROUP BY line
+), halves AS (
+    -- Lines within one edit agree in the first or the second half of the longer one's size.
+    SELECT *, unnest([left(line, size // 2), right(line, size - size // 2)]) AS half
+    FROM (SELECT *, unnest([length(line), length(line) + 1]) AS size FROM firsts)
+), edits AS (
+    SELECT late.place, late.line, early.line AS other, size, unnest(range(size)) AS head
+    FROM halves late JOIN halves early USING (size, half) WHERE early.place < late.place
+), staying AS (
+    SELECT place FROM firsts
+    EXCEPT SELECT place FROM edits
     WHERE left(line, head) = left(other, head)
         AND right(line, size - head - 1) = right(other, size - head - 1)
+), removed AS (
+    SELECT doc_id, number, true AS gone FROM worded ANTI JOIN staying USING (place)
 )
 SELECT doc_id, count(line) AS n_lines, count(gone) AS n_removed,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (gone IS NULL), ''))

@@ -108,7 +108,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     mark = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     marked = materialize(docs.select("doc_id", document_key().alias("document"), mark)).frame
     distinct = materialize(
-        marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
+        marked.groupBy("fingerprint").agg(
+            F.min("doc_id").alias("least"), F.count("*").alias("rows")
+        )
     )
     roots = components(link_fingerprints(distinct, max_distance))
     # A document that is alone in its group needs no entry, which keeps the last lookup small.

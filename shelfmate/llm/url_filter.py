@@ -39,7 +39,9 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(rows, layout))
 
 
-def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def judge_pages(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
     """Per row: ``page_id``, ``url``, ``host``, ``path``, ``rule``, ``verdict``, ``blocked_alias``.
 
     ``rules`` has the columns ``host``, ``path`` and ``verdict``. A rule fits its host and all
