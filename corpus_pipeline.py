@@ -48,7 +48,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Their tables go under ``spark.checkpoint.dir``."""
+    """Apply the stages to the folder's documents. Results go under ``spark.checkpoint.dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         folder = f"{new_folder(spark)}/{name}"
