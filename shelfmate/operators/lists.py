@@ -12,6 +12,7 @@ from shelfmate.operators.rankings import RANKED, Ranking, merge, pack, unpack
 from shelfmate.operators.shelves import (
     BUCKET,
     UserRows,
+    like_counts,
     liked_books,
     liked_shelf,
     shelf_of,
@@ -35,8 +36,9 @@ def lists_for_all(
     exclude_liked: bool = True,
 ) -> DataFrame:
     """One row per user, whose ``recommended_books`` unite ``depth`` picks per liked book."""
-    picks = pick(liked_shelf(behavior, scope, exclude_liked), ranking, depth, scope)
-    return picks.lists().union(empty_lists(behavior))
+    shelf = liked_shelf(behavior, scope, exclude_liked)
+    picks = pick(shelf, ranking, depth, scope, like_counts(behavior))
+    return picks.lists().union(picks.idle.withColumn("recommended_books", no_books()))
 
 
 def empty_lists(behavior: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ users, such as shared accounts and crawlers, stay spread out as rows, and are ta
 ranking only where its head did not yield enough picks.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -27,11 +27,12 @@ DEEPENING = 8
 class Picks:
     """Per ``uid`` and seed (``liked_book_id``), the ``ranked`` picks, or null for none.
 
-    Every user with a seed occurs in one of the two frames.
+    Every user with a seed occurs in one of the first two frames, and those without in ``idle``.
     """
 
     ordinary: DataFrame
     heavy: DataFrame
+    idle: DataFrame
 
     def per_seed(self) -> DataFrame:
         """``uid``, ``liked_book_id`` and that seed's ``recommended_books``."""
@@ -59,25 +60,26 @@ class Picks:
         return entries.toDF("uid", "rank", "book_id", "similarity")
 
     def books_by_depth(self, depths: Sequence[int]) -> DataFrame:
-        """Per user and depth ``k``, the distinct ``books`` that they would pick at that depth.
+        """Per user and depth ``k``, each ``book_id`` that they would pick at that depth, once.
 
         A seed's picks at a smaller depth are the first of those at a greater one.
         """
-
-        def gathered(rows: DataFrame, books_at: Callable[[int], str]) -> DataFrame:
-            sets = ", ".join(f"struct({k} AS k, {books_at(k)} AS books)" for k in depths)
-            per_user = rows.groupBy("uid").agg(F.expr(f"array({sets}) AS sets"))
-            return per_user.selectExpr("uid", "inline_outer(sets)")
-
-        ordinary = gathered(
-            self.ordinary,
-            lambda k: f"array_distinct(flatten(collect_list(slice(ranked.book_id, 1, {k}))))",
+        books_at = "array_distinct(flatten(collect_list(slice(ranked.book_id, 1, {}))))".format
+        sets = ", ".join(f"struct({k} AS k, {books_at(k)} AS books)" for k in depths)
+        ordinary = (
+            self.ordinary.groupBy("uid")
+            .agg(F.expr(f"array({sets}) AS sets"))
+            .selectExpr("uid", "inline_outer(sets)")
+            .selectExpr("uid", "k", "explode(books) AS book_id")
         )
-        heavy = gathered(
-            unpack(self.heavy).groupBy("uid", "neighbor_id").agg(F.min("rank").alias("rank")),
-            lambda k: f"collect_list(if(rank <= {k}, neighbor_id, NULL))",
+        heavy = (
+            unpack(self.heavy)
+            .groupBy("uid", "neighbor_id")
+            .agg(F.min("rank").alias("rank"))
+            .withColumn("k", F.explode(F.lit(list(depths))))
+            .where("rank <= k")
         )
-        return ordinary.union(heavy)
+        return ordinary.union(heavy.select("uid", "k", "neighbor_id"))
 
     def _per_heavy_user(self) -> DataFrame:
         """Repeats are dropped first, so no more is gathered than the user's list will hold."""
@@ -91,20 +93,27 @@ def head_depth(depth: int) -> int:
     return depth + max(depth, SHORT_SHELF)
 
 
-def pick(shelf: DataFrame, ranking: Ranking, depth: int, scope: Sequence[str] = ()) -> Picks:
+def pick(
+    shelf: DataFrame,
+    ranking: Ranking,
+    depth: int,
+    scope: Sequence[str] = (),
+    counts: DataFrame | None = None,
+) -> Picks:
     """Pick ``depth`` books per seed, for all users of a shelf (see ``operators.shelves``) at once.
 
     ``scope`` names columns of a user, such as their group, by which the ranking differs.
+    ``counts`` may give every user's number of rows on the shelf, including users who have none.
     """
     users, heads = run_together(
         shelf.sparkSession,
-        lambda: UserRows.split(shelf),
+        lambda: UserRows.split(shelf, counts),
         lambda: materialize(ranking(head_depth(depth), None)),
     )
     ordinary = _pick_from_arrays(users.by_user(fan_out=depth), heads, depth, scope)
     if not users.heavy.rows:
-        return Picks(ordinary, ordinary.limit(0))
-    return Picks(ordinary, _pick_from_rows(users.heavy, heads, ranking, depth, scope))
+        return Picks(ordinary, ordinary.limit(0), users.idle)
+    return Picks(ordinary, _pick_from_rows(users.heavy, heads, ranking, depth, scope), users.idle)
 
 
 def _pick_from_arrays(

@@ -104,9 +104,7 @@ def score_picks(
 
     ``picked`` comes from ``Picks.books_by_depth``, and ``by`` names further columns to report by.
     """
-    marked = picked.selectExpr(*by, "uid", "k", "explode(books) AS book_id").join(
-        targets.as_lookup().withColumn("is_hit", F.lit(True)), list(KEY), "left"
-    )
+    marked = picked.join(targets.as_lookup().withColumn("is_hit", F.lit(True)), list(KEY), "left")
     rows = ", ".join(
         f"struct({k} AS k, {targets.rows}L AS targets, "
         f"count_if(k = {k}) AS picks, count_if(k = {k} AND is_hit) AS hits)"

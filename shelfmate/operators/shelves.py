@@ -27,18 +27,22 @@ class UserRows:
     ordinary: DataFrame
     ordinary_rows: int
     heavy: Sized
+    # The users who were counted, but have no rows.
+    idle: DataFrame
 
     @classmethod
-    def split(cls, rows: DataFrame) -> "UserRows":
-        """Count the users' rows, and store those of heavy users without repeats."""
-        total = Observation()
-        counts = rows.groupBy("uid").count().observe(total, F.sum("count").alias("rows"))
-        users = materialize(counts.where(f"count > {SHORT_SHELF}").select("uid"))
-        row_count = total.get["rows"] or 0
-        if not users.rows:
-            return cls(rows, row_count, Sized(rows.limit(0), 0, 0))
+    def split(cls, rows: DataFrame, counts: DataFrame | None = None) -> "UserRows":
+        """Store the rows of heavy users without repeats, by each ``uid``'s ``count`` of rows."""
+        total, counts = Observation(), rows.groupBy("uid").count() if counts is None else counts
+        is_heavy = F.col("count") > SHORT_SHELF
+        counted = counts.observe(total, F.sum("count").alias("rows"))
+        unusual = materialize(counted.where(is_heavy | (F.col("count") == 0)), any=F.max(is_heavy))
+        row_count, idle = total.get["rows"] or 0, unusual.frame.where(~is_heavy).select("uid")
+        if not unusual.figures["any"]:
+            return cls(rows, row_count, Sized(rows.limit(0), 0, 0), idle)
+        users = unusual.narrow(lambda stored: stored.where(is_heavy).select("uid")).remeasured()
         heavy = materialize(rows.distinct().join(users.as_lookup(), "uid", "left_semi"))
-        return cls(rows.join(users.as_lookup(), "uid", "left_anti"), row_count, heavy)
+        return cls(rows.join(users.as_lookup(), "uid", "left_anti"), row_count, heavy, idle)
 
     def by_user(self, fan_out: float) -> DataFrame:
         """The ordinary rows partitioned by uid, for a step that makes ``fan_out`` rows of each."""
@@ -64,9 +68,13 @@ def liked_books(behavior: DataFrame) -> DataFrame:
     return like_rows(behavior).distinct()
 
 
+def like_counts(behavior: DataFrame) -> DataFrame:
+    """Every user with the ``count`` of their rows that are a like, which may be none."""
+    return behavior.groupBy("uid").agg(F.count_if(is_like()).alias("count"))
+
+
 def users_without_likes(behavior: DataFrame) -> DataFrame:
-    users = behavior.groupBy("uid").agg(F.bool_or(is_like()).alias("has_likes"))
-    return users.where("NOT has_likes").select("uid")
+    return like_counts(behavior).where("count = 0").select("uid")
 
 
 def liked_shelf(

@@ -156,7 +156,7 @@ def _scores(
     shelf = grouped.withColumn("search", F.expr(f"explode(sequence(0, {len(matches) - 1}))"))
     shelf = shelf.withColumn("uid", F.struct(trials.group_count(), "search", "uid"))
     picks = pick(shelf, limited_to(ranking, seeds), max(trials.depths), ["search", "group_id"])
-    picked = picks.books_by_depth(trials.depths).select("uid.*", "k", "books")
+    picked = picks.books_by_depth(trials.depths).select("uid.*", "k", "book_id")
     return score_picks(picked, held_out.targets, trials.depths, ["groups", "search"])
 
 
