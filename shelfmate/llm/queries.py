@@ -1,6 +1,6 @@
 """Ready-made queries: each applies one corpus operator to a whole table of a data folder.
 
-They return one row per input row, with digests in place of long texts.
+They return one row per input row.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -148,14 +148,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the lines within one edit of an earlier line, and a digest of the others."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return line_dedup.remove_duplicate_lines(docs).selectExpr(
-        "doc_id",
-        "n_lines",
-        "bigint(size(removed_lines)) AS n_removed",
-        "sha2(coalesce(text, ''), 256) AS kept_sha256",
-    )
+    """Every document without the lines that are within one edit of an earlier line."""
+    cleaned = line_dedup.remove_duplicate_lines(read_table(spark, data_dir, "documents"))
+    removed = F.size("removed_lines").cast("bigint").alias("n_removed")
+    return cleaned.select("doc_id", "n_lines", removed, "text")
 
 
 LINES_LEFT_BY_DUPLICATES_SQL = r"""
@@ -183,8 +179,8 @@ WITH lines AS (
     SELECT doc_id, number, true AS gone FROM worded ANTI JOIN staying USING (place)
 )
 SELECT doc_id, count(line) AS n_lines, count(gone) AS n_removed,
-    sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (gone IS NULL), ''))
-        AS kept_sha256
+    coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (gone IS NULL),
+        if(n_lines > 0, '', NULL)) AS text
 FROM documents LEFT JOIN lines USING (doc_id) LEFT JOIN removed USING (doc_id, number)
 GROUP BY doc_id
 """

@@ -94,10 +94,9 @@ def link_fingerprints(keys: Sized, max_distance: int, subtree_keys: int | None =
         .groupBy("subtree")
         .agg(F.collect_list("fingerprint").alias("keys"))
     )
-    ends = F.least("subtree", "partner").alias("low"), F.greatest("subtree", "partner").alias("high")
     return (
         subtrees.frame.withColumn("partner", F.explode(partners_of("subtree")))
-        .select(*ends, "keys")
+        .selectExpr("least(subtree, partner) AS low", "greatest(subtree, partner) AS high", "keys")
         .repartition(min(MAX_TASKS, 2 * len(prefixes)), "low", "high")
         .groupBy("low", "high")
         .applyInArrow(join, "one bigint, other bigint")

@@ -134,13 +134,13 @@ def _target(url: str | None, tag: str) -> str | None:
     parser = HTMLParser()
     parser.handle_starttag = lambda _, found: attributes.update(item for item in found if item[1])
     parser.feed(f"<{tag}>")
-    reference = None
+    target = None
     if "canonical" in attributes.get("rel", "").lower().split():
-        reference = attributes.get("href")
+        target = attributes.get("href")
     elif attributes.get("http-equiv", "").lower() == "refresh":
         match = _REFRESH_TARGET.match(attributes.get("content", ""))
-        reference = match and match[1]
+        target = match and match[1]
     try:
-        return urljoin(url, reference.strip()) if url and reference else None
+        return urljoin(url, target.strip()) if url and target else None
     except ValueError:
         return None
