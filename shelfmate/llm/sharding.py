@@ -125,7 +125,9 @@ def _locate(rows: DataFrame, key: str, splitters: Sized, name: str) -> DataFrame
         further = F.col(name) + (1 << power)
         below = F.get(ascending, further - 1) < F.col(key)
         rows = rows.withColumn(name, F.when(below, further).otherwise(F.col(name)))
-    return rows
+    # The planner traces join keys back through projections, which would triple the expression at
+    # every step. It stops at a generator.
+    return rows.withColumn(name, F.explode_outer(F.array(name)))
 
 
 def _deal_ranges(loads: DataFrame, total: int, shards: int, tasks_per_shard: int) -> DataFrame:
