@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmate.llm import decontamination, mixing, quality, sharding, simhash
 from shelfmate.llm.corpus import read_table
 from shelfmate.llm.queries import SHARDS, SOURCE_WEIGHTS
+from shelfmate.sources.filesystem import OwnFolder
 from shelfmate.sources.scratch import new_folder, scratch_scope
 
 
@@ -48,11 +49,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Results go under ``spark.checkpoint.dir``."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents.
+
+    Each result lies under ``spark.checkpoint.dir`` until the next is stored, and the last until the
+    application ends.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        folder = f"{new_folder(spark)}/{name}"
+        folder = OwnFolder(spark, new_folder(spark))
         with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{name}")
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.parquet(f"{folder.path}/{name}"), folder
     return docs
