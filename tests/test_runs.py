@@ -77,17 +77,34 @@ def test_rebuilding_a_group_rewrites_no_other(spark, odd_dir, empty_dir, tmp_pat
     assert stages.stored_pairs(warehouse, GROUPED_EXACT).where("group_id = 3").count() == 0
 
 
-def test_a_rebuilt_group_gets_the_lists_of_a_fresh_run(spark, odd_dir):
-    behavior = common.behavior(spark, odd_dir)
-    warehouse = common.store_pairs(behavior, GROUPED_EXACT)
-    fresh = with_changes(behavior, common.changes(spark, odd_dir))
-    stages.rebuild_group(fresh, warehouse, GROUPED_EXACT, 3)
+@pytest.mark.parametrize("by_name", [False, True], ids=["folder", "database"])
+def test_a_rebuilt_group_gets_the_lists_of_a_fresh_run(spark, source, odd_dir, tmp_path, by_name):
+    fresh, live = str(tmp_path / "fresh"), str(tmp_path / "live")
+    changed = with_changes(common.behavior(spark, odd_dir), common.changes(spark, odd_dir))
+    changed.write.parquet(fresh)
+    with catalog.temporary_database(spark) as database:
+        run = database if by_name else str(tmp_path / "run")
+        for command in (
+            ["features", "--source", source, "--output", run],
+            ["similarity", "--output", run],
+            ["rebuild-group", "--group", "3", "--source", fresh, "--output", run],
+            ["recommend", "--output", run],
+            ["adopt-run", "--run", run, "--output", live],
+        ):
+            assert cli.main([*command, "--hash-tables", "0"]) == 0
 
     def of_group(lists):
         return {uid: books for uid, books in lists if brute_force.group_of(uid) == 3}
 
     expected = of_group(run_sql(odd_dir, updates.CHANGED_GROUPED_LISTS_SQL)[1])
-    assert of_group(rows_of(stages.recommend(warehouse, GROUPED_EXACT))) == expected
+    assert of_group(rows_of(LiveTables(spark, live).read(incremental.LISTS))) == expected
+
+
+def test_a_hashed_run_with_many_tables_finds_the_farthest_matches(spark, source, odd_dir, tmp_path):
+    places = ["--source", source, "--output", str(tmp_path), "--models", str(tmp_path / "models")]
+    assert cli.main(["run", *places, "--farthest-first", "--hash-tables", "128"]) == 0
+    lists = Warehouse(spark, str(tmp_path)).read(stages.LISTS)
+    assert_matches_sql(lists, odd_dir, recommendations.FARTHEST_MATCH_LISTS_SQL)
 
 
 def test_publishing_again_replaces_the_table(spark):
@@ -178,7 +195,7 @@ def test_event_streams_from_the_command_line(spark, source, odd_dir, tmp_path):
         assert_matches_sql(spark.table(f"{database}.lists"), odd_dir, streams.EVENT_LISTS_SQL)
     trending = LiveTables(spark, output).read(jobs.TRENDING)
     assert_matches_sql(trending, odd_dir, streams.TRENDING_BOOKS_SQL)
-    answers = jobs.favorite_answers(Warehouse(spark, output))
+    answers = LiveTables(spark, output).read(jobs.ANSWERS)
     assert_matches_sql(answers, odd_dir, streams.FAVORITE_ANSWERS_SQL)
 
 
