@@ -1,11 +1,12 @@
 """Shuffling fixed-width records in bulk.
 
 A shuffle with one row per word of a corpus would be several times the corpus's size. Here a row is
-a ``bucket`` and all ``records`` that one chunk of input sends there. They are stored byte plane by
-byte plane and compressed, so ids and positions cost only the bits that vary.
+a ``bucket`` and all ``records`` of one ``kind`` that one chunk of input sends there. They are
+stored byte plane by byte plane and compressed, so ids and positions cost only the bits that vary.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,56 +15,52 @@ from pyspark.sql import DataFrame
 from shelfmate.llm import arrays
 from shelfmate.sources.scratch import MAX_TASKS
 
-LAYOUT = "bucket int, size int, records binary"
+LAYOUT = "bucket int, kind string, size int, records binary"
 
 
-def pack(records: np.ndarray, buckets: np.ndarray) -> pa.Table:
-    """One row per bucket, with its share of a structured array."""
-    buckets = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
-    order = np.argsort(buckets, kind="stable")
-    offsets = arrays.run_offsets(arrays.changes(buckets[order]))
-    table = records.view(np.uint8).reshape(-1, records.itemsize)
-    codec = pa.Codec("zstd", 1)
-    blobs = [
-        codec.compress(table.take(order[start:end], axis=0).T.tobytes(), asbytes=True)
-        for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist())
-    ]
-    return pa.table(
-        {
-            "bucket": buckets[order[offsets[:-1]]].astype(np.int32),
-            "size": np.diff(offsets).astype(np.int32),
-            "records": pa.array(blobs, pa.binary()),
-        }
-    )
+class Kind(NamedTuple):
+    """A kind of record, with the name and the NumPy type of each field."""
 
+    name: str
+    fields: list[tuple[str, str]]
 
-def unpack(rows: pa.Table, dtype: np.dtype) -> np.ndarray:
-    offsets = arrays.offsets_of(rows["size"].to_numpy()).tolist()
-    table = np.empty((offsets[-1], dtype.itemsize), np.uint8)
-    for blob, start, end in zip(rows["records"], offsets, offsets[1:]):
-        planes = pa.decompress(blob.as_buffer(), (end - start) * dtype.itemsize, "zstd")
-        table[start:end] = np.frombuffer(planes, np.uint8).reshape(dtype.itemsize, -1).T
-    return table.reshape(-1).view(dtype)
+    def pack(self, buckets: np.ndarray, **columns: np.ndarray | int) -> pa.Table:
+        """One row per bucket that gets records. A column may be one value for all of them."""
+        buckets = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
+        order = np.argsort(buckets, kind="stable")
+        offsets = arrays.run_offsets(arrays.changes(buckets[order]))
+        records = np.empty(len(order), self.fields)
+        for name, _ in self.fields:
+            records[name] = columns[name][order] if np.ndim(columns[name]) else columns[name]
+        table, codec = records.view(np.uint8).reshape(-1, records.itemsize), pa.Codec("zstd", 1)
+        blobs = [
+            codec.compress(table[start:end].T.tobytes(), asbytes=True)
+            for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist())
+        ]
+        return pa.table(
+            {
+                "bucket": buckets[order[offsets[:-1]]].astype(np.int32),
+                "kind": pa.repeat(self.name, len(blobs)),
+                "size": np.diff(offsets).astype(np.int32),
+                "records": pa.array(blobs, pa.binary()),
+            }
+        )
+
+    def unpack(self, rows: pa.Table) -> tuple[np.ndarray, pa.Table]:
+        """The records of this kind as a structured array, and the rows of other kinds."""
+        mine = rows["kind"].to_numpy() == self.name
+        own, dtype = rows.filter(mine), np.dtype(self.fields)
+        offsets = arrays.offsets_of(own["size"].to_numpy()).tolist()
+        table = np.empty((offsets[-1], dtype.itemsize), np.uint8)
+        for blob, start, end in zip(own["records"], offsets, offsets[1:]):
+            planes = pa.decompress(blob.as_buffer(), (end - start) * dtype.itemsize, "zstd")
+            table[start:end] = np.frombuffer(planes, np.uint8).reshape(dtype.itemsize, -1).T
+        return table.reshape(-1).view(dtype), rows.filter(~mine)
 
 
 def per_bucket(
-    rows: DataFrame,
-    buckets: int,
-    dtype: np.dtype,
-    compute: Callable[[np.ndarray], pa.Table],
-    layout: str = LAYOUT,
+    rows: DataFrame, buckets: int, compute: Callable[[pa.Table], pa.Table], layout: str = LAYOUT
 ) -> DataFrame:
-    """Shuffle packed rows, and compute a table from all records of each bucket."""
-    return (
-        rows.repartitionById(min(buckets, MAX_TASKS), "bucket")
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: compute(unpack(bucket, dtype)), layout)
-    )
-
-
-def records_of(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
-    """A structured array from columns. Fields that are not given are zero."""
-    records = np.zeros(len(next(iter(fields.values()))), dtype)
-    for name, values in fields.items():
-        records[name] = values
-    return records
+    """Shuffle packed rows, and compute a table from all rows of each bucket."""
+    spread = rows.repartitionById(min(buckets, MAX_TASKS), "bucket")
+    return spread.groupBy("bucket").applyInArrow(compute, layout)

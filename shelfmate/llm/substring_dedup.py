@@ -16,6 +16,7 @@ common a passage is, no bucket receives more of it than one record per chunk.
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +34,33 @@ MIN_WORDS = 13
 BUCKET_TEXT_BYTES = 8 << 20
 CHUNK_BYTES = 4 << 20
 
+# A record names its place by its chunk and the number of its word there, which takes few bits.
+# Each chunk sends a directory of its documents to the bucket to which its places come back.
+_PLACE = [("chunk", "<u8"), ("word", "<i4")]
+_PROBE = packed.Kind("probe", [*_PLACE, ("is_block", "?"), ("key", "<u4")])
+_EXTENSION = packed.Kind(
+    "extension", [*_PLACE, ("doc_id", "<i8"), ("key", "<u8"), ("check", "<u4")]
+)
+_FOUND = packed.Kind("found", _PLACE)
 # ``version`` is a hash of the text, which tells apart different texts under one id.
-_PLACE = np.dtype([("doc_id", "<i8"), ("version", "<i4"), ("word", "<i4")])
-_PROBE = np.dtype([*_PLACE.descr, ("settled", "?"), ("is_block", "?"), ("key", "<u4")])
-_EXTENSION = np.dtype([*_PLACE.descr, ("settled", "?"), ("key", "<u8"), ("check", "<u4")])
-_RUNS = "doc_id bigint, version int, runs array<struct<start: int, end: int>>"
+_DOCUMENT = packed.Kind("document", [*_PLACE, ("doc_id", "<i8"), ("version", "<i8")])
+_RUNS = "doc_id bigint, version bigint, runs array<struct<start: int, end: int>>"
 
-# Each step's shuffle is of no use once its result is stored.
-_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SHUFFLE_CONF = {
+    # Each step's shuffle is of no use once its result is stored.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A retried task whose rows come in another order forms other chunks. Spark must then not mix
+    # its output with that of the first attempt.
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
+
+
+class _Questions(NamedTuple):
+    """What a chunk has ``found`` by itself, and the records that it sends by their ``hashes``."""
+
+    found: np.ndarray
+    hashes: np.ndarray
+    records: dict[str, np.ndarray]
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -55,16 +75,18 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     if min_words < 1:
         raise ValueError("a repeat has at least one word")
     spark, block = docs.sparkSession, (min_words + 1) // 2
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.hash("text").alias("version"), "text")
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("version"), "text")
     named = rows.where("doc_id IS NOT NULL")
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(task_count(spark, size), math.ceil(size / BUCKET_TEXT_BYTES))
 
-    with preferring(spark, _PROMPT_CLEANUP):
-        hits = _find_places(named, buckets, partial(_probes, block=block), _PROBE, _probe_index)
+    with preferring(spark, _SHUFFLE_CONF):
+        # The extensions of hits this close together adjoin, so they can be stored as one run.
+        probe, reach = partial(_probes, block=block), min_words - block + 1
+        hits = _find_places(named, buckets, probe, _PROBE, _probe_index, reach)
         anchored = named.join(hits.as_lookup(), ["doc_id", "version"])
         extend = partial(_extensions, block=block, width=min_words)
-        repeats = _find_places(anchored, buckets, extend, _EXTENSION, _later_copies)
+        repeats = _find_places(anchored, buckets, extend, _EXTENSION, _later_copies, reach=1)
 
     spans = "array<struct<start: bigint, end: bigint>>"
     layout = f"struct<n_words: bigint, n_removed: bigint, spans: {spans}, text: binary>"
@@ -81,62 +103,66 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def _find_places(
     docs: DataFrame,
     buckets: int,
-    emit: Callable[[pa.RecordBatch, Tokens], tuple[np.ndarray, np.ndarray]],
-    dtype: np.dtype,
+    ask: Callable[[pa.RecordBatch, Tokens], _Questions],
+    kind: packed.Kind,
     judge: Callable[[np.ndarray], np.ndarray],
+    reach: int,
 ) -> Sized:
-    """Per document, the ``runs`` of word numbers whose records are settled or judged to match.
+    """Per document, the ``runs`` of word numbers that its chunk found or a bucket judged to match.
 
-    ``emit`` makes records, and the hashes by which they meet, from a chunk's rows and words.
+    Numbers at most ``reach`` apart belong to one run.
     """
 
-    def home(records: np.ndarray) -> np.ndarray:
-        return arrays.mix(records["doc_id"] + records["version"]) % buckets
-
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in chunks(batch["text"], CHUNK_BYTES):
-                records, hashes = emit(batch[rows], texts.words().tokens())
-                targets, settled = (hashes >> 32) % buckets, np.flatnonzero(records["settled"])
-                targets[settled] = home(records[settled])
-                yield from packed.pack(records, targets).to_batches()
-
-    def match(records: np.ndarray) -> pa.Table:
-        found = records["settled"].copy()
-        asked = np.flatnonzero(~found)
-        found[asked] = judge(records.take(asked))
-        places = packed.records_of(_PLACE, **{name: records[name][found] for name in _PLACE.names})
-        return packed.pack(places, home(places))
-
-    matched = packed.per_bucket(docs.mapInArrow(send, packed.LAYOUT), buckets, dtype, match)
-    return materialize(packed.per_bucket(matched, buckets, _PLACE, _runs, _RUNS))
-
-
-def _probes(rows: pa.RecordBatch, words: Tokens, block: int) -> tuple[np.ndarray, np.ndarray]:
+            for stretch, texts in chunks(batch["text"], CHUNK_BYTES):
+                rows, words = batch[stretch], texts.words().tokens()
+                found, hashes, records = ask(rows, words)
+                chunk, directory = _directory(rows, words)
+                home = partial(np.full_like, fill_value=int(chunk) % buckets)
+                sent = (
+                    kind.pack((hashes >> 32) % buckets, chunk=chunk, **records),
+                    _FOUND.pack(home(found), chunk=chunk, word=found),
+                    _DOCUMENT.pack(home(directory["word"]), chunk=chunk, **directory),
+                )
+                yield from pa.concat_tables(sent).to_batches()
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        records, passing = kind.unpack(bucket)
+        found = records[judge(records)]
+        answers = _FOUND.pack(found["chunk"] % buckets, chunk=found["chunk"], word=found["word"])
+        return pa.concat_tables([passing.cast(answers.schema), answers])
+
+    answered = packed.per_bucket(docs.mapInArrow(send, packed.LAYOUT), buckets, answer)
+    runs = packed.per_bucket(answered, buckets, lambda bucket: _runs(bucket, reach), _RUNS)
+    merged = F.flatten(F.collect_set("runs")).alias("runs")
+    return materialize(runs.groupBy("doc_id", "version").agg(merged))
+
+
+def _directory(rows: pa.RecordBatch, words: Tokens) -> tuple[np.uint64, dict[str, np.ndarray]]:
+    """A chunk's name, which follows from its content, and where its documents with words begin."""
+    filled = np.flatnonzero(np.diff(words.offsets))
+    doc_ids, versions = (rows[name].to_numpy()[filled] for name in ("doc_id", "version"))
+    chunk = arrays.mix(arrays.mix(doc_ids) + arrays.mix(versions + filled)).sum()
+    return chunk, {"word": words.offsets[filled], "doc_id": doc_ids, "version": versions}
+
+
+def _probes(rows: pa.RecordBatch, words: Tokens, block: int) -> _Questions:
     """Every window of a block's length. Those that the chunk has twice are hits already."""
     starts, windows = words.windows(block)
     hashes = arrays.mix(windows.values)
-    place = _places(rows, words, starts, arrays.owners(windows.offsets))
-    is_block = place["word"] % block == 0
+    is_block = arrays.ranges(0, np.diff(windows.offsets)) % block == 0
 
     ascending = np.sort(hashes)
     twice = arrays.SortedHashes.of(np.unique(ascending[~arrays.changes(ascending)]))
     groups = twice.find(hashes)
-    settled = groups != twice.absent
-    # One more record stands for each such group, so that other chunks learn of it.
-    members = np.flatnonzero(settled)
-    delegates = members[np.unique(groups[members], return_index=True)[1]]
-    has_block = np.bincount(groups[members], is_block[members]) > 0
-
-    keys = hashes.astype(np.uint32)
-    records = packed.records_of(
-        _PROBE,
-        **{name: np.append(values, values[delegates]) for name, values in place.items()},
-        settled=np.append(settled, np.zeros(len(delegates), bool)),
-        is_block=np.append(is_block, has_block),
-        key=np.append(keys * ~settled, keys[delegates]),
-    )
-    return records, np.append(hashes, hashes[delegates])
+    sent, repeated = groups == twice.absent, np.flatnonzero(groups != twice.absent)
+    # One record stands for each such group, so that other chunks learn of it.
+    delegates = repeated[np.unique(groups[repeated], return_index=True)[1]]
+    is_block[delegates] = np.bincount(groups[repeated], is_block[repeated]) > 0
+    sent[delegates] = True
+    records = {"word": starts[sent], "is_block": is_block[sent], "key": hashes[sent]}
+    return _Questions(starts[repeated], hashes[sent], records)
 
 
 def _probe_index(records: np.ndarray) -> np.ndarray:
@@ -150,9 +176,7 @@ def _probe_index(records: np.ndarray) -> np.ndarray:
     return (blocks != index.absent) & (np.bincount(blocks)[blocks] > 1)
 
 
-def _extensions(
-    rows: pa.RecordBatch, words: Tokens, block: int, width: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _extensions(rows: pa.RecordBatch, words: Tokens, block: int, width: int) -> _Questions:
     """The full-length windows around the hits, each once per document.
 
     One that an earlier document of the chunk has too is a repeat already.
@@ -168,42 +192,39 @@ def _extensions(
 
     order = np.lexsort((doc_ids, checks, keys))
     order = order[arrays.changes(keys[order], checks[order], text[order])]
-    keys, checks, doc_ids = keys[order], checks[order], doc_ids[order]
-    settled = doc_ids > _first_of_run(doc_ids, arrays.changes(keys, checks))
-    records = packed.records_of(
-        _EXTENSION,
-        **_places(rows, words, starts[order], text[order]),
-        settled=settled,
-        key=keys * ~settled,
-        check=checks.astype(np.uint32) * ~settled,
-    )
+    later = _after_first(doc_ids[order], arrays.changes(keys[order], checks[order]))
     # In the order of the text, ids and positions compress far better.
-    back = np.argsort(order)
-    return records.take(back), checks[back]
+    found, sent = np.sort(order[later]), np.sort(order[~later])
+    columns = {"word": starts, "doc_id": doc_ids, "key": keys, "check": checks}
+    return _Questions(starts[found], checks[sent], {name: of[sent] for name, of in columns.items()})
 
 
 def _later_copies(records: np.ndarray) -> np.ndarray:
     order = np.lexsort((records["doc_id"], records["check"], records["key"]))
-    doc_ids = records["doc_id"][order]
     begins = arrays.changes(records["key"][order], records["check"][order])
     later = np.empty(len(records), bool)
-    later[order] = doc_ids > _first_of_run(doc_ids, begins)
+    later[order] = _after_first(records["doc_id"][order], begins)
     return later
 
 
-def _runs(places: np.ndarray) -> pa.Table:
-    order = np.lexsort((places["word"], places["version"], places["doc_id"]))
-    doc_ids, versions, words = (places[name][order] for name in _PLACE.names)
-    new_document = arrays.changes(doc_ids, versions)
-    bounds = arrays.run_offsets(new_document | (np.diff(words, prepend=0) > 1))
+def _runs(bucket: pa.Table, reach: int) -> pa.Table:
+    """The places that came back to some chunks, as runs within their documents."""
+    found, others = _FOUND.unpack(bucket)
+    documents, _ = _DOCUMENT.unpack(others)
+    known = np.unique(documents["chunk"])
+
+    def lined_up(records: np.ndarray) -> np.ndarray:
+        return np.searchsorted(known, records["chunk"]) << 32 | records["word"]
+
+    beginnings, entries = np.unique(lined_up(documents), return_index=True)
+    places = np.sort(lined_up(found))
+    owner = np.searchsorted(beginnings, places, side="right") - 1
+    words, is_first = (places - beginnings[owner]).astype(np.int32), arrays.changes(owner)
+    bounds = arrays.run_offsets(is_first | (np.diff(words, prepend=0) > reach))
     runs = arrays.as_structs(start=words[bounds[:-1]], end=words[bounds[1:] - 1] + 1)
-    return pa.table(
-        {
-            "doc_id": doc_ids[new_document],
-            "version": versions[new_document],
-            "runs": arrays.as_lists(runs, arrays.run_offsets(new_document[bounds[:-1]])),
-        }
-    )
+    named = {name: documents[name][entries[owner[is_first]]] for name in ("doc_id", "version")}
+    per_document = arrays.as_lists(runs, arrays.run_offsets(is_first[bounds[:-1]]))
+    return pa.table(named | {"runs": per_document})
 
 
 def _cut(texts: Texts, runs: pa.ListArray, width: int) -> pa.Array:
@@ -235,13 +256,6 @@ def _cut(texts: Texts, runs: pa.ListArray, width: int) -> pa.Array:
     )
 
 
-def _places(
-    rows: pa.RecordBatch, words: Tokens, starts: np.ndarray, text: np.ndarray
-) -> dict[str, np.ndarray]:
-    named = {name: rows[name].to_numpy()[text] for name in ("doc_id", "version")}
-    return named | {"word": starts - words.offsets[text]}
-
-
 def _run_bounds(runs: pa.ListArray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per run, its text and its range among the words of the whole chunk."""
     text = np.repeat(np.arange(len(runs)), runs.value_lengths().fill_null(0).to_numpy())
@@ -249,5 +263,6 @@ def _run_bounds(runs: pa.ListArray, offsets: np.ndarray) -> tuple[np.ndarray, ..
     return text, first, after
 
 
-def _first_of_run(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    return values[begins][np.cumsum(begins) - 1]
+def _after_first(doc_ids: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Whether each id is greater than the first of its group."""
+    return doc_ids > doc_ids[begins][np.cumsum(begins) - 1]
