@@ -1,11 +1,16 @@
 """Shuffling fixed-width records in bulk.
 
 A shuffle with one row per word of a corpus would be several times the corpus's size. Here a row is
-a ``bucket`` and all ``records`` of one ``kind`` that one chunk of input sends there. They are
-stored byte plane by byte plane and compressed, so ids and positions cost only the bits that vary.
+a ``bucket`` and all ``records`` of one ``kind`` that one sender has for it. They are stored byte
+plane by byte plane and compressed, so ids and positions cost only the bits that vary.
+
+With millions of buckets, a sender would have a single record for each. Records then travel in
+several hops, each of which settles one digit of their bucket's number, so rows stay well filled.
 """
 
+import math
 from collections.abc import Callable
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +22,9 @@ from shelfmate.sources.scratch import MAX_TASKS
 
 LAYOUT = "bucket int, kind string, size int, records binary"
 
+# The most buckets that one sender writes to.
+MAX_FAN_OUT = 4096
+
 
 class Kind(NamedTuple):
     """A kind of record, with the name and the NumPy type of each field."""
@@ -24,13 +32,18 @@ class Kind(NamedTuple):
     name: str
     fields: list[tuple[str, str]]
 
-    def pack(self, buckets: np.ndarray, **columns: np.ndarray | int) -> pa.Table:
+    @property
+    def dtype(self) -> np.dtype:
+        """Every record also names the bucket that is its ``target``."""
+        return np.dtype([*self.fields, ("target", "<u4")])
+
+    def pack(self, buckets: np.ndarray, columns: dict[str, np.ndarray] | np.ndarray) -> pa.Table:
         """One row per bucket that gets records. A column may be one value for all of them."""
         buckets = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
         order = np.argsort(buckets, kind="stable")
         offsets = arrays.run_offsets(arrays.changes(buckets[order]))
-        records = np.empty(len(order), self.fields)
-        for name, _ in self.fields:
+        records = np.empty(len(order), self.dtype)
+        for name in records.dtype.names:
             records[name] = columns[name][order] if np.ndim(columns[name]) else columns[name]
         table, codec = records.view(np.uint8).reshape(-1, records.itemsize), pa.Codec("zstd", 1)
         blobs = [
@@ -49,7 +62,7 @@ class Kind(NamedTuple):
     def unpack(self, rows: pa.Table) -> tuple[np.ndarray, pa.Table]:
         """The records of this kind as a structured array, and the rows of other kinds."""
         mine = rows["kind"].to_numpy() == self.name
-        own, dtype = rows.filter(mine), np.dtype(self.fields)
+        own, dtype = rows.filter(mine), self.dtype
         offsets = arrays.offsets_of(own["size"].to_numpy()).tolist()
         table = np.empty((offsets[-1], dtype.itemsize), np.uint8)
         for blob, start, end in zip(own["records"], offsets, offsets[1:]):
@@ -58,9 +71,51 @@ class Kind(NamedTuple):
         return table.reshape(-1).view(dtype), rows.filter(~mine)
 
 
-def per_bucket(
-    rows: DataFrame, buckets: int, compute: Callable[[pa.Table], pa.Table], layout: str = LAYOUT
-) -> DataFrame:
-    """Shuffle packed rows, and compute a table from all rows of each bucket."""
-    spread = rows.repartitionById(min(buckets, MAX_TASKS), "bucket")
-    return spread.groupBy("bucket").applyInArrow(compute, layout)
+class Shuffle(NamedTuple):
+    """Buckets whose numbers have ``hops`` digits to the base ``fan_out``."""
+
+    kinds: tuple[Kind, ...]
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def of(cls, kinds: tuple[Kind, ...], least_buckets: int) -> "Shuffle":
+        hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= least_buckets)
+        return cls(kinds, math.ceil(least_buckets ** (1 / hops)), hops)
+
+    @property
+    def buckets(self) -> int:
+        return self.fan_out**self.hops
+
+    def send(self, kind: Kind, sender: int, hashes: np.ndarray, **columns: np.ndarray) -> pa.Table:
+        """Rows that take each record to the bucket of its hash. ``sender`` is a hash too."""
+        return self._forward(kind, 0, sender, columns | {"target": hashes % self.buckets})
+
+    def deliver(
+        self, rows: DataFrame, compute: Callable[[pa.Table], pa.Table], layout: str = LAYOUT
+    ) -> DataFrame:
+        """Shuffle sent rows, and compute a table from all that arrive in each bucket."""
+        for hop in range(1, self.hops):
+            rows = self._per_bucket(rows, self._relay(hop), LAYOUT)
+        return self._per_bucket(rows, compute, layout)
+
+    def _per_bucket(
+        self, rows: DataFrame, compute: Callable[[pa.Table], pa.Table], layout: str
+    ) -> DataFrame:
+        spread = rows.repartitionById(min(self.buckets, MAX_TASKS), "bucket")
+        return spread.groupBy("bucket").applyInArrow(compute, layout)
+
+    def _relay(self, hop: int) -> Callable[[pa.Table], pa.Table]:
+        def relay(rows: pa.Table) -> pa.Table:
+            here = rows["bucket"][0].as_py()
+            onward = (self._forward(kind, hop, here, kind.unpack(rows)[0]) for kind in self.kinds)
+            return pa.concat_tables(onward)
+
+        return relay
+
+    def _forward(
+        self, kind: Kind, hop: int, sender: int, columns: dict[str, np.ndarray] | np.ndarray
+    ) -> pa.Table:
+        """The next bucket has the target's digits up to this hop's, and the sender's after it."""
+        rest = self.fan_out ** (self.hops - hop - 1)
+        return kind.pack(columns["target"] // rest * rest + int(sender) % rest, columns)

@@ -112,29 +112,31 @@ def _find_places(
 
     Numbers at most ``reach`` apart belong to one run.
     """
+    shuffle = packed.Shuffle.of((kind, _FOUND, _DOCUMENT), buckets)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for stretch, texts in chunks(batch["text"], CHUNK_BYTES):
                 rows, words = batch[stretch], texts.words().tokens()
                 found, hashes, records = ask(rows, words)
                 chunk, directory = _directory(rows, words)
-                home = partial(np.full_like, fill_value=int(chunk) % buckets)
+                send = partial(shuffle.send, sender=chunk, chunk=chunk)
                 sent = (
-                    kind.pack((hashes >> 32) % buckets, chunk=chunk, **records),
-                    _FOUND.pack(home(found), chunk=chunk, word=found),
-                    _DOCUMENT.pack(home(directory["word"]), chunk=chunk, **directory),
+                    send(kind, hashes=hashes >> 32, **records),
+                    send(_FOUND, hashes=np.full(len(found), chunk), word=found),
+                    send(_DOCUMENT, hashes=np.full(len(directory["word"]), chunk), **directory),
                 )
                 yield from pa.concat_tables(sent).to_batches()
 
     def answer(bucket: pa.Table) -> pa.Table:
         records, passing = kind.unpack(bucket)
-        found = records[judge(records)]
-        answers = _FOUND.pack(found["chunk"] % buckets, chunk=found["chunk"], word=found["word"])
+        found, here = records[judge(records)], bucket["bucket"][0].as_py()
+        places = {"chunk": found["chunk"], "word": found["word"]}
+        answers = shuffle.send(_FOUND, here, found["chunk"], **places)
         return pa.concat_tables([passing.cast(answers.schema), answers])
 
-    answered = packed.per_bucket(docs.mapInArrow(send, packed.LAYOUT), buckets, answer)
-    runs = packed.per_bucket(answered, buckets, lambda bucket: _runs(bucket, reach), _RUNS)
+    answered = shuffle.deliver(docs.mapInArrow(questions, packed.LAYOUT), answer)
+    runs = shuffle.deliver(answered, lambda bucket: _runs(bucket, reach), _RUNS)
     merged = F.flatten(F.collect_set("runs")).alias("runs")
     return materialize(runs.groupBy("doc_id", "version").agg(merged))
 

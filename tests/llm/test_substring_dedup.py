@@ -4,7 +4,7 @@ from itertools import groupby
 import duckdb
 import pytest
 
-from shelfmate.llm import queries, substring_dedup
+from shelfmate.llm import packed, queries, substring_dedup
 from shelfmate.llm.substring_dedup import remove_repeats
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import samples
@@ -41,8 +41,9 @@ def assert_equals_brute_force(spark, rows, width, partitions):
     assert_same_rows(found, list(brute_force(rows, width)))
 
 
-@pytest.mark.parametrize("partitions", [1, 16])
-def test_passages_at_every_offset_and_length(spark, monkeypatch, partitions):
+@pytest.mark.parametrize(("partitions", "fan_out"), [(1, 4096), (16, 4096), (9, 3)])
+def test_passages_at_every_offset_and_length(spark, monkeypatch, partitions, fan_out):
+    monkeypatch.setattr(packed, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(substring_dedup, "BUCKET_TEXT_BYTES", 20_000)
     rng = random.Random(partitions)
     texts = [prose(rng, 20_000), *samples.many_texts(30), *samples.ODD_TEXTS * 2]

@@ -58,7 +58,8 @@ def test_sorted_hashes_find_their_members_only(members, wanted):
 def test_packed_records_come_back_by_bucket(rows):
     kind, other = packed.Kind("own", [("value", "<i8")]), packed.Kind("other", [("flag", "?")])
     values, buckets = np.array(rows, np.int64).reshape(-1, 2).T
-    sent = kind.pack(buckets, value=values), other.pack(np.array([3]), flag=True)
+    columns = {"value": values, "flag": True, "target": 0}
+    sent = kind.pack(buckets, columns), other.pack(np.array([3]), columns)
     records, rest = kind.unpack(pa.concat_tables(sent))
     assert records["value"].tolist() == [value for value, _ in sorted(rows, key=lambda row: row[1])]
     assert rest == sent[1]
