@@ -30,6 +30,9 @@ STEM_BYTES = 6
 
 # The G statistic that chance exceeds once in two hundred times.
 _SIGNIFICANT = 7.88
+# A cue multiplies the odds that a text is toxic by at least this. In a large corpus, common terms
+# are significant without telling much, and would make every text's features many.
+_LEAST_ODDS_RATIO = 4
 # A cue has the value 1 in a text of this many tokens, and no more in a shorter one.
 _USUAL_TOKENS = 200
 
@@ -57,18 +60,19 @@ def fit(
     ``max_positive_bytes`` of them a hash sample of that size is used. Without any, all texts get
     the prior as their score.
     """
+    if prior is not None and not 0 < prior < 1:
+        raise ValueError("the prior must lie between 0 and 1")
     labels = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     confirmed = materialize(labels.where("toxic").select("doc_id")).as_lookup()
     positives = materialize(docs.join(confirmed, "doc_id", "left_semi").select("text"))
     every = max(1, math.ceil(positives.bytes / max_positive_bytes))
     positives = positives.frame.where(F.pmod(F.xxhash64("text"), every) == 0)
-    cues = _choose_cues(positives, docs.select("text"))
+    cues = _choose_cues(positives, docs.select("text"), prior or _toxic_share(labels))
 
     content, features = F.xxhash64("text").alias("content"), _features(cues).alias("features")
     texts = materialize(docs.select("doc_id", content, features))
-    prior = _labelled_share(texts.frame, labels) if prior is None else prior
-    if not 0 < prior < 1:
-        raise ValueError("the prior must lie between 0 and 1")
+    labelled = texts.frame.join(labels, "doc_id").groupBy("content")
+    prior = prior or _toxic_share(labelled.agg(F.max("toxic").alias("toxic")))
     if not len(cues):
         return Model(cues, np.array([math.log(prior / (1 - prior))]))
 
@@ -109,9 +113,10 @@ def score_documents(docs: DataFrame, model: Model, threshold: float = THRESHOLD)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _choose_cues(positives: DataFrame, corpus: DataFrame) -> np.ndarray:
+def _choose_cues(positives: DataFrame, corpus: DataFrame, prior: float) -> np.ndarray:
     """The terms that most clearly occur in more confirmed texts than the corpus suggests."""
     confirmed, everything = positives.count(), corpus.count()
+    least_lift = _LEAST_ODDS_RATIO / (1 - prior + _LEAST_ODDS_RATIO * prior)
     marked = positives.withColumn("toxic", F.lit(1)).union(corpus.withColumn("toxic", F.lit(0)))
     terms = (
         count_tokens(marked, _distinct_terms, F.col("toxic"))
@@ -120,7 +125,7 @@ def _choose_cues(positives: DataFrame, corpus: DataFrame) -> np.ndarray:
             F.expr("sum(count * scope) AS seen"),
             F.expr(f"sum(count * (1 - scope)) / {max(1, everything)} * {confirmed} AS expected"),
         )
-        .where("seen >= 2 AND seen > expected")
+        .where(f"seen >= 2 AND seen >= {least_lift}D * expected")
     )
 
     def surprise(seen: Column, expected: Column) -> Column:
@@ -132,10 +137,9 @@ def _choose_cues(positives: DataFrame, corpus: DataFrame) -> np.ndarray:
     return np.sort(best.select("token").toArrow()["token"].to_numpy().view(np.uint64))
 
 
-def _labelled_share(texts: DataFrame, labels: DataFrame) -> float:
-    """The toxic share of the distinct labelled texts, with half a text added to either side."""
-    distinct = texts.join(labels, "doc_id").groupBy("content").agg(F.max("toxic").alias("toxic"))
-    return distinct.selectExpr("(count_if(toxic) + 0.5D) / (count(*) + 1)").first()[0]
+def _toxic_share(labels: DataFrame) -> float:
+    """With half a label added to either side, so that it is never 0 or 1."""
+    return labels.selectExpr("(count_if(toxic) + 0.5D) / (count(*) + 1)").first()[0]
 
 
 def _terms_and_stems(texts: Texts) -> Tokens:
@@ -181,4 +185,5 @@ def _features(cues: np.ndarray) -> Column:
 def _matrix(texts: pa.Table, cues: int) -> SparseRows:
     features = texts.sort_by("content")["features"].combine_chunks()
     columns, values = (field.to_numpy() for field in features.flatten().flatten())
-    return SparseRows(features.value_parent_indices().to_numpy(), columns, values, (len(texts), cues))
+    rows = features.value_parent_indices().to_numpy()
+    return SparseRows(rows, columns, values, (len(texts), cues))
