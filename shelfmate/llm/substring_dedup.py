@@ -32,7 +32,7 @@ MIN_WORDS = 13
 
 # A bucket gets the probes of about this much text, and a chunk merges the keys of this much.
 BUCKET_TEXT_BYTES = 8 << 20
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 # A record names its place by its chunk and the number of its word there, which takes few bits.
 # Each chunk sends a directory of its documents to the bucket to which its places come back.
