@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfmate.sources.scratch import materialize
+from shelfmate.sources.scratch import Sized, materialize
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,10 +29,21 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"))
 
 
-def without(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
-    """The rows whose ``key`` is not in the only column of ``dropped``."""
-    (name,) = unused_names(docs, "dropped")
-    return docs.join(materialize(dropped).as_lookup().toDF(name), key == F.col(name), "left_anti")
+def among(docs: DataFrame, key: Column, listed: Sized) -> DataFrame:
+    """The rows whose ``key`` is in the only column of ``listed``."""
+    return _filtered(docs, key, listed, "left_semi")
+
+
+def without(docs: DataFrame, key: Column, listed: Sized) -> DataFrame:
+    """The rows whose ``key`` is not in the only column of ``listed``."""
+    return _filtered(docs, key, listed, "left_anti")
+
+
+def one_row_each(docs: DataFrame, key: Column) -> DataFrame:
+    """One row per ``key``, chosen by its content so that reruns agree."""
+    chosen = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    return rows.groupBy("key").agg(chosen).select("row.*")
 
 
 def running_total(
@@ -50,3 +61,8 @@ def running_total(
     so_far = Window.partitionBy(*stretch).orderBy(*order[1:])
     within = F.sum(value).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - value
     return rows.join(starts.as_lookup(), stretch).withColumn(name, F.col(name) + within)
+
+
+def _filtered(docs: DataFrame, key: Column, listed: Sized, how: str) -> DataFrame:
+    (name,) = unused_names(docs, "listed")
+    return docs.join(listed.as_lookup().toDF(name), key == F.col(name), how)

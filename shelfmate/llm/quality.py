@@ -78,8 +78,8 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that ``assess`` keeps, with all their columns."""
     rejected = _assess(docs, bands, order, training).where("NOT kept")
-    key = F.struct("doc_id", _content())
-    return without(docs, key, rejected.select(F.struct("doc_id", "content").alias("key")))
+    keys = materialize(rejected.select(F.struct("doc_id", "content").alias("key")))
+    return without(docs, F.struct("doc_id", _content()), keys)
 
 
 def _assess(docs: DataFrame, bands: Bands, order: int, training: DataFrame | None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfmate.llm import arrays
 from shelfmate.llm.bit_trie import ROOT, BitTrie
 from shelfmate.llm.components import components, unite
-from shelfmate.llm.corpus import document_key, without
+from shelfmate.llm.corpus import among, document_key, one_row_each, without
 from shelfmate.llm.texts import Texts, text_function
 from shelfmate.sources.scratch import MAX_TASKS, Sized, materialize
 
@@ -54,15 +54,22 @@ def near_duplicate_groups(
     without words are linked like any other. Rows with a null id link others too; a group that has
     no other rows has a null ``component_id``.
     """
-    return _grouped(docs, shingle_words, max_distance).drop("document")
+    return _grouped(docs, shingle_words, max_distance).drop("document", "root")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The rows, with all their columns, that have the least id of their group."""
-    later = _grouped(docs, shingle_words, max_distance).where("NOT doc_id <=> component_id")
-    return without(docs, document_key(), later.select("document"))
+    """Exactly one row of each group, with all its columns: one that has the least id, null last.
+
+    Where several rows have that id, or a row is repeated, their content decides which stays.
+    """
+    surplus = _surplus(_grouped(docs, shingle_words, max_distance))
+    kept = without(docs, document_key(), surplus.narrow(lambda rows: rows.select("document")))
+    if not surplus.figures["repeated"]:
+        return kept
+    repeated = materialize(surplus.frame.where("stays").select("document"))
+    return kept.union(one_row_each(among(docs, document_key(), repeated), document_key()))
 
 
 def link_fingerprints(keys: Sized, max_distance: int, subtree_keys: int | None = None) -> DataFrame:
@@ -104,6 +111,7 @@ def link_fingerprints(keys: Sized, max_distance: int, subtree_keys: int | None =
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """The groups, with each row's ``document`` key and, unless it is alone, a group's ``root``."""
     mark = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     marked = materialize(docs.select("doc_id", document_key().alias("document"), mark)).frame
     distinct = materialize(
@@ -119,9 +127,22 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         .select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
     ).frame
     names = materialize(shared.groupBy("root").agg(F.min("least").alias("name")))
-    named = materialize(shared.join(names.as_lookup(), "root").select("fingerprint", "name"))
-    return marked.join(named.as_lookup(), "fingerprint", "left").select(
-        "doc_id", "fingerprint", F.coalesce("name", "doc_id").alias("component_id"), "document"
+    named = materialize(shared.join(names.as_lookup(), "root").drop("least"))
+    component = F.coalesce("name", "doc_id").alias("component_id")
+    joined = marked.join(named.as_lookup(), "fingerprint", "left")
+    return joined.select("doc_id", "fingerprint", component, "document", "root")
+
+
+def _surplus(grouped: DataFrame) -> Sized:
+    """Each ``document`` that has rows to drop, and whether one of its rows ``stays``."""
+    members = materialize(grouped.where("root IS NOT NULL").groupBy("root", "document").count())
+    first = F.min_by("document", F.struct(F.isnull("document.id"), "document")).alias("first")
+    firsts = materialize(members.frame.groupBy("root").agg(first))
+    return materialize(
+        members.frame.join(firsts.as_lookup(), "root")
+        .where("count > 1 OR document != first")
+        .selectExpr("document", "document = first AS stays"),
+        repeated=F.count_if("stays"),
     )
 
 

@@ -25,8 +25,8 @@ ODD_TEXTS = [
 
 # Names that operators use for their working and result columns.
 CLASHING_NAMES = (
-    "count key part place sort_key shard slot size score row scope token document dropped lines "
-    "numbers leaks content fingerprint entry times copy version runs name epoch task a.b"
+    "count key part place sort_key shard slot size score row scope token document listed lines "
+    "numbers leaks content fingerprint entry times copy version runs name epoch task weight a.b"
 ).split()
 
 

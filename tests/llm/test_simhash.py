@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -77,6 +78,23 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(found, key=repr) == sorted([rows[1], *rows[3:]], key=repr)
 
 
+def test_one_row_stays_where_several_have_the_least_id(spark):
+    rows = [
+        *[(1, "repeated row", "en", source) for source in "abc" * 100],
+        *[(1, "one id, two spellings"), (1, "ONE id, two spellings"), (2, "one id, two spellings")],
+        *[(None, "no id at all"), (None, "no id at all"), (None, "No id at all")],
+        *[(3, None), (3, None), (3, "")],
+    ]
+    one, other = (
+        sorted(records(simhash.drop_near_duplicates(samples.with_clashing_columns(docs))), key=repr)
+        for docs in (documents(spark, rows), documents(spark, rows[::-1], 5))
+    )
+    assert one == other
+    assert Counter((row["doc_id"], lower(row["text"])) for row in one) == Counter(
+        [(1, "repeated row"), (1, "one id, two spellings"), (None, "no id at all"), (3, "")]
+    )
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert records(simhash.near_duplicate_groups(documents(spark, []))) == []
 
