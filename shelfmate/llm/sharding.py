@@ -3,6 +3,7 @@
 Records are ordered by a key. All start in one range, and every range that is overfull is cut at
 the quantiles of a size-weighted sample of its keys, until exact counts show that none is. The many
 small ranges are then dealt in order to the shards, and within a shard to tasks of bounded size.
+The records of a key that would overfill a range by itself are numbered first, so it can be cut too.
 """
 
 import math
@@ -11,7 +12,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmate.llm.corpus import unused_names
+from shelfmate.llm.corpus import among, unused_names, without
 from shelfmate.sources.scratch import Sized, materialize
 
 # What a record takes beside its text: the length that precedes it.
@@ -46,27 +47,35 @@ def assign_shards(records: DataFrame, shards: int, key: Column, size: Column) ->
     """Add ``shard``, from 0 and rising with ``key``, and ``slot``, gapless from 0 in each shard.
 
     A shard misses the mean size by at most 1/64 of it plus the largest record. Records with equal
-    keys count as one there, since they stay together: end the key with an id. A null key comes
+    keys stay together, and count as one there, while they fit into a range of at most that 1/64.
+    More of them, repeated rows too, are split in the order in which they are read. A null key comes
     first, and a size that is null or below 1 counts as 1. Too few records leave shards empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    key = F.struct(key.alias("value"))
+    part, order, weight, task, place = unused_names(
+        records, "part", "sort_key", "weight", "task", "place"
+    )
+    untied = F.struct(key.alias("value"), F.lit(0).cast("bigint").alias("tie"))
+    records = records.withColumns({order: untied, weight: F.greatest(size, F.lit(1))})
     keys = materialize(
-        records.select(key.alias("key"), F.greatest(size, F.lit(1)).alias("size"))
+        records.select(F.col(order).alias("key"), F.col(weight).alias("size"))
         .groupBy("key")
         .agg(F.sum("size").alias("size"), F.count("*").alias("rows")),
         total=F.sum("size"),
+        largest_tie=F.max(F.when(F.col("rows") > 1, F.col("size"))),
     )
     total = keys.figures["total"] or 1
     ranges = min(MAX_RANGES, max(shards * RANGES_PER_SHARD, math.ceil(total / TASK_BYTES)))
-    splitters, loads = _split_until_even(keys.frame, total, total / ranges)
+    limit, weighed = total / ranges, keys.frame
+    if (keys.figures["largest_tie"] or 0) > limit:
+        records, weighed = _break_ties(records, order, weight, weighed, limit)
+    splitters, loads = _split_until_even(weighed, total, limit)
 
-    part, order, task, place = unused_names(records, "part", "sort_key", "task", "place")
     tasks_per_shard = math.ceil(min(total / TASK_BYTES, MAX_RANGES) / shards)
     dealt = materialize(_deal_ranges(loads.frame, total, shards, tasks_per_shard))
     places = dealt.as_lookup().toDF(part, task, place)
-    located = _locate(records.withColumn(order, key), order, splitters, part).join(places, part)
+    located = _locate(records.drop(weight), order, splitters, part).join(places, part)
     partitioned = located.repartitionById(shards * tasks_per_shard, task)
     within = F.row_number().over(Window.partitionBy(task, part).orderBy(order)) - 1
     placed = {"shard": F.col(place)["shard"], "slot": F.col(place)["first_slot"] + within}
@@ -78,6 +87,23 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def _break_ties(
+    records: DataFrame, order: str, weight: str, keys: DataFrame, limit: float
+) -> tuple[DataFrame, DataFrame]:
+    """The records and their keys, after numbering the records of each key over ``limit``.
+
+    The numbered records are stored, so a task that is run again sees the same numbers.
+    """
+    too_heavy = (F.col("rows") > 1) & (F.col("size") > limit)
+    key, heavy = F.col(order), materialize(keys.where(too_heavy).select("key"))
+    numbered = key.withField("tie", F.monotonically_increasing_id())
+    tied = materialize(among(records, key, heavy).withColumn(order, numbered)).frame
+    return (
+        without(records, key, heavy).union(tied),
+        keys.where(~too_heavy).union(tied.select(order, weight, F.lit(1))),
+    )
+
+
 def _split_until_even(keys: DataFrame, total: int, limit: float) -> tuple[Sized, Sized]:
     """Splitters that leave no range over ``limit`` beside its largest key, and the loads."""
     # The largest key cannot be split, and must not set the size of pieces for the keys beside it.

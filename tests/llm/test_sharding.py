@@ -1,10 +1,11 @@
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmate.llm import queries, sharding
+from shelfmate.sources.scratch import BROADCAST_BYTES_CONF
 from tests.compare import final_plan
 from tests.llm import samples
 from tests.llm.samples import by_id, documents, records
@@ -35,6 +36,17 @@ def test_a_group_of_a_third_of_all_rows_is_split(spark):
     assert not any(node in plan for node in ("Python", "Arrow", "NestedLoop", "Cartesian"))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_row_repeated_for_a_third_of_the_table_is_split(spark, conf, broadcast_bytes):
+    conf({BROADCAST_BYTES_CONF: broadcast_bytes})
+    given = [*enumerate(samples.many_texts(2_000, length=10)), *[(None, "the same " * 20)] * 1_000]
+    sharded = sharding.shard_documents(documents(spark, given), 12)
+    rows = records(sharded)
+    assert Counter((row["doc_id"], row["text"]) for row in rows) == Counter(given)
+    assert_even(rows, [size_of(row["text"]) for row in rows], 12)
+    assert not any(node in final_plan(sharded) for node in ("Python", "Arrow", "NestedLoop"))
+
+
 def test_shards_and_slots_follow_the_key(spark):
     rows = spark.range(500).selectExpr("nullif(id, 0) AS id", "nullif(id % 7, 3) AS weight")
     found = records(sharding.assign_shards(rows, 4, -F.col("id"), F.col("weight")))
