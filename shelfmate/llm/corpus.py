@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfmate.sources.scratch import Sized, materialize
 
+# A task numbers about a million copies of a row at most.
+_STRETCH_BITS = 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -63,6 +66,22 @@ def running_total(
     return rows.join(starts.as_lookup(), stretch).withColumn(name, F.col(name) + within)
 
 
+def number_copies(rows: DataFrame, key: Column, repeated: Sized, name: str) -> DataFrame:
+    """Add column ``name``, which numbers each key's rows from 0, without gathering them in a task.
+
+    ``repeated`` lists the keys that have several rows. Only those rows are stored and shuffled.
+    """
+    firsts = rows.withColumn(name, F.lit(0).cast("bigint"))
+    if not repeated.rows:
+        return firsts
+    group, stretch, place = unused_names(firsts, "group", "stretch", "place")
+    marks = {group: key, place: F.monotonically_increasing_id()}
+    copies = materialize(among(rows, key, repeated).withColumns(marks)).frame
+    copies = copies.withColumn(stretch, F.shiftright(place, _STRETCH_BITS))
+    numbered = running_total(copies, [group], [stretch, place], F.lit(1), name)
+    return without(firsts, key, repeated).union(numbered.drop(group, stretch, place))
+
+
 def _filtered(docs: DataFrame, key: Column, listed: Sized, how: str) -> DataFrame:
     (name,) = unused_names(docs, "listed")
     return docs.join(listed.as_lookup().toDF(name), key == F.col(name), how)

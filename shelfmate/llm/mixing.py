@@ -14,10 +14,10 @@ from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmate.llm.corpus import running_total, unused_names
+from shelfmate.llm.corpus import number_copies, running_total, unused_names
 from shelfmate.llm.texts import Texts, text_function
 from shelfmate.sources.scratch import materialize, task_count
 
@@ -30,6 +30,9 @@ MAX_SOURCES = 200_000
 
 _STEPS_TRIED = 64
 
+# What tells the rows of the input apart.
+_ROW = ("source", "doc_id", "version", "copy")
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -38,7 +41,8 @@ class Mix:
     ``documents`` has every input row's ``doc_id``, ``source`` and ``size`` in words, with its
     source's ``source_size`` and ``target``. ``schedule`` has one row per piece of a block: in
     ``slot``, from word ``offset`` on, stand ``words`` words of ``doc_id`` of ``source`` from its
-    ``first_word`` on, for the ``epoch``-th time. All of these count from 0.
+    ``first_word`` on, for the ``epoch``-th time. All of these count from 0. In both tables
+    ``version``, a hash of the text, tells apart texts under one id, and ``copy`` repeated rows.
     """
 
     documents: DataFrame
@@ -63,28 +67,30 @@ def plan_mix(
     """
     spark = docs.sparkSession
     size = text_function(_count_words, "bigint")("text").alias("size")
-    sized = materialize(docs.select("doc_id", F.col("source").cast("string"), size))
-    sizes, counts = _measure_sources(sized.frame)
+    sized = materialize(docs.select(_entry().alias("entry"), size)).frame
+    repeated = materialize(sized.groupBy("entry").count().where("count > 1").select("entry"))
+    rows = number_copies(sized, F.col("entry"), repeated, "copy").select("entry.*", "copy", "size")
+    sizes, counts = _measure_sources(sized.select("entry.source", "size"))
     weights = weights(list(sizes)) if callable(weights) else weights
     targets = capped_targets(sizes, weights, Fraction(share) * sum(sizes.values()), max_epochs)
     blocks = [math.ceil(Fraction(math.floor(targets[source]), block_words)) for source in sizes]
     streams = _stream_table(spark, sizes, counts, targets, blocks)
 
-    documents = sized.frame.join(F.broadcast(streams), F.col("source").eqNullSafe(F.col("name")))
+    documents = rows.join(F.broadcast(streams), F.col("source").eqNullSafe(F.col("name")))
     pieces = _pieces(documents, block_words, seed)
     schedule = pieces.join(_slots(streams, sum(blocks), len(sizes)), ["stream", "block"])
     return Mix(
-        documents.select("doc_id", "source", "size", "source_size", "target"),
-        schedule.select("slot", "offset", "source", "doc_id", "epoch", "first_word", "words"),
+        documents.select(*_ROW, "size", "source_size", "target"),
+        schedule.select("slot", "offset", *_ROW, "epoch", "first_word", "words"),
     )
 
 
 def words_taken(mix: Mix) -> DataFrame:
-    """``mix.documents`` with the words ``taken``. Rows equal in id and source are added up."""
-    pieces = mix.schedule.select("doc_id", "source", "words")
+    """``mix.documents`` with the words ``taken`` from each row, repeats counted."""
+    pieces = mix.schedule.select(*_ROW, "words")
     return (
         mix.documents.unionByName(pieces, allowMissingColumns=True)
-        .groupBy("doc_id", "source")
+        .groupBy(*_ROW)
         .agg(
             F.sum("size").alias("size"),
             F.max("source_size").alias("source_size"),
@@ -96,13 +102,19 @@ def words_taken(mix: Mix) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each row, whole and with all its columns, once for every epoch that takes words of it."""
-    key = F.struct("doc_id", F.col("source").cast("string").alias("source"))
-    epochs = materialize(
-        mix.schedule.groupBy(key.alias("entry")).agg((F.max("epoch") + 1).alias("times"))
+    row, times, copy = unused_names(docs, "row", "times", "copy")
+    planned = F.struct("source", "doc_id", "version")
+    repeated = materialize(mix.documents.where("copy = 1").select(planned.alias("entry")))
+
+    def short_key(entry: Column, number: str) -> Column:
+        return F.struct(F.col("doc_id"), F.xxhash64(entry, number).alias("rest"))
+
+    per_row = mix.schedule.groupBy(short_key(planned, "copy").alias("row"))
+    epochs = materialize(per_row.agg((F.max("epoch") + 1).alias("times")))
+    taken = number_copies(docs, _entry(), repeated, copy).join(
+        epochs.as_lookup().toDF(row, times), short_key(_entry(), copy) == F.col(row)
     )
-    entry, times, copy = unused_names(docs, "entry", "times", "copy")
-    taken = docs.join(epochs.as_lookup().toDF(entry, times), key == F.col(entry))
-    return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), times))).drop(entry, times, copy)
+    return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), times))).drop(row, times, copy)
 
 
 def repeating_weights(pattern: Sequence[float]) -> Callable[[list[str | None]], Weights]:
@@ -142,6 +154,11 @@ def golden_step(slots: int) -> int:
     return min(near, key=lambda step: (unevenness(step), abs(step - ideal)))
 
 
+def _entry() -> Column:
+    source = F.col("source").cast("string").alias("source")
+    return F.struct(source, F.col("doc_id"), F.xxhash64("text").alias("version"))
+
+
 def _count_words(texts: Texts) -> pa.Array:
     return pa.array(np.diff(texts.words().offsets))
 
@@ -204,10 +221,10 @@ def _pieces(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
     shuffled = (
         documents.where("size > 0 AND length > 0")
         .withColumn("epoch", F.explode(epochs))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id"))
+        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", *_ROW))
         .withColumn("stretch", F.pmod("draw", F.ceil(F.sqrt("documents"))))
     )
-    order = ["stretch", "draw", "doc_id", "size"]
+    order = ["stretch", "draw", *_ROW]
     laid = (
         running_total(shuffled, ["stream", "epoch"], order, F.col("size"), "before")
         .withColumn("start", F.expr("epoch * source_size + before"))
@@ -219,8 +236,7 @@ def _pieces(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
     return laid.withColumn("block", F.explode(blocks)).selectExpr(
         "stream",
         "block",
-        "source",
-        "doc_id",
+        *_ROW,
         "epoch",
         f"{begin} - block * {block_words} AS offset",
         f"{begin} - start AS first_word",

@@ -98,8 +98,19 @@ def test_mixed_documents_repeat_once_per_epoch(docs, mix):
 def test_repeated_rows_null_ids_and_sources_without_a_weight(spark):
     rows = [(1, "a b", None, "x"), (1, "a b", None, "x"), (None, "c", None, "x"), (2, "d e f g h")]
     mix = mixing.plan_mix(documents(spark, rows), {"x": 1, "absent": 9})
-    found = by_id(mixing.words_taken(mix))
-    assert {doc_id: row["taken"] for doc_id, row in found.items()} == {1: 8, None: 2, 2: 0}
+    found = rows_of(mixing.words_taken(mix).select("doc_id", "size", "taken"))
+    assert Counter(found) == {(1, 2, 4): 2, (None, 1, 2): 1, (2, 5, 0): 1}
+
+
+def test_rows_under_one_id_are_taken_one_by_one(spark):
+    repeated = [(1, "the same", None, "x")] * 200
+    nameless = [(None, f"text {at}", None, "y") for at in range(200)]
+    docs = samples.with_clashing_columns(documents(spark, [*repeated, *nameless]))
+    mixed = mixing.mixed_documents(docs, mixing.plan_mix(docs, {"x": 1, "y": 3}, share=0.5))
+    found = records(mixed)
+    assert mixed.columns == docs.columns
+    assert Counter(row["source"] for row in found) == {"x": 50, "y": 150}
+    assert len({row["text"] for row in found}) == 151
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):
