@@ -28,9 +28,8 @@ TEXTS_PER_BLOCK = 50_000
 PENALTY = 1e-5
 STEM_BYTES = 6
 
-# The G statistic that chance exceeds once in a thousand times. Terms that pass by chance let the
-# classifier learn the confirmed texts by heart, at the expense of the true cues.
-_SIGNIFICANT = 10.83
+# The G statistic that chance exceeds once in two hundred times.
+_SIGNIFICANT = 7.88
 # A cue multiplies the odds that a text is toxic by at least this. In a large corpus, common terms
 # are significant without telling much, and would make every text's features many.
 _LEAST_ODDS_RATIO = 4
