@@ -11,14 +11,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.llm import arrays, pu_learning
+from shelfmate.llm.corpus import among, without
 from shelfmate.llm.counting import count_tokens
 from shelfmate.llm.pu_learning import SparseRows
 from shelfmate.llm.texts import Texts, Tokens, text_function
-from shelfmate.sources.scratch import materialize
+from shelfmate.sources.scratch import materialize, measure
 
 THRESHOLD = 0.7
 
@@ -56,40 +58,40 @@ def fit(
 
     ``prior`` is the toxic share of the distinct texts. Unless given, it is estimated from the
     labelled ones, which is all that labels of 0 are used for. Null labels are ignored, and of
-    several labels for a text, 1 wins. Confirmed texts go to every task, so beyond
-    ``max_positive_bytes`` of them a hash sample of that size is used. Without any, all texts get
-    the prior as their score.
+    several labels for a text, 1 wins. Copies of a text count once throughout. Every confirmed text
+    counts for the cues and trains its own block's classifier. It trains the other blocks' too, but
+    where their features exceed ``max_positive_bytes``, only a hash sample of about that size does.
+    Without any confirmed text, all texts get the prior as their score.
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("the prior must lie between 0 and 1")
     labels = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
-    confirmed = materialize(labels.where("toxic").select("doc_id")).as_lookup()
-    positives = materialize(docs.join(confirmed, "doc_id", "left_semi").select("text"))
-    every = max(1, math.ceil(positives.bytes / max_positive_bytes))
-    positives = positives.frame.where(F.pmod(F.xxhash64("text"), every) == 0)
-    cues = _choose_cues(positives, docs.select("text"), prior or _toxic_share(labels))
-
-    content, features = F.xxhash64("text").alias("content"), _features(cues).alias("features")
-    texts = materialize(docs.select("doc_id", content, features))
-    labelled = texts.frame.join(labels, "doc_id").groupBy("content")
-    prior = prior or _toxic_share(labelled.agg(F.max("toxic").alias("toxic")))
+    contents = materialize(docs.select("doc_id", F.xxhash64("text").alias("content"))).frame
+    labelled = contents.join(labels, "doc_id").groupBy("content").agg(F.max("toxic").alias("toxic"))
+    prior = prior or _toxic_share(labelled)
+    confirmed = materialize(labelled.where("toxic"))
+    distinct, everything = _distinct_texts(docs, contents)
+    marked = distinct.join(confirmed.as_lookup(), "content", "left").fillna({"toxic": False})
+    cues = _choose_cues(marked, confirmed.rows, everything, prior)
     if not len(cues):
         return Model(cues, np.array([math.log(prior / (1 - prior))]))
 
-    examples = positives.select(content, features).dropDuplicates(["content"]).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(_matrix(examples, len(cues))))
+    texts = materialize(marked.select("content", "toxic", _features(cues).alias("features"))).frame
+    every = math.ceil(measure(texts.where("toxic")).bytes / max_positive_bytes)
+    texts = texts.withColumn("sent", F.col("toxic") & (F.pmod(F.xxhash64("content"), every) == 0))
+    shared = docs.sparkSession.sparkContext.broadcast(texts.where("sent").toArrow())
 
     def fit_block(block: pa.Table) -> pa.Table:
-        unlabelled = _matrix(block, len(cues))
-        weights = pu_learning.fit(SparseRows(*shared.value), unlabelled, prior, PENALTY)
+        own = block.filter(pc.field("toxic") & ~pc.field("sent")).drop_columns("block")
+        positives = pa.concat_tables([shared.value, own.cast(shared.value.schema)])
+        matrices = _matrix(positives, len(cues)), _matrix(block, len(cues))
+        weights = pu_learning.fit(*matrices, prior, PENALTY)
         sizes = np.full(len(weights), len(block))
         return pa.table({"place": np.arange(len(weights)), "weight": weights, "texts": sizes})
 
-    blocks = math.ceil(texts.rows / texts_per_block)
+    blocks = math.ceil(everything / texts_per_block)
     averaged = (
-        texts.frame.select("content", "features")
-        .dropDuplicates(["content"])
-        .withColumn("block", F.pmod("content", blocks).cast("int"))
+        texts.withColumn("block", F.pmod("content", blocks).cast("int"))
         .repartitionById(blocks, "block")
         .groupBy("block")
         .applyInArrow(fit_block, "place bigint, weight double, texts bigint")
@@ -113,17 +115,24 @@ def score_documents(docs: DataFrame, model: Model, threshold: float = THRESHOLD)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _choose_cues(positives: DataFrame, corpus: DataFrame, prior: float) -> np.ndarray:
+def _distinct_texts(docs: DataFrame, contents: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``text`` once with its hash, and how many there are. Only repeated ones are grouped."""
+    copies = materialize(contents.groupBy("content").count())
+    repeated = materialize(copies.frame.where("count > 1").select("content"))
+    texts, content = docs.select("text"), F.xxhash64("text")
+    distinct = without(texts, content, repeated).union(among(texts, content, repeated).distinct())
+    return distinct.withColumn("content", content), copies.rows
+
+
+def _choose_cues(texts: DataFrame, confirmed: int, everything: int, prior: float) -> np.ndarray:
     """The terms that most clearly occur in more confirmed texts than the corpus suggests."""
-    confirmed, everything = positives.count(), corpus.count()
     least_lift = _LEAST_ODDS_RATIO / (1 - prior + _LEAST_ODDS_RATIO * prior)
-    marked = positives.withColumn("toxic", F.lit(1)).union(corpus.withColumn("toxic", F.lit(0)))
     terms = (
-        count_tokens(marked, _distinct_terms, F.col("toxic"))
+        count_tokens(texts, _distinct_terms, F.col("toxic"))
         .groupBy("token")
         .agg(
             F.expr("sum(count * scope) AS seen"),
-            F.expr(f"sum(count * (1 - scope)) / {max(1, everything)} * {confirmed} AS expected"),
+            F.expr(f"sum(count) / {max(1, everything)} * {confirmed} AS expected"),
         )
         .where(f"seen >= 2 AND seen >= {least_lift}D * expected")
     )

@@ -75,3 +75,29 @@ def test_held_out_labels_are_predicted(spark, medium_dir):
     flagged = [label["toxic"] for label in labels if found[label["doc_id"]]["predicted"]]
     assert sum(flagged) >= 0.8 * len(flagged)
     assert sum(flagged) >= 0.6 * sum(label["toxic"] for label in labels)
+
+
+@pytest.mark.parametrize("max_positive_bytes", [150_000, toxicity.MAX_POSITIVE_BYTES])
+def test_copies_of_a_confirmed_text_do_not_change_the_model(spark, texts, max_positive_bytes):
+    # Made up for the test: spam that shares no term with the other toxic texts.
+    spam = "grok snarf " * 5
+
+    def learned(copies):
+        docs = documents(spark, [*texts[:600], *[spam] * copies])
+        labels = [(at, 1) for at in (*range(0, 600, 10), *range(600, 600 + copies))]
+        return toxicity.fit(docs, spark.createDataFrame(labels, LABELS), 0.2, max_positive_bytes)
+
+    copied = learned(3000)
+    found = by_id(toxicity.score_documents(documents(spark, texts[:600]), copied))
+    assert sorted(at for at in found if found[at]["predicted"]) == list(range(0, 600, 5))
+    single = learned(1)
+    assert copied.cues.tolist() == single.cues.tolist()
+    assert copied.weights == pytest.approx(single.weights)
+
+
+def test_confirmed_texts_that_are_not_broadcast_still_train(spark, texts):
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(at, 1) for at in range(0, 600, 10)], LABELS)
+    whole, tight = (toxicity.fit(docs, labels, 0.2, bound) for bound in (1 << 20, 1))
+    assert tight.cues.tolist() == whole.cues.tolist()
+    assert tight.weights == pytest.approx(whole.weights)
