@@ -1,11 +1,12 @@
 """Finding and removing documents that contain benchmark items, verbatim or lightly edited.
 
-Texts are compared by their letters and digits, with case folded. Items are cut into passages, so
-that excerpts are found too. The passages are indexed in blocks of bounded size, and each block is
-broadcast for one pass over the documents. Documents are never shuffled.
+Texts are compared by their letters and digits, with case folded. Items are cut into passages and
+into closely spaced windows, so that excerpts are found too. Both are indexed in blocks of bounded
+size, and each block is broadcast for one pass over the documents. Documents are never shuffled.
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,6 +33,10 @@ class Matching:
     further ones across the seams. A passage leaks if the document has it with at most
     ``error_rate`` edits per character. An item that is there at that rate always has such a
     passage.
+
+    A passage also leaks in part if one of the item's windows of ``passage_chars``, which start
+    every ``stride_chars``, begins in it and is there at that rate. With the defaults, an excerpt is
+    always found if it has 72 characters verbatim, or 87 with up to 8 edits.
     """
 
     error_rate: float = 0.1
@@ -40,12 +45,15 @@ class Matching:
     least_item_chars: int = 20
     q: int = 8
     passages_per_pass: int = 20_000
+    stride_chars: int = 8
 
     def __post_init__(self) -> None:
         if not 1 <= self.q <= self.least_item_chars <= self.passage_chars:
             raise ValueError("q, least_item_chars and passage_chars must be positive and ascending")
         if not 0 <= self.error_rate * self.q < 1:
             raise ValueError("at this error rate a match need not share any q-gram")
+        if self.stride_chars < 1:
+            raise ValueError("stride_chars must be positive")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -53,13 +61,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     An entry has the ``item_id`` in ``benchmark``, the number of the ``passage`` in that item, the
     fewest ``edits``, and the number of characters in the document up to the ``end`` of the match.
-    Every row is judged by its text alone. A repeated item counts once.
+    For a passage that leaks only in part, these are of its best window. Every row is judged by its
+    text alone. A repeated item counts once.
     """
     for number, found in enumerate(_searches(benchmark, matching)):
         if number:
             docs, found = materialize(docs).frame, F.concat("leaks", found)
         docs = docs.withColumn("leaks", F.sort_array(found))
-    return docs
+    return docs.withColumn("leaks", _best_per_passage(F.col("leaks")))
 
 
 def drop_contaminated(
@@ -71,12 +80,27 @@ def drop_contaminated(
     return docs
 
 
-def cut_passages(item: str, matching: Matching) -> list[str]:
+def cut_passages(item: str, matching: Matching) -> list[tuple[int, bool, str]]:
+    """What to search for: a passage's number, whether this is a window, and the characters."""
     if len(item) < matching.least_item_chars:
         return []
-    halves = 2 * max(1, len(item) // matching.passage_chars)
+    width = matching.passage_chars
+    halves = 2 * max(1, len(item) // width)
     cuts = [half * len(item) // halves for half in range(halves + 1)]
-    return [item[start:end] for start, end in zip(cuts, cuts[2:])]
+    pieces = [(at, False, item[cuts[at] : cuts[at + 2]]) for at in range(halves - 1)]
+    if len(item) > width:
+        for start in (*range(0, len(item) - width, matching.stride_chars), len(item) - width):
+            passage = bisect_right(cuts, start, hi=halves - 1) - 1
+            pieces.append((passage, True, item[start : start + width]))
+    return pieces
+
+
+def _best_per_passage(ascending: Column) -> Column:
+    def is_first(leak: Column, at: Column) -> Column:
+        before = F.get(ascending, at - 1)
+        return ~(leak.item_id.eqNullSafe(before.item_id) & leak.passage.eqNullSafe(before.passage))
+
+    return F.transform(F.filter(ascending, is_first), lambda leak: leak.dropFields("partial"))
 
 
 def _searches(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
@@ -84,9 +108,11 @@ def _searches(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
 
     def cut(items: Texts) -> pa.Array:
         passages = [cut_passages(item, matching) for item in Normalized.of(items).each()]
-        return pa.array(passages, pa.list_(pa.string()))
+        piece = pa.struct({"passage": pa.int32(), "partial": pa.bool_(), "chars": pa.string()})
+        return pa.array(passages, pa.list_(piece))
 
-    parts = F.posexplode(text_function(cut, "array<string>")("text")).alias("passage", "chars")
+    layout = "array<struct<passage: int, partial: boolean, chars: string>>"
+    parts = F.inline(text_function(cut, layout)("text"))
     passages = materialize(benchmark.select("item_id", parts).distinct())
     blocks = [passages.frame]
     if passages.rows > matching.passages_per_pass:
@@ -101,17 +127,16 @@ def _searches(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
 def _search(passages: DataFrame, matching: Matching) -> Column:
     block = passages.toArrow()
     index = PassageIndex.of(block["chars"].to_pylist(), matching.q, matching.error_rate)
-    names = block["item_id"].combine_chunks(), block["passage"].combine_chunks()
-    shared = passages.sparkSession.sparkContext.broadcast((tuple(index), *names))
+    names = {name: block[name].combine_chunks() for name in ("item_id", "passage", "partial")}
+    shared = passages.sparkSession.sparkContext.broadcast((tuple(index), names))
 
     def compute(texts: Texts) -> pa.Array:
-        fields, item_ids, numbers = shared.value
+        fields, columns = shared.value
         text, passage, edits, end = PassageIndex(*fields).search(texts)
-        leaks = arrays.as_structs(
-            item_id=item_ids.take(passage), passage=numbers.take(passage), edits=edits, end=end
-        )
+        named = {name: column.take(passage) for name, column in columns.items()}
+        leaks = arrays.as_structs(**named, edits=edits, end=end)
         return arrays.as_lists(leaks, np.searchsorted(text, np.arange(len(texts.offsets))))
 
     id_type = passages.schema["item_id"].dataType.simpleString()
-    layout = f"array<struct<item_id: {id_type}, passage: int, edits: bigint, end: bigint>>"
-    return text_function(compute, layout, _CHUNK_BYTES)("text")
+    entry = f"item_id: {id_type}, passage: int, partial: boolean, edits: bigint, end: bigint"
+    return text_function(compute, f"array<struct<{entry}>>", _CHUNK_BYTES)("text")

@@ -84,3 +84,22 @@ def test_exactly_the_documents_with_an_item_are_flagged(spark, medium_dir):
     for doc in samples.stored(medium_dir, "documents"):
         text = doc["text"].casefold()
         assert found[doc["doc_id"]]["contaminated"] == any(item in text for item in items)
+
+
+@pytest.mark.parametrize(("length", "edits"), [(72, 0), (87, 8)])
+def test_short_excerpts_are_found_at_every_offset(spark, length, edits):
+    rng = random.Random(3)
+    items = ["".join(rng.choices("abcdefghij", k=size)) for size in (87, 100, 159, 239, 403)]
+    # Made up for the test: excerpts, deliberately corrupted, between unrelated characters.
+    excerpts = [
+        (item_id, f"{'y' * 20}{edited(rng, item[start : start + length], edits, 'qxz')}{'y' * 20}")
+        for item_id, item in enumerate(items)
+        for start in range(len(item) - length + 1)
+    ]
+    docs = documents(spark, [text for _, text in excerpts])
+    leaks = find_leaks(docs, spark.createDataFrame(list(enumerate(items)), ITEMS))
+    found = by_id(leaks.where("size(leaks) > 0"))
+    assert len(found) == len(excerpts)
+    for at, (item_id, _) in enumerate(excerpts):
+        assert {leak["item_id"] for leak in found[at]["leaks"]} == {item_id}
+        assert len({leak["passage"] for leak in found[at]["leaks"]}) == len(found[at]["leaks"])
