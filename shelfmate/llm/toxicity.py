@@ -25,7 +25,6 @@ from shelfmate.sources.scratch import materialize, measure
 THRESHOLD = 0.7
 
 MAX_POSITIVE_BYTES = 64 << 20
-MAX_CUES = 1 << 16
 TEXTS_PER_BLOCK = 50_000
 PENALTY = 1e-5
 STEM_BYTES = 6
@@ -125,7 +124,7 @@ def _distinct_texts(docs: DataFrame, contents: DataFrame) -> tuple[DataFrame, in
 
 
 def _choose_cues(texts: DataFrame, confirmed: int, everything: int, prior: float) -> np.ndarray:
-    """The terms that most clearly occur in more confirmed texts than the corpus suggests."""
+    """All terms that clearly occur in more confirmed texts than the corpus suggests."""
     least_lift = _LEAST_ODDS_RATIO / (1 - prior + _LEAST_ODDS_RATIO * prior)
     terms = (
         count_tokens(texts, _distinct_terms, F.col("toxic"))
@@ -142,8 +141,8 @@ def _choose_cues(texts: DataFrame, confirmed: int, everything: int, prior: float
 
     seen, expected = F.col("seen"), F.col("expected")
     evidence = surprise(seen, expected) + surprise(confirmed - seen, confirmed - expected)
-    best = terms.where(evidence >= _SIGNIFICANT).orderBy(evidence.desc(), "token").limit(MAX_CUES)
-    return np.sort(best.select("token").toArrow()["token"].to_numpy().view(np.uint64))
+    cues = terms.where(evidence >= _SIGNIFICANT)
+    return np.sort(cues.select("token").toArrow()["token"].to_numpy().view(np.uint64))
 
 
 def _toxic_share(labels: DataFrame) -> float:

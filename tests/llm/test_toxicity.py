@@ -101,3 +101,13 @@ def test_confirmed_texts_that_are_not_broadcast_still_train(spark, texts):
     whole, tight = (toxicity.fit(docs, labels, 0.2, bound) for bound in (1 << 20, 1))
     assert tight.cues.tolist() == whole.cues.tolist()
     assert tight.weights == pytest.approx(whole.weights)
+
+
+def test_a_large_toxic_vocabulary_does_not_crowd_out_rarer_terms(spark):
+    # Made up for the test: 70,000 terms with more evidence than any of the insults.
+    flood = " ".join(f"w{number}" for number in range(70_000))
+    toxic = [f"{flood} {at}" for at in range(12)] + [f"{' '.join(INSULTS)} {at}" for at in range(8)]
+    docs = documents(spark, [*toxic, *samples.many_texts(180)])
+    model = toxicity.fit(docs, spark.createDataFrame([(at, 1) for at in range(20)], LABELS), 0.1)
+    found = by_id(toxicity.score_documents(docs, model))
+    assert sorted(at for at in found if found[at]["predicted"]) == list(range(20))
