@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from shelfmate.functions.blocks import Block, as_rankings
 from shelfmate.functions.metrics import UNCOUNTABLE, Cosine, MaskMatch, Metric
 
+_COLUMNS_PER_SET = 16
+
 
 def matching_pairs(match: MaskMatch, left: Block, right: Block, extremes: bool = False) -> dict:
     """The pairs of different books that have a match, optionally with their extreme distances."""
@@ -79,11 +81,13 @@ def greatest_cells(
     similarity: np.ndarray, decimals: int | None, depth: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The rows and columns of each row's ``depth`` greatest positive cells, in that order."""
-    keys = similarity if decimals is None else np.floor(similarity * 10**decimals + 0.5)
-    last = max(0, keys.shape[1] - depth)
-    cut = np.partition(keys, last, axis=1)[:, last, None]
-    rows, columns = np.nonzero((keys >= cut) & (similarity > 0))
-    columns = columns[np.lexsort((-keys[rows, columns], rows))]
+    # A cell just below the floor may still tie with it once both are rounded.
+    floors = _floors(similarity, depth) - (0 if decimals is None else 2 / 10**decimals)
+    contenders = similarity >= np.maximum(floors, np.nextafter(0, 1))
+    rows, columns = np.divmod(np.flatnonzero(contenders), similarity.shape[1])
+    values = similarity[rows, columns]
+    keys = values if decimals is None else np.floor(values * 10**decimals + 0.5)
+    columns = columns[np.lexsort((-keys, rows))]
     kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < depth
     return rows[kept], columns[kept]
 
@@ -109,6 +113,16 @@ def count_related_books(relations: dict[int, np.ndarray], left: Block, right: Bl
     }
 
 
+def _floors(cells: np.ndarray, depth: int) -> np.ndarray:
+    """Per row, a value that ``depth`` cells reach, from the maxima of small sets of columns."""
+    height, width = cells.shape
+    per_set = max(1, min(_COLUMNS_PER_SET, width // (4 * depth)))
+    sets = width // per_set
+    peaks = cells[:, : sets * per_set].reshape(height, per_set, sets).max(axis=1)
+    last = max(0, sets - depth)
+    return np.partition(peaks, last, axis=1)[:, last, None]
+
+
 def _pairs_at(
     cells: tuple, left: Block, right: Block, matches: np.ndarray, similarity: np.ndarray
 ) -> dict:

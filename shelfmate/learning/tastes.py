@@ -4,13 +4,19 @@ A step leads from a book through one of its readers to another book, and a user'
 of the chances of such steps from the books they have touched. The matrix of all those chances is
 never formed. Subspace iteration finds its leading factors by passes over the rows, so every row of
 every user counts, and the cost is linear however long a history is.
+
+While the books' vectors are small enough to broadcast, they go to blocks of users, and no vector or
+ranking per user is shuffled or stored. A larger catalog gets the same results by joins and tiles.
 """
 
+import math
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfmate.functions import factors
+from shelfmate.functions.histories import best_untouched, step_sums
 from shelfmate.functions.metrics import Cosine
 from shelfmate.functions.scoring import best_products
 from shelfmate.operators import lists, neighbors
@@ -19,7 +25,7 @@ from shelfmate.operators.feeds import with_new_key
 from shelfmate.operators.picks import pick
 from shelfmate.operators.shelves import shelf_of
 from shelfmate.operators.tiles import Profiles
-from shelfmate.sources.scratch import Sized, materialize, measure
+from shelfmate.sources.scratch import MAX_TASKS, Sized, materialize, measure, task_count
 from shelfmate.sources.warehouse import Warehouse
 
 # Per book, its ``count`` of readers and two vectors: the chance of a step is the product of the
@@ -27,6 +33,8 @@ from shelfmate.sources.warehouse import Warehouse
 BOOK_FACTORS = "book_factors"
 FACTORS = 32
 PASSES = 3
+# About this many (uid, book_id) are held in memory together.
+BLOCK_ROWS = 500_000
 
 # Directions this much weaker than the strongest are rounding noise.
 _NOISE = 1e-10
@@ -57,25 +65,8 @@ def recommend(touched: DataFrame, path: str, size: int = 10) -> DataFrame:
     """Per user, ``size`` untouched books, best first; widely read ones fill up short lists."""
     stored = Warehouse(touched.sparkSession, path).read(BOOK_FACTORS)
     model = measure(stored, rank=F.max(F.size("leads")))
-    taste = _sum("leads", model.figures["rank"] or 1, scale="1").alias("profile")
-    users = materialize(
-        touched.join(model.as_lookup(), "book_id", "left").groupBy("uid").agg(taste)
-    )
-    tastes = Profiles.of(users.narrow(lambda rows: rows.toDF("book_id", "profile")))
-    books = Profiles.of(model.narrow(lambda rows: rows.selectExpr("book_id", "draws AS profile")))
-
-    # Each user is their own only seed, whose neighbors are the books in the order of their taste.
-    def ranking(depth: int, wanted: Sized | None) -> DataFrame:
-        asking = tastes.among(wanted) if wanted else tastes
-        return neighbors.scan(
-            asking, books, lambda a, b, _: best_products(depth, a, b), depth, Cosine.rank_decimals
-        )
-
-    picks = pick(shelf_of(users.frame.selectExpr("uid", "uid AS book_id"), touched), ranking, size)
-    scored = materialize(
-        picks.per_seed().selectExpr("uid", "coalesce(recommended_books, array()) AS books"),
-        short=F.count_if(F.size("books") < size),
-    )
+    best = _best_untouched(touched, model, model.figures["rank"] or 1, size)
+    scored = materialize(best, short=F.count_if(F.size("books") < size))
     full = scored.frame.where(F.size("books") == size).toDF("uid", "recommended_books")
     if not scored.figures["short"]:
         return full
@@ -106,22 +97,73 @@ def with_hits(recommended: DataFrame, targets: Sized) -> DataFrame:
     return recommended.join(counts, "uid", "left").fillna(0, ["targets", "hits"])
 
 
+def _best_untouched(touched: DataFrame, model: Sized, rank: int, size: int) -> DataFrame:
+    """Per user, up to ``size`` untouched ``books`` with a positive score, best first."""
+    if model.fits_broadcast():
+        return _user_blocks(touched, model, "leads", "draws").applyInArrow(
+            lambda rows: best_untouched(rows, rank, size), "uid string, books array<string>"
+        )
+    taste = _sum("leads", rank, scale="1").alias("profile")
+    users = materialize(
+        touched.join(model.as_lookup(), "book_id", "left").groupBy("uid").agg(taste)
+    )
+    tastes = Profiles.of(users.narrow(lambda rows: rows.toDF("book_id", "profile")))
+    books = Profiles.of(model.narrow(lambda rows: rows.selectExpr("book_id", "draws AS profile")))
+
+    # Each user is their own only seed, whose neighbors are the books in the order of their taste.
+    def ranking(depth: int, wanted: Sized | None) -> DataFrame:
+        asking = tastes.among(wanted) if wanted else tastes
+        return neighbors.scan(
+            asking, books, lambda a, b, _: best_products(depth, a, b), depth, Cosine.rank_decimals
+        )
+
+    picks = pick(shelf_of(users.frame.selectExpr("uid", "uid AS book_id"), touched), ranking, size)
+    return picks.per_seed().selectExpr("uid", "coalesce(recommended_books, array()) AS books")
+
+
 def _step(touched: DataFrame, basis: Sized, rank: int) -> Sized:
-    """Per book, the mean ``vector`` of where its steps lead, and the ``weight`` of those steps.
+    """Per book, the mean ``vector`` of where its steps lead, and the ``weight`` of those steps."""
+    mean = _sum("vector", rank, scale="sum(weight)").alias("vector")
+    per_book = _reader_sums(touched, basis, rank).groupBy("book_id")
+    return materialize(
+        per_book.agg(mean, F.sum("weight").alias("weight"), F.sum("count").alias("count"))
+    )
+
+
+def _reader_sums(touched: DataFrame, basis: Sized, rank: int) -> DataFrame:
+    """Rows that add up to the ``vector``, ``weight`` and ``count`` of each book's readers.
 
     Each book of a long history says less about the others, by the root of its length.
     """
+    if basis.fits_broadcast():
+        return _user_blocks(touched, basis, "vector").applyInArrow(
+            lambda rows: step_sums(rows, rank),
+            "book_id string, vector array<double>, weight double, count bigint",
+        )
     root = "sqrt(count(*))"
     users = materialize(
         touched.join(basis.as_lookup(), "book_id")
         .groupBy("uid")
         .agg(_sum("vector", rank, scale=root).alias("vector"), F.expr(f"{root} AS weight"))
     )
-    mean = _sum("vector", rank, scale="sum(weight)").alias("vector")
-    per_book = touched.join(users.as_lookup(), "uid").groupBy("book_id")
-    return materialize(
-        per_book.agg(mean, F.sum("weight").alias("weight"), F.expr("count(*) AS count"))
+    return touched.join(users.as_lookup(), "uid").withColumn("count", F.lit(1))
+
+
+def _user_blocks(touched: DataFrame, books: Sized, *vectors: str) -> GroupedData:
+    """Blocks of whole histories, each with a copy of the books' rows, marked ``is_book``.
+
+    A history holds a book once, so even the longest adds no more to a block than the catalog does.
+    """
+    rows = touched.count()
+    blocks = max(task_count(touched.sparkSession, rows), math.ceil(rows / BLOCK_ROWS))
+    users = touched.selectExpr(*KEY, "false AS is_book", f"pmod(hash(uid), {blocks}) AS block")
+    copies = books.frame.selectExpr(
+        "book_id", *vectors, "true AS is_book", f"explode(sequence(0, {blocks - 1})) AS block"
     )
+    # Spark converts long runs of null arrays to Arrow many times slower than empty ones.
+    users = users.withColumns(dict.fromkeys(vectors, F.array()))
+    both = users.unionByName(copies, allowMissingColumns=True)
+    return both.repartitionById(min(blocks, MAX_TASKS), "block").groupBy("block")
 
 
 def _orthonormal(books: Sized, rank: int) -> Sized:

@@ -52,14 +52,14 @@ class Sized:
         execution can then split the partitions of hot keys. Drop the other side's repeats before
         a semi join, not after: Spark moves a broadcast join ahead of that step by itself.
         """
-        if self._fits_broadcast():
+        if self.fits_broadcast():
             return self.frame.hint("broadcast")
         set_where_open(self.frame.sparkSession, SPLIT_HOT_KEYS)
         return self.frame.hint("merge")
 
     def remeasured(self) -> "Sized":
         """After narrowing, with true sizes if the upper bounds stand in the way of a broadcast."""
-        return self if self._fits_broadcast() else measure(self.frame)
+        return self if self.fits_broadcast() else measure(self.frame)
 
     def narrow(self, change: Callable[[DataFrame], DataFrame]) -> "Sized":
         """Filter, project or rename; the measured sizes stay valid as upper bounds."""
@@ -76,7 +76,7 @@ class Sized:
         tasks = task_count(self.frame.sparkSession, self.rows * fan_out)
         return self.frame.repartition(tasks, *keys)
 
-    def _fits_broadcast(self) -> bool:
+    def fits_broadcast(self) -> bool:
         conf = self.frame.sparkSession.conf
         return self.bytes <= int(conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
 

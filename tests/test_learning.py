@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.learning import favorites, ratings, tastes
 from shelfmate.queries import common, predictions
+from shelfmate.sources import scratch
 from tests import brute_force
 from tests.compare import rows_of
 from tests.samples import read_table, write_tables
@@ -83,6 +84,38 @@ def test_with_enough_factors_the_model_holds_every_step_of_every_user(spark, tmp
     assert leads @ draws.T == pytest.approx(flows / flows.sum(axis=1, keepdims=True), abs=1e-5)
 
 
+def random_histories(spark):
+    """600 users of 90 books; one user has touched all the books, and one all but three."""
+    marks = np.random.default_rng(1).random((600, 90)) < 0.06
+    marks[0] = marks[1, 3:] = marks[:, 5] = True
+    keys = [(str(user), f"{book:02}") for user, book in zip(*np.nonzero(marks))]
+    return tastes.touched_books(spark.createDataFrame(keys, ["uid", "book_id"]))
+
+
+def test_no_vectors_or_rankings_are_stored_per_user(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "scratch"))
+    touched, model = random_histories(spark), str(tmp_path / "model")
+    tastes.train(touched, model)
+    assert tastes.recommend(touched, model).count() == 600
+    stored = [spark.read.parquet(str(done.parent)) for done in tmp_path.rglob("_SUCCESS")]
+    large = [table.schema.simpleString() for table in stored if table.count() > 90]
+    assert large and not any("double" in schema for schema in large)
+
+
+def test_learned_lists_do_not_depend_on_how_the_work_is_split(spark, tmp_path, conf, monkeypatch):
+    touched = random_histories(spark)
+    asking = touched.union(spark.createDataFrame([("new", "unknown"), ("7", "unknown")]))
+
+    def learned(name):
+        tastes.train(touched, str(tmp_path / name))
+        return sorted(rows_of(tastes.recommend(asking, str(tmp_path / name))))
+
+    monkeypatch.setattr(tastes, "BLOCK_ROWS", 700)
+    in_blocks = learned("blocks")
+    conf({scratch.BROADCAST_BYTES_CONF: 0})
+    assert len(in_blocks) == 601 and in_blocks == learned("joins")
+
+
 def test_predicted_ratings_beat_the_book_means(spark, data_dir, medium_dir, past, later):
     actual = {(row["uid"], row["book_id"]): row["rating"] for row in rated(later)}
     result = rows_of(predictions.predict_ratings(spark, data_dir))

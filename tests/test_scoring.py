@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from shelfmate.functions.blocks import Block
 from shelfmate.functions.metrics import Cosine, MaskMatch
-from shelfmate.functions.scoring import best_neighbors, pairs_by_rank
+from shelfmate.functions.scoring import best_neighbors, greatest_cells, pairs_by_rank
 from shelfmate.functions.tallies import best_totals
 
 MATCH = MaskMatch.exact()
@@ -134,3 +134,14 @@ def test_totals_leave_out_own_books_and_tie_after_rounding(shelf, links):
 def test_too_many_measures_are_refused():
     with pytest.raises(ValueError, match="measures"):
         MaskMatch.exact(width=11)
+
+
+@pytest.mark.parametrize("decimals", [None, 2])
+@pytest.mark.parametrize("width", [3, 100, 1003])
+def test_the_greatest_cells_are_those_of_a_full_sort(width, decimals):
+    cells = np.random.default_rng(width).normal(size=(30, width)).round(2) / 10
+    cells -= np.linspace(0, 0.4, 30)[:, None]
+    keys = cells if decimals is None else np.floor(cells * 10**decimals + 0.5)
+    rows, columns = greatest_cells(cells, decimals, 10)
+    for at, order in enumerate(np.argsort(-keys, kind="stable")):
+        assert list(columns[rows == at]) == list(order[cells[at, order] > 0][:10])
