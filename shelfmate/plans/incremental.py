@@ -85,7 +85,10 @@ def load(
 def adopt_run(
     tables: LiveTables, run: Warehouse, settings: Settings, models: str | None = None
 ) -> None:
-    """Start from the behavior, mappings, pairs and lists of a finished run with these settings."""
+    """Start from the behavior, mappings, pairs and lists of a finished run with these settings.
+
+    The pairs are copied last. Changes applied in the same batch spare copying those they replace.
+    """
     Progress(run).require([stages.LISTS_STEP])
     given = {table: run.read(table.name) for table in (*ID_MAPPINGS, LISTS)}
     pairs = stages.decoded_pairs(run, settings)
@@ -191,12 +194,18 @@ def _start(
     tables.properties.update(settings=asdict(settings), models=models)
     rows = _with_group(tables, _without_change(clean(behavior)))
     plain = {BEHAVIOR: rows, **given}
+    if PAIRS in given:
+        tables.overwrite_later(PAIRS, plain.pop(PAIRS))
     if LISTS in wanted:
         plain |= {FANS: like_rows(rows), HEAVY_USERS: _heavy_users(rows)}
+
+    def copy(table: Table, content: DataFrame) -> None:
+        tables.overwrite(table, content, content.count() if table.looked_up_by else 0)
+
     run_together(
         tables.spark,
         lambda: _build(tables, rows, wanted, wanted - set(given)),
-        *(partial(tables.overwrite, table, content) for table, content in plain.items()),
+        *(partial(copy, table, content) for table, content in plain.items()),
     )
 
 

@@ -106,7 +106,6 @@ def incremental_grouped_recommendations(
     tables = common.new_live_tables(spark)
     with tables.batch():
         incremental.adopt_run(tables, run, settings)
-    with tables.batch():
         incremental.apply_changes(tables, common.changes(spark, data_dir))
     return tables.read(incremental.LISTS)
 

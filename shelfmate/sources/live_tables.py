@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from shelfmate.session import run_together
 from shelfmate.sources import filesystem
-from shelfmate.sources.scratch import Sized, parquet_writer, write_counted, write_sized
+from shelfmate.sources.scratch import Sized, measure, parquet_writer, write_counted, write_sized
 from shelfmate.sources.warehouse import IncompleteTableError
 
 BUCKET_ROWS_CONF = "spark.shelfmate.bucketRows"
@@ -92,7 +92,7 @@ class LiveTables:
         self._load()
 
     def has(self, table: Table) -> bool:
-        return table.name in self._tables
+        return table in self._pending or table.name in self._tables
 
     def last_batch(self, stream: str) -> int:
         """The id of the stream's last batch that was applied; -1 before the first."""
@@ -131,6 +131,8 @@ class LiveTables:
         earlier = self._folders_in_use()
         try:
             yield
+            for table, rows in list(self._pending.items()):
+                self.overwrite(table, rows)
             self._commit({**self._streams, stream: batch_id} if stream else self._streams)
         except BaseException:
             self._load()
@@ -141,10 +143,18 @@ class LiveTables:
         while len(self._states) > 2:
             self._states.pop(0).remove()
 
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Replace the whole table."""
+    def overwrite(self, table: Table, rows: DataFrame, expected_rows: int = 0) -> None:
+        """Replace the whole table. A large one is written twice unless its size is expected."""
         schema = rows.schema.toNullable().toDDL()
-        self._tables[table.name] = _Stored(schema, [self._write(table, rows)])
+        self._tables[table.name] = _Stored(schema, [self._write(table, expected_rows, rows)])
+        self._pending.pop(table, None)
+
+    def overwrite_later(self, table: Table, rows: DataFrame) -> None:
+        """Replace the whole table when it is next used, at the latest when the batch ends.
+
+        Rows that an upsert replaces before then are never written.
+        """
+        self._pending[table] = rows
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sized) -> None:
         """Replace all rows of ``keys`` by ``rows``; a key without new rows is deleted.
@@ -156,6 +166,10 @@ class LiveTables:
             return
         if not keys.rows:
             return
+        if (pending := self._pending.get(table)) is not None:
+            rows = rows.to(pending.schema.toNullable())
+            self.overwrite(table, rows.union(table.without(pending, keys)))
+            return
         schema, (base, *patches) = self._stored(table)
         rows = rows.to(StructType.fromDDL(schema))
         if keys.rows + sum(max(patch.rows, patch.keys) for patch in patches) >= base.rows:
@@ -168,12 +182,14 @@ class LiveTables:
         if absorbed:
             earlier = self._combine(table, _Stored(schema, absorbed))
             rows, all_keys = table.without(earlier, keys).union(rows), all_keys.distinct()
-        patches.append(self._write(table, rows, all_keys))
+        patches.append(self._write(table, keys.rows, rows, all_keys))
         self._tables[table.name] = _Stored(schema, [base, *patches])
 
     def _stored(self, table: Table) -> _Stored:
         if not self.has(table):
             raise IncompleteTableError(f"table {table.name} is not stored in {self.root}")
+        if table in self._pending:
+            self.overwrite(table, self._pending[table])
         return self._tables[table.name]
 
     def _combine(self, table: Table, stored: _Stored, wanted: list[int] | None = None) -> DataFrame:
@@ -197,33 +213,54 @@ class LiveTables:
             paths = [f"{folder}/{name}" for name in sorted(names)]
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def _write(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> _Layer:
-        name, path = self._new_folder(table)
-        if keys is None:
-            layer = _Layer(name, write_counted(rows, f"{path}/rows"))
+    def _write(
+        self, table: Table, expected_rows: int, rows: DataFrame, keys: DataFrame | None = None
+    ) -> _Layer:
+        if (buckets := self._buckets(table, expected_rows)) > 1:
+            layer = self._write_buckets(table, buckets, rows, keys)
         else:
-            count, stored = run_together(
-                self.spark,
-                lambda: write_counted(rows, f"{path}/rows"),
-                lambda: write_sized(keys, f"{path}/keys"),
-            )
-            layer = _Layer(name, count, 1, stored.rows, stored.bytes, stored.frame.schema.toDDL())
-        return self._partitioned(table, layer) if table.looked_up_by else layer
-
-    def _partitioned(self, table: Table, layer: _Layer) -> _Layer:
-        """The layer in as many buckets as its size, now known, calls for: a power of two."""
-        per_bucket = int(self.spark.conf.get(BUCKET_ROWS_CONF, str(DEFAULT_BUCKET_ROWS)))
-        buckets = min(MAX_BUCKETS, 1 << (max(layer.rows, layer.keys) // per_bucket).bit_length())
-        if buckets == 1:
+            layer = self._write_plain(table, rows, keys)
+        if (buckets := self._buckets(table, max(layer.rows, layer.keys))) <= layer.buckets:
             return layer
+        written = self._open(layer, "rows", rows.schema.toNullable().toDDL(), None)
+        keys = self._keys(layer).frame if layer.keys else None
+        partitioned = self._write_buckets(table, buckets, written, keys)
+        self._made.pop(layer.folder).remove()
+        return partitioned
+
+    def _buckets(self, table: Table, rows: int) -> int:
+        """As many buckets as so many rows call for: a power of two."""
+        per_bucket = int(self.spark.conf.get(BUCKET_ROWS_CONF, str(DEFAULT_BUCKET_ROWS)))
+        return min(MAX_BUCKETS, 1 << (rows // per_bucket).bit_length()) if table.looked_up_by else 1
+
+    def _write_plain(self, table: Table, rows: DataFrame, keys: DataFrame | None) -> _Layer:
+        name, path = self._new_folder(table)
+        if keys is None:
+            return _Layer(name, write_counted(rows, f"{path}/rows"))
+        count, stored = run_together(
+            self.spark,
+            lambda: write_counted(rows, f"{path}/rows"),
+            lambda: write_sized(keys, f"{path}/keys"),
+        )
+        return _Layer(name, count, 1, stored.rows, stored.bytes, stored.frame.schema.toDDL())
+
+    def _write_buckets(
+        self, table: Table, buckets: int, rows: DataFrame, keys: DataFrame | None
+    ) -> _Layer:
         name, path = self._new_folder(table)
-        for part in ("rows", "keys") if layer.keys else ("rows",):
-            rows = self.spark.read.parquet(f"{self.root}/{layer.folder}/{part}")
-            dealt = rows.withColumn("bucket", table.bucket(buckets)).hint("rebalance", "bucket")
+
+        def write(part: str, frame: DataFrame) -> DataFrame:
+            dealt = frame.withColumn("bucket", table.bucket(buckets)).hint("rebalance", "bucket")
             ordered = dealt.sortWithinPartitions("bucket", *table.looked_up_by)
             parquet_writer(ordered).partitionBy("bucket").save(f"{path}/{part}")
-        self._made.pop(layer.folder).remove()
-        return layer._replace(folder=name, buckets=buckets)
+            return self._open(_Layer(name, 0), part, frame.schema.toNullable().toDDL(), None)
+
+        if keys is None:
+            return _Layer(name, write("rows", rows).count(), buckets)
+        count, stored = run_together(
+            self.spark, lambda: write("rows", rows).count(), lambda: measure(write("keys", keys))
+        )
+        return _Layer(name, count, buckets, stored.rows, stored.bytes, stored.frame.schema.toDDL())
 
     def _new_folder(self, table: Table) -> tuple[str, str]:
         folder = filesystem.OwnFolder(self.spark, f"{self.root}/{table.name}")
@@ -258,5 +295,6 @@ class LiveTables:
             name: _Stored(schema, [_Layer(*layer) for layer in layers])
             for name, (schema, layers) in state["tables"].items()
         }
+        self._pending: dict[Table, DataFrame] = {}
         self._streams: dict[str, int] = state["streams"]
         self.properties: dict[str, Any] = state["properties"]

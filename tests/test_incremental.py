@@ -69,6 +69,25 @@ def test_an_adopted_run_stays_equal_to_a_fresh_run_with_its_settings(spark, odd_
         assert dict(rows_of(fresh.read(table.name))).keys() <= numbers.keys()
 
 
+def test_pairs_that_change_in_the_adopting_batch_are_not_copied(spark, tmp_path):
+    settings = Settings(groups=2, hash_tables=None, depth=2)
+    rows = [row(f"u{at // 3}", f"b{at % 11}", at % 3, at % 2, 0, 0, at) for at in range(60)]
+    changes = [change(1, 1, row("new", "b0", 5)), change(2, 1, row("u0", "b1"), op="delete")]
+    behavior = samples.frame(spark, "user_behavior", rows)
+    changes = samples.frame(spark, "behavior_changes", changes)
+    run, tables = common.store_pairs(behavior, settings), LiveTables(spark, str(tmp_path))
+    stages.recommend(run, settings)
+    with tables.batch():
+        incremental.adopt_run(tables, run, settings)
+        incremental.apply_changes(tables, changes)
+
+    fresh = common.store_pairs(with_changes(behavior, changes), settings)
+    pairs = rows_of(stages.decoded_pairs(fresh, settings).drop("block_rank"))
+    assert_same_rows(rows_of(LiveTables(spark, tables.root).read(incremental.PAIRS)), pairs)
+    written = spark.read.parquet(f"{tmp_path}/{incremental.PAIRS.name}/*/rows")
+    assert written.count() == len(pairs)
+
+
 def test_a_small_batch_reads_a_small_part_of_the_files(spark, tmp_path, conf, monkeypatch):
     conf({BUCKET_ROWS_CONF: 10})
     behavior = [row(f"u{at // 2}", f"b{at % 7}", at % 3, at % 11, 0, 0, at) for at in range(700)]

@@ -5,6 +5,7 @@ import random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfmate.session import SPLIT_HOT_KEYS, preferring
@@ -229,3 +230,39 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     with pytest.raises(FileExistsError), second.batch():
         second.overwrite(NUMBERS, spark.range(2))
     assert second.read(NUMBERS).count() == 1
+
+
+@pytest.mark.parametrize(("expected_rows", "writes"), [(100, 1), (30, 2), (0, 2)])
+def test_a_large_table_of_known_size_is_written_once(
+    spark, tmp_path, conf, monkeypatch, expected_rows, writes
+):
+    conf({BUCKET_ROWS_CONF: 20})
+    save, saved = DataFrameWriter.save, []
+
+    def recording(writer, path):
+        saved.append(os.path.basename(path))
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", recording)
+    tables = LiveTables(spark, str(tmp_path))
+    with tables.batch():
+        tables.overwrite(NUMBERS, spark.range(100), expected_rows)
+    assert saved == ["rows"] * writes
+    assert len(list(tmp_path.glob("numbers/*/rows/bucket=*"))) == 8
+    with tables.batch():
+        tables.upsert(NUMBERS, spark.range(100, 120), scratch.measure(spark.range(90, 120)))
+    assert sorted(saved[writes:]) == ["keys", "rows"]
+    found = tables.look_up(NUMBERS, scratch.measure(spark.range(88, 102)))
+    assert sorted(rows_of(found)) == [(88,), (89,), (100,), (101,)]
+
+
+def test_a_postponed_overwrite_ends_with_its_batch(spark, tmp_path):
+    tables = LiveTables(spark, str(tmp_path))
+    with tables.batch():
+        tables.overwrite_later(NUMBERS, spark.range(3))
+        tables.overwrite_later(OTHERS, spark.range(4))
+        assert tables.read(OTHERS).count() == 4
+    with pytest.raises(OSError, match="outage"), tables.batch():
+        tables.overwrite_later(NUMBERS, spark.range(5))
+        raise OSError("made-up outage")
+    assert tables.read(NUMBERS).count() == LiveTables(spark, tables.root).read(NUMBERS).count() == 3
